@@ -15,6 +15,7 @@ from cinetally.functions.words import MIN_WORD_LENGTH
 from cinetally.operators.baskets import item_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.ingest import keep_movies, parse_catalog, split_fields, strip_quotes
+from cinetally.operators.joins import only_movies_in
 from cinetally.operators.terms import explode_words, normalize_words
 from cinetally.sources.scratch import checkpoint
 
@@ -71,7 +72,7 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
     movies = parse_catalog(lines, strict=False)
     repeated = checkpoint(count_by(movies, "movie_id").filter(F.col("n") > 1).select("movie_id"))
     return (
-        movies.join(repeated, "movie_id", "left_semi")
+        only_movies_in(movies, repeated)
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -10,6 +10,7 @@ from cinetally.operators.baskets import jaccard, pair_counts
 from cinetally.operators.changes import RECORD
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, is_listed, report_entries
 from cinetally.operators.ingest import parse_catalog
+from cinetally.operators.joins import only_movies_in
 from cinetally.sources.scratch import checkpoint
 
 
@@ -19,9 +20,7 @@ def diff_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     An id can stand on many lines, so each side has a set of records for it. The sets are never
     collected: they differ exactly if some record, or some field value, occurs on one side only.
     """
-    records = checkpoint(
-        _count_sides(_both_sides(old_lines, new_lines), "movie_id", *RECORD),
-    )
+    records = checkpoint(_count_sides(_both_sides(old_lines, new_lines), "movie_id", *RECORD))
     old_n, new_n = F.col("old_n"), F.col("new_n")
     status = (
         F.when(F.col("old_lines") == 0, "added")
@@ -38,8 +37,7 @@ def diff_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         .filter("differs")
         .select("movie_id", status.alias("status"), "old_lines", "new_lines")
     )
-    changed_ids = differing.filter(F.col("status") == "changed").select("movie_id")
-    changed_records = records.join(changed_ids, "movie_id", "left_semi")
+    changed_records = only_movies_in(records, differing.filter(F.col("status") == "changed"))
     return differing.join(_changed_fields(changed_records), "movie_id", "left")
 
 

@@ -67,6 +67,8 @@ def dominant_words(lines: DataFrame, share: float = 0.002) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
             F.count("*").alias("n"),
         )
+        # Grouping by a constant yields no row for empty input, where there is nothing to combine.
+        .groupBy(F.lit(True))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("n").alias("total_n"),

@@ -3,9 +3,9 @@
 It looks like CSV but a CSV reader gets it wrong: a quote may open in the middle of a field,
 quotes stay part of the field, and nothing is trimmed or escaped.
 
-Most lines hold no quote at all. Those are cut with byte-level string functions, and only the
-others pay for a regular expression. The patterns never backtrack, so their cost is linear in the
-length of the line.
+A line is a header, a well-formed movie or malformed. A movie has a 64-bit integer id, an even
+number of quotes and some text after its second field. The patterns never backtrack, so their cost
+is linear in the length of the line.
 """
 
 from pyspark.sql import Column
@@ -17,8 +17,9 @@ HEADER_LINE = "movieId,title,genres"
 QUOTE = '"'
 
 _FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
-_PAIRED_QUOTES = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+\z'
-_INTEGER = r"\A[+-]?\d++\z"
+_PAIRED_QUOTES = r'[^"]*+(?:"[^"]*+"[^"]*+)*+'
+_INTEGER = r"[+-]?\d++"
+_MOVIE = rf"\A{_INTEGER},{_FIELD},++(?!\z){_PAIRED_QUOTES}\z"
 
 
 def is_header(line: Column, prefix: str = HEADER_PREFIX) -> Column:
@@ -32,7 +33,10 @@ def id_field(line: Column) -> Column:
 
 
 def field(line: Column, position: int) -> Column:
-    """Field number ``position``, from 1, as written. The line must have that many fields."""
+    """Field number ``position``, from 1, as written. The line must have that many fields.
+
+    Most lines hold no quote, and those are cut without the cost of a regular expression.
+    """
     skipped = f"{_FIELD}," * (position - 1)
     quoted = F.regexp_extract(line, rf"\A{skipped}({_FIELD})", 1)
     plain = F.substring_index(F.substring_index(line, ",", position), ",", -1)
@@ -42,10 +46,7 @@ def field(line: Column, position: int) -> Column:
 def has_text_after(line: Column, position: int) -> Column:
     """Whether any field after field number ``position`` is non-empty."""
     skipped = f"{_FIELD}," * position
-    quoted = line.rlike(rf"\A{skipped},*+[^,]")
-    leading_fields = F.substring_index(line, ",", position)
-    plain = F.octet_length(leading_fields) < F.octet_length(F.rtrim(line, F.lit(",")))
-    return F.when(line.contains(QUOTE), quoted).otherwise(plain)
+    return line.rlike(rf"\A{skipped},*+[^,]")
 
 
 def field_count(line: Column) -> Column:
@@ -54,35 +55,30 @@ def field_count(line: Column) -> Column:
     return F.length(separators).cast("bigint") + 1
 
 
-def defect(line: Column) -> Column:
-    """The first reason why the line cannot be read; null for movies and for headers."""
-    return (
-        F.when(line.isNull(), "null_line")
-        .when(is_header(line), None)
-        .when(line == "", "blank_line")
-        .when(line.contains(QUOTE) & ~line.rlike(_PAIRED_QUOTES), "odd_quotes")
-        .when(~has_text_after(line, 2), "missing_fields")
-        .when(~id_field(line).rlike(_INTEGER), "bad_id")
-        .when(id_field(line).try_cast("bigint").isNull(), "id_overflow")
-    )
+def is_movie(line: Column) -> Column:
+    """Whether the line is a well-formed movie. Never null."""
+    return line.rlike(_MOVIE) & id_field(line).try_cast("bigint").isNotNull()
 
 
 def is_malformed(line: Column) -> Column:
     """Whether the line is neither a movie nor a header. Never null."""
-    return defect(line).isNotNull()
+    return line.isNull() | ~(is_header(line) | is_movie(line))
 
 
-def is_movie(line: Column) -> Column:
-    """Whether the line is a well-formed movie. Never null."""
-    return defect(line).isNull() & ~is_header(line)
+def line_kind(line: Column) -> Column:
+    """``accepted``, ``header`` or ``malformed``."""
+    return F.when(is_movie(line), "accepted").when(is_header(line), "header").otherwise("malformed")
 
 
-def line_kind(line: Column) -> Column:
-    """``malformed``, ``header`` or ``accepted``."""
+def defect(line: Column) -> Column:
+    """The first reason why a malformed line cannot be read."""
     return (
-        F.when(is_malformed(line), "malformed")
-        .when(is_header(line), "header")
-        .otherwise("accepted")
+        F.when(line.isNull(), "null_line")
+        .when(line == "", "blank_line")
+        .when(~line.rlike(rf"\A{_PAIRED_QUOTES}\z"), "odd_quotes")
+        .when(~has_text_after(line, 2), "missing_fields")
+        .when(~line.rlike(rf"\A{_INTEGER},"), "bad_id")
+        .otherwise("id_overflow")
     )
 
 

@@ -21,8 +21,8 @@ def write_provider_reports(lines: DataFrame, output: str) -> None:
     order = ["provider", "report", "report_key"]
     (
         count_by(entries, *order)
-        .withColumn("provider", _folder_name(F.col("provider")))
         .repartitionByRange(*order)
+        .withColumn("provider", _folder_name(F.col("provider")))
         .sortWithinPartitions(*order)
         .select("provider", "report", report_line("report_key"))
         .write.partitionBy("provider", "report")
@@ -43,7 +43,10 @@ def merge_provider_reports(
     that any one of them contributes.
     """
     require_absent(spark, output)
-    lines = spark.read.schema("value string, provider string, report string").text(source)
+    lines = spark.read.text(source)
+    if not lines.inputFiles():
+        # Without providers there are no folders for Spark to take this column from.
+        lines = lines.withColumn("report", F.lit(None).cast("string"))
     merged = (
         parse_counts(lines, "report_key")
         .groupBy("report", "report_key")
@@ -60,5 +63,5 @@ def merge_provider_reports(
 def _folder_name(provider: Column) -> Column:
     """A readable name that any file system accepts; the digest keeps similar providers apart."""
     readable = F.left(F.regexp_replace(provider, r"\W", "_"), F.lit(40))
-    digest = F.left(F.sha2(provider, 256), F.lit(16))
+    digest = F.hex(F.xxhash64(provider))
     return F.coalesce(F.concat(readable, F.lit("-"), digest), F.lit("unknown"))

@@ -20,6 +20,7 @@ from cinetally.operators.counts import (
     report_entries,
     sum_by,
 )
+from cinetally.operators.joins import only_movies_in
 from cinetally.sources.batches import SNAPSHOT_EVERY, BatchTable
 from cinetally.sources.scratch import checkpoint
 
@@ -90,9 +91,8 @@ class RunningCounts:
         if self._counts.has(batch_id + 1):
             return
         incoming = checkpoint(latest_changes(changes.select(*_EDIT_COLUMNS)))
-        touched = incoming.select("movie_id")
-        earlier = checkpoint(self._edits.read(as_of=batch_id - 1, keys=touched))
-        before = overlay(self._movies.join(touched, "movie_id", "left_semi"), earlier)
+        earlier = checkpoint(self._edits.read(batch_id - 1, keys=incoming.select("movie_id")))
+        before = overlay(only_movies_in(self._movies, incoming), earlier)
         after = latest_changes(earlier.unionByName(incoming))
         signed = live_movies(before).withColumn("n", F.lit(-1))
         signed = signed.union(live_movies(after).withColumn("n", F.lit(1)))

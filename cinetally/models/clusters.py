@@ -12,6 +12,7 @@ from cinetally.operators.counts import count_by, sum_by
 from cinetally.operators.features import movie_features
 from cinetally.operators.joins import salted_join
 from cinetally.sources.scratch import checkpoint
+from cinetally.sources.tables import spread
 
 
 def cluster_movies(
@@ -45,19 +46,17 @@ def _vectors(movies: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _assign_clusters(vectors: DataFrame, k: int, dimensions: int, seed: int) -> DataFrame:
-    if vectors.isEmpty():
-        return vectors.withColumn("cluster_no", F.lit(0))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
-        lambda place: F.array_contains("ones", place).cast("double"),
-    )
-    points = vectors.withColumn("features", array_to_vector(dense))
+    if vectors.count() <= k:
+        return vectors.withColumn("cluster_no", F.row_number().over(Window.orderBy("ones")) - 1)
+    flags = ", ".join(f"array_contains(ones, {place})" for place in range(1, dimensions + 1))
+    dense = F.expr(f"array({flags})").cast("array<double>")
+    points = checkpoint(spread(vectors).withColumn("features", array_to_vector(dense)))
     model = KMeans(k=k, seed=seed, weightCol="n", predictionCol="cluster_no").fit(points)
     return model.transform(points).drop("features")
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    """Add each vector's distance to its cluster's true mean, which the last centres only near."""
+    """Add each vector's distance to its cluster's exact mean; k-means stops just short of it."""
     sizes = sum_by(assigned, "cluster_no").withColumnRenamed("n", "size")
     ones = assigned.select("cluster_no", F.explode("ones").alias("place"), "n")
     mean = F.col("n") / F.col("size")

@@ -1,86 +1,74 @@
 """Themes in title words.
 
-This is the word network topic model of Zuo, Zhao and Xu (2016): LDA runs over the profiles of
-words instead of over titles, and a movie's mix of themes is the mean of its words' mixes.
+A theme is a group of words that are tied to each other. Themes are found by factorizing the word
+network (Kuang, Ding and Park, 2012), and a movie's mix of themes is the sum of its words' weights
+in each, scaled to 1. Unlike LDA on the titles themselves, this copes with titles of two words and
+needs no repeated passes over the catalog.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.models.word_network import frequent_words, word_profiles, word_uses
-from cinetally.operators.ranking import top_per_group
-from cinetally.sources.scratch import checkpoint
+from cinetally.models.word_network import word_network, word_uses
 
-_MIX_SCHEMA = "word string, weight double, mix array<double>"
+_ITERATIONS = 200
+_NEGLIGIBLE = 1e-6
 
 
 def movie_topics(
-    movies: DataFrame,
-    topic_count: int = 12,
-    leading_words: int = 8,
-    min_share: float = 0.05,
-    iterations: int = 20,
-    seed: int = 1,
+    movies: DataFrame, topic_count: int = 20, leading_words: int = 8, min_share: float = 0.1
 ) -> DataFrame:
     """Each movie's themes: ``topic_no``, its ``share`` of the title, and its ``topic_words``.
 
-    A movie has a row for its main theme and for every other with at least ``min_share``. One
-    without any frequent word has a single row of nulls.
+    A movie has a row for its main theme and for every other with at least ``min_share``. One whose
+    words belong to no theme has a single row of nulls.
     """
     uses = word_uses(movies)
-    mixes = _word_mixes(uses, topic_count, iterations, seed)
-    mean_mix = F.array(*[F.avg(F.col("mix")[topic]) for topic in range(topic_count)])
-    # The broadcasts hold one row per frequent word and one per theme.
+    words, strengths = word_network(uses)
+    weights = _theme_weights(strengths, topic_count)
+    table = pa.table(
+        {
+            "word": pa.array(words, pa.string()),
+            "weights": pa.array(weights.tolist(), pa.list_(pa.float64())),
+        }
+    )
+    labels = [
+        " ".join(words[no] for no in np.argsort(-theme, kind="stable")[:leading_words] if theme[no])
+        for theme in weights.T
+    ]
+
+    sums = F.array(*[F.sum(F.col("weights")[topic]) for topic in range(topic_count)])
+    in_all = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    word_weights = movies.sparkSession.createDataFrame(table).withColumn("in_all", in_all)
+    weight = F.col("weight")
     shares = (
-        uses.join(F.broadcast(mixes), "word")
+        uses.join(F.broadcast(word_weights.filter(F.col("in_all") > 0)), "word")
         .groupBy("movie_id")
-        .agg(mean_mix.alias("mix"))
-        .select("movie_id", "mix", F.posexplode("mix").alias("topic_no", "share"))
-        .filter(F.col("share") >= F.least(F.lit(min_share), F.array_max("mix")))
-        .join(F.broadcast(_leading_words(mixes, leading_words)), "topic_no")
-        .select("movie_id", "topic_no", "share", "topic_words")
+        .agg(sums.alias("mix"), F.sum("in_all").alias("in_all"))
+        .select("*", F.posexplode("mix").alias("topic_no", "weight"))
+        .filter((weight >= min_share * F.col("in_all")) | (weight == F.array_max("mix")))
+        .select("movie_id", "topic_no", (weight / F.col("in_all")).alias("share"))
     )
-    return movies.select("movie_id").distinct().join(shares, "movie_id", "left")
+    everyone = movies.select("movie_id").distinct().join(shares, "movie_id", "left")
+    return everyone.withColumn("topic_words", F.get(F.lit(labels), F.col("topic_no")))
 
 
-def _word_mixes(uses: DataFrame, topic_count: int, iterations: int, seed: int) -> DataFrame:
-    """Each frequent ``word`` with its ``mix`` of themes and the ``weight`` of its profile."""
-    vocabulary = frequent_words(uses)
-    profiles = word_profiles(uses, vocabulary)
-    if profiles.isEmpty():
-        return uses.sparkSession.createDataFrame([], _MIX_SCHEMA)
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(vocabulary.count() - 1)),
-        lambda other: F.coalesce(F.try_element_at("profile", other), F.lit(0.0)),
-    )
-    documents = checkpoint(profiles.withColumn("features", array_to_vector(dense)))
-    lda = LDA(
-        k=topic_count,
-        seed=seed,
-        maxIter=iterations,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        learningDecay=0.1,
-        optimizeDocConcentration=False,
-    )
-    weight = F.aggregate(F.map_values("profile"), F.lit(0.0), lambda so_far, part: so_far + part)
-    return checkpoint(
-        lda.fit(documents)
-        .transform(documents)
-        .join(F.broadcast(vocabulary), "word_no")
-        .select("word", weight.alias("weight"), vector_to_array("topicDistribution").alias("mix"))
-    )
-
+def _theme_weights(strengths: np.ndarray, theme_count: int) -> np.ndarray:
+    """Non-negative weights, words by themes, whose products approximate the words' ties.
 
-def _leading_words(mixes: DataFrame, count: int) -> DataFrame:
-    """Each ``topic_no`` with the words that weigh most in it, strongest first."""
-    parts = mixes.select("word", "weight", F.posexplode("mix").alias("topic_no", "share"))
-    order = [(F.col("weight") * F.col("share")).desc(), "word"]
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
-    return (
-        top_per_group(parts, ["topic_no"], order, count, "place")
-        .groupBy("topic_no")
-        .agg(F.array_join(in_order, " ").alias("topic_words"))
-    )
+    Starting from the leading eigenvectors makes the result repeatable without a seed.
+    """
+    weights = np.zeros((len(strengths), theme_count))
+    if not strengths.any():
+        return weights
+    # A word is tied to itself as strongly as to its closest other.
+    ties = (strengths + np.diag(strengths.max(axis=1))).astype(float)
+    values, vectors = np.linalg.eigh(ties)
+    leading = (vectors * np.sqrt(values.clip(min=0)))[:, ::-1][:, :theme_count]
+    leading *= np.where((leading**3).sum(axis=0) < 0, -1, 1)
+    weights[:, : leading.shape[1]] = leading.clip(min=0) + 0.01 * np.abs(leading).mean(axis=0)
+    for _ in range(_ITERATIONS):
+        weights *= 0.5 + 0.5 * (ties @ weights) / (weights @ (weights.T @ weights) + _NEGLIGIBLE)
+    return np.where(weights > _NEGLIGIBLE, weights, 0)

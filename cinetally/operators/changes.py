@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import utc_date
 from cinetally.operators.counts import sum_by
+from cinetally.operators.joins import without_movies_in
 from cinetally.operators.ordering import collapse_runs
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.terms import genre_occurrences
@@ -24,15 +25,9 @@ def latest_changes(changes: DataFrame, *within: str) -> DataFrame:
 
 
 def overlay(movies: DataFrame, latest: DataFrame) -> DataFrame:
-    """The rows of ``latest``, deletes included, and the rows of the movies that it leaves alone.
-
-    Pass a stored table as ``latest``: it is read twice, and Spark can then split the join's
-    partitions where one id holds a large share of ``movies``.
-    """
-    untouched = movies.join(latest.select("movie_id"), "movie_id", "left_anti")
-    return untouched.withColumn("is_delete", F.lit(False)).unionByName(
-        latest, allowMissingColumns=True
-    )
+    """The rows of the stored table ``latest``, deletes included, and the movies it leaves alone."""
+    untouched = without_movies_in(movies, latest).withColumn("is_delete", F.lit(False))
+    return untouched.unionByName(latest, allowMissingColumns=True)
 
 
 def live_movies(rows: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.words import words
 from cinetally.operators.counts import report_entries
 
 # The prefixes keep the genre "western" apart from the title word "western".
@@ -12,6 +13,17 @@ GENRE_PREFIX = "g:"
 WORD_PREFIX = "w:"
 
 
+def row_features() -> Column:
+    """The features of one row as a list, possibly with repeats; never null."""
+
+    def prefixed(prefix: str, values: Column) -> Column:
+        marked = F.transform(values, lambda value: F.concat(F.lit(prefix), F.lower(value)))
+        return F.coalesce(marked, F.array())
+
+    genres = prefixed(GENRE_PREFIX, F.array_compact("genres"))
+    return F.concat(genres, prefixed(WORD_PREFIX, words(F.col("title"))))
+
+
 def movie_features(
     movies: DataFrame, kinds: Sequence[str] = ("genres", "words"), keep: Sequence[str] = ()
 ) -> DataFrame:

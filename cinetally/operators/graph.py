@@ -1,13 +1,13 @@
 """Graph algorithms over a table of edges with the columns ``src`` and ``dst``."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinetally.operators.arrow import Batches, map_batches
 from cinetally.operators.joins import ROWS_PER_TASK, salted_join
 from cinetally.sources.scratch import checkpoint
 
@@ -30,7 +30,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return reach
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
     """Label each ``node`` of an undirected graph of integers with its ``component``'s smallest.
 
     In each pass, every task merges the nodes that its share of the edges connects. A node that
@@ -61,25 +61,26 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
 
 def _groups_within_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Each ``node`` that a task sees, with the smallest node, ``group``, that it reaches there."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [np.stack([batch["src"], batch["dst"]]) for batch in batches]
-        if not columns:
-            return
-        nodes, ends = np.unique(np.hstack(columns).ravel(), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(parent, grandparent := parent[parent]):
-                parent = grandparent
-            left, right = parent[left], parent[right]
-        yield pa.record_batch({"node": nodes, "group": nodes[parent]})
-
     # An edge follows one of its ends, drawn anew in each pass, so that neighbouring edges meet.
     anchor = F.least(F.xxhash64(F.lit(seed), "src"), F.xxhash64(F.lit(seed), "dst"))
     shared_out = edges.repartitionByRange(tasks, anchor, "src", "dst")
-    return shared_out.mapInArrow(merge, "node bigint, group bigint")
+    return map_batches(shared_out, _union_find, "node bigint, group bigint")
+
+
+def _union_find(batches: Batches) -> Batches:
+    """Hang the larger root of every edge under the smaller, until no edge joins two trees."""
+    columns = [np.stack([batch["src"], batch["dst"]]) for batch in batches]
+    if not columns:
+        return
+    nodes, ends = np.unique(np.hstack(columns).ravel(), return_inverse=True)
+    left, right = ends.reshape(2, -1)
+    parent = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        left, right = parent[left], parent[right]
+    yield pa.record_batch({"node": nodes, "group": nodes[parent]})
 
 
 def pagerank(
@@ -107,24 +108,24 @@ def pagerank(
     if node_count == 0:
         return scores
 
-    has_hubs = max_degree > edges_per_task
     shards = F.ceil(F.col("degree") / edges_per_task)
-    keys = ["node", "shard"] if has_hubs else ["node"]
-    if has_hubs:
+    keys = ["node", "shard"] if max_degree > edges_per_task else ["node"]
+    if "shard" in keys:
         arcs = salted_join(arcs, degrees, ["node"], "degree", rows_per_task=edges_per_task)
-        arcs = arcs.withColumn("shard", F.pmod(F.xxhash64("neighbour"), shards) + 1).drop("degree")
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arcs = arcs.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        arcs = arcs.withColumn("shard", F.pmod(F.xxhash64("neighbour"), shards) + 1)
+    # A cached table keeps its partitioning, and a lost part is rebuilt from the stored links.
+    adjacency = arcs.groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours")).persist()
     try:
-        arcs.count()
+        adjacency.count()
         for iteration in range(1, iterations + 1):
-            if has_hubs:
+            if "shard" in keys:
                 scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(1), shards)))
             shares = scores.select(*keys, (F.col("score") / F.col("degree")).alias("share"))
             # Every neighbour sends one share, so counting the shares gives the degree again.
             scores = (
-                arcs.join(shares.hint("merge"), keys)
-                .groupBy(F.col("neighbour").alias("node"))
+                adjacency.join(shares.hint("shuffle_hash"), keys)
+                .select(F.explode("neighbours").alias("node"), "share")
+                .groupBy("node")
                 .agg(
                     F.count("*").alias("degree"),
                     ((1 - damping) / node_count + damping * F.sum("share")).alias("score"),
@@ -133,5 +134,5 @@ def pagerank(
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
     finally:
-        arcs.unpersist()
+        adjacency.unpersist()
     return scores

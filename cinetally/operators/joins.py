@@ -1,4 +1,4 @@
-"""Joining on a key that may hold a large share of all rows."""
+"""Joins that hold up when one key has a large share of all rows, or a small side is not small."""
 
 from collections.abc import Sequence
 
@@ -7,8 +7,34 @@ from pyspark.sql import functions as F
 
 # About as many narrow rows as one task joins in a few seconds.
 ROWS_PER_TASK = 1_000_000
-# The bound on the broadcast. Any key past this rank holds under 1/10,000 of the rows.
+# Bounds the list of hot keys. Any key past this rank holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# Bounds a broadcast list of ids, at about 50 MB in memory.
+MAX_BROADCAST_IDS = 1_000_000
+
+
+def hot_keys(
+    frequencies: DataFrame, keys: Sequence[str], frequency: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The keys with more rows than one task should take, for :func:`with_task_count`.
+
+    The result is broadcast. It has at most ``MAX_HOT_KEYS`` rows of two numbers each, since a key
+    is known by its hash.
+    """
+    return F.broadcast(
+        frequencies.filter(F.col(frequency) > rows_per_task)
+        .select(F.xxhash64(*keys).alias("_key_hash"), frequency)
+        .orderBy(F.desc(frequency), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+        .groupBy("_key_hash")
+        .agg(F.ceil(F.max(frequency) / rows_per_task).cast("int").alias("tasks"))
+    )
+
+
+def with_task_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``tasks``: how many tasks the rows of each row's key need, which is 1 for most keys."""
+    marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+    return marked.select(*rows.columns, F.coalesce("tasks", F.lit(1)).alias("tasks"))
 
 
 def salted_join(
@@ -19,30 +45,37 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner or left join of ``rows`` with a ``lookup`` that has one row per key.
+    """An inner or left join of ``rows`` with a stored ``lookup`` table that has one row per key.
 
     The lookup's column ``frequency`` says about how many of ``rows`` carry each key. The rows of a
     frequent key are dealt out to as many tasks as they need, each with its own copy of the lookup
     row. The result is that of a plain join, whatever the frequencies say.
 
     Rows are dealt out by a hash of their content, which a retried task reproduces. Exact copies
-    stay together, so count those first. The lookup is read twice and should be a stored table.
+    stay together, so count those first.
     """
-    hot_keys = F.broadcast(
-        lookup.filter(F.col(frequency) > rows_per_task)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.max(frequency) / rows_per_task).alias("_tasks"))
-        .orderBy(F.desc("_tasks"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
-    tasks = F.coalesce("_tasks", F.lit(1))
+    hot = hot_keys(lookup, keys, frequency, rows_per_task)
+    one_salt = (F.pmod(F.hash(*rows.columns), "tasks") + 1).alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(1), "tasks")).alias("_salt")
+    dealt = with_task_count(rows, hot, keys).select(*rows.columns, one_salt)
+    copied = with_task_count(lookup, hot, keys).select(*lookup.columns, every_salt)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def with_tasks(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(hot_keys, "_key_hash", "left")
 
-    one_salt = F.pmod(F.xxhash64(*rows.columns), tasks).alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), tasks - 1)).alias("_salt")
-    dealt = with_tasks(rows).select(*rows.columns, one_salt)
-    copied = with_tasks(lookup).select(*lookup.columns, every_salt)
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def only_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``movie_id`` occurs in a stored table."""
+    return rows.join(_movie_ids(stored), "movie_id", "left_semi")
+
+
+def without_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``movie_id`` does not occur in a stored table."""
+    return rows.join(_movie_ids(stored), "movie_id", "left_anti")
+
+
+def _movie_ids(stored: DataFrame) -> DataFrame:
+    """The table's ids, broadcast if there are few, so that the other side is not shuffled at all.
+
+    Beyond the bound both sides are shuffled, and Spark splits the partition of a dominant id.
+    """
+    ids = stored.select("movie_id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids

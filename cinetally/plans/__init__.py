@@ -6,3 +6,26 @@ takes an ``output`` path, and without it uses a new folder under ``spark.checkpo
 Where SQL can state a query's result, a constant beside the query does so in DuckDB's dialect. It
 is the plain definition, written without regard to scale, and the tests hold the query to it.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of this package's modules that return a DataFrame, by name."""
+    modules = [
+        importlib.import_module(f"{__name__}.{module.name}")
+        for module in pkgutil.iter_modules(__path__)
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and inspect.signature(function).return_annotation is DataFrame
+    }

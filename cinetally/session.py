@@ -4,10 +4,16 @@ from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # No result depends on these settings, and anything given to spark-submit takes precedence.
-SQL_DEFAULTS = {
+DEFAULTS = {
+    # Let Spark delete a checkpoint once nothing refers to it; streams make some in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a skewed join's partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -16,9 +22,9 @@ def get_session(app_name: str = "cinetally") -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    conf = SparkConf().setAppName(app_name).setIfMissing("spark.ui.enabled", "false")
-    spark = SparkSession(SparkContext.getOrCreate(conf))
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    # SparkConf sees what spark-submit was given only once Python is connected to the JVM.
+    SparkContext._ensure_initialized()
+    conf = SparkConf()
+    for key, value in DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()

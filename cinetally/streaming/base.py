@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cinetally.sources.batches import BatchTable
+from cinetally.sources.scratch import checkpoint
+
 # A line or its copy may arrive arbitrarily late, so no watermark can expire state. RocksDB keeps
 # that state on disk instead of on the heap. A session's own values take precedence.
 STATE_DEFAULTS = {
@@ -66,24 +69,30 @@ def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", path)
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[int, DataFrame], None], output_mode: str = "update"
+def merge_into(
+    table: BatchTable,
+    totals: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataStreamWriter:
-    """Call ``handle(batch_id, rows)`` for each batch of a stateful stream.
+    """After each batch, add ``prepare`` of the streaming totals that it changed to ``table``."""
+
+    def add(changed: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            # The stream saves its state only if the batch is computed, even when it is a replay.
+            changed.count()
+        else:
+            table.add(batch_id, prepare(changed))
+
+    return totals.writeStream.outputMode("update").foreachBatch(add)
 
-    The batch is computed in full first. Its state is then saved even when ``handle`` recognizes a
-    replay and reads nothing, and ``handle`` may read the rows as often as it needs.
-    """
+
+def for_each_batch(stream: DataFrame, handle: Callable[[int, DataFrame], None]) -> DataStreamWriter:
+    """Call ``handle(batch_id, rows)`` with each batch in stored form, to be read at will."""
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            rows.count()
-            handle(batch_id, rows)
-        finally:
-            rows.unpersist()
+        handle(batch_id, checkpoint(rows))
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    return stream.writeStream.foreachBatch(process)
 
 
 @contextmanager

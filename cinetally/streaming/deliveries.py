@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cinetally.functions.periods import utc_date
+from cinetally.functions.periods import utc_date, utc_midnight
 from cinetally.jobs.deliveries import LINE_COLUMNS
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, filter_counts_above
 from cinetally.operators.ingest import keep_malformed, keep_movies, parse_movies
 from cinetally.operators.ranking import first_per_group, top_per_group
 from cinetally.operators.terms import genre_occurrences, word_occurrences
 from cinetally.sources.batches import SNAPSHOT_EVERY, BatchTable
-from cinetally.streaming.base import StreamJob, append_to, for_each_batch
+from cinetally.streaming.base import StreamJob, append_to, for_each_batch, merge_into
 
 _MICROSECONDS_PER_HOUR = 60 * 60 * 1_000_000
 
@@ -57,7 +57,7 @@ class DailyGenreArrivals(StreamJob):
             .groupBy(utc_date(F.coalesce("sent_at", "received_at")).alias("sent_date"), "genre")
             .agg(F.count_if(~is_late).alias("on_time_n"), F.count_if(is_late).alias("late_n"))
         )
-        return {"counts": for_each_batch(counts, self._table.add)}
+        return {"counts": merge_into(self._table, counts)}
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -86,16 +86,32 @@ class TrendingWords(StreamJob):
         self._table = BatchTable(self.spark, f"{output}/rankings", schema, self._merge_rankings)
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        # One state row counts a word in all the windows that start within one stretch of days. An
+        # occurrence then updates at most two rows, rather than one row for each of its windows.
+        days, day = self._days, F.col("day")
+        stretch = day - F.pmod(day, days)
+        offset = day - F.col("stretch")
+        counters = [F.count_if(offset.between(first, first + days - 1)) for first in range(days)]
         sent = self._deliveries.filter(F.col("sent_at").isNotNull())
-        window = F.window("sent_at", f"{self._days} days", "1 day")
-        counts = count_by(word_occurrences(_new_movies(sent, "sent_at")), window.start, "word")
-        return {"rankings": for_each_batch(counts.toDF("window_start", "word", "n"), self._publish)}
+        totals = (
+            word_occurrences(_new_movies(sent, "sent_at"))
+            .withColumn("day", F.unix_date(utc_date(F.col("sent_at"))))
+            .withColumn("stretch", F.explode(F.array(stretch - days, stretch)))
+            .groupBy("stretch", "word")
+            .agg(F.array(*counters).alias("counts"))
+        )
+        return {"rankings": merge_into(self._table, totals, self._rank_changed)}
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _publish(self, batch_id: int, changed_counts: DataFrame) -> None:
-        self._table.add(batch_id, self._leaders(changed_counts))
+    def _rank_changed(self, totals: DataFrame) -> DataFrame:
+        first_day = F.date_from_unix_date(F.col("stretch") + F.col("offset"))
+        return self._leaders(
+            totals.select("stretch", "word", F.posexplode("counts").alias("offset", "n"))
+            .filter(F.col("n") > 0)
+            .select(utc_midnight(first_day).alias("window_start"), "word", "n")
+        )
 
     def _merge_rankings(self, rankings: DataFrame) -> DataFrame:
         return self._leaders(rankings.groupBy("window_start", "word").agg(F.max("n").alias("n")))
@@ -140,7 +156,7 @@ class ThresholdCrossings(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         occurrences = word_occurrences(_new_movies(self._deliveries, "received_at"))
         occurrences = occurrences.select("word", "received_at", "line_id")
-        return {"crossings": for_each_batch(occurrences, self._publish, "append")}
+        return {"crossings": for_each_batch(occurrences, self._publish)}
 
     def read(self) -> DataFrame:
         return self._crossings.read()

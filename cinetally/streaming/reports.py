@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cinetally.operators.counts import DEFAULT_THRESHOLD, REPORT_SCHEMA, report_counts
 from cinetally.operators.ingest import keep_malformed, parse_catalog
 from cinetally.sources.batches import BatchTable
-from cinetally.streaming.base import StreamJob, append_to, for_each_batch
+from cinetally.streaming.base import StreamJob, append_to, merge_into
 
 
 class CatalogReports(StreamJob):
@@ -26,7 +26,7 @@ class CatalogReports(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         counts = report_counts(parse_catalog(self._lines, strict=False), threshold=self._threshold)
         return {
-            "reports": for_each_batch(counts, self._table.add),
+            "reports": merge_into(self._table, counts),
             "quarantine": append_to(keep_malformed(self._lines), f"{self.output}/quarantine"),
         }
 
