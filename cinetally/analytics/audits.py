@@ -12,6 +12,7 @@ from cinetally.functions.lines import field_count, has_text_after
 from cinetally.functions.periods import UNKNOWN_YEAR
 from cinetally.functions.titles import bracketed_year, positional_year
 from cinetally.functions.words import MIN_WORD_LENGTH
+from cinetally.matching.genre_terms import with_nearest_term
 from cinetally.operators.baskets import item_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.ingest import keep_movies, parse_catalog, split_fields, strip_quotes
@@ -87,23 +88,10 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
 
 
 def unknown_genres(movies: DataFrame, terms: DataFrame, max_distance: int = 2) -> DataFrame:
-    """The genres that are no vocabulary term, with the nearest term within ``max_distance`` edits.
-
-    Each distinct label is compared only with the terms of about its length.
-    """
+    """The genres that are no vocabulary term, with the nearest term as a ``suggestion``."""
     labels = item_counts(genre_baskets(movies)).toDF("genre", "n")
     unknown = labels.join(terms, labels.genre == terms.term, "left_anti")
-    length = F.length("term")
-    lengths_in_reach = F.explode(F.sequence(length - max_distance, length + max_distance))
-    distance = F.levenshtein("genre", "term")
-    match = F.when(distance <= max_distance, F.struct(distance.alias("distance"), "term"))
-    return (
-        unknown.withColumn("length", F.length("genre"))
-        .join(terms.select("term", lengths_in_reach.alias("length")), "length", "left")
-        .groupBy("genre", "n")
-        .agg(F.min(match).alias("best"))
-        .select("genre", "n", F.col("best.term").alias("suggestion"), "best.distance")
-    )
+    return with_nearest_term(unknown, terms, max_distance).withColumnRenamed("term", "suggestion")
 
 
 def mangled_tokens(movies: DataFrame) -> DataFrame:

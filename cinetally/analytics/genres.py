@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.genres import genre_set, genre_text
-from cinetally.operators.baskets import frequent_itemsets, jaccard, lift, pair_counts
+from cinetally.matching.genre_terms import covering_terms, with_nearest_term
+from cinetally.operators.baskets import (
+    basket_members,
+    frequent_itemsets,
+    jaccard,
+    lift,
+    pair_counts,
+)
 from cinetally.operators.counts import count_by, sum_by, total
-from cinetally.operators.graph import transitive_closure
 from cinetally.sources.scratch import checkpoint
 
 
@@ -26,12 +32,9 @@ def genre_baskets(movies: DataFrame) -> DataFrame:
 def genre_combinations(movies: DataFrame) -> DataFrame:
     """The rows for each exact set of genres, so that every movie is counted in one group."""
     baskets = genre_baskets(movies)
-    return baskets.select(
-        genre_text(F.col("items")).alias("combination"),
-        F.size("items").cast("bigint").alias("genre_count"),
-        "n",
-        (F.col("n") / total(baskets)).alias("share"),
-    )
+    combination = genre_text(F.col("items")).alias("combination")
+    counts = sum_by(baskets, combination, F.size("items").cast("bigint").alias("genre_count"))
+    return counts.withColumn("share", F.col("n") / total(baskets))
 
 
 def genre_pairs(movies: DataFrame) -> DataFrame:
@@ -76,31 +79,43 @@ def genre_rules(
 
 
 def roll_up_genres(movies: DataFrame, terms: DataFrame) -> DataFrame:
-    """For each vocabulary term: the rows that list it, and those that list any term under it.
-
-    ``terms`` links each ``term`` to the next ``broader`` one. Chains may have any length, end in
-    a value that is no term, or form a cycle, whose terms then cover each other.
-    """
-    steps = terms.select(
-        F.col("term").alias("src"), F.explode(F.array("term", "broader")).alias("dst")
-    )
-    covers = transitive_closure(steps.dropna()).toDF("genre", "term")
+    """For each vocabulary term: the rows that list it, and those that list any term under it."""
+    covers = covering_terms(terms)
     listed = (
-        genre_baskets(movies)
-        .withColumn("genre", F.explode("items"))
-        .join(covers, "genre")
-        .groupBy("term", "items", "n")
-        .agg(F.bool_or(F.col("genre") == F.col("term")).alias("is_direct"))
-        .groupBy("term")
-        .agg(
-            F.sum(F.when(F.col("is_direct"), F.col("n"))).alias("direct_n"),
-            F.sum("n").alias("total_n"),
-        )
+        basket_members(genre_baskets(movies))
+        .withColumnRenamed("item", "covered")
+        .join(covers, "covered")
+        .groupBy("term", "basket", "n")
+        .agg(F.bool_or(F.col("covered") == F.col("term")).alias("is_direct"))
     )
     return (
         covers.groupBy("term")
         .agg(F.count("*").alias("covered_terms"))
-        .join(terms, "term", "left_semi")
-        .join(listed, "term", "left")
+        .join(_direct_and_total(listed, "term"), "term", "left")
         .fillna(0, ["direct_n", "total_n"])
     )
+
+
+def main_genre_counts(movies: DataFrame, terms: DataFrame) -> DataFrame:
+    """The genre report as it would read if every label were a well-spelt main genre.
+
+    A label loses padding and quotes, has one typing error corrected, and is followed up to the term
+    that has no broader one. ``total_n`` counts the rows that reach a main genre in this way, and
+    ``direct_n`` those among them that list it as it is. Labels that lead nowhere are ignored.
+    """
+    members = basket_members(genre_baskets(movies)).withColumn("genre", F.trim("item", F.lit(' "')))
+    placed = with_nearest_term(members.select("genre").distinct(), terms, max_distance=1)
+    main_terms = terms.filter(F.col("broader").isNull())
+    main_of_term = covering_terms(terms).join(main_terms, "term", "left_semi")
+    main_of_label = placed.withColumnRenamed("term", "covered").join(main_of_term, "covered")
+    listed = (
+        members.join(main_of_label, "genre")
+        .groupBy(F.col("term").alias("main_genre"), "basket", "n")
+        .agg(F.bool_or(F.col("item") == F.col("term")).alias("is_direct"))
+    )
+    return _direct_and_total(listed, "main_genre")
+
+
+def _direct_and_total(listed: DataFrame, key: str) -> DataFrame:
+    direct_n = F.when(F.col("is_direct"), F.col("n")).otherwise(0)
+    return listed.groupBy(key).agg(F.sum(direct_n).alias("direct_n"), F.sum("n").alias("total_n"))

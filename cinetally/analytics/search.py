@@ -3,15 +3,16 @@
 Each movie id with a title is one document. An id with several titles uses its smallest.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.words import word_set, words
 from cinetally.operators.joins import salted_join
 from cinetally.operators.ranking import top_per_group
+from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
 
 # The customary BM25 settings: how fast repeats of a word saturate, and how much length matters.
@@ -51,45 +52,60 @@ def inverted_index(movies: DataFrame) -> DataFrame:
     )
 
 
+def look_up(index: DataFrame, search_texts: Sequence[str]) -> DataFrame:
+    """Every movie whose title holds all words of a search text, with their summed ``weight``.
+
+    The words are pushed into the scan of the stored index, so only their row groups are read.
+    """
+    searches = _search_words(index.sparkSession, search_texts)
+    postings = index.filter(F.col("word").isin([row.word for row in searches.collect()]))
+    return (
+        postings.join(F.broadcast(searches), "word")
+        .groupBy("search_text", "movie_id")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("found"))
+        .filter(F.col("found") == F.size(word_set(F.col("search_text"))))
+        .drop("found")
+    )
+
+
 def search_titles(movies: DataFrame, search_texts: Sequence[str], k: int = 20) -> DataFrame:
     """The ``k`` best matches of each search text by BM25, in one pass over the catalog."""
-    texts = F.array(*map(F.lit, dict.fromkeys(search_texts))).cast("array<string>")
     sought = word_set(F.lit(" ".join(search_texts)))
-    title_words = F.col("words")
     documents = checkpoint(
         title_documents(movies)
         .withColumn("words", words(F.col("title")))
         .select(
             "movie_id",
-            F.size(title_words).alias("length"),
-            F.when(F.arrays_overlap(title_words, sought), F.col("title")).alias("title"),
+            F.size("words").alias("length"),
+            F.when(F.arrays_overlap("words", sought), F.col("title")).alias("title"),
         )
     )
     document_count, mean_length = documents.agg(F.count("*"), F.avg("length")).first()
-    postings = (
-        documents.withColumn("word", F.explode(words(F.col("title"))))
+    postings = checkpoint(
+        word_occurrences(documents)
         .filter(F.array_contains(sought, F.col("word")))
         .groupBy("movie_id", "title", "length", "word")
         .agg(F.count("*").alias("tf"))
     )
-    # Both broadcasts hold one row per word of the search texts.
-    frequencies = postings.groupBy("word").agg(F.count_if(F.col("tf") > 0).alias("df"))
-    searches = (
-        movies.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(texts).alias("search_text"))
-        .withColumn("word", F.explode(word_set(F.col("search_text"))))
-    )
+    frequencies = postings.groupBy("word").agg(F.count("*").alias("df"))
 
     tf, df = F.col("tf"), F.col("df")
     rarity = F.log(1 + (document_count - df + 0.5) / (df + 0.5))
-    length_factor = 1 - BM25_B + BM25_B * F.col("length") / (mean_length or math.inf)
+    length_factor = 1 - BM25_B + BM25_B * F.col("length") / mean_length
     score = F.sum(rarity * (BM25_K1 + 1) * tf / (tf + BM25_K1 * length_factor))
+    # Both broadcasts hold one row per word of the search texts.
     scored = (
         postings.join(F.broadcast(frequencies), "word")
-        .join(F.broadcast(searches), "word")
+        .join(F.broadcast(_search_words(movies.sparkSession, search_texts)), "word")
         .groupBy("search_text", "movie_id", "title")
         .agg(score.alias("score"))
     )
     # Equal scores can differ in their last bits, depending on the order in which they were summed.
     best_first = [F.round("score", 9).desc(), "movie_id"]
     return top_per_group(scored, ["search_text"], best_first, k, "hit_rank")
+
+
+def _search_words(spark: SparkSession, search_texts: Sequence[str]) -> DataFrame:
+    texts = pa.table({"search_text": pa.array(sorted(set(search_texts)), pa.string())})
+    each_word = F.explode(word_set(F.col("search_text")))
+    return spark.createDataFrame(texts).withColumn("word", each_word)

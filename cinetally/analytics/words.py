@@ -91,7 +91,7 @@ def rising_words(movies: DataFrame, k: int = 10, min_count: int = 3) -> DataFram
 
 
 def vocabulary_growth(movies: DataFrame) -> DataFrame:
-    """For each known year: title length, the words in use, and the words used for the first time."""
+    """For each known year: title length, the words in use, and those that are new."""
     dated = movies.select(known_year(F.col("year")).alias("year"), "title")
     # Every movie yields one row at place 0 or, without words, at no place. Those count the movies.
     places = dated.filter(F.col("year").isNotNull()).select(
@@ -153,8 +153,8 @@ def phrase_counts(movies: DataFrame, threshold: int = 5, max_words: int = 3) ->
 
     ``n`` counts occurrences and ``movie_count`` the rows that hold the phrase.
     """
-    # The lookahead lets matches overlap.
-    patterns = [rf"(?=(\w++(?: \w++){{{more}}}))\w++" for more in range(1, max_words)]
+    # Each match consumes one word and captures the phrase that starts there, so phrases overlap.
+    patterns = [rf"(?<!\w)(?=(\w++(?: \w++){{{more}}}))\w++" for more in range(1, max_words)]
     texts = movies.select(F.array_join(words(F.col("title")), " ").alias("text"))
     found = F.concat(*[F.regexp_extract_all("text", F.lit(pattern), 1) for pattern in patterns])
     # Sorting puts a title's repeats side by side, so its first of each phrase is easy to tell.

@@ -1,10 +1,12 @@
-"""Release years, decades and calendar days."""
+"""Release years, decades, calendar days and delays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The year text under which movies without a readable year are reported.
 UNKNOWN_YEAR = "0"
+# A delivered line is late if it took longer than this to arrive.
+LATE_AFTER_HOURS = 24
 
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -27,3 +29,9 @@ def utc_date(instant: Column) -> Column:
 def utc_midnight(date: Column) -> Column:
     """The instant at which a UTC date begins, whatever the session's time zone."""
     return F.timestamp_seconds(F.unix_date(date).cast("bigint") * _SECONDS_PER_DAY)
+
+
+def arrived_late(sent_at: Column, received_at: Column, hours: int = LATE_AFTER_HOURS) -> Column:
+    """Whether more than ``hours`` lie between the two instants; false without a sending time."""
+    delay = F.unix_micros(received_at) - F.unix_micros(sent_at)
+    return (delay > hours * 60 * 60 * 1_000_000).eqNullSafe(True)

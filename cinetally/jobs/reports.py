@@ -19,7 +19,7 @@ from cinetally.operators.counts import (
 from cinetally.operators.ingest import parse_catalog
 from cinetally.operators.ordering import number_rows
 from cinetally.sources.folders import is_complete, require_absent, write_once
-from cinetally.sources.reports import read_counts, write_counts
+from cinetally.sources.reports import parse_counts, read_counts, write_counts
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.text import read_lines
 
@@ -101,9 +101,8 @@ def write_reports(
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:
     """Read the folders of :func:`write_reports` back as ``report``, ``report_key`` and ``n``."""
-
-    def read(report: str) -> DataFrame:
-        counts = read_counts(spark, f"{output}/{report}", "report_key")
-        return counts.select(F.lit(report).alias("report"), "report_key", "n")
-
-    return reduce(DataFrame.union, map(read, REPORTS))
+    lines = [
+        spark.read.text(f"{output}/{report}").select(F.lit(report).alias("report"), "value")
+        for report in REPORTS
+    ]
+    return parse_counts(reduce(DataFrame.union, lines), "report_key")

@@ -15,8 +15,10 @@ from cinetally.functions.titles import (
     title_names,
     without_leading_article,
 )
+from cinetally.operators.changes import RECORD
 from cinetally.operators.graph import connected_components
 from cinetally.operators.joins import salted_join
+from cinetally.operators.ranking import first_per_group
 from cinetally.sources.scratch import checkpoint
 
 
@@ -117,6 +119,22 @@ def alias_clusters(movies: DataFrame) -> DataFrame:
     )
 
 
+def merged_films(movies: DataFrame) -> DataFrame:
+    """One record for each film of :func:`alias_clusters`: the one that most of its rows agree on.
+
+    A record with a title beats one without, and ties go to the smallest id. ``id_count`` says how
+    many ids were merged, and ``agreeing_rows`` how many rows hold the chosen record.
+    """
+    clusters = checkpoint(alias_clusters(movies).toDF("movie_id", "film_id", "id_count"))
+    votes = (
+        movies.join(clusters, "movie_id")
+        .groupBy("film_id", "id_count", *RECORD)
+        .agg(F.count("*").alias("agreeing_rows"), F.min("movie_id").alias("first_id"))
+    )
+    preference = [F.col("title").isNull(), F.desc("agreeing_rows"), "first_id", *RECORD]
+    return first_per_group(votes, ["film_id"], preference).drop("first_id")
+
+
 def _keyed(movies: DataFrame) -> DataFrame:
     """The rows with a known ``year``, as a number, and a non-empty ``title_key``."""
     return (

@@ -62,17 +62,11 @@ def _matchable(rows: DataFrame) -> DataFrame:
 
 def _one_edit_away(sought: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each sought name that is one edit from a catalog name, with the smallest such ``near_id``."""
-    stored = _with_signatures(catalog, [0]).select(
-        "signature", F.col("title_key").alias("stored_key"), F.col("year").alias("stored_year"),
-        "movie_id",
-    )
-    is_match = (F.col("year") == F.col("stored_year")) & (
-        F.levenshtein("title_key", "stored_key", 1) == 1
-    )
+    stored = _with_signatures(catalog, [0]).withColumnRenamed("title_key", "stored_key")
     return (
         _with_signatures(sought, [-1, 0, 1])
-        .join(stored, "signature")
-        .filter(is_match)
+        .join(stored, ["signature", "year"])
+        .filter(F.levenshtein("title_key", "stored_key", threshold=1) == 1)
         .groupBy(*_NAME)
         .agg(F.min("movie_id").alias("near_id"))
     )
@@ -80,14 +74,13 @@ def _one_edit_away(sought: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _with_signatures(names: DataFrame, length_changes: list[int]) -> DataFrame:
     """One row per ``signature`` that a catalog key longer by one of ``length_changes`` has."""
+    # Keys are ASCII, and cutting bytes is much faster than counting characters.
     key, length = F.col("title_key").cast("binary"), F.col("length")
     stretch = F.greatest(F.lit(_STRETCH_LENGTH), F.ceil(length / _MAX_STRETCHES).cast("int"))
     lengths = F.array(*[F.octet_length("title_key") + change for change in length_changes])
     before = F.col("start")
     after = F.greatest(length - before - stretch, F.lit(0))
-    signature = F.xxhash64(
-        "year", length, F.substring(key, 1, before), F.substring(key, -after, after)
-    )
+    signature = F.xxhash64(length, F.substring(key, 1, before), F.substring(key, -after, after))
     return (
         names.withColumn("length", F.explode(lengths))
         .filter(length > 0)

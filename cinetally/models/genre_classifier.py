@@ -1,25 +1,29 @@
 """Suggesting a main genre from a title, with one naive Bayes model per genre.
 
-The saved model is two Parquet tables: ``genres`` holds each genre's prior log-odds, and ``words``
-how far each title word shifts them. Training is a grouping and scoring a join, so the vocabulary
-can grow with the catalog and never has to fit in one machine's memory.
+The saved model is two Parquet tables: ``genres`` holds each genre's rate among all movies, and
+``words`` how far each title word shifts their log-odds, in the genres' sorted order. Training is a
+grouping and scoring a join, so the vocabulary never has to fit in one machine's memory.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cinetally.models.holdout import TRAINING, role
+from cinetally.operators.counts import count_by
 from cinetally.operators.features import movie_features
 from cinetally.operators.joins import salted_join
 from cinetally.sources.folders import require_absent
 from cinetally.sources.scratch import checkpoint
+from cinetally.sources.tables import write_table
 
 # Every word is treated as if it also stood in this many average titles, which tames rare words.
 PRIOR_TITLES = 3
 # Each genre adds a column to the aggregations and a literal to the plan.
 MAX_GENRES = 200
 
-_GENRES_SCHEMA = "place int, genre string, log_odds double"
+_GENRES_SCHEMA = "genre string, rate double"
 _WORDS_SCHEMA = "feature string, n bigint, shifts array<double>"
 
 
@@ -29,9 +33,8 @@ def suggest_genres(movies: DataFrame, terms: DataFrame, model_path: str) -> Data
     The ``role`` is ``unlabelled`` for a movie without a main genre, and ``holdout`` for a labelled
     one that was kept back so that the suggestions can be measured.
     """
-    labels = checkpoint(
-        main_genre_labels(movies, terms).withColumn("role", role(F.size("labels") > 0, "unlabelled"))
-    )
+    side = role(F.size("labels") > 0, "unlabelled")
+    labels = checkpoint(main_genre_labels(movies, terms).withColumn("role", side))
     is_training = F.col("role") == TRAINING
     train(movies, labels.filter(is_training).select("movie_id", "labels"), model_path)
     others = labels.filter(~is_training).select("movie_id", "role")
@@ -50,27 +53,20 @@ def main_genre_labels(movies: DataFrame, terms: DataFrame) -> DataFrame:
 def train(movies: DataFrame, labels: DataFrame, model_path: str) -> None:
     """Learn from the titles of the ids in ``labels`` and save the model to a new folder."""
     require_absent(movies.sparkSession, model_path)
-    per_genre = labels.select(F.explode("labels").alias("genre")).groupBy("genre").count()
-    rate = (F.col("count") + 0.5) / (labels.agg(F.count("*")).scalar() + 1)
-    rates = sorted(_few(per_genre.select("genre", rate)))
+    per_genre = count_by(labels.select(F.explode("labels").alias("genre")), "genre")
+    rate = (F.col("n") + 0.5) / (labels.agg(F.count("*")).scalar() + 1)
+    genres = write_table(per_genre.select("genre", rate.alias("rate")), f"{model_path}/genres")
 
-    def shift(genre: str, prior: float) -> Column:
+    def shift(genre: str, rate: float) -> Column:
         hits = F.count_if(F.array_contains("labels", genre))
-        smoothed = (hits + PRIOR_TITLES * prior) / (F.count("*") + PRIOR_TITLES)
-        return _log_odds(smoothed) - _log_odds(F.lit(prior))
+        smoothed = (hits + PRIOR_TITLES * rate) / (F.count("*") + PRIOR_TITLES)
+        return F.log(smoothed / (1 - smoothed)) - _log_odds(rate)
 
-    shifts = F.array(*[shift(genre, prior) for genre, prior in rates]).cast("array<double>")
+    shifts = F.array(*[shift(*row) for row in _few(genres)]).cast("array<double>")
     examples = movie_features(movies.join(labels, "movie_id"), ["words"], keep=["labels"])
     words = examples.groupBy("feature").agg(F.count("*").alias("n"), shifts.alias("shifts"))
     words.write.parquet(f"{model_path}/words")
 
-    priors = [
-        F.struct(F.lit(place), F.lit(genre), _log_odds(F.lit(prior)))
-        for place, (genre, prior) in enumerate(rates)
-    ]
-    table = F.inline(F.array(*priors).cast(f"array<struct<{_GENRES_SCHEMA}>>"))
-    movies.sparkSession.range(1, numPartitions=1).select(table).write.parquet(f"{model_path}/genres")
-
 
 def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_genre`` and ``confidence`` to ``targets``, which has one row per id.
@@ -82,13 +78,13 @@ def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame
     genres = _few(spark.read.schema(_GENRES_SCHEMA).parquet(f"{model_path}/genres"))
     words = spark.read.schema(_WORDS_SCHEMA).parquet(f"{model_path}/words")
     features = movie_features(movies.join(targets, "movie_id", "left_semi"), ["words"])
-    sums = F.array(*[F.sum(F.col("shifts")[place]) for place in range(len(genres))])
+    sums = F.array(*[F.sum(F.get("shifts", place)) for place in range(len(genres))])
     evidence = (
         salted_join(features, words, ["feature"], "n").groupBy("movie_id").agg(sums.alias("shifts"))
     )
     options = [
-        F.struct(F.coalesce(F.col("shifts")[place], F.lit(0.0)) + log_odds, F.lit(genre))
-        for place, genre, log_odds in genres
+        F.struct(F.zeroifnull(F.get("shifts", place)) + _log_odds(rate), F.lit(genre))
+        for place, (genre, rate) in enumerate(genres)
     ]
     best = F.array_max(F.array(*options).cast("array<struct<log_odds double, genre string>>"))
     return (
@@ -102,13 +98,13 @@ def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame
     )
 
 
-def _log_odds(chance: Column) -> Column:
-    return F.log(chance / (1 - chance))
+def _log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance))
 
 
-def _few(per_genre: DataFrame) -> list:
-    """Collect a table with one row per main genre, refusing one that is unexpectedly large."""
+def _few(per_genre: DataFrame) -> list[Row]:
+    """The sorted rows of a table with one row per main genre; a large one is refused."""
     rows = per_genre.take(MAX_GENRES + 1)
     if len(rows) > MAX_GENRES:
         raise ValueError(f"The classifier handles at most {MAX_GENRES} main genres")
-    return rows
+    return sorted(rows)

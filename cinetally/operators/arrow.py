@@ -7,12 +7,13 @@ from functools import partial
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(
-    rows: DataFrame, routine: Callable[..., Batches], schema: str, **arguments: object
+    rows: DataFrame, routine: Callable[..., Batches], schema: StructType | str, **arguments: object
 ) -> DataFrame:
     """Call ``routine(batches, **arguments)`` on the Arrow batches of each partition.
 

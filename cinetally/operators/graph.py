@@ -13,6 +13,8 @@ from cinetally.sources.scratch import checkpoint
 
 # Storing the scores this often keeps query plans short and bounds the work lost with an executor.
 _ITERATIONS_PER_CHECKPOINT = 5
+# Smaller shares save less time than the further passes that they cause.
+_FEWEST_EDGES_PER_TASK = 25_000
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     return reach
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = 100_000) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Label each ``node`` of an undirected graph of integers with its ``component``'s smallest.
 
     In each pass, every task merges the nodes that its share of the edges connects. A node that
@@ -39,9 +41,11 @@ def connected_components(edges: DataFrame, edges_per_task: int = 100_000) -> Dat
     any others, so no task holds much more than ``edges_per_task`` edges.
     """
     edges = checkpoint(edges.select(F.col("src").cast("bigint"), F.col("dst").cast("bigint")))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     passes = []
     while edge_count := edges.count():
-        tasks = math.ceil(edge_count / edges_per_task)
+        worthwhile = min(cores, edge_count // _FEWEST_EDGES_PER_TASK)
+        tasks = max(math.ceil(edge_count / edges_per_task), worthwhile)
         groups = _groups_within_tasks(edges, tasks, seed=len(passes))
         # A node has at most one row per task in this window.
         smallest = F.min("group").over(Window.partitionBy("node"))
@@ -123,7 +127,7 @@ def pagerank(
             shares = scores.select(*keys, (F.col("score") / F.col("degree")).alias("share"))
             # Every neighbour sends one share, so counting the shares gives the degree again.
             scores = (
-                adjacency.join(shares.hint("shuffle_hash"), keys)
+                adjacency.join(shares.hint("merge"), keys)
                 .select(F.explode("neighbours").alias("node"), "share")
                 .groupBy("node")
                 .agg(

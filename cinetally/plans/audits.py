@@ -56,21 +56,17 @@ def unknown_genre_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unknown_genres(load_table(spark, data_dir, "movies"), terms)
 
 
-# DuckDB measures edit distance in bytes, so each pair is first spelled with one byte per character.
 UNKNOWN_GENRE_AUDIT_SQL = f"""
 WITH labels AS (
     SELECT genre, count(*) AS n FROM (SELECT unnest(genre_set) AS genre FROM {sql.MOVIE_FACTS})
     WHERE genre NOT IN (SELECT term FROM genre_terms) GROUP BY genre),
 distances AS (
-    SELECT genre, term,
-           array_to_string(list_transform(range(1, 128), lambda i: chr(i::INTEGER)), '') AS bytes,
-           levenshtein(translate(genre, genre || term, bytes), translate(term, genre || term, bytes))
-               AS distance
+    SELECT genre, term, {sql.edit_distance("genre", "term")} AS distance
     FROM labels JOIN genre_terms ON abs(length(genre) - length(term)) <= 2),
 nearest AS (
     SELECT * FROM distances WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY genre ORDER BY distance, term) = 1)
-SELECT genre, n, term AS suggestion, distance::INTEGER AS distance
+SELECT genre, n, term AS suggestion, distance
 FROM labels LEFT JOIN nearest USING (genre)
 """
 
@@ -86,7 +82,8 @@ WITH spellings AS (
            count(*) AS n
     FROM (SELECT unnest({sql.tokens("title")}) AS token FROM movies) GROUP BY token),
 plain AS (
-    SELECT word, sum(n) AS plain_n FROM spellings WHERE is_ascii AND length(word) >= 4 GROUP BY word)
+    SELECT word, sum(n) AS plain_n FROM spellings
+    WHERE is_ascii AND length(word) >= 4 GROUP BY word)
 SELECT token, word, length(word) >= 4 AS kept, n, coalesce(plain_n, 0)::BIGINT AS plain_n
 FROM spellings LEFT JOIN plain USING (word) WHERE NOT is_ascii
 """

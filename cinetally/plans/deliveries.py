@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.analytics.deliveries import proposed_repairs, provider_scores
 from cinetally.jobs.deliveries import gate_deliveries, malformed_lines, report_with_quarantine
 from cinetally.plans import sql
 from cinetally.sources.scratch import scratch_path
@@ -52,3 +53,37 @@ SELECT file_name, count(*) AS line_count,
        count(reason) = 0 AS accepted
 FROM {sql.DELIVERED_LINES} GROUP BY file_name
 """
+
+
+def line_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The damaged delivered lines that can be put right, each with its repaired form."""
+    return proposed_repairs(load_table(spark, data_dir, "incoming_lines"))
+
+
+_REPAIR_ATTEMPTS = r"""(
+    SELECT DISTINCT line_id, file_name, provider, value AS damaged, unnest([
+        regexp_replace(value, '^ *(?:"([+-]?\d+)(?:\.0+)?"|([+-]?\d+)(?:\.0+)?) *,', '\1\2,'),
+        regexp_replace(value, '^([+-]?\d+);([^;"]*);([^;",]*)$', '\1,"\2",\3'),
+        regexp_replace(value, '^([+-]?\d+),"([^"]*),([^",]*)$', '\1,"\2",\3'),
+        regexp_replace(value, '^([+-]?\d+),([^",]*, [^"]* \(\d{4}\)),([^",]*)$', '\1,"\2",\3')
+    ]) AS value, unnest(['id_format', 'semicolons', 'unclosed_quote', 'unquoted_comma']) AS repair
+    FROM incoming_lines)"""
+LINE_REPAIR_PROPOSALS_SQL = f"""
+SELECT line_id, file_name, provider, damaged AS value, repair, r.value AS repaired_value
+FROM {sql.parsed_lines(_REPAIR_ATTEMPTS)} r WHERE r.value <> damaged
+"""
+
+
+def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's deliveries, with the shares that were malformed, undated or late."""
+    return provider_scores(load_table(spark, data_dir, "incoming_lines"))
+
+
+PROVIDER_SCORECARD_SQL = f"""
+SELECT provider, count(DISTINCT file_name) AS file_count,
+       count(DISTINCT file_name) FILTER (reason IS NOT NULL) AS rejected_files,
+       count(*) AS line_count, count(reason) / count(*) AS malformed_share,
+       count(*) FILTER (sent_at IS NULL) / count(*) AS undated_share,
+       count(*) FILTER (received_at > sent_at + INTERVAL 24 HOURS) / count(*) AS late_share
+FROM {sql.DELIVERED_LINES} GROUP BY provider
+"""

@@ -74,10 +74,11 @@ def genre_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.roll_up_genres(load_table(spark, data_dir, "movies"), terms)
 
 
-GENRE_HIERARCHY_ROLLUP_SQL = f"""
+_COVERS = """
 WITH RECURSIVE covers(term, covered) AS (
     SELECT term, term FROM genre_terms
-    UNION SELECT c.term, g.term FROM covers c JOIN genre_terms g ON g.broader = c.covered),
+    UNION SELECT c.term, g.term FROM covers c JOIN genre_terms g ON g.broader = c.covered)"""
+GENRE_HIERARCHY_ROLLUP_SQL = f"""{_COVERS},
 families AS (SELECT term, list(covered) AS members FROM covers GROUP BY term)
 SELECT term, len(members) AS covered_terms,
        count(*) FILTER (list_contains(genre_set, term)) AS direct_n, count(genre_set) AS total_n
@@ -86,6 +87,28 @@ GROUP BY term, members
 """
 
 
+def main_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies per main genre, once padded, misspelt and narrower labels are resolved."""
+    terms = load_table(spark, data_dir, "genre_terms")
+    return genres.main_genre_counts(load_table(spark, data_dir, "movies"), terms)
+
+
+MAIN_GENRE_REPORT_SQL = f"""{_COVERS},
+labels AS (SELECT DISTINCT genre, trim(genre, ' "') AS cleaned FROM {_GENRE_ROWS}),
+placed AS (
+    SELECT genre, term AS covered, {sql.edit_distance("cleaned", "term")} AS distance
+    FROM labels JOIN genre_terms ON abs(length(cleaned) - length(term)) <= 1
+    QUALIFY row_number() OVER (PARTITION BY genre ORDER BY distance, term) = 1),
+families AS (
+    SELECT term AS main_genre, list(genre) AS members
+    FROM placed JOIN covers USING (covered) JOIN genre_terms USING (term)
+    WHERE distance <= 1 AND broader IS NULL GROUP BY term)
+SELECT main_genre, count(*) FILTER (list_contains(genre_set, main_genre)) AS direct_n,
+       count(*) AS total_n
+FROM families JOIN {sql.MOVIE_FACTS} ON list_has_any(genre_set, members) GROUP BY main_genre
+"""
+
+
 def genre_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres crossed with years, with decade and overall totals that count each movie once."""
     return timeline.genre_periods(load_table(spark, data_dir, "movies"))

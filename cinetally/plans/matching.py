@@ -6,6 +6,7 @@ from cinetally.jobs.deliveries import delivered_movies
 from cinetally.matching import listings
 from cinetally.matching.similar import most_similar
 from cinetally.matching.typos import match_to_catalog
+from cinetally.operators.ingest import flatten_genres
 from cinetally.plans import sql
 from cinetally.sources.tables import load_table
 
@@ -109,6 +110,25 @@ SELECT movie_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM reac
 """
 
 
+def merged_film_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The house catalog with one record per film, however many listings the film has."""
+    return flatten_genres(listings.merged_films(load_table(spark, data_dir, "movies")))
+
+
+MERGED_FILM_CATALOG_SQL = f"""
+WITH votes AS (
+    SELECT cluster_id AS film_id, cluster_size AS id_count, title, year, genres,
+           count(*) AS agreeing_rows, min(movie_id) AS first_id
+    FROM movies JOIN ({ALTERNATE_TITLE_CLUSTERS_SQL}) USING (movie_id) GROUP BY ALL),
+winners AS (
+    SELECT * FROM votes QUALIFY row_number() OVER (
+        PARTITION BY film_id
+        ORDER BY title IS NULL, agreeing_rows DESC, first_id, title, year NULLS FIRST,
+                 list_transform(genres, lambda g: coalesce('-' || g, '')) NULLS FIRST) = 1)
+SELECT film_id, id_count, title, year, {sql.FLAT_GENRES}, agreeing_rows FROM winners
+"""
+
+
 def incoming_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines linked to stored movies by year and title, allowing one typing error."""
     delivered = delivered_movies(load_table(spark, data_dir, "incoming_lines"))

@@ -25,6 +25,13 @@ def title_key(title: str) -> str:
     return f"coalesce(array_to_string({kept}, ' '), '')"
 
 
+def edit_distance(a: str, b: str) -> str:
+    """Edits between two short texts. DuckDB counts bytes, so each character first gets one byte."""
+    alphabet = "array_to_string(list_transform(range(1, 128), lambda i: chr(i::INTEGER)), '')"
+    respelt = [f"translate({text}, {a} || {b}, {alphabet})" for text in (a, b)]
+    return f"levenshtein({', '.join(respelt)})::INTEGER"
+
+
 def checked_lines(lines: str) -> str:
     """A table of lines with ``is_header``, the raw fields, and the ``reason`` of a bad line."""
     return f"""(

@@ -176,7 +176,8 @@ WITH titled AS (
 postings AS (
     SELECT word, movie_id, count(*) AS tf, min(place)::INTEGER AS first_position,
            count(*) OVER (PARTITION BY word) AS df
-    FROM (SELECT movie_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM titled)
+    FROM (SELECT movie_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+          FROM titled)
     GROUP BY word, movie_id)"""
 TITLE_INVERTED_INDEX_SQL = f"""{_POSTINGS}
 SELECT *, tf * ln(1 + (SELECT count(*) FROM titled) / df) AS weight FROM postings
@@ -188,10 +189,10 @@ def title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_titles(load_table(spark, data_dir, "movies"), STANDING_SEARCHES)
 
 
-TITLE_SEARCH_SQL = f"""{_POSTINGS},
-sought AS (
+_SOUGHT = f"""sought AS (
     SELECT search_text, unnest(list_distinct({sql.words("search_text")})) AS word
-    FROM (SELECT unnest({list(STANDING_SEARCHES)}) AS search_text)),
+    FROM (SELECT unnest({list(STANDING_SEARCHES)}) AS search_text))"""
+TITLE_SEARCH_SQL = f"""{_POSTINGS}, {_SOUGHT},
 scores AS (
     SELECT search_text, movie_id, title,
            sum(ln(1 + ((SELECT count(*) FROM titled) - df + 0.5) / (df + 0.5)) * 2.2 * tf
@@ -203,3 +204,19 @@ SELECT *, row_number() OVER (PARTITION BY search_text ORDER BY round(score, 9) D
           AS hit_rank
 FROM scores QUALIFY hit_rank <= 20
 """
+
+
+def indexed_title_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the title index, then list the movies that hold all words of each standing search."""
+    return search.look_up(title_inverted_index(spark, data_dir, output), STANDING_SEARCHES)
+
+
+INDEXED_TITLE_LOOKUP_SQL = f"""
+WITH {_SOUGHT}
+SELECT search_text, movie_id, sum(weight) AS weight
+FROM (SELECT *, count(*) OVER (PARTITION BY search_text) AS needed FROM sought)
+JOIN ({TITLE_INVERTED_INDEX_SQL}) USING (word)
+GROUP BY search_text, movie_id, needed HAVING count(*) = needed
+"""

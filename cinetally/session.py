@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session with settings that suit these jobs."""
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -28,3 +28,8 @@ def get_session(app_name: str = "cinetally") -> SparkSession:
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine rather than on a cluster."""
+    return spark.sparkContext.master.startswith("local")

@@ -83,6 +83,7 @@ class BatchTable:
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default the newest.
 
+        Batches before the second newest snapshot may have been removed and must not be asked for.
         ``keys`` narrows the result to the rows that match it on all its columns, before folding.
         """
         parts = self._parts(as_of)

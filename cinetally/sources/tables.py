@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.sources.folders import require_absent
 
+# A stream works through a backlog in batches of this size, so a stop loses little work.
+FILES_PER_BATCH = 1000
+
 _EXPORT_LINES = "file_name string, line_no bigint, provider string, value string"
 _RECORD = "title string, year string, genres array<string>"
 
@@ -30,12 +33,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read a standard table as a stream; files added to its folder become new batches."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob but no single file; this glob matches either.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

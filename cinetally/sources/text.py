@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.lines import HEADER_LINE
 from cinetally.sources.folders import require_absent
+from cinetally.sources.tables import FILES_PER_BATCH
 
-_VISIBLE_FILES = "[!_.]*"
+_VISIBLE_FILES = {"pathGlobFilter": "[!_.]*", "recursiveFileLookup": True}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob as one ``value`` per line.
+    """Read a file, a folder with its subfolders, or a glob as one ``value`` per line.
 
     A leading byte order mark is dropped, LF and CRLF both end a line, bytes that are not UTF-8
     become U+FFFD, and files whose names start with ``_`` or ``.`` are skipped.
     """
-    return _decoded(spark.read.text(path, pathGlobFilter=_VISIBLE_FILES))
+    return _decoded(spark.read.text(path, **_VISIBLE_FILES))
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Like :func:`read_lines`, as a stream that picks files up as they appear in a folder."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _decoded(reader.text(path, pathGlobFilter=_VISIBLE_FILES))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _decoded(reader.text(path, **_VISIBLE_FILES))
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

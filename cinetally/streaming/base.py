@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cinetally.session import is_single_machine
 from cinetally.sources.batches import BatchTable
 from cinetally.sources.scratch import checkpoint
 
@@ -98,9 +99,13 @@ def for_each_batch(stream: DataFrame, handle: Callable[[int, DataFrame], None])
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply ``STATE_DEFAULTS`` while queries start; each query copies the settings it sees."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Each partition opens a store of its own, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

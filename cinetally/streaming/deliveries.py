@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cinetally.functions.periods import utc_date, utc_midnight
+from cinetally.functions.periods import LATE_AFTER_HOURS, arrived_late, utc_date, utc_midnight
 from cinetally.jobs.deliveries import LINE_COLUMNS
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, filter_counts_above
 from cinetally.operators.ingest import keep_malformed, keep_movies, parse_movies
@@ -12,8 +12,7 @@ from cinetally.operators.ranking import first_per_group, top_per_group
 from cinetally.operators.terms import genre_occurrences, word_occurrences
 from cinetally.sources.batches import SNAPSHOT_EVERY, BatchTable
 from cinetally.streaming.base import StreamJob, append_to, for_each_batch, merge_into
-
-_MICROSECONDS_PER_HOUR = 60 * 60 * 1_000_000
+from cinetally.streaming.copies import first_sightings
 
 
 class CatalogIngest(StreamJob):
@@ -23,7 +22,7 @@ class CatalogIngest(StreamJob):
         super().__init__(deliveries.sparkSession, output)
         self._movies = _new_movies(deliveries, "provider", "sent_at")
         malformed = keep_malformed(deliveries.select(*LINE_COLUMNS))
-        self._malformed = malformed.dropDuplicates(["line_id"])
+        self._malformed = first_sightings(malformed, "line_id")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {
@@ -42,7 +41,9 @@ class DailyGenreArrivals(StreamJob):
     sending time counts as on time, on the day it arrived. Late lines correct past days.
     """
 
-    def __init__(self, deliveries: DataFrame, output: str, late_after_hours: int = 24) -> None:
+    def __init__(
+        self, deliveries: DataFrame, output: str, late_after_hours: int = LATE_AFTER_HOURS
+    ) -> None:
         super().__init__(deliveries.sparkSession, output)
         self._deliveries = deliveries
         self._late_after_hours = late_after_hours
@@ -50,8 +51,7 @@ class DailyGenreArrivals(StreamJob):
         self._table = BatchTable(self.spark, f"{output}/counts", schema, self._newest_counts)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
-        is_late = (delay > self._late_after_hours * _MICROSECONDS_PER_HOUR).eqNullSafe(True)
+        is_late = arrived_late(F.col("sent_at"), F.col("received_at"), self._late_after_hours)
         counts = (
             genre_occurrences(_new_movies(self._deliveries, "sent_at", "received_at"))
             .groupBy(utc_date(F.coalesce("sent_at", "received_at")).alias("sent_date"), "genre")
@@ -191,6 +191,6 @@ class ThresholdCrossings(StreamJob):
 
 
 def _new_movies(deliveries: DataFrame, *keep: str) -> DataFrame:
-    """Each well-formed line the first time it is seen, parsed. Only its id is kept as state."""
+    """Each well-formed line the first time it is seen, parsed."""
     lines = keep_movies(deliveries).select("line_id", *keep, "value")
-    return parse_movies(lines.dropDuplicates(["line_id"]))
+    return parse_movies(first_sightings(lines, "line_id"))

@@ -25,7 +25,8 @@ from tests.samples import HEADER, START, write_rows
 
 def change(change_id, movie_id, hour, title):
     """An edit that sets a title, or a delete if the title is None."""
-    return (change_id, movie_id, START + timedelta(hours=hour), START, title is None, title, "0", [])
+    changed_at = START + timedelta(hours=hour)
+    return (change_id, movie_id, changed_at, START, title is None, title, "0", [])
 
 
 def test_export_and_ingest_give_the_movies_back(spark, tmp_path):
@@ -70,7 +71,8 @@ def test_a_late_batch_neither_overwrites_nor_revives(spark, tmp_path):
         return rows_of(merged.select("movie_id", "title", "change_id"))
 
     untouched = [(3, "Stored", None)] * 2
-    assert upsert(0, change(10, 1, 5, "New"), change(11, 2, 5, None)) == [(1, "New", 10), *untouched]
+    timely = [change(10, 1, 5, "New"), change(11, 2, 5, None)]
+    assert upsert(0, *timely) == [(1, "New", 10), *untouched]
     late = [change(12, 1, 4, "Old"), change(9, 2, 5, "Revived"), change(13, 4, 0, "Added")]
     assert upsert(1, *late) == [(1, "New", 10), *untouched, (4, "Added", 13)]
 

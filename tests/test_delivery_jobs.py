@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from cinetally import parse_catalog, read_lines
+from cinetally.analytics.deliveries import proposed_repairs
 from cinetally.jobs import deliveries
 from tests.helpers import listing, report_text, rows_of, stored_rows, table_of, text_of
-from tests.samples import MALFORMED_LINES
+from tests.samples import MALFORMED_LINES, START
 
 
 @pytest.fixture
@@ -77,3 +78,20 @@ def test_the_gate_finishes_a_stopped_run(spark, log, tmp_path, monkeypatch, stop
         deliveries.gate_deliveries(lines, str(tmp_path))
     deliveries.gate_deliveries(lines, str(tmp_path))
     assert_gated(spark, tmp_path, log)
+
+
+def test_repairs_restore_the_movie_and_leave_other_lines_alone(spark):
+    # One made-up movie, damaged on purpose in several ways.
+    damaged = {
+        ' 7 ,"Harbor, The (1995)",Drama': "id_format",
+        '"7.00","Harbor, The (1995)",Drama': "id_format",
+        "7;Harbor, The (1995);Drama": "semicolons",
+        '7,"Harbor, The (1995),Drama': "unclosed_quote",
+        "7,Harbor, The (1995),Drama": "unquoted_comma",
+    }
+    others = [None, "7", '7,"Harbor, The (1995)",Drama', "7.5,A,Drama", "7,A (1995), Drama,note"]
+    rows = [(no, "a.csv", None, None, START, line) for no, line in enumerate([*damaged, *others])]
+    repairs = proposed_repairs(table_of(spark, "incoming_lines", rows + rows))
+    assert sorted(rows_of(repairs.select("value", "repair"))) == sorted(damaged.items())
+    repaired = parse_catalog(repairs.select("repaired_value").toDF("value"))
+    assert rows_of(repaired) == [(7, "Harbor, The", "1995", ["Drama"])] * len(damaged)

@@ -8,7 +8,7 @@ import pytest
 from cinetally.matching.similar import most_similar
 from cinetally.matching.typos import match_to_catalog
 from cinetally.plans.matching import similar_movies
-from tests.helpers import assert_same_rows, plain_features, rows_of, stored_rows, table_of
+from tests.helpers import assert_same_rows, plain_features, rows_of, settings, stored_rows, table_of
 
 
 def edits_of(key, alphabet):
@@ -23,17 +23,17 @@ def edits_of(key, alphabet):
 
 def test_an_edit_is_found_at_every_place_of_keys_of_every_length(spark):
     rng = random.Random(2)
-    keys = ["".join(rng.choices("xyz", k=length)) for length in [*range(1, 14), 6, 6, 192, 193, 400]]
+    lengths = [*range(1, 14), 6, 6, 192, 193, 400]
+    keys = ["".join(rng.choices("xyz", k=length)) for length in lengths]
     stored = list(enumerate(keys))
-    reach = {key: edits_of(key, "xq") for key in keys}
-    sought = sorted(set.union(*reach.values()) | {f"q{key}q" for key in keys})
+    sought = sorted({title for key in keys for title in [*edits_of(key, "xq"), f"q{key}q"]})
+    in_reach = {key: edits_of(key, "xyzq") for key in keys}
 
     def nearest(title):
         options = [(0, no) for no, key in stored if key == title]
-        options += [(1, no) for no, key in stored if title and title in full_reach[key]]
+        options += [(1, no) for no, key in stored if title and title in in_reach[key]]
         return tuple(reversed(min(options, default=(None, None))))
 
-    full_reach = {key: edits_of(key, "xyzq") for key in keys}
     movies = table_of(spark, "movies", [(no, key, "1999", None) for no, key in stored])
     lines = table_of(spark, "movies", [(no, t, "1999", None) for no, t in enumerate(sought)])
     matched = match_to_catalog(lines.withColumnRenamed("movie_id", "no"), movies, "no")
@@ -90,3 +90,11 @@ def test_similarities_are_true_and_close_to_the_best(spark, request, tables):
     best_sum = sum(similarity for partners in ranking.values() for _, similarity in partners[:3])
     found_sum = sum(similarity for chosen in found.values() for _, similarity in chosen.values())
     assert found_sum >= 0.95 * best_sum
+
+
+def test_a_word_in_most_titles_is_divided_among_tasks_without_losing_a_movie(spark):
+    movies = [(no, f"Untitled Project Take{no % 50}", None, ["Drama"]) for no in range(3000)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(most_similar(table_of(spark, "movies", movies), rows_per_task=500))
+    assert sorted(row[0] for row in found) == sorted(list(range(3000)) * 3)
+    assert all(a != b and a % 50 == b % 50 and similarity == 1 for a, b, similarity, _ in found)

@@ -42,7 +42,8 @@ def terms(spark):
 
 
 def test_genre_suggestions_beat_the_commonest_genre(spark, larger_tables):
-    main_genres = {term for term, broader in stored_rows(larger_tables, "genre_terms") if not broader}
+    vocabulary = stored_rows(larger_tables, "genre_terms")
+    main_genres = {term for term, broader in vocabulary if broader is None}
     labels = {
         movie_id: {genre for genre in main_genres if f"g:{genre}" in features}
         for movie_id, features in plain_features(stored_rows(larger_tables, "movies")).items()
@@ -136,7 +137,8 @@ def test_clusters_are_tight_and_distances_true(spark, request, tables):
     assert set(clusters) == set(range(12))
     vectors = np.array([[feature in features[i] for feature in commonest] for i in ids], float)
     means = np.array([vectors[np.equal(clusters, no)].mean(axis=0) for no in range(12)])
-    assert distances == pytest.approx(((vectors - means[list(clusters)]) ** 2).sum(axis=1), abs=1e-9)
+    gaps = vectors - means[list(clusters)]
+    assert distances == pytest.approx((gaps**2).sum(axis=1), abs=1e-9)
     assert sum(distances) <= 0.75 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     patterns = list(map(tuple, vectors))
     assert len(set(zip(patterns, clusters, strict=True))) == len(set(patterns))

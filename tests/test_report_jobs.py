@@ -65,6 +65,13 @@ def test_the_source_can_be_a_file_a_glob_or_compressed(spark, source):
     assert rows_of(read_lines(spark, f"{source}/*.gz")) == [("1,Caf� (1999),Drama",)]
 
 
+def test_subfolders_are_read_unless_they_are_hidden(spark, source):
+    for name in ("2025", "value=1", "_temporary"):
+        (source / name).mkdir()
+        (source / name / "more.csv").write_text("1,A,Drama\n")
+    assert read_lines(spark, str(source)).count() == 29 + 2
+
+
 def test_only_headers_give_an_empty_report(spark, tmp_path, output):
     (tmp_path / "empty.csv").write_text(f"{HEADER}\n{HEADER}\n")
     assert rows_of(run_report(spark, "genres", f"{tmp_path}/empty.csv", str(output))) == []

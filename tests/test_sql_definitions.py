@@ -29,6 +29,8 @@ DEFINITIONS = {
     deliveries.malformed_line_report: deliveries.MALFORMED_LINE_REPORT_SQL,
     deliveries.incoming_reports_with_quarantine: deliveries.INCOMING_REPORTS_SQL,
     deliveries.delivery_file_gate: deliveries.DELIVERY_FILE_GATE_SQL,
+    deliveries.line_repair_proposals: deliveries.LINE_REPAIR_PROPOSALS_SQL,
+    deliveries.provider_scorecard: deliveries.PROVIDER_SCORECARD_SQL,
     catalog.catalog_ingest: catalog.CATALOG_INGEST_SQL,
     catalog.catalog_csv_export: catalog.CATALOG_CSV_EXPORT_SQL,
     catalog.movie_genre_table: catalog.MOVIE_GENRE_TABLE_SQL,
@@ -48,6 +50,7 @@ DEFINITIONS = {
     genres.genre_pair_affinity: genres.GENRE_PAIR_AFFINITY_SQL,
     genres.genre_association_rules: genres.GENRE_ASSOCIATION_RULES_SQL,
     genres.genre_hierarchy_rollup: genres.GENRE_HIERARCHY_ROLLUP_SQL,
+    genres.main_genre_report: genres.MAIN_GENRE_REPORT_SQL,
     genres.genre_year_cube: genres.GENRE_YEAR_CUBE_SQL,
     genres.genre_share_by_decade: genres.GENRE_SHARE_BY_DECADE_SQL,
     genres.genre_year_profile: genres.GENRE_YEAR_PROFILE_SQL,
@@ -63,11 +66,13 @@ DEFINITIONS = {
     words.title_word_centrality: words.TITLE_WORD_CENTRALITY_SQL,
     words.title_inverted_index: words.TITLE_INVERTED_INDEX_SQL,
     words.title_search: words.TITLE_SEARCH_SQL,
+    words.indexed_title_lookup: words.INDEXED_TITLE_LOOKUP_SQL,
     matching.title_cleanup: matching.TITLE_CLEANUP_SQL,
     matching.duplicate_listing_groups: matching.DUPLICATE_LISTING_GROUPS_SQL,
     matching.remake_gaps: matching.REMAKE_GAPS_SQL,
     matching.sequel_series: matching.SEQUEL_SERIES_SQL,
     matching.alternate_title_clusters: matching.ALTERNATE_TITLE_CLUSTERS_SQL,
+    matching.merged_film_catalog: matching.MERGED_FILM_CATALOG_SQL,
     matching.incoming_catalog_match: matching.INCOMING_CATALOG_MATCH_SQL,
     summaries.approx_title_length_quantiles: summaries.TITLE_LENGTH_QUANTILES_SQL,
     streams.stream_catalog_ingest: streams.STREAM_CATALOG_INGEST_SQL,

@@ -112,6 +112,32 @@ def test_reports_add_up_over_landing_files(spark, awkward_tables, tmp_path):
     assert sorted(quarantined) == sorted(MALFORMED_LINES.items())
 
 
+def test_jobs_can_be_read_before_any_file_has_landed(spark, awkward_tables, tmp_path):
+    for table in ("incoming_lines", "movie_changes"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    lines = stream_table(spark, str(tmp_path), "incoming_lines")
+    for job in (CatalogIngest, DailyGenreArrivals, TrendingWords, ThresholdCrossings):
+        assert rows_of(job(lines, f"{tmp_path}/{job.__name__}").run()) == []
+
+    movies = load_table(spark, awkward_tables, "movies")
+    changes = stream_table(spark, str(tmp_path), "movie_changes")
+    assert CatalogUpsert(movies, changes, f"{tmp_path}/catalog").run().count() == movies.count()
+    counts = rows_of(LiveCounts(movies, changes, f"{tmp_path}/counts").run())
+    assert sum(n for report, _, n in counts if report == "years") == movies.count()
+
+
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    copies = [(1, "a.csv", None, None, START, "1,Echo,Drama")] * 30_000
+    write_rows(tmp_path / "incoming_lines.parquet", "incoming_lines", copies)
+    lines = stream_table(spark, str(tmp_path), "incoming_lines")
+    job = DailyGenreArrivals(lines, f"{tmp_path}/output")
+    (query,) = job.start()
+    query.awaitTermination()
+    (dedupe,) = [op for op in query.recentProgress[0].stateOperators if op.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(job.read()) == [(START.date(), "drama", 1, 0)]
+
+
 def test_a_running_job_publishes_files_as_they_land(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
