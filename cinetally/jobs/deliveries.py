@@ -20,10 +20,13 @@ from cinetally.sources.text import write_lines
 
 LINE_COLUMNS = ("line_id", "file_name", "provider", "value")
 
-_VERDICT_SCHEMA = (
-    "file_name string, line_count bigint, header_count bigint, movie_count bigint, "
-    "malformed_count bigint, first_bad_line_id bigint, accepted boolean"
-)
+_GATE_SCHEMAS = {
+    "received": "line_id bigint, file_name string, provider string, value string",
+    "verdicts": (
+        "file_name string, line_count bigint, header_count bigint, movie_count bigint, "
+        "malformed_count bigint, first_bad_line_id bigint, accepted boolean"
+    ),
+}
 
 
 def delivered_movies(deliveries: DataFrame, *keep: str) -> DataFrame:
@@ -60,10 +63,51 @@ def report_with_quarantine(
 
 def file_verdicts(deliveries: DataFrame) -> DataFrame:
     """Each file's line counts by kind; it is ``accepted`` if none of its lines is malformed."""
+    return _judge_files(deliveries.select(*LINE_COLUMNS).distinct())
+
+
+def gate_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
+    """Accept or reject each delivered file as a whole, and return the verdicts on all files so far.
+
+    Accepted files go to ``accepted`` as text that the strict reports can read, and rejected ones
+    to the table ``quarantine``. A run first records the lines that are new to it in ``received``
+    and then works from that record alone. A rerun therefore finishes what a stopped run began,
+    handles what has arrived since, and never adds a line twice.
+
+    Lines that arrive after their file was judged are judged together with its earlier ones. If
+    that rejects the file, the lines already accepted stay, since the reports can read them.
+    """
+    spark = deliveries.sparkSession
+    runs = complete_subfolders(spark, f"{output}/received")
+    new_lines = deliveries.select(*LINE_COLUMNS).distinct()
+    if runs:
+        known = _read_runs(spark, output, "received", runs)
+        new_lines = checkpoint(new_lines.join(known, "line_id", "left_anti"))
+    if not runs or not new_lines.isEmpty():
+        runs.append(f"run={len(runs):06d}")
+        write_once(spark, f"{output}/received/{runs[-1]}", new_lines.write.parquet)
+    for count, run in enumerate(runs, start=1):
+        if not is_complete(spark, f"{output}/quarantine/{run}"):
+            _route_newest(spark, output, runs[:count])
+    return _verdicts_after(spark, output, runs)
+
+
+def _route_newest(spark: SparkSession, output: str, runs: list[str]) -> None:
+    """Judge and write the lines of the last of ``runs``. The quarantine is written last."""
+    run = runs[-1]
+    lines = _read_runs(spark, output, "received", [run])
+    write_once(spark, f"{output}/verdicts/{run}", _judge_files(lines).write.parquet)
+    verdicts = _verdicts_after(spark, output, runs).select("file_name", "line_count", "accepted")
+    judged = salted_join(lines, verdicts, ["file_name"], "line_count")
+    rejected = judged.filter(~F.col("accepted")).select(*LINE_COLUMNS)
+    write_once(spark, f"{output}/accepted/{run}", partial(write_lines, judged.filter("accepted")))
+    write_once(spark, f"{output}/quarantine/{run}", rejected.write.parquet)
+
+
+def _judge_files(distinct_lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     return (
-        deliveries.select("line_id", "file_name", line_kind(F.col("value")).alias("kind"))
-        .distinct()
+        distinct_lines.withColumn("kind", line_kind(F.col("value")))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
@@ -76,40 +120,18 @@ def file_verdicts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def gate_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
-    """Accept or reject each delivered file as a whole, and return all verdicts so far.
-
-    Accepted files go to ``accepted`` as text that the strict reports can read, and rejected ones
-    to the table ``quarantine``. A file is judged once, by the first run that sees it. Verdicts are
-    recorded before any line is written, so a rerun finishes what a stopped run began, then handles
-    new files, and never adds a line twice.
-    """
-    spark = deliveries.sparkSession
-    runs = complete_subfolders(spark, f"{output}/verdicts")
-    unjudged = deliveries
-    if runs:
-        unjudged = deliveries.join(_read_verdicts(spark, output, runs), "file_name", "left_anti")
-    if not runs or not unjudged.isEmpty():
-        runs.append(f"run={len(runs):06d}")
-        write_once(spark, f"{output}/verdicts/{runs[-1]}", file_verdicts(unjudged).write.parquet)
-    for run in runs:
-        if not is_complete(spark, f"{output}/quarantine/{run}"):
-            _route_lines(deliveries, output, run)
-    return _read_verdicts(spark, output, runs)
-
-
-def _read_verdicts(spark: SparkSession, output: str, runs: list[str]) -> DataFrame:
-    folders = [f"{output}/verdicts/{run}" for run in runs]
-    return spark.read.schema(_VERDICT_SCHEMA).parquet(*folders)
+def _verdicts_after(spark: SparkSession, output: str, runs: list[str]) -> DataFrame:
+    """One verdict per file, from those that the runs gave on their own lines of it."""
+    verdicts = _read_runs(spark, output, "verdicts", runs)
+    if len(runs) == 1:
+        return verdicts
+    return verdicts.groupBy("file_name").agg(
+        *[F.sum(name).alias(name) for name in verdicts.columns if name.endswith("_count")],
+        F.min("first_bad_line_id").alias("first_bad_line_id"),
+        F.bool_and("accepted").alias("accepted"),
+    )
 
 
-def _route_lines(deliveries: DataFrame, output: str, run: str) -> None:
-    """Write the lines of the files that ``run`` judged. The quarantine is written last."""
-    spark = deliveries.sparkSession
-    verdicts = _read_verdicts(spark, output, [run]).select("file_name", "line_count", "accepted")
-    lines = deliveries.select(*LINE_COLUMNS).distinct()
-    judged = checkpoint(salted_join(lines, verdicts, ["file_name"], "line_count"))
-    accepted = judged.filter("accepted")
-    rejected = judged.filter(~F.col("accepted")).select(*LINE_COLUMNS)
-    write_once(spark, f"{output}/accepted/{run}", partial(write_lines, accepted))
-    write_once(spark, f"{output}/quarantine/{run}", rejected.write.parquet)
+def _read_runs(spark: SparkSession, output: str, table: str, runs: list[str]) -> DataFrame:
+    folders = [f"{output}/{table}/{run}" for run in runs]
+    return spark.read.schema(_GATE_SCHEMAS[table]).parquet(*folders)

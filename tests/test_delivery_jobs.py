@@ -62,7 +62,22 @@ def test_the_gate_adds_new_files_and_no_line_twice(spark, log, tmp_path):
     assert listing(tmp_path) == before
 
 
-@pytest.mark.parametrize("stopped_in", ["verdicts", "accepted", "quarantine"])
+def test_the_gate_takes_late_lines_of_files_that_it_has_judged(spark, tmp_path):
+    # Made-up lines; the two without a title are broken on purpose.
+    early = {1: ("clean", "1,A,Drama"), 2: ("spoilt", "2,B,Drama"), 3: ("bad", "3")}
+    late = {4: ("clean", "4,C,Drama"), 5: ("spoilt", "5"), 6: ("bad", "6,D,Drama")}
+    for lines in (early, early | late):
+        rows = [(no, name, None, None, START, line) for no, (name, line) in lines.items()]
+        log = table_of(spark, "incoming_lines", rows)
+        verdicts = deliveries.gate_deliveries(log, str(tmp_path))
+    assert rows_of(verdicts) == rows_of(deliveries.file_verdicts(log))
+    accepted = parse_catalog(read_lines(spark, f"{tmp_path}/accepted"))
+    assert rows_of(accepted.select("movie_id")) == [(1,), (2,), (4,)]
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(quarantined.select("line_id")) == [(3,), (5,), (6,)]
+
+
+@pytest.mark.parametrize("stopped_in", ["received", "verdicts", "accepted", "quarantine"])
 def test_the_gate_finishes_a_stopped_run(spark, log, tmp_path, monkeypatch, stopped_in):
     write_once = deliveries.write_once
 
