@@ -1,60 +1,96 @@
 """Themes in title words.
 
-A theme is a group of words that are tied to each other. Themes are found by factorizing the word
-network (Kuang, Ding and Park, 2012), and a movie's mix of themes is the sum of its words' weights
-in each, scaled to 1. Unlike LDA on the titles themselves, this copes with titles of two words and
-needs no repeated passes over the catalog.
+A theme is a group of words that are tied to each other. Themes are found by factorizing the ties
+among the landmarks (Kuang, Ding and Park, 2012). Every other frequent word then gets the weights
+that best explain its own ties, and a movie's mix of themes is the sum of its words' weights, scaled
+to 1. Unlike LDA on the titles themselves, this copes with titles of two words and needs no repeated
+passes over the catalog.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.models.word_network import word_network, word_uses
+from cinetally.models.word_network import LANDMARK_ONE_IN, word_network
+from cinetally.operators.counts import DEFAULT_THRESHOLD
+from cinetally.operators.joins import salted_join
+from cinetally.operators.terms import word_occurrences
+from cinetally.sources.scratch import checkpoint
 
 _ITERATIONS = 200
 _NEGLIGIBLE = 1e-6
 
 
 def movie_topics(
-    movies: DataFrame, topic_count: int = 20, leading_words: int = 8, min_share: float = 0.1
+    movies: DataFrame,
+    topic_count: int = 20,
+    leading_words: int = 8,
+    min_share: float = 0.1,
+    threshold: int = DEFAULT_THRESHOLD,
+    landmark_one_in: int = LANDMARK_ONE_IN,
 ) -> DataFrame:
     """Each movie's themes: ``topic_no``, its ``share`` of the title, and its ``topic_words``.
 
     A movie has a row for its main theme and for every other with at least ``min_share``. One whose
-    words belong to no theme has a single row of nulls.
+    words belong to no theme has a single row of nulls. The last two arguments choose the words, as
+    in :func:`word_network`.
     """
-    uses = word_uses(movies)
-    words, strengths = word_network(uses)
-    weights = _theme_weights(strengths, topic_count)
-    table = pa.table(
-        {
-            "word": pa.array(words, pa.string()),
-            "weights": pa.array(weights.tolist(), pa.list_(pa.float64())),
-        }
-    )
-    labels = [
-        " ".join(words[no] for no in np.argsort(-theme, kind="stable")[:leading_words] if theme[no])
-        for theme in weights.T
-    ]
+    landmarks, strengths, profiles = word_network(movies, threshold, landmark_one_in)
+    themes = _theme_weights(strengths, topic_count)
+    labels = [_label(theme, landmarks, leading_words) for theme in themes.T]
 
-    sums = F.array(*[F.sum(F.col("weights")[topic]) for topic in range(topic_count)])
-    in_all = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    word_weights = movies.sparkSession.createDataFrame(table).withColumn("in_all", in_all)
+    uses = word_occurrences(movies).select("movie_id", "word")
     weight = F.col("weight")
     shares = (
-        uses.join(F.broadcast(word_weights.filter(F.col("in_all") > 0)), "word")
+        salted_join(uses, checkpoint(_word_weights(profiles, themes)), ["word"], "n")
         .groupBy("movie_id")
-        .agg(sums.alias("mix"), F.sum("in_all").alias("in_all"))
+        .agg(_sum_per_theme(topic_count).alias("mix"), F.sum("in_all").alias("in_all"))
+        .withColumn("least", F.least(min_share * F.col("in_all"), F.array_max("mix")))
         .select("*", F.posexplode("mix").alias("topic_no", "weight"))
-        .filter((weight >= min_share * F.col("in_all")) | (weight == F.array_max("mix")))
+        .filter(weight >= F.col("least"))
         .select("movie_id", "topic_no", (weight / F.col("in_all")).alias("share"))
     )
     everyone = movies.select("movie_id").distinct().join(shares, "movie_id", "left")
     return everyone.withColumn("topic_words", F.get(F.lit(labels), F.col("topic_no")))
 
 
+def _label(theme: np.ndarray, landmarks: list[str], length: int) -> str:
+    leading = np.argsort(-theme, kind="stable")[:length]
+    return " ".join(landmarks[no] for no in leading if theme[no])
+
+
+def _word_weights(profiles: DataFrame, themes: np.ndarray) -> DataFrame:
+    """Each ``word`` that belongs to any theme, with its ``weights`` and their sum ``in_all``.
+
+    A landmark's are its row of ``themes``. Another word's are the least-squares fit to its ties,
+    which is a sum over those ties, without the negative parts.
+    """
+    spark = profiles.sparkSession
+    known = profiles.join(_per_landmark(spark, "landmark_no", themes), "landmark_no")
+    fitted = (
+        profiles.filter(F.col("landmark_no").isNull())
+        .select("word", "n", F.inline("ties"))
+        .join(_per_landmark(spark, "no", np.linalg.pinv(themes, 0.01).T), "no")
+        .groupBy("word", "n")
+        .agg(_sum_per_theme(themes.shape[1], F.col("strength")).alias("weights"))
+    )
+    in_all = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    every_word = fitted.union(known.select(fitted.columns)).withColumn("in_all", in_all)
+    return every_word.filter(F.col("in_all") > _NEGLIGIBLE)
+
+
+def _per_landmark(spark: SparkSession, key: str, weights: np.ndarray) -> DataFrame:
+    numbers = pa.array(range(len(weights)), pa.int32())
+    table = pa.table({key: numbers, "weights": pa.array(weights.tolist(), pa.list_(pa.float64()))})
+    return F.broadcast(spark.createDataFrame(table))
+
+
+def _sum_per_theme(theme_count: int, factor: Column | float = 1.0) -> Column:
+    sums = [F.sum(F.col("weights")[theme] * factor) for theme in range(theme_count)]
+    return F.array(*[F.greatest(total, F.lit(0.0)) for total in sums])
+
+
 def _theme_weights(strengths: np.ndarray, theme_count: int) -> np.ndarray:
     """Non-negative weights, words by themes, whose products approximate the words' ties.
 

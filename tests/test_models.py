@@ -14,7 +14,14 @@ from cinetally.models.clusters import cluster_movies
 from cinetally.models.related_words import nearest_words
 from cinetally.models.topics import movie_topics
 from cinetally.plans import models
-from tests.helpers import assert_same_rows, plain_features, rows_of, stored_rows, table_of
+from tests.helpers import (
+    assert_same_rows,
+    plain_features,
+    plain_words,
+    rows_of,
+    stored_rows,
+    table_of,
+)
 
 THEMES = {
     "Horror": ["crypt", "fangs", "haunted", "grave", "curse"],
@@ -201,3 +208,29 @@ def test_models_cope_with_awkward_and_empty_catalogs(spark, awkward_tables, empt
     assert rows_of(awkward) != []
     assert rows_of(empty) == []
     assert empty.dtypes == awkward.dtypes
+
+
+@pytest.fixture
+def movies_with_rarer_words(spark, themed_movies):
+    """One title in seven also names its genre: 28 titles a genre, against 120 for other words."""
+    rows = [
+        (movie_id, f"{title} {genres[0]}" if movie_id % 7 == 0 else title, year, genres)
+        for movie_id, title, year, genres in themed_movies[2:]
+    ]
+    named_only = [(2000 + no, genre, None, None) for no, genre in enumerate(THEMES)]
+    return table_of(spark, "movies", rows + named_only)
+
+
+def test_frequent_words_that_are_no_landmarks_get_related_words(movies_with_rarer_words):
+    nearest = nearest_words(movies_with_rarer_words, threshold=20, landmark_one_in=25)
+    related = defaultdict(set)
+    for word, other in rows_of(nearest.select("word", "related_word")):
+        related[word].add(other)
+    for genre, words in THEMES.items():
+        assert related[plain_words(genre)[0]] == set(words)
+
+
+def test_frequent_words_that_are_no_landmarks_give_a_movie_its_theme(movies_with_rarer_words):
+    topics = movie_topics(movies_with_rarer_words, 3, 5, threshold=20, landmark_one_in=25)
+    found = rows_of(topics.filter("movie_id >= 2000").select("movie_id", "topic_words"))
+    assert [sorted(words.split()) for _, words in found] == list(map(sorted, THEMES.values()))
