@@ -3,13 +3,17 @@
 All functions take raw export lines and skip the malformed ones.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.lines import numeric_id
 from cinetally.operators.baskets import jaccard, pair_counts
 from cinetally.operators.changes import RECORD
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, is_listed, report_entries
-from cinetally.operators.ingest import parse_catalog
+from cinetally.operators.ingest import keep_movies, parse_catalog, parse_movies
 from cinetally.operators.joins import only_movies_in
 from cinetally.sources.scratch import checkpoint
 
@@ -17,35 +21,36 @@ from cinetally.sources.scratch import checkpoint
 def diff_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The movie ids that were ``added``, ``removed`` or ``changed``, and in which fields.
 
-    An id can stand on many lines, so each side has a set of records for it. The sets are never
-    collected: they differ exactly if some record, or some field value, occurs on one side only.
+    A first pass shuffles only ids and 64-bit fingerprints of their lines. That settles the ids
+    which are on one side only or stand on the same line throughout. Just the others are parsed.
     """
-    records = checkpoint(_count_sides(_both_sides(old_lines, new_lines), "movie_id", *RECORD))
-    old_n, new_n = F.col("old_n"), F.col("new_n")
+    lines = keep_movies(_both_sides(old_lines, new_lines))
+    lines = lines.withColumn("movie_id", numeric_id(F.col("value")))
+    is_new, fingerprint = F.col("is_new"), F.xxhash64("value")
     status = (
-        F.when(F.col("old_lines") == 0, "added")
-        .when(F.col("new_lines") == 0, "removed")
-        .otherwise("changed")
+        F.when(F.bool_and(is_new), "added")
+        .when(~F.bool_or(is_new), "removed")
+        .when(F.min(fingerprint) != F.max(fingerprint), "changed")
     )
-    differing = checkpoint(
-        records.groupBy("movie_id")
-        .agg(
-            F.sum(old_n).alias("old_lines"),
-            F.sum(new_n).alias("new_lines"),
-            F.bool_or((old_n == 0) | (new_n == 0)).alias("differs"),
-        )
-        .filter("differs")
-        .select("movie_id", status.alias("status"), "old_lines", "new_lines")
+    sighted = lines.groupBy("movie_id").agg(
+        status.alias("status"),
+        F.count_if(~is_new).alias("old_lines"),
+        F.count_if(is_new).alias("new_lines"),
     )
-    changed_records = only_movies_in(records, differing.filter(F.col("status") == "changed"))
-    return differing.join(_changed_fields(changed_records), "movie_id", "left")
+    sighted = checkpoint(sighted.filter(F.col("status").isNotNull()))
+    suspects = sighted.filter(F.col("status") == "changed")
+    movies = parse_movies(only_movies_in(lines, suspects).drop("movie_id"))
+    changed = suspects.join(_changed_fields(movies), "movie_id")
+    one_sided = sighted.filter(F.col("status") != "changed")
+    return changed.unionByName(one_sided, allowMissingColumns=True)
 
 
 def compare_reports(
     old_lines: DataFrame, new_lines: DataFrame, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Both exports' counts and shares for every key that either one's reports list."""
-    entries = report_entries(_both_sides(old_lines, new_lines), keep=["is_new"])
+    movies = parse_catalog(_both_sides(old_lines, new_lines), strict=False)
+    entries = report_entries(movies, keep=["is_new"])
     counts = checkpoint(_count_sides(entries, "report", "report_key"))
     # One row per report.
     totals = counts.groupBy("report").agg(
@@ -74,10 +79,9 @@ def shared_movies(lines: DataFrame) -> DataFrame:
 
 
 def _both_sides(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The movies of both exports, told apart by ``is_new``."""
+    """The lines of both exports, told apart by ``is_new``."""
     old = old_lines.select("value", F.lit(False).alias("is_new"))
-    new = new_lines.select("value", F.lit(True).alias("is_new"))
-    return parse_catalog(old.union(new), strict=False)
+    return old.union(new_lines.select("value", F.lit(True).alias("is_new")))
 
 
 def _count_sides(rows: DataFrame, *keys: str) -> DataFrame:
@@ -87,16 +91,22 @@ def _count_sides(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _changed_fields(records: DataFrame) -> DataFrame:
-    """For each id and field: whether some value of that field occurs on one side only."""
-    field_values = [["movie_id", name] for name in RECORD]
-    one_sided = (F.sum("old_n") == 0) | (F.sum("new_n") == 0)
-    values = records.groupingSets(field_values, "movie_id", *RECORD).agg(
-        one_sided.alias("one_sided")
+def _changed_fields(movies: DataFrame) -> DataFrame:
+    """The ids whose sets of records differ between the sides, with a flag for each field.
+
+    An id can stand on many lines, so the sets are never collected: they differ exactly if some
+    record, or some field value, occurs on one side only.
+    """
+    groups = [["movie_id", *RECORD], *(["movie_id", name] for name in RECORD)]
+    one_sided = (
+        movies.groupingSets(groups, "movie_id", *RECORD)
+        .agg((F.min("is_new") == F.max("is_new")).alias("one_sided"))
+        .filter("one_sided")
     )
-    # Parsed fields are never null, so the non-null one is the field that the row stands for.
-    flags = [
-        F.bool_or(F.col("one_sided") & F.col(name).isNotNull()).alias(f"{name}_changed")
-        for name in RECORD
-    ]
-    return values.groupBy("movie_id").agg(*flags)
+
+    def changed(name: str) -> Column:
+        # Parsed fields are never null, so a row stands for the field that is not.
+        others = [F.col(other).isNull() for other in RECORD if other != name]
+        return F.bool_or(reduce(and_, others)).alias(f"{name}_changed")
+
+    return one_sided.groupBy("movie_id").agg(*map(changed, RECORD))

@@ -29,8 +29,8 @@ def title_documents(movies: DataFrame) -> DataFrame:
 def inverted_index(movies: DataFrame) -> DataFrame:
     """One row per word and movie that uses it, with a TF-IDF ``weight``.
 
-    The rows are sorted by word and movie. Once written, a lookup reads only its word's row groups,
-    and a very common word still spreads over many files.
+    Each partition is sorted by word and movie. Once written, a lookup reads only its word's pages
+    of a file, and a very common word still spreads over many files.
     """
     places = title_documents(movies).select(
         "movie_id", F.posexplode_outer(words(F.col("title"))).alias("place", "word")
@@ -48,14 +48,14 @@ def inverted_index(movies: DataFrame) -> DataFrame:
     return (
         salted_join(postings, frequencies, ["word"], "df")
         .select("word", "movie_id", "tf", "first_position", "df", weight.alias("weight"))
-        .orderBy("word", "movie_id")
+        .sortWithinPartitions("word", "movie_id")
     )
 
 
 def look_up(index: DataFrame, search_texts: Sequence[str]) -> DataFrame:
     """Every movie whose title holds all words of a search text, with their summed ``weight``.
 
-    The words are pushed into the scan of the stored index, so only their row groups are read.
+    The words are pushed into the scan of the stored index, so only their pages are read.
     """
     searches = _search_words(index.sparkSession, search_texts)
     postings = index.filter(F.col("word").isin([row.word for row in searches.collect()]))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.genres import genre_set
 from cinetally.functions.periods import decade_of, known_year
 from cinetally.operators.counts import count_by, sum_by
-from cinetally.operators.ranking import with_percentiles
+from cinetally.operators.ranking import rank_by_count, with_percentiles
 from cinetally.sources.scratch import checkpoint
 
 
@@ -57,16 +57,15 @@ def genre_shares(movies: DataFrame) -> DataFrame:
         F.max("n").over(ten_years_ago).alias("previous_decade_n"),
     )
     previous_n = F.coalesce(F.max("n").over(ten_years_ago), F.lit(0))
-    rank = F.rank().over(Window.partitionBy("decade").orderBy(F.desc("n")))
     return (
-        counts.filter(F.col("genre").isNotNull())
+        rank_by_count(counts.filter(F.col("genre").isNotNull()), "decade", "genre_rank")
         .join(F.broadcast(decades), "decade")
         .select(
             "decade",
             "genre",
             "n",
             (F.col("n") / F.col("decade_n")).alias("share"),
-            rank.cast("bigint").alias("genre_rank"),
+            "genre_rank",
             (previous_n / F.col("previous_decade_n")).alias("previous_share"),
         )
     )

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -33,6 +34,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cinetally").setLevel(logging.INFO)
     try:
         args.run(get_session(f"cinetally {args.command}"), args)
     except (OSError, ValueError, PySparkException, Py4JError) as error:

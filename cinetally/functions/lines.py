@@ -4,8 +4,8 @@ It looks like CSV but a CSV reader gets it wrong: a quote may open in the middle
 quotes stay part of the field, and nothing is trimmed or escaped.
 
 A line is a header, a well-formed movie or malformed. A movie has a 64-bit integer id, an even
-number of quotes and some text after its second field. The patterns never backtrack, so their cost
-is linear in the length of the line.
+number of quotes and some text after its second field. The patterns never give back what they have
+matched, so their cost is linear in the length of the line.
 """
 
 from pyspark.sql import Column
@@ -16,8 +16,9 @@ HEADER_PREFIX = "movieId,"
 HEADER_LINE = "movieId,title,genres"
 QUOTE = '"'
 
-_FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
-_PAIRED_QUOTES = r'[^"]*+(?:"[^"]*+"[^"]*+)*+'
+# An atomic group means the same as a possessive run, but the JVM has a faster loop for it.
+_FIELD = r'(?>[^",]*)(?:"[^"]*"[^",]*)*+'
+_PAIRED_QUOTES = r'(?>[^"]*)(?:"[^"]*"[^"]*)*+'
 _INTEGER = r"[+-]?\d++"
 _MOVIE = rf"\A{_INTEGER},{_FIELD},++(?!\z){_PAIRED_QUOTES}\z"
 
@@ -32,6 +33,11 @@ def id_field(line: Column) -> Column:
     return F.substring_index(line, ",", 1)
 
 
+def numeric_id(line: Column) -> Column:
+    """The movie id of a well-formed line as a number, so that ``+01`` equals ``1``."""
+    return id_field(line).try_cast("bigint")
+
+
 def field(line: Column, position: int) -> Column:
     """Field number ``position``, from 1, as written. The line must have that many fields.
 
@@ -57,7 +63,7 @@ def field_count(line: Column) -> Column:
 
 def is_movie(line: Column) -> Column:
     """Whether the line is a well-formed movie. Never null."""
-    return line.rlike(_MOVIE) & id_field(line).try_cast("bigint").isNotNull()
+    return line.rlike(_MOVIE) & numeric_id(line).isNotNull()
 
 
 def is_malformed(line: Column) -> Column:

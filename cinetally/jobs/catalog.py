@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.functions.lines import id_field
+from cinetally.functions.lines import numeric_id
 from cinetally.operators.ingest import drop_headers, format_catalog, parse_catalog
 from cinetally.sources.tables import write_table
 from cinetally.sources.text import read_lines, write_lines_with_header
@@ -18,7 +18,7 @@ def export_catalog(movies: DataFrame, output: str) -> DataFrame:
     """Write typed movies as new catalog files that the reports accept, and return their lines."""
     write_lines_with_header(format_catalog(movies), output)
     written = drop_headers(read_lines(movies.sparkSession, output))
-    return written.select(id_field(F.col("value")).try_cast("bigint").alias("movie_id"), "value")
+    return written.select(numeric_id(F.col("value")).alias("movie_id"), "value")
 
 
 def write_movie_genres(movies: DataFrame, output: str) -> DataFrame:

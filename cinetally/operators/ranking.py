@@ -1,4 +1,4 @@
-"""The leading rows and the quantiles of each group."""
+"""The leading rows, the ranks and the quantiles of each group."""
 
 from collections.abc import Mapping, Sequence
 
@@ -12,12 +12,18 @@ def top_per_group(
     """The first ``k`` rows of each group, with their place from 1 in the column ``rank``.
 
     Spark recognizes the filter on the row number and keeps only ``k`` rows per group and task
-    before it shuffles, so a huge group is never gathered in one place. That holds for ``k`` up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, which is 1,000 by default.
+    before it shuffles, so a huge group is never gathered in one place. For a ``k`` beyond the
+    optimizer's limit, each task's share of a group is cut down in a step of its own.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    leading = rows.withColumn(rank, place).filter(F.col(rank) <= k)
-    return leading.withColumn(rank, F.col(rank).cast("bigint"))
+
+    def leading(table: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return table.withColumn(rank, place).filter(F.col(rank) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = leading(by_task, *keys, "_task").drop("_task", rank)
+    return leading(rows, *keys).withColumn(rank, F.col(rank).cast("bigint"))
 
 
 def first_per_group(
@@ -27,6 +33,17 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def rank_by_count(counts: DataFrame, key: str, rank: str) -> DataFrame:
+    """Add ``rank`` to a stored table: 1 plus the number of its group's rows with a greater ``n``.
+
+    The ranks are worked out on the distinct counts, of which there are few even in a huge group.
+    """
+    histogram = counts.groupBy(key, "n").agg(F.count("*").alias("tied"))
+    at_least = F.sum("tied").over(Window.partitionBy(key).orderBy(F.desc("n")))
+    ranks = histogram.select(key, "n", (at_least - F.col("tied") + 1).alias(rank))
+    return counts.join(ranks, [key, "n"])
+
+
 def with_percentiles(
     histogram: DataFrame, key: str, value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """The genre, year and word reports, run as whole jobs."""
 
+from contextlib import AbstractContextManager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs.providers import merge_provider_reports, write_provider_reports
@@ -11,22 +14,16 @@ from cinetally.jobs.reports import (
 )
 from cinetally.operators.counts import word_counts
 from cinetally.plans import sql
-from cinetally.sources.scratch import scratch_path
+from cinetally.sources.scratch import scratch_files, scratch_path
 from cinetally.sources.tables import load_table, spread
 from cinetally.sources.text import write_lines
 
 
-def unpack_export(spark: SparkSession, data_dir: str) -> str:
-    """Write the archived export's lines out as text, unchanged, and return the folder."""
-    folder = scratch_path(spark, "export")
-    write_lines(load_table(spark, data_dir, "catalog_lines"), folder)
-    return folder
-
-
 def genre_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many movies the export lists under each genre, from text files to a report file."""
     output = output or scratch_path(spark, "genres")
-    return run_report(spark, "genres", unpack_export(spark, data_dir), output)
+    with _export_as_text(spark, data_dir) as source:
+        return run_report(spark, "genres", source, output)
 
 
 GENRE_REPORT_SQL = f"""
@@ -38,7 +35,8 @@ FROM (SELECT unnest(genres) AS label FROM {sql.CATALOG}) GROUP BY 1
 def year_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many movies the export holds per release year, from text files to a report file."""
     output = output or scratch_path(spark, "years")
-    return run_report(spark, "years", unpack_export(spark, data_dir), output)
+    with _export_as_text(spark, data_dir) as source:
+        return run_report(spark, "years", source, output)
 
 
 YEAR_REPORT_SQL = f"SELECT year, count(*) AS n FROM {sql.CATALOG} GROUP BY year"
@@ -47,7 +45,8 @@ YEAR_REPORT_SQL = f"SELECT year, count(*) AS n FROM {sql.CATALOG} GROUP BY year"
 def title_word_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The export's title words with over 100 occurrences, from text files to a report file."""
     output = output or scratch_path(spark, "words")
-    return run_report(spark, "words", unpack_export(spark, data_dir), output)
+    with _export_as_text(spark, data_dir) as source:
+        return run_report(spark, "words", source, output)
 
 
 _WORD_COUNTS = f"""
@@ -63,7 +62,8 @@ def title_vocabulary_export(
     """The export's whole title vocabulary, numbered and sorted across one file per core."""
     output = output or scratch_path(spark, "vocabulary")
     num_files = spark.sparkContext.defaultParallelism
-    return export_vocabulary(spark, unpack_export(spark, data_dir), output, num_files)
+    with _export_as_text(spark, data_dir) as source:
+        return export_vocabulary(spark, source, output, num_files)
 
 
 TITLE_VOCABULARY_EXPORT_SQL = f"""
@@ -76,7 +76,8 @@ def all_reports_resumable(
 ) -> DataFrame:
     """All three reports of the export in one run, which can be restarted on the same output."""
     output = output or scratch_path(spark, "reports")
-    return run_all_reports(spark, unpack_export(spark, data_dir), output)
+    with _export_as_text(spark, data_dir) as source:
+        return run_all_reports(spark, source, output)
 
 
 ALL_REPORTS_SQL = f"WITH parsed AS {sql.CATALOG} {sql.reports('parsed')}"
@@ -123,3 +124,9 @@ SELECT word, count(*) AS n
 FROM (SELECT unnest({sql.words("text")}) AS word FROM documents)
 GROUP BY word HAVING count(*) > 100
 """
+
+
+def _export_as_text(spark: SparkSession, data_dir: str) -> AbstractContextManager[str]:
+    """A folder that holds the archived export's lines as text, unchanged, while a job reads it."""
+    export = load_table(spark, data_dir, "catalog_lines")
+    return scratch_files(spark, "export", partial(write_lines, export))

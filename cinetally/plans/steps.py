@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.operators import counts, ingest, terms
 from cinetally.operators.ordering import number_rows
 from cinetally.plans import sql
-from cinetally.plans.reports import GENRE_REPORT_SQL, YEAR_REPORT_SQL, unpack_export
+from cinetally.plans.reports import GENRE_REPORT_SQL, YEAR_REPORT_SQL
 from cinetally.sources.reports import read_counts, write_counts
 from cinetally.sources.scratch import scratch_path
 from cinetally.sources.tables import load_table
-from cinetally.sources.text import read_lines
+from cinetally.sources.text import read_lines, write_lines
 
 _PLACE = ("file_name", "line_no")
 
 
-def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines as the jobs read them from text files."""
-    return read_lines(spark, unpack_export(spark, data_dir))
+def text_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The export written out as text files, and its lines as the jobs read them from there."""
+    output = output or scratch_path(spark, "export")
+    write_lines(_lines(spark, data_dir), output)
+    return read_lines(spark, output)
 
 
 TEXT_LINES_SQL = "SELECT value FROM catalog_lines"

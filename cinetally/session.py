@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join's partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations repeat their plans. Kept classes need not be compiled and warmed again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Parsing costs far more than opening a file, so a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

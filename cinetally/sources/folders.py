@@ -4,6 +4,7 @@ A folder is complete when it holds a ``_SUCCESS`` marker. Jobs that can be resta
 alone, so they also work on object stores, where renaming a folder is not atomic.
 """
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+logger = logging.getLogger(__name__)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -62,15 +65,18 @@ def write_once(
     with ``_unfinished``, which Spark's readers skip.
     """
     if is_complete(spark, path):
+        logger.info("Keeping %s, which is already complete", path)
         return None
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         aside = posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid.uuid4().hex}")
         if not file_system.rename(location, _locate(spark, aside)[1]):
             raise OSError(f"Could not set the unfinished folder {path} aside")
+        logger.warning("Redoing the unfinished %s; what was there is kept in %s", path, aside)
     write(path)
     # Clusters can switch off the marker that Spark normally writes.
     file_system.createNewFile(location.suffix(f"/{SUCCESS_MARKER}"))
+    logger.info("Wrote %s", path)
     return WrittenFolder(file_system, location)
 
 

@@ -5,10 +5,13 @@ That folder is shared and outlives executors, so losing one never loses a stored
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.session import is_single_machine
+from cinetally.sources.folders import write_once
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +34,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/cinetally-{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_files(spark: SparkSession, label: str, write: Callable[[str], object]) -> Iterator[str]:
+    """Call ``write`` with a new scratch path, and remove what it wrote when the block ends."""
+    path = scratch_path(spark, label)
+    folder = write_once(spark, path, write)
+    try:
+        yield path
+    finally:
+        folder.remove()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and store them in the shared folder, to be read more than once."""
     shared_folder(rows.sparkSession)

@@ -14,7 +14,6 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config(map=DEFAULTS)
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")

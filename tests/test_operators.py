@@ -12,6 +12,7 @@ from cinetally.operators.counts import count_by
 from cinetally.operators.graph import connected_components, pagerank, transitive_closure
 from cinetally.operators.joins import salted_join
 from cinetally.operators.ordering import collapse_runs, number_rows
+from cinetally.operators.ranking import top_per_group
 from tests.helpers import assert_same_rows, rows_of, settings
 
 SHUFFLE_AS_AT_SCALE = {
@@ -36,6 +37,13 @@ def test_a_salted_join_equals_a_plain_one_and_shares_out_a_hot_key(spark, at_sca
     assert max(joined.rdd.glom().map(len).collect()) < 2000
 
 
+@pytest.mark.parametrize("k", [3, 1200])
+def test_the_leading_rows_are_found_for_a_small_and_a_large_limit(spark, k):
+    rows = spark.range(20_000, numPartitions=4).withColumn("key", F.least("id", F.lit(1)))
+    expected = [(0, 0, 1), *((20_000 - place, 1, place) for place in range(1, k + 1))]
+    assert_same_rows(rows_of(top_per_group(rows, ["key"], [F.desc("id")], k, "place")), expected)
+
+
 def test_rows_are_numbered_across_partitions(spark, at_scale):
     ordered = spark.range(1000).select(F.col("id").cast("string").alias("key")).orderBy("key")
     keys = sorted(str(number) for number in range(1000))

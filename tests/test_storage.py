@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.counts import sum_by
 from cinetally.sources.batches import BatchTable
-from cinetally.sources.scratch import CHECKPOINT_SETTING, checkpoint, scratch_path, shared_folder
+from cinetally.sources.folders import exists
+from cinetally.sources.scratch import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    scratch_files,
+    scratch_path,
+    shared_folder,
+)
 from tests.helpers import rows_of
 
 SCHEMA = "key string, n bigint"
@@ -88,3 +95,12 @@ def test_a_checkpoint_no_longer_needs_its_source(spark, tmp_path):
     stored = checkpoint(spark.read.text(str(source)))
     source.unlink()
     assert rows_of(stored) == [("kept",)]
+
+
+def test_scratch_files_are_removed_even_if_their_job_fails(spark):
+    rows = batch(spark, a=1)
+    with pytest.raises(ValueError), scratch_files(spark, "rows", rows.write.parquet) as path:
+        assert rows_of(spark.read.parquet(path)) == [("a", 1)]
+        raise ValueError
+    assert not exists(spark, path)
+    assert exists(spark, shared_folder(spark))
