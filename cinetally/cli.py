@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 from cinetally.analytics.search import search_titles
 from cinetally.jobs.catalog import export_catalog, ingest_catalog
+from cinetally.jobs.deliveries import gate_deliveries
 from cinetally.jobs.reports import run_all_reports, run_report
+from cinetally.jobs.upkeep import refresh_reports, upsert_catalog
 from cinetally.operators.counts import DEFAULT_THRESHOLD
 from cinetally.plans import all_queries
 from cinetally.session import get_session
@@ -25,6 +27,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _CATALOG_FILES = "catalog text file, folder or glob"
 _CATALOG_TABLE = "Parquet table of movie_id, title, year and genres"
+_CHANGE_LOG = "Parquet table of edits and deletes"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -48,10 +51,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cinetally", description="Movie catalog jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def job(name: str, run: Command, purpose: str, source: str) -> argparse.ArgumentParser:
+    def job(
+        name: str, run: Command, purpose: str, source: str, changes: str | None = None
+    ) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(run=run, threshold=DEFAULT_THRESHOLD)
         command.add_argument("source", help=source)
+        if changes is not None:
+            command.add_argument("changes", help=changes)
         command.add_argument("output", help="folder to write")
         return command
 
@@ -62,7 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     watch = job("watch", _watch, "keep the three reports current", "folder in which files land")
     job("ingest", _ingest, "turn catalog files into a typed table", _CATALOG_FILES)
     job("export", _export, "turn a typed table into catalog files", _CATALOG_TABLE)
-    for command in (words, reports, watch):
+    job("gate", _gate, "accept or reject delivered files", "Parquet table of delivered lines")
+    job("upsert", _upsert, "merge new edits into a stored catalog", _CATALOG_TABLE, _CHANGE_LOG)
+    refresh = job("refresh", _refresh, "update the reports by edits", _CATALOG_TABLE, _CHANGE_LOG)
+    for command in (words, reports, watch, refresh):
         command.add_argument(
             "threshold",
             nargs="?",
@@ -70,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_THRESHOLD,
             help="list the words that occur more often than this (default: %(default)s)",
         )
-    for command in (genres, years, words, reports):
+    for command in (genres, years, words, reports, refresh):
         command.add_argument(
             "--files", type=_positive, default=1, help="sorted files per report (default: 1)"
         )
@@ -118,6 +128,19 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     export_catalog(spark.read.parquet(args.source), args.output)
 
 
+def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    gate_deliveries(spark.read.parquet(args.source), args.output)
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    upsert_catalog(spark.read.parquet(args.source), spark.read.parquet(args.changes), args.output)
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    movies, changes = spark.read.parquet(args.source), spark.read.parquet(args.changes)
+    refresh_reports(movies, changes, args.output, threshold=args.threshold, num_files=args.files)
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> None:
     hits = search_titles(spark.read.parquet(args.source), args.texts, args.hits)
     hits.orderBy("search_text", "hit_rank").show(len(args.texts) * args.hits, truncate=80)

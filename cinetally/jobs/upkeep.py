@@ -1,7 +1,8 @@
 """Keeping a stored catalog and its counts current from numbered batches of changes.
 
 The batch jobs and the streams share these classes. Offering a batch number again changes nothing,
-and neither does offering the same changes under a new number.
+and neither does offering the same changes under a new number. A stream numbers its own batches;
+a batch job can leave that to ``batch_for``, and so be run on a log that keeps growing.
 """
 
 from collections.abc import Sequence
@@ -44,6 +45,10 @@ class StoredCatalog:
             movies.sparkSession, path, _EDIT_SCHEMA, _resolve_edits, snapshot_every
         )
 
+    def batch_for(self, changes: DataFrame) -> int:
+        """The next batch number if ``changes`` hold anything new, and otherwise the last one."""
+        return _batch_for(self._table, changes)
+
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Merge one batch. The first also makes the copy; later ones mostly write only edits."""
         if self._table.has(batch_id):
@@ -85,26 +90,37 @@ class RunningCounts:
             spark, f"{path}/edits", _EDIT_SCHEMA, latest_changes, snapshot_every
         )
 
+    def batch_for(self, changes: DataFrame) -> int:
+        """The next batch number if ``changes`` hold anything new, and otherwise the last one."""
+        return _batch_for(self._edits, changes)
+
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         """Bring the counts up to date with one batch of changes."""
         self._count_catalog_once()
-        if self._counts.has(batch_id + 1):
-            return
-        incoming = checkpoint(latest_changes(changes.select(*_EDIT_COLUMNS)))
-        earlier = checkpoint(self._edits.read(batch_id - 1, keys=incoming.select("movie_id")))
+        recorded = self._edits.last_batch_id()
+        if recorded is not None and not self._counts.has(recorded + 1):
+            # A run stopped between its two writes, and its changes may not be those offered now.
+            self._count_batch(recorded, checkpoint(self._edits.read()))
+        if not self._edits.has(batch_id):
+            incoming = checkpoint(latest_changes(changes.select(*_EDIT_COLUMNS)))
+            self._edits.add(batch_id, incoming)
+            self._count_batch(batch_id, incoming)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """All counts after batch ``as_of``, by default the newest; -1 is the unedited catalog."""
+        self._count_catalog_once()
+        return self._counts.read(None if as_of is None else as_of + 1)
+
+    def _count_batch(self, batch_id: int, incoming: DataFrame) -> None:
+        earlier = self._edits.read(batch_id - 1, keys=incoming.select("movie_id"))
+        earlier = checkpoint(earlier) if batch_id > 0 else earlier
         before = overlay(only_movies_in(self._movies, incoming), earlier)
         after = latest_changes(earlier.unionByName(incoming))
         signed = live_movies(before).withColumn("n", F.lit(-1))
         signed = signed.union(live_movies(after).withColumn("n", F.lit(1)))
         moves = _net_counts(report_entries(signed, self._reports, keep=["n"]))
-        self._edits.add(batch_id, incoming)
         self._counts.add(batch_id + 1, moves)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """All counts after batch ``as_of``, by default the newest; -1 is the unedited catalog."""
-        self._count_catalog_once()
-        return self._counts.read(None if as_of is None else as_of + 1)
-
     def _count_catalog_once(self) -> None:
         if not self._counts.has(0):
             entries = report_entries(self._movies, self._reports)
@@ -112,14 +128,15 @@ class RunningCounts:
 
 
 def upsert_catalog(
-    movies: DataFrame, changes: DataFrame, output: str, batch_id: int = 0
+    movies: DataFrame, changes: DataFrame, output: str, batch_id: int | None = None
 ) -> DataFrame:
     """Merge a batch of changes into the catalog at ``output``, and return that catalog.
 
     ``movies`` is the content before the first batch. Every batch writes a whole new version.
+    Without a ``batch_id``, the changes form the next batch unless all of them are merged already.
     """
     catalog = StoredCatalog(movies, output, snapshot_every=1)
-    catalog.merge(batch_id, changes)
+    catalog.merge(catalog.batch_for(changes) if batch_id is None else batch_id, changes)
     return catalog.read()
 
 
@@ -127,15 +144,18 @@ def refresh_reports(
     movies: DataFrame,
     changes: DataFrame,
     output: str,
-    batch_id: int = 0,
+    batch_id: int | None = None,
     threshold: int = DEFAULT_THRESHOLD,
     num_files: int = 1,
 ) -> DataFrame:
     """Update the counts at ``output`` from a batch and write ``reports/batch=<batch_id>``.
 
     Returns the counts that the batch moved, with whether each was and is listed in its report.
+    Without a ``batch_id``, the changes form the next batch unless all of them are counted already.
     """
     counts = RunningCounts(movies, output)
+    if batch_id is None:
+        batch_id = counts.batch_for(changes)
     counts.merge(batch_id, changes)
     old, new = counts.read(as_of=batch_id - 1), counts.read(as_of=batch_id)
     listed = new.filter(is_listed(F.col("n"), threshold))
@@ -152,6 +172,16 @@ def refresh_reports(
     )
 
 
+def _batch_for(table: BatchTable, changes: DataFrame) -> int:
+    last = table.last_batch_id()
+    if last is None:
+        return 0
+    columns = ["movie_id", "changed_at", "change_id"]
+    applied = table.read().select(*columns).dropna()
+    latest = latest_changes(applied.union(changes.select(*columns)))
+    return last if latest.join(applied, "change_id", "left_anti").isEmpty() else last + 1
+
+
 def _resolve_edits(rows: DataFrame) -> DataFrame:
     """From unedited rows and any number of edits per movie to the rows that hold now."""
     is_edit = F.col("change_id").isNotNull()

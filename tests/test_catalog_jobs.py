@@ -6,7 +6,7 @@ import pytest
 
 from cinetally.cli import main
 from cinetally.jobs.catalog import export_catalog
-from cinetally.jobs.upkeep import refresh_reports, upsert_catalog
+from cinetally.jobs.upkeep import RunningCounts, StoredCatalog, refresh_reports, upsert_catalog
 from cinetally.operators.changes import apply_changes
 from tests.helpers import (
     assert_same_rows,
@@ -103,3 +103,37 @@ def test_refreshed_counts_equal_a_recount_after_every_batch(spark, awkward_table
     assert refresh(1, changes[150:]) == moved
     assert listing(tmp_path) == before
     assert refresh(2, changes) == {}
+
+
+@pytest.mark.parametrize("command", ["upsert", "refresh"])
+def test_a_rerun_takes_what_the_log_has_gained_and_otherwise_writes_nothing(
+    spark, tmp_path, command
+):
+    movies, log, output = tmp_path / "movies", tmp_path / "log", tmp_path / "output"
+    arguments = [command, str(movies), str(log), str(output)]
+    write_rows(movies, "movies", [(no, "Stored", "1999", []) for no in (1, 2, 3)])
+    for edit in (change(10, 1, 5, "New"), change(11, 2, 5, None)):
+        write_rows(log / str(edit[0]), "movie_changes", [edit])
+        assert main(arguments) == 0
+    if command == "upsert":
+        merged = StoredCatalog(spark.read.parquet(str(movies)), str(output)).read()
+        assert rows_of(merged.select("movie_id", "title")) == [(1, "New"), (3, "Stored")]
+    else:
+        assert text_of(output / "reports" / "batch=1" / "years") == "0\t1\n1999\t1\n"
+
+    before = listing(output)
+    write_rows(log / "outdated", "movie_changes", [change(12, 1, 4, "Old")])
+    assert main(arguments) == 0
+    assert listing(output) == before
+
+
+def test_a_half_counted_batch_is_finished_although_the_log_has_grown(spark, tmp_path):
+    movies = table_of(spark, "movies", [(no, "Stored", "0", []) for no in (1, 2, 3)])
+    log = [change(10, 1, 5, "First"), change(11, 2, 5, "Second")]
+    counts = RunningCounts(movies, str(tmp_path), ["words"])
+    counts.merge(0, table_of(spark, "movie_changes", log[:1]))
+    (max((tmp_path / "counts").iterdir()) / "_SUCCESS").unlink()
+
+    grown = table_of(spark, "movie_changes", log)
+    counts.merge(counts.batch_for(grown), grown)
+    assert rows_of(counts.read().drop("report")) == [("first", 1), ("second", 1), ("stored", 1)]
