@@ -43,25 +43,30 @@ def misread_years(lines: DataFrame) -> DataFrame:
     The ``finding`` is ``missed`` when the report saw no year, ``unbracketed`` when the parentheses
     hold none, and ``conflict`` when the two differ.
     """
-    titles = strip_quotes(split_fields(keep_movies(lines)), "raw_title").select(
-        "file_name", "line_no", F.col("raw_title").alias("full_title")
-    )
-    title = F.col("full_title")
-    years = F.struct(
-        positional_year(title).alias("year"), bracketed_year(title).alias("bracket_year")
-    )
     year, written = F.col("year"), F.col("bracket_year").cast("string")
     finding = (
         F.when(year == UNKNOWN_YEAR, F.when(written.isNotNull(), "missed"))
         .when(written.isNull(), "unbracketed")
         .when(year != written, "conflict")
     )
-    return (
-        titles.withColumn("years", computed_once(years))
-        .select(*titles.columns, "years.*")
-        .withColumn("finding", finding)
-        .filter(F.col("finding").isNotNull())
-    )
+    findings = _both_years(lines).withColumn("finding", finding)
+    return findings.filter(F.col("finding").isNotNull())
+
+
+def corrected_year_counts(lines: DataFrame) -> DataFrame:
+    """Each ``year`` with its count in the year report and its count by the titles' parentheses.
+
+    Of the reported lines, ``confirmed_n`` have that very year in parentheses. Under ``0``, they
+    are the lines that have a year by neither reading.
+    """
+    counts = count_by(_both_years(lines), "year", "bracket_year")
+    written = F.coalesce(F.col("bracket_year").cast("string"), F.lit(UNKNOWN_YEAR))
+    zero = F.lit(0).cast("bigint")
+    confirmed = F.when(F.col("year") == written, F.col("n")).otherwise(zero)
+    names = ["reported_n", "corrected_n", "confirmed_n"]
+    readings = F.stack(F.lit(2), "year", "n", zero, confirmed, written, zero, "n", zero)
+    totals = [F.sum(name).alias(name) for name in names]
+    return counts.select(readings.alias("year", *names)).groupBy("year").agg(*totals)
 
 
 def duplicate_ids(lines: DataFrame) -> DataFrame:
@@ -109,3 +114,15 @@ def mangled_tokens(movies: DataFrame) -> DataFrame:
     plain_n = F.sum(F.when(is_ascii, F.col("n")).otherwise(0)).over(same_word)
     audited = spellings.select("token", "word", kept.alias("kept"), "n", plain_n.alias("plain_n"))
     return audited.filter(~is_ascii)
+
+
+def _both_years(lines: DataFrame) -> DataFrame:
+    """Each movie line's place and ``full_title``, with its ``year`` and its ``bracket_year``."""
+    titles = strip_quotes(split_fields(keep_movies(lines)), "raw_title").select(
+        "file_name", "line_no", F.col("raw_title").alias("full_title")
+    )
+    title = F.col("full_title")
+    years = F.struct(
+        positional_year(title).alias("year"), bracketed_year(title).alias("bracket_year")
+    )
+    return titles.withColumn("years", computed_once(years)).select(*titles.columns, "years.*")

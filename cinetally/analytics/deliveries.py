@@ -1,11 +1,13 @@
-"""Following up on bad deliveries: which providers send them, and which lines can be saved."""
+"""Following up on bad deliveries: who sends them, when, and which lines can be saved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.lines import is_malformed, is_movie
-from cinetally.functions.periods import arrived_late
+from cinetally.functions.periods import arrived_late, utc_date
 from cinetally.jobs.deliveries import LINE_COLUMNS
+from cinetally.operators.counts import count_by
+from cinetally.sources.scratch import checkpoint
 
 # Damage with only one plausible reading: its name, its pattern, and the line that was meant.
 # No line can be made well-formed by more than one of these.
@@ -58,3 +60,31 @@ def provider_scores(deliveries: DataFrame) -> DataFrame:
         F.sum("lines").alias("line_count"),
         *[(F.sum(fault) / F.sum("lines")).alias(f"{fault}_share") for fault in faults],
     )
+
+
+def unusual_volumes(deliveries: DataFrame, days: int = 14, deviations: int = 3) -> DataFrame:
+    """The UTC days on which a provider delivered far more lines than usual, or far fewer.
+
+    ``usual_n`` is its mean over the ``days`` before, and a day stands out by more than
+    ``deviations`` standard deviations of those. Days without lines count, from a provider's first
+    day to the last of the log, so one that falls silent is noticed.
+    """
+    lines = deliveries.select("line_id", "provider", utc_date(F.col("received_at")).alias("day"))
+    active = checkpoint(count_by(lines.distinct(), "provider", "day"))
+    # A provider has at most one row per calendar day in this window.
+    by_day = Window.partitionBy("provider").orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), active.agg(F.max("day")).scalar())
+    series = (
+        active.withColumn("days", F.sequence("day", until))
+        .select("provider", "n", F.posexplode("days").alias("days_since", "day"))
+        .withColumn("n", F.when(F.col("days_since") == 0, F.col("n")).otherwise(0))
+    )
+    before = by_day.rowsBetween(-days, -1)
+    n, total = F.col("n").cast("double"), F.sum("n").over(before).cast("double")
+    # Both sides are scaled to whole numbers, so rounding does not decide a borderline day.
+    excess, scatter = days * n - total, days * F.sum(n * n).over(before) - total * total
+    stands_out = (F.count("*").over(before) == days) & (excess * excess > deviations**2 * scatter)
+    finding = F.when(stands_out, F.when(excess > 0, "surge").otherwise("drop"))
+    return series.select(
+        "provider", "day", "n", (total / days).alias("usual_n"), finding.alias("finding")
+    ).filter(F.col("finding").isNotNull())

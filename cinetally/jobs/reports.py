@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.functions.lines import numeric_id
 from cinetally.operators.counts import (
     DEFAULT_THRESHOLD,
     REPORT_KEYS,
@@ -16,8 +17,9 @@ from cinetally.operators.counts import (
     word_counts,
     year_counts,
 )
-from cinetally.operators.ingest import parse_catalog
+from cinetally.operators.ingest import keep_movies, parse_catalog, parse_movies
 from cinetally.operators.ordering import number_rows
+from cinetally.operators.ranking import first_per_group
 from cinetally.sources.folders import is_complete, require_absent, write_once
 from cinetally.sources.reports import parse_counts, read_counts, write_counts
 from cinetally.sources.scratch import checkpoint
@@ -84,6 +86,18 @@ def report_stored_catalog(
     return write_reports(report_counts(movies, threshold=threshold), output, num_files=num_files)
 
 
+def report_distinct_movies(
+    lines: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD, num_files: int = 1
+) -> DataFrame:
+    """Write all three reports with each movie id counted once, and return them.
+
+    Of an id's lines, the first by ``file_name`` and ``line_no`` counts. Malformed ones are skipped.
+    """
+    keyed = keep_movies(lines).withColumn("id", numeric_id(F.col("value")))
+    firsts = first_per_group(keyed, ["id"], ["file_name", "line_no"])
+    return report_stored_catalog(parse_movies(firsts), output, threshold, num_files)
+
+
 def write_reports(
     counts: DataFrame, output: str, reports: Sequence[str] = REPORTS, num_files: int = 1
 ) -> DataFrame:

@@ -1,26 +1,17 @@
-"""Linking titles to a catalog while allowing one typing error.
-
-Two keys one edit apart are equal outside a short stretch around that edit. Every catalog key is
-therefore cut into short stretches, and each is blanked out in turn to give a signature; a sought
-key gives the signatures that a catalog key one character shorter, as long, or one longer would.
-An equi-join on signatures finds every match. The keys that share a signature differ in a few
-characters only, so there are few of them even in a year with millions of look-alike titles.
-"""
+"""Linking titles to a catalog, and rare words to common ones, while allowing one typing error."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions.evaluation import computed_once
-from cinetally.functions.periods import UNKNOWN_YEAR
+from cinetally.functions.periods import UNKNOWN_YEAR, known_year
 from cinetally.functions.titles import title_key
-from cinetally.operators.counts import count_by
+from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, word_counts
 from cinetally.operators.joins import salted_join
+from cinetally.operators.ranking import first_per_group
+from cinetally.operators.spelling import one_edit_join
 from cinetally.sources.scratch import checkpoint
 
-_STRETCH_LENGTH = 3
-# Very long keys get longer stretches instead of more, which keeps their cost linear.
-_MAX_STRETCHES = 64
-
 _NAME = ["year", "title_key"]
 
 
@@ -32,24 +23,66 @@ def match_to_catalog(candidates: DataFrame, movies: DataFrame, id_column: str) -
     keys never match. ``id_column`` identifies the candidates.
     """
     rows = checkpoint(candidates.select(id_column, _key(), "year"))
+    resolved = checkpoint(_with_matches(count_by(rows, *_NAME), movies))
+    matched = salted_join(rows, resolved, _NAME, "n", "left")
+    return matched.select(id_column, "title_key", "year", "movie_id", "distance")
+
+
+def unlisted_films(delivered: DataFrame, movies: DataFrame, min_providers: int = 2) -> DataFrame:
+    """The films that ``min_providers`` or more named providers delivered and the catalog lacks.
+
+    A film is a title key in a known year, and it is lacking if :func:`match_to_catalog` finds no
+    movie for it. ``first_line_id`` leads to a line from which the film can be added.
+    """
+    dated = delivered.filter(known_year(F.col("year")).isNotNull())
+    names = (
+        _matchable(dated.select("line_id", "provider", _key(), "year"))
+        .groupBy(*_NAME)
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("provider").alias("provider_count"),
+            F.min("line_id").alias("first_line_id"),
+        )
+        .filter(F.col("provider_count") >= min_providers)
+    )
+    return _with_matches(names, movies).filter(F.col("movie_id").isNull()).select(names.columns)
+
+
+def misspelt_words(
+    movies: DataFrame, threshold: int = DEFAULT_THRESHOLD, min_ratio: int = 20
+) -> DataFrame:
+    """The title words that look like a slip for a word of the word report, the ``correction``.
+
+    That word is one edit away and at least ``min_ratio`` times as frequent; of several, the most
+    frequent and then the smallest wins. Words with digits are never corrected.
+    """
+    counts = checkpoint(word_counts(movies, threshold=0)).filter(~F.col("word").rlike(r"\d"))
+    reported = counts.filter(F.col("n") > threshold).toDF("correction", "correction_n")
+    pairs = one_edit_join(counts, "word", reported, "correction")
+    likely = pairs.filter(F.col("correction_n") >= min_ratio * F.col("n"))
+    return first_per_group(likely, ["word"], [F.desc("correction_n"), "correction"])
+
+
+def _with_matches(names: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``movie_id`` and ``distance`` to a table with one row per year and title key."""
     catalog = checkpoint(
         _matchable(movies.select("movie_id", _key(), "year"))
         .groupBy(*_NAME)
         .agg(F.min("movie_id").alias("movie_id"))
     )
-    names = checkpoint(count_by(rows, *_NAME).join(catalog, _NAME, "left"))
-    unmatched = _matchable(names.filter(F.col("movie_id").isNull())).select(*_NAME)
+    looked_up = checkpoint(names.join(catalog, _NAME, "left"))
+    unmatched = _matchable(looked_up.filter(F.col("movie_id").isNull())).select(*_NAME)
+    stored = catalog.withColumnRenamed("title_key", "stored_key")
+    near = (
+        one_edit_join(unmatched, "title_key", stored, "stored_key", ["year"])
+        .groupBy(*_NAME)
+        .agg(F.min("movie_id").alias("near_id"))
+    )
     distance = F.when(F.col("movie_id").isNotNull(), 0).when(F.col("near_id").isNotNull(), 1)
-    resolved = checkpoint(
-        names.join(_one_edit_away(unmatched, catalog), _NAME, "left").select(
-            *_NAME,
-            "n",
-            F.coalesce("movie_id", "near_id").alias("movie_id"),
-            distance.alias("distance"),
-        )
+    movie_id = F.coalesce("movie_id", "near_id")
+    return looked_up.join(near, _NAME, "left").select(
+        *names.columns, movie_id.alias("movie_id"), distance.alias("distance")
     )
-    matched = salted_join(rows, resolved, _NAME, "n", "left")
-    return matched.select(id_column, "title_key", "year", "movie_id", "distance")
 
 
 def _key() -> Column:
@@ -58,32 +91,3 @@ def _key() -> Column:
 
 def _matchable(rows: DataFrame) -> DataFrame:
     return rows.filter((F.col("year") != UNKNOWN_YEAR) & (F.col("title_key") != ""))
-
-
-def _one_edit_away(sought: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each sought name that is one edit from a catalog name, with the smallest such ``near_id``."""
-    stored = _with_signatures(catalog, [0]).withColumnRenamed("title_key", "stored_key")
-    return (
-        _with_signatures(sought, [-1, 0, 1])
-        .join(stored, ["signature", "year"])
-        .filter(F.levenshtein("title_key", "stored_key", threshold=1) == 1)
-        .groupBy(*_NAME)
-        .agg(F.min("movie_id").alias("near_id"))
-    )
-
-
-def _with_signatures(names: DataFrame, length_changes: list[int]) -> DataFrame:
-    """One row per ``signature`` that a catalog key longer by one of ``length_changes`` has."""
-    # Keys are ASCII, and cutting bytes is much faster than counting characters.
-    key, length = F.col("title_key").cast("binary"), F.col("length")
-    stretch = F.greatest(F.lit(_STRETCH_LENGTH), F.ceil(length / _MAX_STRETCHES).cast("int"))
-    lengths = F.array(*[F.octet_length("title_key") + change for change in length_changes])
-    before = F.col("start")
-    after = F.greatest(length - before - stretch, F.lit(0))
-    signature = F.xxhash64(length, F.substring(key, 1, before), F.substring(key, -after, after))
-    return (
-        names.withColumn("length", F.explode(lengths))
-        .filter(length > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, stretch)))
-        .select(*names.columns, signature.alias("signature"))
-    )

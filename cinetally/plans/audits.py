@@ -24,11 +24,10 @@ def year_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.misread_years(load_table(spark, data_dir, "catalog_lines"))
 
 
-YEAR_PARSE_AUDIT_SQL = rf"""
+_BRACKET_YEAR = r"regexp_extract_all(full_title, '\(((?:18|19|20)[0-9][0-9])[)-]', 1)[-1]"
+YEAR_PARSE_AUDIT_SQL = f"""
 SELECT * FROM (
-    SELECT file_name, line_no, full_title, year,
-           regexp_extract_all(full_title, '\(((?:18|19|20)[0-9][0-9])[)-]', 1)[-1]::INTEGER
-               AS bracket_year,
+    SELECT file_name, line_no, full_title, year, {_BRACKET_YEAR}::INTEGER AS bracket_year,
            CASE WHEN year = '0' AND bracket_year IS NOT NULL THEN 'missed'
                 WHEN year <> '0' AND bracket_year IS NULL THEN 'unbracketed'
                 WHEN year <> '0' AND year::INTEGER <> bracket_year THEN 'conflict' END AS finding
@@ -37,6 +36,21 @@ WHERE finding IS NOT NULL
 """
 
 
+def corrected_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year report beside the counts that the years in parentheses would give."""
+    return audits.corrected_year_counts(load_table(spark, data_dir, "catalog_lines"))
+
+
+CORRECTED_YEAR_REPORT_SQL = f"""
+WITH readings AS (
+    SELECT year AS reported, coalesce({_BRACKET_YEAR}, '0') AS written FROM {sql.CATALOG})
+SELECT year, count(*) FILTER (year = reported) AS reported_n,
+       count(*) FILTER (year = written) AS corrected_n,
+       count(*) FILTER (reported = written) AS confirmed_n
+FROM (SELECT *, unnest(list_distinct([reported, written])) AS year FROM readings) GROUP BY year
+"""
+
+
 def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie ids that the reports count more than once, and whether their lines disagree."""
     return audits.duplicate_ids(load_table(spark, data_dir, "catalog_lines"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.analytics.deliveries import proposed_repairs, provider_scores
+from cinetally.analytics.deliveries import proposed_repairs, provider_scores, unusual_volumes
 from cinetally.jobs.deliveries import gate_deliveries, malformed_lines, report_with_quarantine
 from cinetally.plans import sql
 from cinetally.sources.scratch import scratch_path
@@ -87,3 +87,27 @@ SELECT provider, count(DISTINCT file_name) AS file_count,
        count(*) FILTER (received_at > sent_at + INTERVAL 24 HOURS) / count(*) AS late_share
 FROM {sql.DELIVERED_LINES} GROUP BY provider
 """
+
+
+def delivery_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a provider sent far more or fewer lines than in the two weeks before."""
+    return unusual_volumes(load_table(spark, data_dir, "incoming_lines"))
+
+
+DELIVERY_VOLUME_ALERTS_SQL = """
+WITH lines AS (
+    SELECT DISTINCT line_id, provider, make_timestamp(epoch_us(received_at))::DATE AS day
+    FROM incoming_lines),
+calendar AS (
+    SELECT provider, unnest(generate_series(
+        min(day), (SELECT max(day) FROM lines), INTERVAL 1 DAY))::DATE AS day
+    FROM lines GROUP BY provider),
+history AS (
+    SELECT c.provider, c.day, count(line_id) AS n, list(count(line_id)) OVER (
+        PARTITION BY c.provider ORDER BY c.day ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS before
+    FROM calendar c
+    LEFT JOIN lines l ON l.provider IS NOT DISTINCT FROM c.provider AND l.day = c.day
+    GROUP BY c.provider, c.day)
+SELECT provider, day, n, list_avg(before) AS usual_n, if(n > usual_n, 'surge', 'drop') AS finding
+FROM history WHERE len(before) = 14 AND abs(n - usual_n) > 3 * list_stddev_pop(before) + 1e-9
+"""

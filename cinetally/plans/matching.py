@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.jobs.deliveries import delivered_movies
 from cinetally.matching import listings
 from cinetally.matching.similar import most_similar
-from cinetally.matching.typos import match_to_catalog
+from cinetally.matching.typos import match_to_catalog, misspelt_words, unlisted_films
 from cinetally.operators.ingest import flatten_genres
 from cinetally.plans import sql
 from cinetally.sources.tables import load_table
@@ -149,6 +149,38 @@ SELECT * FROM sought LEFT JOIN nearest USING (line_id)
 """
 
 
+def new_film_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that several providers have delivered and that the house catalog still lacks."""
+    delivered = delivered_movies(load_table(spark, data_dir, "incoming_lines"), "provider")
+    return unlisted_films(delivered, load_table(spark, data_dir, "movies"))
+
+
+NEW_FILM_CANDIDATES_SQL = f"""
+SELECT year, title_key, count(*) AS line_count, count(DISTINCT provider) AS provider_count,
+       min(line_id) AS first_line_id
+FROM ({INCOMING_CATALOG_MATCH_SQL})
+JOIN (SELECT DISTINCT line_id, provider FROM incoming_lines) USING (line_id)
+WHERE movie_id IS NULL AND title_key <> '' AND {sql.KNOWN_YEAR} IS NOT NULL
+GROUP BY year, title_key HAVING provider_count >= 2
+"""
+
+
+def title_word_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare title words that are one typing error away from a word of the word report."""
+    return misspelt_words(load_table(spark, data_dir, "movies"))
+
+
+TITLE_WORD_CORRECTIONS_SQL = f"""
+WITH counts AS (
+    SELECT word, count(*) AS n FROM (SELECT unnest({sql.words("title")}) AS word FROM movies)
+    WHERE NOT regexp_matches(word, '[0-9]') GROUP BY word)
+SELECT rare.word, rare.n, common.word AS correction, common.n AS correction_n
+FROM counts rare JOIN counts common ON common.n >= 20 * rare.n
+WHERE common.n > 100 AND levenshtein(rare.word, common.word) = 1
+QUALIFY row_number() OVER (PARTITION BY rare.word ORDER BY common.n DESC, common.word) = 1
+"""
+
+
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's three closest others by title words and genres."""
     return most_similar(load_table(spark, data_dir, "movies"))

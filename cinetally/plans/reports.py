@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.jobs.providers import merge_provider_reports, write_provider_reports
 from cinetally.jobs.reports import (
     export_vocabulary,
+    report_distinct_movies,
     report_stored_catalog,
     run_all_reports,
     run_report,
@@ -83,6 +84,22 @@ def all_reports_resumable(
 ALL_REPORTS_SQL = f"WITH parsed AS {sql.CATALOG} {sql.reports('parsed')}"
 
 
+def distinct_movie_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The three reports of the export with each movie id counted once, however often it repeats."""
+    output = output or scratch_path(spark, "distinct-reports")
+    return report_distinct_movies(load_table(spark, data_dir, "catalog_lines"), output)
+
+
+DISTINCT_MOVIE_REPORTS_SQL = f"""
+WITH firsts AS (
+    SELECT * FROM {sql.CATALOG}
+    QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY file_name, line_no) = 1)
+{sql.reports("firsts")}
+"""
+
+
 def provider_report_merge(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

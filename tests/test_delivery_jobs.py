@@ -1,11 +1,13 @@
 """What the delivery jobs write, and how they behave when run again."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
 from cinetally import parse_catalog, read_lines
-from cinetally.analytics.deliveries import proposed_repairs
+from cinetally.analytics.deliveries import proposed_repairs, unusual_volumes
+from cinetally.cli import main
 from cinetally.jobs import deliveries
 from tests.helpers import listing, report_text, rows_of, stored_rows, table_of, text_of
 from tests.samples import MALFORMED_LINES, START
@@ -62,6 +64,12 @@ def test_the_gate_adds_new_files_and_no_line_twice(spark, log, tmp_path):
     assert listing(tmp_path) == before
 
 
+def test_the_reports_can_read_what_the_gate_accepts(spark, awkward_tables, log, tmp_path):
+    assert main(["gate", f"{awkward_tables}/incoming_lines.parquet", f"{tmp_path}/gate"]) == 0
+    assert_gated(spark, tmp_path / "gate", log)
+    assert main(["years", f"{tmp_path}/gate/accepted", f"{tmp_path}/years"]) == 0
+
+
 def test_the_gate_takes_late_lines_of_files_that_it_has_judged(spark, tmp_path):
     # Made-up lines; the two without a title are broken on purpose.
     early = {1: ("clean", "1,A,Drama"), 2: ("spoilt", "2,B,Drama"), 3: ("bad", "3")}
@@ -110,3 +118,25 @@ def test_repairs_restore_the_movie_and_leave_other_lines_alone(spark):
     assert sorted(rows_of(repairs.select("value", "repair"))) == sorted(damaged.items())
     repaired = parse_catalog(repairs.select("repaired_value").toDF("value"))
     assert rows_of(repaired) == [(7, "Harbor, The", "1995", ["Drama"])] * len(damaged)
+
+
+def test_a_flood_and_a_provider_that_falls_silent_are_noticed(spark):
+    steady = [10, 12] * 8
+    lines_per_day = {
+        "calm": [*steady, 13],
+        None: [*steady, 40],
+        "silent": steady,
+        "new": [0] * 16 + [90],
+    }
+    arrivals = [
+        (provider, START + timedelta(days=day))
+        for provider, counts in lines_per_day.items()
+        for day, count in enumerate(counts)
+        for _ in range(count)
+    ]
+    rows = [(no, "a.csv", provider, None, at, None) for no, (provider, at) in enumerate(arrivals)]
+    last_day = START.date() + timedelta(days=16)
+    assert rows_of(unusual_volumes(table_of(spark, "incoming_lines", rows + rows[:50]))) == [
+        ("silent", last_day, 0, 11.0, "drop"),
+        (None, last_day, 40, 11.0, "surge"),
+    ]

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from cinetally.matching.similar import most_similar
-from cinetally.matching.typos import match_to_catalog
+from cinetally.matching.typos import match_to_catalog, misspelt_words, unlisted_films
 from cinetally.plans.matching import similar_movies
 from tests.helpers import assert_same_rows, plain_features, rows_of, settings, stored_rows, table_of
 
@@ -41,6 +41,28 @@ def test_an_edit_is_found_at_every_place_of_keys_of_every_length(spark):
     assert_same_rows(rows_of(matched), expected)
 
 
+def test_a_film_is_new_if_several_providers_agree_and_no_listing_is_near(spark):
+    lines = [
+        *((provider, "Silent Harbour", "1999") for provider in ("acme", "zenith")),
+        *((provider, "Silent Harbor", "2001") for provider in ("acme", "zenith", None)),
+        *((provider, "Paper King", "1999") for provider in ("acme", "acme", None)),
+        *((provider, "Undated", "0") for provider in ("acme", "zenith")),
+    ]
+    delivered = spark.createDataFrame(
+        [(line_id, *line) for line_id, line in enumerate(lines)],
+        "line_id bigint, provider string, title string, year string",
+    )
+    movies = table_of(spark, "movies", [(1, "Silent Harbor, The", "1999", None)])
+    assert rows_of(unlisted_films(delivered, movies)) == [("2001", "silent harbor", 3, 2, 2)]
+
+
+def test_a_rare_word_is_corrected_to_the_commonest_word_one_edit_away(spark):
+    uses = {"night": 50, "light": 30, "might": 1, "nigt": 2, "nights": 3, "nigth": 1, "night2": 1}
+    rows = [(no, f"{word} " * n, None, None) for no, (word, n) in enumerate(uses.items())]
+    corrections = misspelt_words(table_of(spark, "movies", rows), threshold=10)
+    assert rows_of(corrections) == [("might", 1, "night", 50), ("nigt", 2, "night", 50)]
+
+
 def best_partners(features):
     """Every movie's related movies with their similarity, best first."""
     holders = defaultdict(set)

@@ -23,6 +23,7 @@ DEFINITIONS = {
     reports.title_word_report: reports.TITLE_WORD_REPORT_SQL,
     reports.title_vocabulary_export: reports.TITLE_VOCABULARY_EXPORT_SQL,
     reports.all_reports_resumable: reports.ALL_REPORTS_SQL,
+    reports.distinct_movie_reports: reports.DISTINCT_MOVIE_REPORTS_SQL,
     reports.provider_report_merge: reports.PROVIDER_REPORT_MERGE_SQL,
     reports.stored_catalog_reports: reports.STORED_CATALOG_REPORTS_SQL,
     reports.document_word_counts: reports.DOCUMENT_WORD_COUNTS_SQL,
@@ -31,6 +32,7 @@ DEFINITIONS = {
     deliveries.delivery_file_gate: deliveries.DELIVERY_FILE_GATE_SQL,
     deliveries.line_repair_proposals: deliveries.LINE_REPAIR_PROPOSALS_SQL,
     deliveries.provider_scorecard: deliveries.PROVIDER_SCORECARD_SQL,
+    deliveries.delivery_volume_alerts: deliveries.DELIVERY_VOLUME_ALERTS_SQL,
     catalog.catalog_ingest: catalog.CATALOG_INGEST_SQL,
     catalog.catalog_csv_export: catalog.CATALOG_CSV_EXPORT_SQL,
     catalog.movie_genre_table: catalog.MOVIE_GENRE_TABLE_SQL,
@@ -40,6 +42,7 @@ DEFINITIONS = {
     catalog.genre_counts_by_day: catalog.GENRE_COUNTS_BY_DAY_SQL,
     audits.extra_field_audit: audits.EXTRA_FIELD_AUDIT_SQL,
     audits.year_parse_audit: audits.YEAR_PARSE_AUDIT_SQL,
+    audits.corrected_year_report: audits.CORRECTED_YEAR_REPORT_SQL,
     audits.duplicate_id_audit: audits.DUPLICATE_ID_AUDIT_SQL,
     audits.unknown_genre_audit: audits.UNKNOWN_GENRE_AUDIT_SQL,
     audits.word_loss_audit: audits.WORD_LOSS_AUDIT_SQL,
@@ -74,6 +77,8 @@ DEFINITIONS = {
     matching.alternate_title_clusters: matching.ALTERNATE_TITLE_CLUSTERS_SQL,
     matching.merged_film_catalog: matching.MERGED_FILM_CATALOG_SQL,
     matching.incoming_catalog_match: matching.INCOMING_CATALOG_MATCH_SQL,
+    matching.new_film_candidates: matching.NEW_FILM_CANDIDATES_SQL,
+    matching.title_word_corrections: matching.TITLE_WORD_CORRECTIONS_SQL,
     summaries.approx_title_length_quantiles: summaries.TITLE_LENGTH_QUANTILES_SQL,
     streams.stream_catalog_ingest: streams.STREAM_CATALOG_INGEST_SQL,
     streams.stream_catalog_reports: reports.ALL_REPORTS_SQL,
