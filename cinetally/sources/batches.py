@@ -5,14 +5,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.sources.folders import WrittenFolder, complete_subfolders, write_once
+from cinetally.sources.folders import WrittenFolder, complete_subfolders, size_in_bytes, write_once
 
-# How many batches share one rewrite of a large table.
+# The most folders that reading a large table has to fold.
 SNAPSHOT_EVERY = 16
+# A table is worth rewriting once later batches have added this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Part(NamedTuple):
-    """One folder of a table: a whole ``snapshot``, or the ``delta`` that one batch added."""
+    """One folder of a table.
+
+    It holds a whole ``snapshot``, the ``delta`` that one batch added, or a ``rollup`` of all
+    batches since the last snapshot.
+    """
 
     batch_id: int
     kind: str
@@ -33,10 +39,13 @@ class BatchTable:
     ``merge`` folds the rows of several batches into the table's rows, for example by summing
     counts per key. Folding in stages must give the same rows as folding at once.
 
-    Every ``snapshot_every``-th batch rewrites the table as a snapshot. The batches in between
-    write only their own rows and are folded in on reading, so a large table is not rewritten for
-    a small batch. No folder changes once it is complete: a stop at any moment leaves the table as
-    it was before the batch or as it is after it. One process writes to a table at a time.
+    Most batches write only their own rows and are folded in on reading. When there would be more
+    than ``snapshot_every`` folders to read, the table is rewritten as a snapshot; but if the
+    batches are still small beside it, only they are rolled up. So a large table is rewritten in
+    step with how much of it changes. With ``snapshot_every=1``, every batch gives a whole table.
+
+    No folder changes once it is complete: a stop at any moment leaves the table as it was before
+    the batch or as it is after it. One process writes to a table at a time.
     """
 
     def __init__(
@@ -76,14 +85,15 @@ class BatchTable:
         elif len(parts) < self._snapshot_every:
             self._write(_Part(batch_id, "delta"), rows)
         else:
-            whole = self._merge(self._load(parts).unionByName(rows))
-            self._write(_Part(batch_id, "snapshot"), whole)
-            self._remove_own_parts_before(parts[0])
+            kind = "rollup" if self._grew_little(parts) else "snapshot"
+            folded = parts[1:] if kind == "rollup" else parts
+            self._write(_Part(batch_id, kind), self._merge(self._load(folded).unionByName(rows)))
+            self._remove_own_parts(keep=[*parts, *self._parts()])
 
     def read(self, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table after batch ``as_of``, by default the newest.
 
-        Batches before the second newest snapshot may have been removed and must not be asked for.
+        The batch before the newest can always be read; the folders of older ones may be gone.
         ``keys`` narrows the result to the rows that match it on all its columns, before folding.
         """
         parts = self._parts(as_of)
@@ -93,27 +103,34 @@ class BatchTable:
         return self._merge(rows) if len(parts) > 1 else rows
 
     def _parts(self, as_of: int | None = None) -> list[_Part]:
-        """The newest snapshot up to ``as_of`` and the deltas that follow it."""
+        """The newest snapshot up to ``as_of``, its newest rollup, and the deltas after those."""
         parts: list[_Part] = []
         for part in map(_Part.named, complete_subfolders(self._spark, self._path)):
             if as_of is None or part.batch_id <= as_of:
-                parts = [part] if part.kind == "snapshot" else [*parts, part]
+                still_needed = {"snapshot": [], "rollup": parts[:1], "delta": parts}[part.kind]
+                parts = [*still_needed, part]
         return parts
 
+    def _grew_little(self, parts: list[_Part]) -> bool:
+        snapshot, *later = (size_in_bytes(self._spark, self._folder(part)) for part in parts)
+        return 0 < sum(later) < _REWRITE_SHARE * snapshot
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self._path}/{part.name}"
+
     def _load(self, parts: list[_Part]) -> DataFrame:
-        folders = [f"{self._path}/{part.name}" for part in parts]
+        folders = [self._folder(part) for part in parts]
         if not folders:
             # The limit tells the optimizer that there are no rows, so it prunes their joins.
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        folder = write_once(self._spark, f"{self._path}/{part.name}", rows.write.parquet)
+        folder = write_once(self._spark, self._folder(part), rows.write.parquet)
         if folder is not None:
             self._written[part] = folder
 
-    def _remove_own_parts_before(self, oldest_kept: _Part) -> None:
-        """Drop outdated folders that this object wrote. The previous snapshot stays for readers."""
-        for part in sorted(self._written, reverse=True):
-            if part < oldest_kept:
-                self._written.pop(part).remove()
+    def _remove_own_parts(self, keep: list[_Part]) -> None:
+        """Drop outdated folders that this object wrote. The previous version stays for readers."""
+        for part in sorted(self._written.keys() - keep, reverse=True):
+            self._written.pop(part).remove()

@@ -34,6 +34,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or below ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the complete, visible folders directly inside ``path``."""
     file_system, location = _locate(spark, path)

@@ -66,6 +66,24 @@ def test_only_outdated_folders_of_the_same_run_are_removed(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 7)]
 
 
+def test_a_large_table_is_rewritten_only_once_much_has_been_added(spark, tmp_path):
+    large = spark.range(20_000).selectExpr("md5(string(id)) AS key", "1L AS n")
+    table = totals_table(spark, tmp_path, 3)
+    table.add(1, large)
+    for batch_id in range(2, 8):
+        table.add(batch_id, batch(spark, a=1))
+    assert folder_names(tmp_path) == ["1-snapshot", "4-rollup", "5-delta", "6-rollup", "7-delta"]
+    key_a = batch(spark, a=0).select("key")
+    assert rows_of(table.read(as_of=5, keys=key_a)) == [("a", 4)]
+    assert rows_of(totals_table(spark, tmp_path, 3).read(keys=key_a)) == [("a", 6)]
+
+    table.add(8, large)
+    for batch_id in (9, 10):
+        table.add(batch_id, batch(spark, a=1))
+    assert set(folder_names(tmp_path)) == {"1-snapshot", "8-rollup", "9-delta", "10-snapshot"}
+    assert rows_of(table.read().groupBy("n").count()) == [(2, 20_000), (8, 1)]
+
+
 def session_like(master, settings):
     chosen = []
     context = SimpleNamespace(
