@@ -16,7 +16,7 @@ from cinetally.matching.genre_terms import with_nearest_term
 from cinetally.operators.baskets import item_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.ingest import keep_movies, parse_catalog, split_fields, strip_quotes
-from cinetally.operators.joins import only_movies_in
+from cinetally.operators.joins import join_by_movie
 from cinetally.operators.terms import explode_words, normalize_words
 from cinetally.sources.scratch import checkpoint
 
@@ -76,9 +76,9 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
     ids comes first, so the distinct counts over whole records are done for repeated ids only.
     """
     movies = parse_catalog(lines, strict=False)
-    repeated = checkpoint(count_by(movies, "movie_id").filter(F.col("n") > 1).select("movie_id"))
+    repeated = checkpoint(count_by(movies, "movie_id").filter(F.col("n") > 1))
     return (
-        only_movies_in(movies, repeated)
+        join_by_movie(movies, repeated, "left_semi", frequency="n")
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("line_count"),

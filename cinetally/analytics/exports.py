@@ -14,7 +14,7 @@ from cinetally.operators.baskets import jaccard, pair_counts
 from cinetally.operators.changes import RECORD
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, is_listed, report_entries
 from cinetally.operators.ingest import keep_movies, parse_catalog, parse_movies
-from cinetally.operators.joins import only_movies_in
+from cinetally.operators.joins import ROWS_PER_TASK, join_by_movie
 from cinetally.sources.scratch import checkpoint
 
 
@@ -37,12 +37,14 @@ def diff_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
         F.count_if(~is_new).alias("old_lines"),
         F.count_if(is_new).alias("new_lines"),
     )
-    sighted = checkpoint(sighted.filter(F.col("status").isNotNull()))
-    suspects = sighted.filter(F.col("status") == "changed")
-    movies = parse_movies(only_movies_in(lines, suspects).drop("movie_id"))
-    changed = suspects.join(_changed_fields(movies), "movie_id")
-    one_sided = sighted.filter(F.col("status") != "changed")
-    return changed.unionByName(one_sided, allowMissingColumns=True)
+    line_count = F.col("old_lines") + F.col("new_lines")
+    is_suspect, is_hot = F.col("status") == "changed", line_count > ROWS_PER_TASK
+    sighted = checkpoint(sighted.filter(F.col("status").isNotNull() | is_hot))
+    # The join can share out the lines of a hot id only if it knows that id.
+    sizes = sighted.filter(is_suspect | is_hot).select("movie_id", line_count.alias("n"))
+    movies = parse_movies(join_by_movie(lines, sizes, "left_semi", frequency="n").drop("movie_id"))
+    changed = sighted.filter(is_suspect).join(_changed_fields(movies), "movie_id")
+    return changed.unionByName(sighted.filter(~is_suspect), allowMissingColumns=True)
 
 
 def compare_reports(

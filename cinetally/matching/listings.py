@@ -17,7 +17,7 @@ from cinetally.functions.titles import (
 )
 from cinetally.operators.changes import RECORD
 from cinetally.operators.graph import connected_components
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import join_by_movie, salted_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.sources.scratch import checkpoint
 
@@ -127,7 +127,7 @@ def merged_films(movies: DataFrame) -> DataFrame:
     """
     clusters = checkpoint(alias_clusters(movies).toDF("movie_id", "film_id", "id_count"))
     votes = (
-        movies.join(clusters, "movie_id")
+        join_by_movie(movies, clusters)
         .groupBy("film_id", "id_count", *RECORD)
         .agg(F.count("*").alias("agreeing_rows"), F.min("movie_id").alias("first_id"))
     )

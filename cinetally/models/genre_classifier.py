@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinetally.models.holdout import TRAINING, role
 from cinetally.operators.counts import count_by
 from cinetally.operators.features import movie_features
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import only_movies_in, salted_join
 from cinetally.sources.folders import require_absent
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.tables import write_table
@@ -63,7 +63,8 @@ def train(movies: DataFrame, labels: DataFrame, model_path: str) -> None:
         return F.log(smoothed / (1 - smoothed)) - _log_odds(rate)
 
     shifts = F.array(*[shift(*row) for row in _few(genres)]).cast("array<double>")
-    examples = movie_features(movies.join(labels, "movie_id"), ["words"], keep=["labels"])
+    labelled = salted_join(movies.select("movie_id", "title"), labels, ["movie_id"])
+    examples = movie_features(labelled, ["words"], keep=["labels"])
     words = examples.groupBy("feature").agg(F.count("*").alias("n"), shifts.alias("shifts"))
     words.write.parquet(f"{model_path}/words")
 
@@ -77,11 +78,10 @@ def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame
     spark = movies.sparkSession
     genres = _few(spark.read.schema(_GENRES_SCHEMA).parquet(f"{model_path}/genres"))
     words = spark.read.schema(_WORDS_SCHEMA).parquet(f"{model_path}/words")
-    features = movie_features(movies.join(targets, "movie_id", "left_semi"), ["words"])
+    features = movie_features(only_movies_in(movies, targets), ["words"])
     sums = F.array(*[F.sum(F.get("shifts", place)) for place in range(len(genres))])
-    evidence = (
-        salted_join(features, words, ["feature"], "n").groupBy("movie_id").agg(sums.alias("shifts"))
-    )
+    known = salted_join(features, words, ["feature"])
+    evidence = known.groupBy("movie_id").agg(sums.alias("shifts"))
     options = [
         F.struct(F.zeroifnull(F.get("shifts", place)) + _log_odds(rate), F.lit(genre))
         for place, (genre, rate) in enumerate(genres)

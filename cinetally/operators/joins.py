@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys. Any key past this rank holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
-# Bounds a broadcast list of ids, at about 50 MB in memory.
+# Bounds a broadcast table of ids with a few numbers each, at 50 to 100 MB in memory.
 MAX_BROADCAST_IDS = 1_000_000
 
+# A key that fills a task is drawn about this often when frequencies are estimated.
+_DRAWS_PER_TASK = 100
+
 
 def hot_keys(
     frequencies: DataFrame, keys: Sequence[str], frequency: str, rows_per_task: int = ROWS_PER_TASK
@@ -41,41 +44,57 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    frequency: str,
+    frequency: str | None = None,
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner or left join of ``rows`` with a stored ``lookup`` table that has one row per key.
+    """An inner, left, semi or anti join of ``rows`` with a ``lookup`` table of one row per key.
 
-    The lookup's column ``frequency`` says about how many of ``rows`` carry each key. The rows of a
-    frequent key are dealt out to as many tasks as they need, each with its own copy of the lookup
-    row. The result is that of a plain join, whatever the frequencies say.
+    The rows of a frequent key are dealt out to as many tasks as they need, each with its own copy
+    of the lookup row. A stored lookup that holds all frequent keys can say in its column
+    ``frequency`` about how many of ``rows`` carry each; otherwise a pass over the keys of ``rows``
+    estimates that. The result is that of a plain join, whatever the frequencies say.
 
-    Rows are dealt out by a hash of their content, which a retried task reproduces. Exact copies
-    stay together, so count those first.
+    Rows are dealt out by their content and their partition. That parts even exact copies, and
+    unlike a random number it is the same when a lost task is run again.
     """
-    hot = hot_keys(lookup, keys, frequency, rows_per_task)
-    one_salt = (F.pmod(F.hash(*rows.columns), "tasks") + 1).alias("_salt")
+    if frequency is None:
+        hot = hot_keys(_estimated_counts(rows, keys, rows_per_task), keys, "n", rows_per_task)
+    else:
+        hot = hot_keys(lookup, keys, frequency, rows_per_task)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "tasks") + 1
+    one_salt = F.when(F.col("tasks") > 1, salt).otherwise(1).alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(1), "tasks")).alias("_salt")
     dealt = with_task_count(rows, hot, keys).select(*rows.columns, one_salt)
     copied = with_task_count(lookup, hot, keys).select(*lookup.columns, every_salt)
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_by_movie(
+    rows: DataFrame, stored: DataFrame, how: str = "inner", frequency: str | None = None
+) -> DataFrame:
+    """Join ``rows`` with a stored table that has a few numbers for each ``movie_id``.
+
+    If the table has few rows it is broadcast, so that ``rows`` are not shuffled at all. Beyond
+    the bound, this is a :func:`salted_join`.
+    """
+    if stored.count() <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(stored), "movie_id", how)
+    return salted_join(rows, stored, ["movie_id"], frequency, how)
+
+
 def only_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose ``movie_id`` occurs in a stored table."""
-    return rows.join(_movie_ids(stored), "movie_id", "left_semi")
+    return join_by_movie(rows, stored.select("movie_id"), "left_semi")
 
 
 def without_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose ``movie_id`` does not occur in a stored table."""
-    return rows.join(_movie_ids(stored), "movie_id", "left_anti")
+    return join_by_movie(rows, stored.select("movie_id"), "left_anti")
 
 
-def _movie_ids(stored: DataFrame) -> DataFrame:
-    """The table's ids, broadcast if there are few, so that the other side is not shuffled at all.
-
-    Beyond the bound both sides are shuffled, and Spark splits the partition of a dominant id.
-    """
-    ids = stored.select("movie_id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def _estimated_counts(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Roughly how many rows, ``n``, the frequent keys have. This only steers the salting."""
+    fraction = min(1.0, _DRAWS_PER_TASK / rows_per_task)
+    drawn = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return drawn.groupBy(*keys).agg((F.count("*") / fraction).alias("n"))

@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from cinetally.operators import joins
 from cinetally.operators.baskets import frequent_itemsets, pair_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.graph import connected_components, pagerank, transitive_closure
@@ -37,6 +39,31 @@ def test_a_salted_join_equals_a_plain_one_and_shares_out_a_hot_key(spark, at_sca
     assert max(joined.rdd.glom().map(len).collect()) < 2000
 
 
+@pytest.fixture
+def copies_and_ids(spark):
+    """Rows of which every third is an exact copy, and a table of some of their ids."""
+    movie_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("movie_id")
+    rows = spark.range(9000, numPartitions=30).select(movie_id)
+    return rows, spark.range(0, 9000, 50).toDF("movie_id")
+
+
+def test_a_salted_join_finds_a_hot_key_and_parts_its_exact_copies(at_scale, copies_and_ids):
+    rows, ids = copies_and_ids
+    joined = salted_join(rows, ids, ["movie_id"], rows_per_task=200)
+    assert rows_of(joined) == rows_of(rows.join(ids, "movie_id"))
+    assert max(joined.rdd.glom().map(len).collect()) < 1500
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_ids_beyond_the_broadcast_bound_are_joined_alike(copies_and_ids, monkeypatch, how):
+    rows, ids = copies_and_ids
+    broadcast = rows_of(joins.join_by_movie(rows, ids, how))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10)
+    monkeypatch.setattr(joins, "salted_join", partial(salted_join, rows_per_task=200))
+    assert rows_of(joins.join_by_movie(rows, ids, how)) == broadcast
+    assert broadcast == rows_of(rows.join(ids, "movie_id", how))
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_the_leading_rows_are_found_for_a_small_and_a_large_limit(spark, k):
     rows = spark.range(20_000, numPartitions=4).withColumn("key", F.least("id", F.lit(1)))
