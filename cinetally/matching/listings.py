@@ -35,14 +35,19 @@ def clean_titles(movies: DataFrame) -> DataFrame:
 
 def duplicate_listings(movies: DataFrame) -> DataFrame:
     """The titles listed under several ids for one year, and ``keep_id``, the smallest of them."""
+    name = ["title_key", "year"]
+    # One row for each id and one for each spelling. Two distinct counts would shuffle a third.
+    members = _keyed(movies).groupingSets(
+        [[*name, "movie_id"], [*name, "title"]], *name, "movie_id", "title"
+    )
     return (
-        _keyed(movies)
-        .groupBy("title_key", "year")
+        members.agg(F.count("*").alias("n"))
+        .groupBy(*name)
         .agg(
             F.min("movie_id").alias("keep_id"),
-            F.count_distinct("movie_id").alias("id_count"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("title").alias("spelling_count"),
+            F.count("movie_id").alias("id_count"),
+            F.sum(F.when(F.col("title").isNotNull(), F.col("n"))).alias("row_count"),
+            F.count("title").alias("spelling_count"),
         )
         .filter(F.col("id_count") > 1)
     )
