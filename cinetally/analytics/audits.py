@@ -16,7 +16,7 @@ from cinetally.matching.genre_terms import with_nearest_term
 from cinetally.operators.baskets import item_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.ingest import keep_movies, parse_catalog, split_fields, strip_quotes
-from cinetally.operators.joins import join_by_movie
+from cinetally.operators.joins import lookup_join
 from cinetally.operators.terms import explode_words, normalize_words
 from cinetally.sources.scratch import checkpoint
 
@@ -78,7 +78,7 @@ def duplicate_ids(lines: DataFrame) -> DataFrame:
     movies = parse_catalog(lines, strict=False)
     repeated = checkpoint(count_by(movies, "movie_id").filter(F.col("n") > 1))
     return (
-        join_by_movie(movies, repeated, "left_semi", frequency="n")
+        lookup_join(movies, repeated, ["movie_id"], "n", "left_semi")
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("line_count"),

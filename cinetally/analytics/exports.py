@@ -14,7 +14,7 @@ from cinetally.operators.baskets import jaccard, pair_counts
 from cinetally.operators.changes import RECORD
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, is_listed, report_entries
 from cinetally.operators.ingest import keep_movies, parse_catalog, parse_movies
-from cinetally.operators.joins import ROWS_PER_TASK, join_by_movie
+from cinetally.operators.joins import ROWS_PER_TASK, lookup_join
 from cinetally.sources.scratch import checkpoint
 
 
@@ -42,8 +42,8 @@ def diff_exports(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     sighted = checkpoint(sighted.filter(F.col("status").isNotNull() | is_hot))
     # The join can share out the lines of a hot id only if it knows that id.
     sizes = sighted.filter(is_suspect | is_hot).select("movie_id", line_count.alias("n"))
-    movies = parse_movies(join_by_movie(lines, sizes, "left_semi", frequency="n").drop("movie_id"))
-    changed = sighted.filter(is_suspect).join(_changed_fields(movies), "movie_id")
+    doubtful = lookup_join(lines, sizes, ["movie_id"], "n", "left_semi").drop("movie_id")
+    changed = sighted.filter(is_suspect).join(_changed_fields(parse_movies(doubtful)), "movie_id")
     return changed.unionByName(sighted.filter(~is_suspect), allowMissingColumns=True)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.words import word_set, words
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
@@ -46,7 +46,7 @@ def inverted_index(movies: DataFrame) -> DataFrame:
     frequencies = checkpoint(postings.groupBy("word").agg(F.count("*").alias("df")))
     weight = F.col("tf") * F.log(1 + documents / F.col("df"))
     return (
-        salted_join(postings, frequencies, ["word"], "df")
+        lookup_join(postings, frequencies, ["word"], "df")
         .select("word", "movie_id", "tf", "first_position", "df", weight.alias("weight"))
         .sortWithinPartitions("word", "movie_id")
     )

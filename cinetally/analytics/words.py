@@ -11,7 +11,7 @@ from cinetally.functions.words import word_set, words
 from cinetally.operators.baskets import item_counts, lift, pair_counts
 from cinetally.operators.counts import count_by, filter_counts_above, total, word_counts
 from cinetally.operators.graph import pagerank
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
@@ -49,7 +49,7 @@ def distinctive_words(movies: DataFrame, k: int = 20, min_count: int = 3) -> Dat
     by_word = counts.filter(F.col("genre").isNull()).select("word", F.col("n").alias("word_n"))
     baskets = genre_baskets(movies)
     by_genre = item_counts(baskets).toDF("genre", "genre_n")
-    table = salted_join(counts.dropna().join(by_word, "word"), by_genre, ["genre"], "genre_n")
+    table = lookup_join(counts.dropna().join(by_word, "word"), by_genre, ["genre"], "genre_n")
 
     # Products of counts outgrow 64 bits, and the sign of their difference must be exact.
     rows, genre_n, word_n = F.col("rows"), F.col("genre_n"), F.col("word_n")

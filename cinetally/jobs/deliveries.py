@@ -13,7 +13,7 @@ from cinetally.functions.lines import is_movie, line_kind
 from cinetally.jobs.reports import write_reports
 from cinetally.operators.counts import DEFAULT_THRESHOLD, report_counts, sum_by
 from cinetally.operators.ingest import keep_malformed, keep_movies, parse_movies
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.sources.folders import complete_subfolders, is_complete, require_absent, write_once
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.text import write_lines
@@ -98,7 +98,7 @@ def _route_newest(spark: SparkSession, output: str, runs: list[str]) -> None:
     lines = _read_runs(spark, output, "received", [run])
     write_once(spark, f"{output}/verdicts/{run}", _judge_files(lines).write.parquet)
     verdicts = _verdicts_after(spark, output, runs).select("file_name", "line_count", "accepted")
-    judged = salted_join(lines, verdicts, ["file_name"], "line_count")
+    judged = lookup_join(lines, verdicts, ["file_name"], "line_count")
     rejected = judged.filter(~F.col("accepted")).select(*LINE_COLUMNS)
     write_once(spark, f"{output}/accepted/{run}", partial(write_lines, judged.filter("accepted")))
     write_once(spark, f"{output}/quarantine/{run}", rejected.write.parquet)

@@ -17,7 +17,7 @@ from cinetally.functions.titles import (
 )
 from cinetally.operators.changes import RECORD
 from cinetally.operators.graph import connected_components
-from cinetally.operators.joins import join_by_movie, salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.sources.scratch import checkpoint
 
@@ -105,13 +105,13 @@ def alias_clusters(movies: DataFrame) -> DataFrame:
         .filter(F.col("holder_count") > 1)
     )
     links = (
-        salted_join(holders, shared, name, "holder_count")
+        lookup_join(holders, shared, name, "holder_count")
         .filter(F.col("movie_id") != F.col("first_id"))
         .select(F.col("movie_id").alias("src"), F.col("first_id").alias("dst"))
     )
     members = connected_components(links).toDF("movie_id", "cluster_id")
     sizes = checkpoint(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    linked = salted_join(members, sizes, ["cluster_id"], "cluster_size")
+    linked = lookup_join(members, sizes, ["cluster_id"], "cluster_size")
     return (
         movies.select("movie_id")
         .distinct()
@@ -132,7 +132,7 @@ def merged_films(movies: DataFrame) -> DataFrame:
     """
     clusters = checkpoint(alias_clusters(movies).toDF("movie_id", "film_id", "id_count"))
     votes = (
-        join_by_movie(movies, clusters)
+        lookup_join(movies, clusters, ["movie_id"])
         .groupBy("film_id", "id_count", *RECORD)
         .agg(F.count("*").alias("agreeing_rows"), F.min("movie_id").alias("first_id"))
     )

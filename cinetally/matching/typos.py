@@ -7,7 +7,7 @@ from cinetally.functions.evaluation import computed_once
 from cinetally.functions.periods import UNKNOWN_YEAR, known_year
 from cinetally.functions.titles import title_key
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, word_counts
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.spelling import one_edit_join
 from cinetally.sources.scratch import checkpoint
@@ -24,7 +24,7 @@ def match_to_catalog(candidates: DataFrame, movies: DataFrame, id_column: str) -
     """
     rows = checkpoint(candidates.select(id_column, _key(), "year"))
     resolved = checkpoint(_with_matches(count_by(rows, *_NAME), movies))
-    matched = salted_join(rows, resolved, _NAME, "n", "left")
+    matched = lookup_join(rows, resolved, _NAME, "n", "left")
     return matched.select(id_column, "title_key", "year", "movie_id", "distance")
 
 

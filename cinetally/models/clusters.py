@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinetally.operators.counts import count_by, sum_by
 from cinetally.operators.features import movie_features
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.tables import spread
 
@@ -26,7 +26,7 @@ def cluster_movies(
     distinct = checkpoint(count_by(vectors, "ones"))
     assigned = checkpoint(_assign_clusters(distinct, k, dimensions, seed))
     measured = checkpoint(_with_distances(assigned))
-    clustered = salted_join(vectors, measured, ["ones"], "n")
+    clustered = lookup_join(vectors, measured, ["ones"], "n")
     return clustered.select("movie_id", "cluster_no", "squared_distance")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinetally.models.holdout import TRAINING, role
 from cinetally.operators.counts import count_by
 from cinetally.operators.features import movie_features
-from cinetally.operators.joins import only_movies_in, salted_join
+from cinetally.operators.joins import lookup_join, only_movies_in
 from cinetally.sources.folders import require_absent
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.tables import write_table
@@ -63,7 +63,7 @@ def train(movies: DataFrame, labels: DataFrame, model_path: str) -> None:
         return F.log(smoothed / (1 - smoothed)) - _log_odds(rate)
 
     shifts = F.array(*[shift(*row) for row in _few(genres)]).cast("array<double>")
-    labelled = salted_join(movies.select("movie_id", "title"), labels, ["movie_id"])
+    labelled = lookup_join(movies.select("movie_id", "title"), labels, ["movie_id"])
     examples = movie_features(labelled, ["words"], keep=["labels"])
     words = examples.groupBy("feature").agg(F.count("*").alias("n"), shifts.alias("shifts"))
     words.write.parquet(f"{model_path}/words")
@@ -78,23 +78,19 @@ def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame
     spark = movies.sparkSession
     genres = _few(spark.read.schema(_GENRES_SCHEMA).parquet(f"{model_path}/genres"))
     words = spark.read.schema(_WORDS_SCHEMA).parquet(f"{model_path}/words")
-    features = movie_features(only_movies_in(movies, targets), ["words"])
-    sums = F.array(*[F.sum(F.get("shifts", place)) for place in range(len(genres))])
-    known = salted_join(features, words, ["feature"])
-    evidence = known.groupBy("movie_id").agg(sums.alias("shifts"))
-    options = [
-        F.struct(F.zeroifnull(F.get("shifts", place)) + _log_odds(rate), F.lit(genre))
-        for place, (genre, rate) in enumerate(genres)
-    ]
-    best = F.array_max(F.array(*options).cast("array<struct<log_odds double, genre string>>"))
-    return (
-        targets.join(evidence, "movie_id", "left")
-        .withColumn("best", best)
-        .select(
-            *targets.columns,
-            F.col("best.genre").alias("predicted_genre"),
-            (1 / (1 + F.exp(-F.col("best.log_odds")))).alias("confidence"),
-        )
+    features = checkpoint(movie_features(only_movies_in(movies, targets), ["words"]))
+    names = F.lit([genre for genre, _ in genres]).cast("array<string>")
+    priors = [_log_odds(rate) for _, rate in genres]
+    sums = [F.sum(F.get("shifts", place)) + prior for place, prior in enumerate(priors)]
+    known = lookup_join(features, words, ["feature"])
+    evidence = known.groupBy("movie_id").agg(F.array(*sums).alias("log_odds"))
+
+    log_odds = F.coalesce("log_odds", F.lit(priors)).cast("array<double>")
+    best = F.array_max(log_odds)
+    return targets.join(evidence, "movie_id", "left").select(
+        *targets.columns,
+        F.get(names, F.array_position(log_odds, best).cast("int") - 1).alias("predicted_genre"),
+        (1 / (1 + F.exp(-best))).alias("confidence"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinetally.models.word_network import LANDMARK_ONE_IN, word_network
 from cinetally.operators.counts import DEFAULT_THRESHOLD
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join
 from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
 
@@ -43,7 +43,7 @@ def movie_topics(
     uses = word_occurrences(movies).select("movie_id", "word")
     weight = F.col("weight")
     shares = (
-        salted_join(uses, checkpoint(_word_weights(profiles, themes)), ["word"])
+        lookup_join(uses, checkpoint(_word_weights(profiles, themes)), ["word"])
         .groupBy("movie_id")
         .agg(_sum_per_theme(topic_count).alias("mix"), F.sum("in_all").alias("in_all"))
         .withColumn("least", F.least(min_share * F.col("in_all"), F.array_max("mix")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.periods import known_year
 from cinetally.models.holdout import TRAINING, role
 from cinetally.operators.features import movie_features
-from cinetally.operators.joins import join_by_movie, only_movies_in, salted_join
+from cinetally.operators.joins import lookup_join, only_movies_in
 from cinetally.sources.folders import require_absent
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.tables import write_table
@@ -46,7 +46,7 @@ def train(movies: DataFrame, years: DataFrame, model_path: str) -> None:
         F.max("known_year").alias("last_year"),
     )
     mean_year = F.lit(write_table(summary, f"{model_path}/years").first().mean_year).cast("double")
-    examples = movie_features(join_by_movie(movies, years), keep=["known_year"])
+    examples = movie_features(lookup_join(movies, years, ["movie_id"]), keep=["known_year"])
     effect = (F.sum("known_year") - mean_year * F.count("*")) / (F.count("*") + PRIOR_MOVIES)
     effects = examples.groupBy("feature").agg(F.count("*").alias("n"), effect.alias("effect"))
     effects.write.parquet(f"{model_path}/effects")
@@ -61,9 +61,9 @@ def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame
     summary = spark.read.schema(_YEARS_SCHEMA).parquet(f"{model_path}/years").first()
     mean_year, first_year, last_year = (F.lit(year).cast("double") for year in summary)
     effects = spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{model_path}/effects")
-    features = movie_features(only_movies_in(movies, targets))
+    features = checkpoint(movie_features(only_movies_in(movies, targets)))
     shifts = (
-        salted_join(features, effects, ["feature"])
+        lookup_join(features, effects, ["feature"])
         .groupBy("movie_id")
         .agg(F.sum("effect").alias("shift"))
     )

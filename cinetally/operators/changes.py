@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import utc_date
 from cinetally.operators.counts import sum_by
-from cinetally.operators.joins import join_by_movie, without_movies_in
+from cinetally.operators.joins import lookup_join, without_movies_in
 from cinetally.operators.ordering import collapse_runs
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.terms import genre_occurrences
@@ -98,7 +98,7 @@ def _daily_genre_moves(movies: DataFrame, edits: DataFrame) -> DataFrame:
     added, removed = F.lit(1).alias("n"), F.lit(-1).alias("n")
     moves = (
         movies.select(first_day, "genres", added)
-        .union(join_by_movie(movies, first_edits).select("day", "genres", removed))
+        .union(lookup_join(movies, first_edits, ["movie_id"]).select("day", "genres", removed))
         .union(edits.select("day", "genres", added))
         .union(edits.select("day", "replaced_genres", removed))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.operators.arrow import Batches, map_batches
-from cinetally.operators.joins import ROWS_PER_TASK, salted_join
+from cinetally.operators.joins import ROWS_PER_TASK, lookup_join
 from cinetally.sources.scratch import checkpoint
 
 # Storing the scores this often keeps query plans short and bounds the work lost with an executor.
@@ -115,7 +115,7 @@ def pagerank(
     shards = F.ceil(F.col("degree") / edges_per_task)
     keys = ["node", "shard"] if max_degree > edges_per_task else ["node"]
     if "shard" in keys:
-        arcs = salted_join(arcs, degrees, ["node"], "degree", rows_per_task=edges_per_task)
+        arcs = lookup_join(arcs, degrees, ["node"], "degree")
         arcs = arcs.withColumn("shard", F.pmod(F.xxhash64("neighbour"), shards) + 1)
     # A cached table keeps its partitioning, and a lost part is rebuilt from the stored links.
     adjacency = arcs.groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours")).persist()

@@ -2,20 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 # About as many narrow rows as one task joins in a few seconds.
 ROWS_PER_TASK = 1_000_000
 # Bounds the list of hot keys. Any key past this rank holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
-# Bounds a broadcast table of ids with a few numbers each, at 50 to 100 MB in memory.
-MAX_BROADCAST_IDS = 1_000_000
+# Bounds the rows of a broadcast lookup table; their hash table takes two or three times as much.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key that fills a task is drawn about this often when frequencies are estimated.
 _DRAWS_PER_TASK = 100
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    frequency: str | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` with a stored ``lookup`` table of one row per key, at any size and skew.
+
+    The lookup is measured, since Spark's estimate for a derived table can be far off. A small one
+    is broadcast, so that ``rows`` are not shuffled at all; otherwise this is a :func:`salted_join`.
+    """
+    row_bytes = sum(map(_bytes_in, lookup.schema), F.lit(16).cast("bigint"))
+    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, frequency, how)
+
+
+def only_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``movie_id`` occurs in a stored table."""
+    return lookup_join(rows, stored.select("movie_id"), ["movie_id"], how="left_semi")
+
+
+def without_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``movie_id`` does not occur in a stored table."""
+    return lookup_join(rows, stored.select("movie_id"), ["movie_id"], how="left_anti")
+
+
 def hot_keys(
     frequencies: DataFrame, keys: Sequence[str], frequency: str, rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
@@ -67,30 +96,7 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(1), "tasks")).alias("_salt")
     dealt = with_task_count(rows, hot, keys).select(*rows.columns, one_salt)
     copied = with_task_count(lookup, hot, keys).select(*lookup.columns, every_salt)
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def join_by_movie(
-    rows: DataFrame, stored: DataFrame, how: str = "inner", frequency: str | None = None
-) -> DataFrame:
-    """Join ``rows`` with a stored table that has a few numbers for each ``movie_id``.
-
-    If the table has few rows it is broadcast, so that ``rows`` are not shuffled at all. Beyond
-    the bound, this is a :func:`salted_join`.
-    """
-    if stored.count() <= MAX_BROADCAST_IDS:
-        return rows.join(F.broadcast(stored), "movie_id", how)
-    return salted_join(rows, stored, ["movie_id"], frequency, how)
-
-
-def only_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose ``movie_id`` occurs in a stored table."""
-    return join_by_movie(rows, stored.select("movie_id"), "left_semi")
-
-
-def without_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose ``movie_id`` does not occur in a stored table."""
-    return join_by_movie(rows, stored.select("movie_id"), "left_anti")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _estimated_counts(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
@@ -98,3 +104,13 @@ def _estimated_counts(rows: DataFrame, keys: Sequence[str], rows_per_task: int)
     fraction = min(1.0, _DRAWS_PER_TASK / rows_per_task)
     drawn = rows.select(*keys).sample(fraction=fraction, seed=0)
     return drawn.groupBy(*keys).agg((F.count("*") / fraction).alias("n"))
+
+
+def _bytes_in(field: StructField) -> Column:
+    """About how many bytes a column takes in each row."""
+    kind = field.dataType
+    if isinstance(kind, NumericType):
+        return F.lit(8)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 24 + 8 * F.zeroifnull(F.array_size(field.name))
+    return 16 + F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))

@@ -8,6 +8,7 @@ from cinetally.cli import main
 from cinetally.jobs.catalog import export_catalog
 from cinetally.jobs.upkeep import RunningCounts, StoredCatalog, refresh_reports, upsert_catalog
 from cinetally.operators.changes import apply_changes
+from cinetally.sources import batches
 from tests.helpers import (
     assert_same_rows,
     data_files,
@@ -137,3 +138,26 @@ def test_a_half_counted_batch_is_finished_although_the_log_has_grown(spark, tmp_
     grown = table_of(spark, "movie_changes", log)
     counts.merge(counts.batch_for(grown), grown)
     assert rows_of(counts.read().drop("report")) == [("first", 1), ("second", 1), ("stored", 1)]
+
+
+def test_catalog_and_counts_stay_right_when_batches_are_rolled_up(
+    spark, awkward_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(batches, "_REWRITE_SHARE", 1000)
+    movies, changes = (stored_rows(awkward_tables, name) for name in ("movies", "movie_changes"))
+    stored = table_of(spark, "movies", movies)
+    catalog = StoredCatalog(stored, f"{tmp_path}/catalog", snapshot_every=2)
+    counts = RunningCounts(stored, str(tmp_path), snapshot_every=2)
+    for batch_id in range(4):
+        for target in (catalog, counts):
+            target.merge(batch_id, table_of(spark, "movie_changes", changes[batch_id::4]))
+
+    assert {path.parent.name for path in tmp_path.glob("*/*-rollup")} == {
+        "catalog",
+        "counts",
+        "edits",
+    }
+    expected = plain_upsert(movies, changes)
+    assert_same_rows(rows_of(catalog.read()), expected)
+    recount = plain_counts(row[:4] for row in expected)
+    assert {(report, key): n for report, key, n in rows_of(counts.read())} == recount

@@ -12,7 +12,7 @@ from cinetally.operators import joins
 from cinetally.operators.baskets import frequent_itemsets, pair_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.graph import connected_components, pagerank, transitive_closure
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import lookup_join, salted_join
 from cinetally.operators.ordering import collapse_runs, number_rows
 from cinetally.operators.ranking import top_per_group
 from tests.helpers import assert_same_rows, rows_of, settings
@@ -55,12 +55,12 @@ def test_a_salted_join_finds_a_hot_key_and_parts_its_exact_copies(at_scale, copi
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-def test_ids_beyond_the_broadcast_bound_are_joined_alike(copies_and_ids, monkeypatch, how):
+def test_a_lookup_beyond_the_broadcast_bound_is_joined_alike(copies_and_ids, monkeypatch, how):
     rows, ids = copies_and_ids
-    broadcast = rows_of(joins.join_by_movie(rows, ids, how))
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", 10)
+    broadcast = rows_of(lookup_join(rows, ids, ["movie_id"], how=how))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
     monkeypatch.setattr(joins, "salted_join", partial(salted_join, rows_per_task=200))
-    assert rows_of(joins.join_by_movie(rows, ids, how)) == broadcast
+    assert rows_of(lookup_join(rows, ids, ["movie_id"], how=how)) == broadcast
     assert broadcast == rows_of(rows.join(ids, "movie_id", how))
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from cinetally import genre_counts, parse_catalog, report_counts, word_counts, year_counts
 from cinetally.operators.changes import latest_changes
+from cinetally.operators.joins import lookup_join
 from cinetally.plans import audits, genres, matching, words
 from cinetally.sources.tables import load_table, spread
 
@@ -81,6 +82,13 @@ def test_an_index_lookup_pushes_its_words_into_the_scan(spark, sample_tables, pl
     assert re.search(r"PushedFilters: \[In\(word, \[.*harbor", plan)
 
 
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (10**6, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, plan_of, length, join):
+    lookup = spark.range(40).selectExpr("id", f"repeat(string(id), {length}) AS text")
+    steps = operators(plan_of(lookup_join(spark.range(1000), lookup, ["id"])))
+    assert [step for step in steps if step.endswith("Join")][-1] == join
+
+
 def test_only_small_tables_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(1000, numPartitions=cores + 1)

@@ -1,4 +1,7 @@
-"""The jobs that go from catalog files to report files, and their command line."""
+"""The jobs that go from catalog files to report files, and their command line.
+
+All catalog and report lines here, the corrupted ones included, are made up for the tests.
+"""
 
 import gzip
 import subprocess
