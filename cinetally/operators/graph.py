@@ -1,6 +1,8 @@
 """Graph algorithms over a table of edges with the columns ``src`` and ``dst``."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -95,9 +97,9 @@ def pagerank(
 ) -> DataFrame:
     """The ``degree`` and PageRank ``score`` of each ``node`` of an undirected graph.
 
-    Loops and repeated edges are ignored, and the scores sum to 1. The edges are partitioned once
-    and stay in place; only scores move. A node with more than ``edges_per_task`` neighbours has
-    its edges split over several tasks.
+    Loops and repeated edges are ignored, and the scores sum to 1. The edges are grouped by node
+    once; after that only scores are summed. A node with more than ``edges_per_task`` neighbours
+    has its edges split over several tasks.
     """
     links = (
         edges.filter(F.col("src") != F.col("dst"))
@@ -107,7 +109,8 @@ def pagerank(
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "neighbour")
     arcs = checkpoint(links).select(both_ways)
     degrees = checkpoint(arcs.groupBy("node").agg(F.count("*").alias("degree")))
-    node_count, max_degree = degrees.agg(F.count("*"), F.max("degree")).first()
+    sizes = degrees.agg(F.count("*"), F.sum("degree"), F.max("degree"))
+    node_count, arc_count, max_degree = sizes.first()
     scores = degrees.withColumn("score", F.lit(1 / max(node_count, 1)))
     if node_count == 0:
         return scores
@@ -117,10 +120,8 @@ def pagerank(
     if "shard" in keys:
         arcs = lookup_join(arcs, degrees, ["node"], "degree")
         arcs = arcs.withColumn("shard", F.pmod(F.xxhash64("neighbour"), shards) + 1)
-    # A cached table keeps its partitioning, and a lost part is rebuilt from the stored links.
-    adjacency = arcs.groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours")).persist()
-    try:
-        adjacency.count()
+    lists = arcs.groupBy(*keys).agg(F.collect_list("neighbour").alias("neighbours"))
+    with _kept_for_joins(lists, full_tasks=arc_count / edges_per_task) as adjacency:
         for iteration in range(1, iterations + 1):
             if "shard" in keys:
                 scores = scores.withColumn("shard", F.explode(F.sequence(F.lit(1), shards)))
@@ -137,6 +138,23 @@ def pagerank(
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = checkpoint(scores)
-    finally:
-        adjacency.unpersist()
     return scores
+
+
+@contextmanager
+def _kept_for_joins(grouped: DataFrame, full_tasks: float) -> Iterator[DataFrame]:
+    """A grouped table with work for ``full_tasks`` tasks, kept for repeated joins on its keys.
+
+    A cached table keeps its partitioning, so it is not shuffled again, and a lost part is rebuilt
+    from its stored source. But it also holds every join to the session's full number of
+    partitions. A table that would leave those nearly empty is stored, so that Spark can merge them.
+    """
+    partitions = int(grouped.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if full_tasks < partitions / 10:
+        yield checkpoint(grouped)
+        return
+    try:
+        grouped.persist().count()
+        yield grouped
+    finally:
+        grouped.unpersist()
