@@ -170,6 +170,43 @@ def test_planted_themes_are_discovered(spark, themed_movies):
         assert sorted(topic_words.split()) == sorted(THEMES[genre])
 
 
+def first_genres(data_dir):
+    """Each movie with a genre, as its id, its title and the genre that it lists first."""
+    movies = stored_rows(data_dir, "movies")
+    return [(movie_id, title, genres[0]) for movie_id, title, _, genres in movies if genres]
+
+
+def commonest_per_key(pairs):
+    counts = defaultdict(Counter)
+    for key, value in pairs:
+        counts[key][value] += 1
+    return {key: own.most_common(1)[0][0] for key, own in counts.items()}
+
+
+def test_themes_found_without_genres_tell_the_genres_of_held_out_movies(spark, larger_tables):
+    mixes = sorted(rows_of(models.title_topics(spark, larger_tables)), key=lambda row: row[2] or 0)
+    main_theme = {movie_id: topic_no for movie_id, topic_no, *_ in mixes}
+    examples = [(main_theme[movie_id], genre) for movie_id, _, genre in first_genres(larger_tables)]
+    known, held_out = examples[0::2], examples[1::2]
+    guess = commonest_per_key(known)
+    commonest = Counter(genre for _, genre in known).most_common(1)[0][0]
+    assert fmean(guess.get(theme) == genre for theme, genre in held_out) >= 0.1 + fmean(
+        commonest == genre for _, genre in held_out
+    )
+
+
+def test_related_words_found_without_genres_tend_to_share_one(spark, larger_tables):
+    genre_of = commonest_per_key(
+        (word, genre)
+        for _, title, genre in first_genres(larger_tables)
+        for word in plain_words(title)
+    )
+    nearest = rows_of(models.related_title_words(spark, larger_tables).filter("related_rank = 1"))
+    own, other = ([genre_of.get(row[side]) for row in nearest] for side in (0, 1))
+    by_chance = fmean(a == b for a in own for b in other)
+    assert fmean(a == b for a, b in zip(own, other, strict=True)) >= 2 * by_chance
+
+
 def test_words_of_one_theme_are_related(spark, themed_movies):
     related = defaultdict(list)
     for word, other, similarity, rank in rows_of(
