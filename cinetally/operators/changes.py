@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.periods import utc_date
 from cinetally.operators.counts import sum_by
-from cinetally.operators.joins import lookup_join, without_movies_in
+from cinetally.operators.joins import lookup_join, only_movies_in, without_movies_in
 from cinetally.operators.ordering import collapse_runs
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.terms import genre_occurrences
@@ -41,6 +41,31 @@ def apply_changes(movies: DataFrame, changes: DataFrame) -> DataFrame:
     return live_movies(overlay(stored, checkpoint(latest_changes(changes))))
 
 
+def preview_changes(movies: DataFrame, changes: DataFrame) -> DataFrame:
+    """What :func:`apply_changes` would do to each edited movie, without building the catalog.
+
+    The ``outcome`` is ``inserted``, ``updated``, ``unchanged``, ``deleted``, or ``ignored`` for the
+    delete of an unknown id. ``stored_rows`` says how many rows the change would replace.
+    """
+    latest = checkpoint(latest_changes(changes))
+    record = F.struct(*RECORD)
+    stored = (
+        only_movies_in(movies, latest)
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("n"), F.min(record).alias("stored"))
+    )
+    stored_rows = F.zeroifnull("n")
+    outcome = (
+        F.when(F.col("is_delete"), F.when(stored_rows > 0, "deleted").otherwise("ignored"))
+        .when(stored_rows == 0, "inserted")
+        .when((stored_rows == 1) & (F.col("stored") == record), "unchanged")
+        .otherwise("updated")
+    )
+    return latest.join(stored, "movie_id", "left").select(
+        "movie_id", "change_id", outcome.alias("outcome"), stored_rows.alias("stored_rows")
+    )
+
+
 def version_history(changes: DataFrame, num_slices: int | None = None) -> DataFrame:
     """Each edited movie's versions, numbered from 1, with ``valid_from`` and ``valid_to``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.jobs.catalog import export_catalog, ingest_catalog, write_movie_genres
 from cinetally.jobs.upkeep import refresh_reports, upsert_catalog
-from cinetally.operators.changes import daily_genre_counts, version_history
+from cinetally.operators.changes import daily_genre_counts, preview_changes, version_history
 from cinetally.operators.ingest import flatten_genres
 from cinetally.plans import sql
 from cinetally.sources.scratch import scratch_path
@@ -68,6 +68,24 @@ SELECT movie_id, title, year, {sql.FLAT_GENRES}, change_id FROM {sql.CHANGED_CAT
 """
 
 
+def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the pending changes would do to each edited movie, to check it beforehand."""
+    return preview_changes(*_movies_and_changes(spark, data_dir))
+
+
+UPSERT_PREVIEW_SQL = f"""
+SELECT movie_id, change_id,
+       CASE WHEN is_delete THEN if(stored_rows > 0, 'deleted', 'ignored')
+            WHEN stored_rows = 0 THEN 'inserted'
+            WHEN stored_rows = 1 AND is_same THEN 'unchanged' ELSE 'updated' END AS outcome,
+       stored_rows
+FROM (SELECT c.movie_id, change_id, is_delete, count(m.movie_id) AS stored_rows,
+             bool_and(m.title IS NOT DISTINCT FROM c.title AND m.year IS NOT DISTINCT FROM c.year
+                      AND m.genres IS NOT DISTINCT FROM c.genres) AS is_same
+      FROM {sql.LATEST_CHANGES} c LEFT JOIN movies m ON m.movie_id = c.movie_id GROUP BY ALL)
+"""
+
+
 def movie_version_history(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

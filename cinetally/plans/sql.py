@@ -100,11 +100,12 @@ MOVIE_FACTS = f"""(
                AS genre_set
     FROM movies)"""
 
-CHANGED_CATALOG = """(
+LATEST_CHANGES = """(
+    SELECT * FROM movie_changes QUALIFY row_number() OVER (
+        PARTITION BY movie_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+
+CHANGED_CATALOG = f"""(
     SELECT movie_id, title, year, genres, NULL::BIGINT AS change_id FROM movies
     WHERE movie_id NOT IN (SELECT movie_id FROM movie_changes)
     UNION ALL
-    SELECT movie_id, title, year, genres, change_id
-    FROM (SELECT * FROM movie_changes QUALIFY row_number() OVER (
-              PARTITION BY movie_id ORDER BY changed_at DESC, change_id DESC) = 1)
-    WHERE NOT is_delete)"""
+    SELECT movie_id, title, year, genres, change_id FROM {LATEST_CHANGES} WHERE NOT is_delete)"""

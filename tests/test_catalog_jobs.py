@@ -7,7 +7,7 @@ import pytest
 from cinetally.cli import main
 from cinetally.jobs.catalog import export_catalog
 from cinetally.jobs.upkeep import RunningCounts, StoredCatalog, refresh_reports, upsert_catalog
-from cinetally.operators.changes import apply_changes
+from cinetally.operators.changes import apply_changes, preview_changes
 from cinetally.sources import batches
 from tests.helpers import (
     assert_same_rows,
@@ -63,6 +63,20 @@ def test_applying_changes_equals_applying_them_one_by_one(spark, awkward_tables)
     assert_same_rows(rows_of(merged), plain_upsert(movies, changes))
 
 
+def test_the_preview_names_every_outcome(spark):
+    movies = table_of(spark, "movies", [(no, "Stored", "0", []) for no in (1, 2, 3, 3, 4, 9)])
+    titles = {1: "Stored", 2: "New", 3: "Stored", 4: None, 5: None, 6: "New"}
+    log = table_of(spark, "movie_changes", [change(no, no, 0, t) for no, t in titles.items()])
+    assert rows_of(preview_changes(movies, log).drop("change_id")) == [
+        (1, "unchanged", 1),
+        (2, "updated", 1),
+        (3, "updated", 2),
+        (4, "deleted", 1),
+        (5, "ignored", 0),
+        (6, "inserted", 0),
+    ]
+
+
 def test_a_late_batch_neither_overwrites_nor_revives(spark, tmp_path):
     movies = table_of(spark, "movies", [(no, "Stored", "0", []) for no in (1, 1, 2, 3, 3)])
 

@@ -37,6 +37,7 @@ DEFINITIONS = {
     catalog.catalog_csv_export: catalog.CATALOG_CSV_EXPORT_SQL,
     catalog.movie_genre_table: catalog.MOVIE_GENRE_TABLE_SQL,
     catalog.catalog_upsert: catalog.CATALOG_UPSERT_SQL,
+    catalog.upsert_preview: catalog.UPSERT_PREVIEW_SQL,
     catalog.movie_version_history: catalog.MOVIE_VERSION_HISTORY_SQL,
     catalog.report_incremental_refresh: catalog.REPORT_INCREMENTAL_REFRESH_SQL,
     catalog.genre_counts_by_day: catalog.GENRE_COUNTS_BY_DAY_SQL,
