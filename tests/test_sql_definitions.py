@@ -1,7 +1,10 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes from that SQL."""
 
+from functools import partial
+
 import pytest
 
+from cinetally.operators import joins
 from cinetally.plans import (
     all_queries,
     audits,
@@ -9,13 +12,14 @@ from cinetally.plans import (
     deliveries,
     genres,
     matching,
+    models,
     reports,
     steps,
     streams,
     summaries,
     words,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 
 DEFINITIONS = {
     reports.genre_report: reports.GENRE_REPORT_SQL,
@@ -132,5 +136,45 @@ def test_query_matches_its_definition(spark, request, query, tables):
     assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
 
 
+def join_as_at_scale(monkeypatch):
+    """Treat every lookup table as too large to broadcast, and any key on over ten rows as hot."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "salted_join", partial(joins.salted_join, rows_per_task=10))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        deliveries.delivery_file_gate,
+        catalog.catalog_upsert,
+        catalog.upsert_preview,
+        catalog.report_incremental_refresh,
+        catalog.genre_counts_by_day,
+        audits.duplicate_id_audit,
+        audits.export_snapshot_diff,
+        words.genre_keywords,
+        words.title_word_pairs,
+        words.title_inverted_index,
+        matching.merged_film_catalog,
+        matching.incoming_catalog_match,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_definition_with_salted_joins(spark, awkward_tables, monkeypatch, query):
+    join_as_at_scale(monkeypatch)
+    assert_matches_sql(query(spark, awkward_tables), DEFINITIONS[query], awkward_tables)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [models.genre_prediction, models.release_year_estimate, matching.similar_movies],
+    ids=lambda query: query.__name__,
+)
+def test_salted_joins_do_not_change_an_estimate(spark, awkward_tables, monkeypatch, query):
+    expected = rows_of(query(spark, awkward_tables))
+    join_as_at_scale(monkeypatch)
+    assert_same_rows(rows_of(query(spark, awkward_tables)), expected)
+
+
 def test_no_query_is_left_out():
     assert set(all_queries()) == {query.__name__ for query in DEFINITIONS} | APPROXIMATE
