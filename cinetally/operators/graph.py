@@ -59,7 +59,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = ROWS_PER_TASK)
 
     labels = passes.pop() if passes else edges.toDF("node", "component")
     for earlier in reversed(passes):
-        merged = earlier.join(labels.toDF("component", "merged_into"), "component", "left")
+        # All neighbours of a hub carry the same label, so this key can be very frequent.
+        later = labels.toDF("component", "merged_into")
+        merged = lookup_join(earlier, later, ["component"], how="left")
         component = F.coalesce("merged_into", "component").alias("component")
         labels = checkpoint(merged.select("node", component))
     return labels
