@@ -18,7 +18,9 @@ def map_batches(
     """Call ``routine(batches, **arguments)`` on the Arrow batches of each partition.
 
     The routine's code travels with the tasks, so executors need NumPy and PyArrow but not this
-    package. It may call other functions of its own module, but none from elsewhere in the package.
+    package. It may call other functions of its own module, but none from elsewhere in the package
+    unless it is given them as arguments.
     """
-    cloudpickle.register_pickle_by_value(inspect.getmodule(routine))
+    for function in filter(inspect.isfunction, [routine, *arguments.values()]):
+        cloudpickle.register_pickle_by_value(inspect.getmodule(function))
     return rows.mapInArrow(partial(routine, **arguments), schema)

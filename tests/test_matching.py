@@ -120,3 +120,19 @@ def test_a_word_in_most_titles_is_divided_among_tasks_without_losing_a_movie(spa
         found = rows_of(most_similar(table_of(spark, "movies", movies), rows_per_task=500))
     assert sorted(row[0] for row in found) == sorted(list(range(3000)) * 3)
     assert all(a != b and a % 50 == b % 50 and similarity == 1 for a, b, similarity, _ in found)
+
+
+@pytest.mark.parametrize("words_per_row", [1, 1000], ids=["many rows", "long titles"])
+def test_partners_are_chosen_by_all_features_of_all_rows(spark, words_per_row):
+    rng = random.Random(8)
+    movies = []
+    for group in range(20):
+        words = [f"aaa{no:02}" for no in range(48)]
+        words += [f"zzz{no}" for no in rng.sample(range(300), 150)]
+        titles = [" ".join(words[i : i + words_per_row]) for i in range(0, 198, words_per_row)]
+        movies += [(group + 20 * copy, title, None, None) for copy in range(4) for title in titles]
+    ranking = best_partners(plain_features(movies))
+    found = rows_of(most_similar(table_of(spark, "movies", movies)))
+    assert all((other, similarity) in ranking[own] for own, other, similarity, _ in found)
+    best_sum = sum(similarity for partners in ranking.values() for _, similarity in partners[:3])
+    assert sum(row[2] for row in found) >= 0.95 * best_sum
