@@ -1,13 +1,12 @@
 """Suggesting a main genre from a title, with one naive Bayes model per genre.
 
-The saved model is two Parquet tables: ``genres`` holds each genre's rate among all movies, and
-``words`` how far each title word shifts their log-odds, in the genres' sorted order. Training is a
-grouping and scoring a join, so the vocabulary never has to fit in one machine's memory.
+The saved model is two Parquet tables. ``genres`` holds each genre's log-odds among all movies.
+``words`` holds how far each title word shifts them: one row without a genre that applies to all,
+and a further shift for each genre that the word was seen with. Training is a grouping and scoring
+a join, so neither the words nor the genres ever have to fit in one machine's memory.
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.models.holdout import TRAINING, role
@@ -18,13 +17,12 @@ from cinetally.sources.folders import require_absent
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.tables import write_table
 
-# Every word is treated as if it also stood in this many average titles, which tames rare words.
+# Every word is treated as if it also stood in this many titles that lack the genre, and in as many
+# with it as the genre's odds suggest. That tames rare words.
 PRIOR_TITLES = 3
-# Each genre adds a column to the aggregations and a literal to the plan.
-MAX_GENRES = 200
 
-_GENRES_SCHEMA = "genre string, rate double"
-_WORDS_SCHEMA = "feature string, n bigint, shifts array<double>"
+_GENRES_SCHEMA = "genre string, log_odds double"
+_WORDS_SCHEMA = "feature string, genre string, shift double"
 
 
 def suggest_genres(movies: DataFrame, terms: DataFrame, model_path: str) -> DataFrame:
@@ -43,64 +41,70 @@ def suggest_genres(movies: DataFrame, terms: DataFrame, model_path: str) -> Data
 
 def main_genre_labels(movies: DataFrame, terms: DataFrame) -> DataFrame:
     """Each ``movie_id`` with its ``labels``: the listed genres that have no broader term."""
-    main_genres = _few(terms.filter(F.col("broader").isNull()).select("term"))
-    genre = F.lower("genre")
-    label = F.when(genre.isin([row.term for row in main_genres]), genre)
+    main_genres = terms.filter(F.col("broader").isNull()).selectExpr("term", "term AS label")
     listed = movies.select("movie_id", F.explode_outer("genres").alias("genre"))
-    return listed.groupBy("movie_id").agg(F.collect_set(label).alias("labels"))
+    listed = listed.withColumn("term", F.lower("genre"))
+    matched = lookup_join(listed, main_genres, ["term"], how="left")
+    return matched.groupBy("movie_id").agg(F.collect_set("label").alias("labels"))
 
 
 def train(movies: DataFrame, labels: DataFrame, model_path: str) -> None:
     """Learn from the titles of the ids in ``labels`` and save the model to a new folder."""
     require_absent(movies.sparkSession, model_path)
     per_genre = count_by(labels.select(F.explode("labels").alias("genre")), "genre")
-    rate = (F.col("n") + 0.5) / (labels.agg(F.count("*")).scalar() + 1)
-    genres = write_table(per_genre.select("genre", rate.alias("rate")), f"{model_path}/genres")
-
-    def shift(genre: str, rate: float) -> Column:
-        hits = F.count_if(F.array_contains("labels", genre))
-        smoothed = (hits + PRIOR_TITLES * rate) / (F.count("*") + PRIOR_TITLES)
-        return F.log(smoothed / (1 - smoothed)) - _log_odds(rate)
+    odds = (F.col("n") + 0.5) / (labels.agg(F.count("*")).scalar() - F.col("n") + 0.5)
+    genres = per_genre.select("genre", F.log(odds).alias("log_odds"))
+    genres = write_table(genres, f"{model_path}/genres")
 
-    shifts = F.array(*[shift(*row) for row in _few(genres)]).cast("array<double>")
     labelled = lookup_join(movies.select("movie_id", "title"), labels, ["movie_id"])
     examples = movie_features(labelled, ["words"], keep=["labels"])
-    words = examples.groupBy("feature").agg(F.count("*").alias("n"), shifts.alias("shifts"))
-    words.write.parquet(f"{model_path}/words")
+    genre_or_any = F.explode(F.array_append("labels", F.lit(None).cast("string"))).alias("genre")
+    counts = checkpoint(count_by(examples.select("feature", genre_or_any), "feature", "genre"))
+    totals = counts.filter(F.col("genre").isNull()).selectExpr("feature", "n AS titles")
+    counts = lookup_join(counts.join(totals, "feature"), genres, ["genre"], how="left")
+
+    hits, titles = F.col("n") / PRIOR_TITLES, F.col("titles") / PRIOR_TITLES
+    if_never_seen = -F.log1p(titles)
+    if_seen = F.log1p(hits / F.exp("log_odds")) - F.log1p(titles - hits)
+    shift = F.when(F.col("genre").isNull(), if_never_seen).otherwise(if_seen - if_never_seen)
+    counts.select("feature", "genre", shift.alias("shift")).write.parquet(f"{model_path}/words")
 
 
 def predict(movies: DataFrame, targets: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_genre`` and ``confidence`` to ``targets``, which has one row per id.
 
     The confidence is the estimated chance that the movie has that genre. A title without known
-    words gets the commonest genre. Both are null if the model had nothing to learn from.
+    words gets the commonest genre, and ties go to the genre that sorts first. Both are null if the
+    model had nothing to learn from.
     """
     spark = movies.sparkSession
-    genres = _few(spark.read.schema(_GENRES_SCHEMA).parquet(f"{model_path}/genres"))
+    genres = spark.read.schema(_GENRES_SCHEMA).parquet(f"{model_path}/genres")
     words = spark.read.schema(_WORDS_SCHEMA).parquet(f"{model_path}/words")
     features = checkpoint(movie_features(only_movies_in(movies, targets), ["words"]))
-    names = F.lit([genre for genre, _ in genres]).cast("array<string>")
-    priors = [_log_odds(rate) for _, rate in genres]
-    sums = [F.sum(F.get("shifts", place)) + prior for place, prior in enumerate(priors)]
-    known = lookup_join(features, words, ["feature"])
-    evidence = known.groupBy("movie_id").agg(F.array(*sums).alias("log_odds"))
-
-    log_odds = F.coalesce("log_odds", F.lit(priors)).cast("array<double>")
-    best = F.array_max(log_odds)
+    shifts = (
+        lookup_join(features, words, ["feature"])
+        .groupBy("movie_id", "genre")
+        .agg(F.sum("shift").alias("shift"))
+    )
+    evidence = (
+        lookup_join(shifts, genres, ["genre"], how="left")
+        .groupBy("movie_id")
+        .agg(
+            _best_genre(F.col("log_odds") + F.col("shift")).alias("best"),
+            F.sum(F.when(F.col("genre").isNull(), F.col("shift"))).alias("common_shift"),
+        )
+    )
+    # Of the genres that none of a title's words was seen with, only the commonest can win.
+    best = F.least("best", genres.agg(_best_genre(F.col("log_odds"))).scalar())
+    log_odds = F.zeroifnull("common_shift") - best["cost"]
     return targets.join(evidence, "movie_id", "left").select(
         *targets.columns,
-        F.get(names, F.array_position(log_odds, best).cast("int") - 1).alias("predicted_genre"),
-        (1 / (1 + F.exp(-best))).alias("confidence"),
+        best["genre"].alias("predicted_genre"),
+        (1 / (1 + F.exp(-log_odds))).alias("confidence"),
     )
 
 
-def _log_odds(chance: float) -> float:
-    return math.log(chance / (1 - chance))
-
-
-def _few(per_genre: DataFrame) -> list[Row]:
-    """The sorted rows of a table with one row per main genre; a large one is refused."""
-    rows = per_genre.take(MAX_GENRES + 1)
-    if len(rows) > MAX_GENRES:
-        raise ValueError(f"The classifier handles at most {MAX_GENRES} main genres")
-    return sorted(rows)
+def _best_genre(log_odds: Column) -> Column:
+    """The aggregate of the likeliest ``genre`` and its ``cost``, the negated log-odds."""
+    choice = F.struct(F.round(-log_odds, 9).alias("cost"), "genre")
+    return F.min(F.when(F.col("genre").isNotNull(), choice))

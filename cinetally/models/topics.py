@@ -1,25 +1,27 @@
 """Themes in title words.
 
-A theme is a group of words that are tied to each other. Themes are found by factorizing the ties
-among the landmarks (Kuang, Ding and Park, 2012). Every other frequent word then gets the weights
-that best explain its own ties, and a movie's mix of themes is the sum of its words' weights, scaled
-to 1. Unlike LDA on the titles themselves, this copes with titles of two words and needs no repeated
-passes over the catalog.
+A theme is a group of words that are tied to each other. Themes are found by a non-negative
+factorization of the ties among all words (Kuang, Ding and Park, 2012), with alternating least
+squares. The words' weights are a table, and each pass joins it to the ties and sums. Only a matrix
+of themes by themes is ever gathered. Unlike LDA on the titles themselves, this copes with titles of
+two words and needs no repeated passes over the catalog.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.models.word_network import LANDMARK_ONE_IN, word_network
-from cinetally.operators.counts import DEFAULT_THRESHOLD
+from cinetally.models.word_network import distinct_titles, word_ties
+from cinetally.operators.arrow import Batches, map_batches
 from cinetally.operators.joins import lookup_join
+from cinetally.operators.ranking import top_per_group
 from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
 
-_ITERATIONS = 200
-_NEGLIGIBLE = 1e-6
+_COORDINATE_SWEEPS = 5
+_RIDGE = 1e-3
+_TINY = 1e-300
 
 
 def movie_topics(
@@ -27,84 +29,106 @@ def movie_topics(
     topic_count: int = 20,
     leading_words: int = 8,
     min_share: float = 0.1,
-    threshold: int = DEFAULT_THRESHOLD,
-    landmark_one_in: int = LANDMARK_ONE_IN,
+    passes: int = 12,
 ) -> DataFrame:
     """Each movie's themes: ``topic_no``, its ``share`` of the title, and its ``topic_words``.
 
-    A movie has a row for its main theme and for every other with at least ``min_share``. One whose
-    words belong to no theme has a single row of nulls. The last two arguments choose the words, as
-    in :func:`word_network`.
+    A movie's mix is the sum of its words' weights, scaled to 1. It has a row for its main theme and
+    for every other with at least ``min_share``. If none of its words is tied to any other, it gets
+    the mix of the whole vocabulary. Only a movie without title words has a single row of nulls.
     """
-    landmarks, strengths, profiles = word_network(movies, threshold, landmark_one_in)
-    themes = _theme_weights(strengths, topic_count)
-    labels = [_label(theme, landmarks, leading_words) for theme in themes.T]
+    weights = word_weights(word_ties(distinct_titles(movies)), topic_count, passes)
+    overall = weights.agg(_sum_per_theme(topic_count)).first()[0]
+    overall = [max(weight or 0.0, _TINY) for weight in overall]
 
     uses = word_occurrences(movies).select("movie_id", "word")
-    weight = F.col("weight")
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit(overall))
+    in_all = F.aggregate("mix", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    is_main = F.col("topic_no") == F.array_position("mix", F.array_max("mix")) - 1
     shares = (
-        lookup_join(uses, checkpoint(_word_weights(profiles, themes)), ["word"])
+        lookup_join(uses, weights.drop("degree"), ["word"], how="left")
         .groupBy("movie_id")
-        .agg(_sum_per_theme(topic_count).alias("mix"), F.sum("in_all").alias("in_all"))
-        .withColumn("least", F.least(min_share * F.col("in_all"), F.array_max("mix")))
+        .agg(_sum_per_theme(topic_count).alias("mix"))
+        .withColumn("mix", mix)
+        .withColumn("in_all", in_all)
         .select("*", F.posexplode("mix").alias("topic_no", "weight"))
-        .filter(weight >= F.col("least"))
-        .select("movie_id", "topic_no", (weight / F.col("in_all")).alias("share"))
+        .withColumn("share", F.col("weight") / F.col("in_all"))
+        .filter((F.col("share") >= min_share) | is_main)
+        .select("movie_id", "topic_no", "share")
     )
     everyone = movies.select("movie_id").distinct().join(shares, "movie_id", "left")
-    return everyone.withColumn("topic_words", F.get(F.lit(labels), F.col("topic_no")))
+    labels = F.lit(_labels(weights, topic_count, leading_words))
+    return everyone.withColumn("topic_words", F.get(labels, F.col("topic_no")))
 
 
-def _label(theme: np.ndarray, landmarks: list[str], length: int) -> str:
-    leading = np.argsort(-theme, kind="stable")[:length]
-    return " ".join(landmarks[no] for no in leading if theme[no])
+def word_weights(ties: DataFrame, theme_count: int, passes: int) -> DataFrame:
+    """A stored table of each tied ``word``, its ``degree``, and its non-negative ``weights``.
 
-
-def _word_weights(profiles: DataFrame, themes: np.ndarray) -> DataFrame:
-    """Each ``word`` that belongs to any theme, with its ``weights`` and their sum ``in_all``.
-
-    A landmark's are its row of ``themes``. Another word's are the least-squares fit to its ties,
-    which is a sum over those ties, without the negative parts.
-    """
-    spark = profiles.sparkSession
-    known = profiles.join(_per_landmark(spark, "landmark_no", themes), "landmark_no")
-    fitted = (
-        profiles.filter(F.col("landmark_no").isNull())
-        .select("word", "n", F.inline("ties"))
-        .join(_per_landmark(spark, "no", np.linalg.pinv(themes, 0.01).T), "no")
-        .groupBy("word", "n")
-        .agg(_sum_per_theme(themes.shape[1], F.col("strength")).alias("weights"))
-    )
-    in_all = F.aggregate("weights", F.lit(0.0), lambda so_far, weight: so_far + weight)
-    every_word = fitted.union(known.select(fitted.columns)).withColumn("in_all", in_all)
-    return every_word.filter(F.col("in_all") > _NEGLIGIBLE)
-
-
-def _per_landmark(spark: SparkSession, key: str, weights: np.ndarray) -> DataFrame:
-    numbers = pa.array(range(len(weights)), pa.int32())
-    table = pa.table({key: numbers, "weights": pa.array(weights.tolist(), pa.list_(pa.float64()))})
-    return F.broadcast(spark.createDataFrame(table))
-
-
-def _sum_per_theme(theme_count: int, factor: Column | float = 1.0) -> Column:
-    sums = [F.sum(F.col("weights")[theme] * factor) for theme in range(theme_count)]
-    return F.array(*[F.greatest(total, F.lit(0.0)) for total in sums])
-
-
-def _theme_weights(strengths: np.ndarray, theme_count: int) -> np.ndarray:
-    """Non-negative weights, words by themes, whose products approximate the words' ties.
-
-    Starting from the leading eigenvectors makes the result repeatable without a seed.
+    The products of two words' weights approximate their tie. The start is drawn from hashes of the
+    words, so the result is repeatable.
     """
-    weights = np.zeros((len(strengths), theme_count))
-    if not strengths.any():
-        return weights
+    ties = checkpoint(ties)
     # A word is tied to itself as strongly as to its closest other.
-    ties = (strengths + np.diag(strengths.max(axis=1))).astype(float)
-    values, vectors = np.linalg.eigh(ties)
-    leading = (vectors * np.sqrt(values.clip(min=0)))[:, ::-1][:, :theme_count]
-    leading *= np.where((leading**3).sum(axis=0) < 0, -1, 1)
-    weights[:, : leading.shape[1]] = leading.clip(min=0) + 0.01 * np.abs(leading).mean(axis=0)
-    for _ in range(_ITERATIONS):
-        weights *= 0.5 + 0.5 * (ties @ weights) / (weights @ (weights.T @ weights) + _NEGLIGIBLE)
-    return np.where(weights > _NEGLIGIBLE, weights, 0)
+    loops = ties.groupBy("word", F.col("word").alias("other")).agg(F.max("strength"))
+    ties = checkpoint(ties.union(loops).hint("rebalance", "word"))
+    start = [f"pow(xxhash64({theme}, word) / pow(2, 63), 8)" for theme in range(theme_count)]
+    degrees = ties.groupBy("word").agg(F.count("*").alias("degree"))
+    weights = checkpoint(degrees.withColumn("weights", F.expr(f"array({', '.join(start)})")))
+    for _ in range(passes):
+        pulls = (
+            lookup_join(ties, weights.withColumnRenamed("word", "other"), ["other"], "degree")
+            .groupBy("word")
+            .agg(F.count("*").alias("degree"), _sum_per_theme(theme_count, "strength"))
+        )
+        gram = _gram_matrix(weights, theme_count)
+        schema = "word string, degree bigint, weights array<double>"
+        weights = checkpoint(map_batches(pulls, _least_squares, schema, gram=gram))
+    return weights
+
+
+def _sum_per_theme(theme_count: int, factor: str = "1") -> Column:
+    sums = ", ".join(f"sum(weights[{theme}] * {factor})" for theme in range(theme_count))
+    return F.expr(f"array({sums})").alias("weights")
+
+
+def _labels(weights: DataFrame, theme_count: int, length: int) -> list[str]:
+    """Each theme's leading words."""
+    entries = weights.select("word", F.posexplode("weights").alias("theme", "weight"))
+    heaviest_first = [F.desc("weight"), "word"]
+    leading = top_per_group(entries.filter("weight > 0"), ["theme"], heaviest_first, length, "place")
+    rows = sorted(leading.collect(), key=lambda row: row.place)
+    return [" ".join(row.word for row in rows if row.theme == no) for no in range(theme_count)]
+
+
+def _gram_matrix(weights: DataFrame, theme_count: int) -> np.ndarray:
+    """The product of each two themes' weights, summed over all words."""
+    products = map_batches(weights.select("weights"), _products, "cell bigint, product double")
+    gram = np.zeros((theme_count, theme_count))
+    for cell, product in products.groupBy("cell").sum("product").collect():
+        gram.flat[cell] = product
+    return gram
+
+
+def _matrix_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(batch["weights"].flatten()).reshape(len(batch), -1)
+
+
+def _products(batches: Batches) -> Batches:
+    for weights in map(_matrix_of, filter(len, batches)):
+        products = (weights.T @ weights).ravel()
+        yield pa.record_batch({"cell": np.arange(len(products)), "product": products})
+
+
+def _least_squares(batches: Batches, gram: np.ndarray) -> Batches:
+    """From each word's ties times the others' weights to its own best non-negative weights."""
+    lengths = np.sqrt(np.diag(gram)) + _TINY
+    cosines = gram / lengths / lengths[:, None]
+    inverse = np.linalg.inv(cosines + _RIDGE * np.eye(len(gram)))
+    for batch in filter(len, batches):
+        pulls = _matrix_of(batch) / lengths
+        fitted = np.maximum(pulls @ inverse, 0)
+        for theme in list(range(len(gram))) * _COORDINATE_SWEEPS:
+            step = pulls[:, theme] - fitted @ cosines[:, theme]
+            fitted[:, theme] = np.maximum(fitted[:, theme] + step, 0)
+        weights = pa.FixedSizeListArray.from_arrays(fitted.ravel(), len(gram))
+        yield batch.set_column(2, "weights", weights.cast(pa.list_(pa.float64())))

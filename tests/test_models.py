@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 from statistics import fmean
 
 import numpy as np
@@ -13,7 +14,10 @@ from cinetally.models import genre_classifier, year_estimator
 from cinetally.models.clusters import cluster_movies
 from cinetally.models.related_words import nearest_words
 from cinetally.models.topics import movie_topics
+from cinetally.models.word_network import distinct_titles, word_ties
+from cinetally.operators.counts import word_counts
 from cinetally.plans import models
+from cinetally.sources.tables import load_table
 from tests.helpers import (
     assert_same_rows,
     plain_features,
@@ -195,13 +199,14 @@ def test_themes_found_without_genres_tell_the_genres_of_held_out_movies(spark, l
     )
 
 
-def test_related_words_found_without_genres_tend_to_share_one(spark, larger_tables):
+def test_related_words_found_without_genres_tend_to_share_one(spark, data_root):
+    largest_tables = f"{data_root}/sf0.1"
     genre_of = commonest_per_key(
         (word, genre)
-        for _, title, genre in first_genres(larger_tables)
+        for _, title, genre in first_genres(largest_tables)
         for word in plain_words(title)
     )
-    nearest = rows_of(models.related_title_words(spark, larger_tables).filter("related_rank = 1"))
+    nearest = rows_of(models.related_title_words(spark, largest_tables).filter("related_rank = 1"))
     own, other = ([genre_of.get(row[side]) for row in nearest] for side in (0, 1))
     by_chance = fmean(a == b for a in own for b in other)
     assert fmean(a == b for a, b in zip(own, other, strict=True)) >= 2 * by_chance
@@ -226,10 +231,14 @@ def test_words_that_never_meet_but_keep_the_same_company_are_nearest(spark, them
         (movie_id, title.replace("crypt", "vault") if title and movie_id % 2 else title, None, None)
         for movie_id, title, *_ in themed_movies
     ]
-    nearest = nearest_words(table_of(spark, "movies", respelt), k=1)
+    nearest = nearest_words(table_of(spark, "movies", respelt), k=1, threshold=20)
     assert dict(rows_of(nearest.select("word", "related_word")))["vault"] == "crypt"
 
 
+def related_words_of_a_small_catalog(spark, data_dir):
+    return nearest_words(load_table(spark, data_dir, "movies"), threshold=4)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -237,7 +246,7 @@ def test_words_that_never_meet_but_keep_the_same_company_are_nearest(spark, them
         models.release_year_estimate,
         models.movie_clusters,
         models.title_topics,
-        models.related_title_words,
+        related_words_of_a_small_catalog,
     ],
 )
 def test_models_cope_with_awkward_and_empty_catalogs(spark, awkward_tables, empty_tables, query):
@@ -247,27 +256,62 @@ def test_models_cope_with_awkward_and_empty_catalogs(spark, awkward_tables, empt
     assert empty.dtypes == awkward.dtypes
 
 
-@pytest.fixture
-def movies_with_rarer_words(spark, themed_movies):
-    """One title in seven also names its genre: 28 titles a genre, against 120 for other words."""
-    rows = [
-        (movie_id, f"{title} {genres[0]}" if movie_id % 7 == 0 else title, year, genres)
-        for movie_id, title, year, genres in themed_movies[2:]
+def test_every_frequent_word_can_be_a_neighbour(spark):
+    title = "replace('alpha# beta# gamma#', '#', string(id % 2000)) AS title"
+    related = rows_of(nearest_words(spark.range(2000 * 120).selectExpr("id AS movie_id", title)))
+    assert sorted(row[:3] for row in related) == sorted(
+        (f"{word}{group}", f"{other}{group}", 0.5)
+        for group in range(2000)
+        for word, other in permutations(["alpha", "beta", "gamma"], 2)
+    )
+
+
+def test_related_words_have_true_cosines_and_are_nearly_the_best(spark, larger_tables):
+    movies = load_table(spark, larger_tables, "movies")
+    frequent = dict(rows_of(word_counts(movies, threshold=15)))
+    profiles = defaultdict(dict)
+    for word, other, strength in rows_of(word_ties(distinct_titles(movies))):
+        if word in frequent:
+            profiles[word][other] = strength
+    lengths = {word: math.hypot(*ties.values()) for word, ties in profiles.items()}
+
+    def cosine(word, other):
+        own, others = profiles[word], profiles[other]
+        product = sum(own[tie] * others[tie] for tie in own.keys() & others.keys())
+        return product / lengths[word] / lengths[other]
+
+    found = {(a, b): value for a, b, value, _ in rows_of(nearest_words(movies, threshold=15))}
+    assert found == pytest.approx({pair: cosine(*pair) for pair in found}, abs=1e-6)
+    best = [
+        (word, other)
+        for word in profiles
+        for value, other in sorted((cosine(word, o), o) for o in profiles if o != word)[-5:]
+        if value > 0
     ]
-    named_only = [(2000 + no, genre, None, None) for no, genre in enumerate(THEMES)]
-    return table_of(spark, "movies", rows + named_only)
+    assert len(best) > 500 and fmean(pair in found for pair in best) >= 0.9
+
 
+def test_themes_are_found_among_thousands_of_equally_common_words(spark):
+    rng = random.Random(1)
+    titles = [[f"t{no % 3}w{word}" for word in rng.sample(range(2000), 4)] for no in range(24_000)]
+    rows = [(no, " ".join(title), None, None) for no, title in enumerate(titles)]
+    topics = movie_topics(table_of(spark, "movies", rows), topic_count=3, min_share=1)
+    found = Counter((movie_id % 3, topic_no) for movie_id, topic_no, *_ in rows_of(topics))
+    assert sorted(topic_no for _, topic_no in found) == [0, 1, 2]
+    assert set(found.values()) == {8000}
 
-def test_frequent_words_that_are_no_landmarks_get_related_words(movies_with_rarer_words):
-    nearest = nearest_words(movies_with_rarer_words, threshold=20, landmark_one_in=25)
-    related = defaultdict(set)
-    for word, other in rows_of(nearest.select("word", "related_word")):
-        related[word].add(other)
-    for genre, words in THEMES.items():
-        assert related[plain_words(genre)[0]] == set(words)
 
+def test_every_movie_with_a_title_word_has_a_mix_of_themes(spark, sample_tables):
+    movies = stored_rows(sample_tables, "movies")
+    themed = models.title_topics(spark, sample_tables).filter("share > 0")
+    assert {row[0] for row in rows_of(themed)} == {row[0] for row in movies if plain_words(row[1])}
 
-def test_frequent_words_that_are_no_landmarks_give_a_movie_its_theme(movies_with_rarer_words):
-    topics = movie_topics(movies_with_rarer_words, 3, 5, threshold=20, landmark_one_in=25)
-    found = rows_of(topics.filter("movie_id >= 2000").select("movie_id", "topic_words"))
-    assert [sorted(words.split()) for _, words in found] == list(map(sorted, THEMES.values()))
+
+def test_hundreds_of_main_genres_can_be_told_apart(spark, tmp_path):
+    terms = table_of(spark, "genre_terms", [(f"genre{no}", None) for no in range(301)])
+    rows = [(no, f"Story About{no % 301}", None, [f"Genre{no % 301}"]) for no in range(3010)]
+    movies = table_of(spark, "movies", rows)
+    suggested = rows_of(genre_classifier.suggest_genres(movies, terms, f"{tmp_path}/model"))
+    assert sorted(row[:3] for row in suggested) == [
+        (no, "holdout", f"genre{no % 301}") for no in range(0, 3010, 5)
+    ]
