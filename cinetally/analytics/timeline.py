@@ -95,8 +95,8 @@ def release_trend(movies: DataFrame, average_over: int = 5) -> DataFrame:
 
     The average covers ``average_over`` years, or as many as the series has so far.
     """
-    # Years are read after counting, once per distinct text, and unknown ones drop out on the way.
-    counts = count_by(movies, "year").select(known_year(F.col("year")).alias("known"), "n")
+    # Only known years reach the windows, which therefore hold at most 300 rows.
+    counts = count_by(movies, "year").select(known_year(F.col("year")).alias("known"), "n").dropna()
     previous = F.lag("known").over(Window.orderBy("known"))
     since_previous = F.sequence(F.coalesce(previous + 1, "known"), "known")
     series = (

@@ -7,7 +7,7 @@ from cinetally.jobs.reports import write_reports
 from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, is_listed, report_entries
 from cinetally.operators.ingest import parse_catalog
 from cinetally.sources.folders import require_absent
-from cinetally.sources.reports import parse_counts, report_line
+from cinetally.sources.reports import BYTE_ORDER_MARK, parse_counts, report_line
 
 
 def write_provider_reports(lines: DataFrame, output: str) -> None:
@@ -15,16 +15,18 @@ def write_provider_reports(lines: DataFrame, output: str) -> None:
 
     No threshold is applied, because a word can be frequent overall without being so for any one
     provider. Malformed lines are skipped. A large report is split into files by key range.
+    Byte order marks at the start of a key are doubled, since reading may drop one.
     """
     require_absent(lines.sparkSession, output)
     entries = report_entries(parse_catalog(lines, strict=False), keep=["provider"])
     order = ["provider", "report", "report_key"]
+    guarded = F.regexp_replace(report_line("report_key"), rf"\G{BYTE_ORDER_MARK}", "$0$0")
     (
         count_by(entries, *order)
         .repartitionByRange(*order)
         .withColumn("provider", _folder_name(F.col("provider")))
         .sortWithinPartitions(*order)
-        .select("provider", "report", report_line("report_key"))
+        .select("provider", "report", guarded.alias("value"))
         .write.partitionBy("provider", "report")
         .text(output)
     )
@@ -35,7 +37,7 @@ def merge_provider_reports(
     source: str,
     output: str,
     threshold: int = DEFAULT_THRESHOLD,
-    num_files: int = 1,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Merge the files of :func:`write_provider_reports` into three reports under ``output``.
 
@@ -47,8 +49,9 @@ def merge_provider_reports(
     if not lines.inputFiles():
         # Without providers there are no folders for Spark to take this column from.
         lines = lines.withColumn("report", F.lit(None).cast("string"))
+    unguarded = F.regexp_replace("value", rf"\G({BYTE_ORDER_MARK})\1?", "$1")
     merged = (
-        parse_counts(lines, "report_key")
+        parse_counts(lines.withColumn("value", unguarded), "report_key")
         .groupBy("report", "report_key")
         .agg(
             F.sum("n").alias("n"),

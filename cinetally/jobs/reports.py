@@ -1,8 +1,10 @@
 """From catalog files or a stored catalog to report folders."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,15 +15,20 @@ from cinetally.operators.counts import (
     REPORTS,
     genre_counts,
     report_counts,
-    sort_by_key,
     word_counts,
     year_counts,
 )
 from cinetally.operators.ingest import keep_movies, parse_catalog, parse_movies
 from cinetally.operators.ordering import number_rows
 from cinetally.operators.ranking import first_per_group
-from cinetally.sources.folders import is_complete, require_absent, write_once
-from cinetally.sources.reports import parse_counts, read_counts, write_counts
+from cinetally.sources.folders import is_complete, pin_setting, require_absent, write_once
+from cinetally.sources.reports import (
+    in_report_order,
+    parse_counts,
+    read_counts,
+    write_counts,
+    write_ordered_counts,
+)
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.text import read_lines
 
@@ -55,8 +62,17 @@ def export_vocabulary(
     spark: SparkSession, source: str, output: str, num_files: int, threshold: int = 0
 ) -> DataFrame:
     """Write the word report across ``num_files`` files; return it with each line's ``word_no``."""
-    written = run_report(spark, "words", source, output, threshold, num_files)
-    return number_rows(sort_by_key(written, "word"), "word_no")
+    require_absent(spark, output)
+    counts = word_counts(parse_catalog(read_lines(spark, source)), threshold=threshold)
+    numbered = number_rows(in_report_order(counts, "word", num_files), "word_no")
+    write_ordered_counts(numbered, "word", output)
+    return numbered
+
+
+def pending_reports(spark: SparkSession, output: str, threshold: int) -> list[str]:
+    """The reports that ``output`` still lacks. One begun with another threshold is refused."""
+    pin_setting(spark, output, "threshold", threshold)
+    return [report for report in REPORTS if not is_complete(spark, f"{output}/{report}")]
 
 
 def run_all_reports(
@@ -64,22 +80,21 @@ def run_all_reports(
     source: str,
     output: str,
     threshold: int = DEFAULT_THRESHOLD,
-    num_files: int = 1,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Write all three reports of catalog files to subfolders of ``output``, and return them.
 
     After a stop, call it again with the same arguments: complete reports are kept, and the others
     are counted together in one scan.
     """
-    pending = [report for report in REPORTS if not is_complete(spark, f"{output}/{report}")]
-    if pending:
+    if pending := pending_reports(spark, output, threshold):
         counts = report_counts(parse_catalog(read_lines(spark, source)), pending, threshold)
         write_reports(counts, output, pending, num_files)
     return read_reports(spark, output)
 
 
 def report_stored_catalog(
-    movies: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD, num_files: int = 1
+    movies: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD, num_files: int | None = None
 ) -> DataFrame:
     """Write all three reports of a typed catalog to a new folder, and return them."""
     require_absent(movies.sparkSession, output)
@@ -87,7 +102,7 @@ def report_stored_catalog(
 
 
 def report_distinct_movies(
-    lines: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD, num_files: int = 1
+    lines: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD, num_files: int | None = None
 ) -> DataFrame:
     """Write all three reports with each movie id counted once, and return them.
 
@@ -99,17 +114,25 @@ def report_distinct_movies(
 
 
 def write_reports(
-    counts: DataFrame, output: str, reports: Sequence[str] = REPORTS, num_files: int = 1
+    counts: DataFrame, output: str, reports: Sequence[str] = REPORTS, num_files: int | None = None
 ) -> DataFrame:
     """Write each report in ``counts`` to its own subfolder, unless that is already complete.
 
-    The counts are computed once, and returned in stored form.
+    The counts are computed once, and returned in stored form. Without ``num_files``, a report gets
+    as many files, each written by a task of its own, as its size calls for.
     """
-    stored = checkpoint(counts)
-    for report in reports:
+    spark, stored = counts.sparkSession, checkpoint(counts)
+
+    def write_report(report: str) -> None:
         rows = stored.filter(F.col("report") == report)
         write = partial(write_counts, rows, "report_key", num_files=num_files)
-        write_once(counts.sparkSession, f"{output}/{report}", write)
+        write_once(spark, f"{output}/{report}", write)
+
+    # Most reports are small, and one after the other they would leave the cluster idle.
+    with ThreadPoolExecutor() as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(write_report), one) for one in reports]
+    for job in jobs:
+        job.result()
     return stored
 
 

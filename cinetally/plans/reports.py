@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetally.jobs.providers import merge_provider_reports, write_provider_reports
 from cinetally.jobs.reports import (
     export_vocabulary,
+    pending_reports,
+    read_reports,
     report_distinct_movies,
     report_stored_catalog,
     run_all_reports,
     run_report,
 )
-from cinetally.operators.counts import word_counts
+from cinetally.operators.counts import DEFAULT_THRESHOLD, word_counts
 from cinetally.plans import sql
+from cinetally.sources.folders import require_absent
 from cinetally.sources.scratch import scratch_files, scratch_path
 from cinetally.sources.tables import load_table, spread
 from cinetally.sources.text import write_lines
@@ -23,6 +26,7 @@ from cinetally.sources.text import write_lines
 def genre_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many movies the export lists under each genre, from text files to a report file."""
     output = output or scratch_path(spark, "genres")
+    require_absent(spark, output)
     with _export_as_text(spark, data_dir) as source:
         return run_report(spark, "genres", source, output)
 
@@ -36,6 +40,7 @@ FROM (SELECT unnest(genres) AS label FROM {sql.CATALOG}) GROUP BY 1
 def year_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many movies the export holds per release year, from text files to a report file."""
     output = output or scratch_path(spark, "years")
+    require_absent(spark, output)
     with _export_as_text(spark, data_dir) as source:
         return run_report(spark, "years", source, output)
 
@@ -46,6 +51,7 @@ YEAR_REPORT_SQL = f"SELECT year, count(*) AS n FROM {sql.CATALOG} GROUP BY year"
 def title_word_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The export's title words with over 100 occurrences, from text files to a report file."""
     output = output or scratch_path(spark, "words")
+    require_absent(spark, output)
     with _export_as_text(spark, data_dir) as source:
         return run_report(spark, "words", source, output)
 
@@ -63,6 +69,7 @@ def title_vocabulary_export(
     """The export's whole title vocabulary, numbered and sorted across one file per core."""
     output = output or scratch_path(spark, "vocabulary")
     num_files = spark.sparkContext.defaultParallelism
+    require_absent(spark, output)
     with _export_as_text(spark, data_dir) as source:
         return export_vocabulary(spark, source, output, num_files)
 
@@ -77,6 +84,8 @@ def all_reports_resumable(
 ) -> DataFrame:
     """All three reports of the export in one run, which can be restarted on the same output."""
     output = output or scratch_path(spark, "reports")
+    if not pending_reports(spark, output, DEFAULT_THRESHOLD):
+        return read_reports(spark, output)
     with _export_as_text(spark, data_dir) as source:
         return run_all_reports(spark, source, output)
 

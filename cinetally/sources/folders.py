@@ -50,6 +50,26 @@ def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in visible if is_complete(spark, f"{path}/{name}"))
 
 
+def pin_setting(spark: SparkSession, path: str, name: str, value: object) -> None:
+    """Note in a folder the setting that it is written with, and refuse any other from then on."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    for noted in (entry.getPath().getName() for entry in entries):
+        if noted.startswith(f"_{name}.") and noted != f"_{name}.{value}":
+            earlier = noted.removeprefix(f"_{name}.")
+            raise ValueError(f"{path} was begun with the {name} {earlier}, not {value}")
+    file_system.createNewFile(location.suffix(f"/_{name}.{value}"))
+
+
+def set_aside(spark: SparkSession, path: str, reason: str) -> None:
+    """Keep a folder under a name that starts with ``_<reason>``, which readers skip."""
+    file_system, location = _locate(spark, path)
+    aside = posixpath.join(posixpath.dirname(path), f"_{reason}-{uuid.uuid4().hex}")
+    if not file_system.rename(location, _locate(spark, aside)[1]):
+        raise OSError(f"Could not set the {reason} folder {path} aside")
+    logger.warning("The %s folder %s is kept as %s", reason, path, aside)
+
+
 class WrittenFolder:
     """A folder that this process has just written. No other kind of folder can be removed."""
 
@@ -75,10 +95,7 @@ def write_once(
         return None
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
-        aside = posixpath.join(posixpath.dirname(path), f"_unfinished-{uuid.uuid4().hex}")
-        if not file_system.rename(location, _locate(spark, aside)[1]):
-            raise OSError(f"Could not set the unfinished folder {path} aside")
-        logger.warning("Redoing the unfinished %s; what was there is kept in %s", path, aside)
+        set_aside(spark, path, "unfinished")
     write(path)
     # Clusters can switch off the marker that Spark normally writes.
     file_system.createNewFile(location.suffix(f"/{SUCCESS_MARKER}"))

@@ -5,27 +5,48 @@ from pyspark.sql import functions as F
 
 from cinetally.sources.folders import require_absent
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# Spark numbers the rows of each partition from a multiple of this.
+_IDS_PER_PARTITION = 2**33
+
 
 def report_line(key: str) -> Column:
-    r"""A key and its count ``n`` as one report line.
+    """A key and its count ``n`` as one report line."""
+    return F.concat(key, F.lit("\t"), F.col("n").cast("string")).alias("value")
+
+
+def in_report_order(counts: DataFrame, key: str, num_files: int | None = 1) -> DataFrame:
+    r"""The counts by their ``key`` as it is written, in UTF-8 byte order, one range per file.
 
     Keys are written as they are. The exception is a line break, which only a stored table can put
-    into a key: it is spelled ``\n`` or ``\r``, so that every key keeps to one line.
+    into a key: it is spelled ``\n`` or ``\r``, and keys that are then spelled alike are summed.
+    Without ``num_files``, Spark cuts the ranges by their size, so a large report gets many.
+    """
+    spelled = F.replace(F.col(key), F.lit("\n"), F.lit(r"\n"))
+    spelled = F.replace(spelled, F.lit("\r"), F.lit(r"\r"))
+    ranges = [key] if num_files is None else [num_files, key]
+    cut = counts.select(spelled.alias(key), "n").repartitionByRange(*ranges)
+    return cut.groupBy(key).agg(F.sum("n").alias("n")).sortWithinPartitions(key)
+
+
+def write_counts(counts: DataFrame, key: str, path: str, num_files: int | None = 1) -> None:
+    """Write a report to a path that does not exist yet, as :func:`in_report_order` arranges it.
+
+    Joined in name order, its at most ``num_files`` files are sorted as a whole.
     """
-    text = F.replace(F.col(key), F.lit("\n"), F.lit(r"\n"))
-    text = F.replace(text, F.lit("\r"), F.lit(r"\r"))
-    return F.concat(text, F.lit("\t"), F.col("n").cast("string")).alias("value")
+    write_ordered_counts(in_report_order(counts, key, num_files), key, path)
 
 
-def write_counts(counts: DataFrame, key: str, path: str, num_files: int = 1) -> None:
-    """Write a report to a path that does not exist yet, in UTF-8 byte order of ``key``.
+def write_ordered_counts(ordered: DataFrame, key: str, path: str) -> None:
+    """Write counts that are already in report order, one file per partition.
 
-    Each of the at most ``num_files`` files holds one range of keys, so joined in name order they
-    are sorted as a whole. Raise it for reports that are too large for one task to write.
+    Readers drop a byte order mark at the start of a file, so a first key with one gets a second.
     """
-    require_absent(counts.sparkSession, path)
-    in_order = counts.select(key, "n").repartitionByRange(num_files, key).sortWithinPartitions(key)
-    in_order.select(report_line(key)).write.text(path)
+    require_absent(ordered.sparkSession, path)
+    is_first = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    guard = F.when(is_first & F.col(key).startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    ordered.select(F.concat_ws("", guard, report_line(key))).write.text(path)
 
 
 def read_counts(spark: SparkSession, path: str, key: str) -> DataFrame:

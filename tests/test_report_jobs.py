@@ -16,7 +16,7 @@ from cinetally import read_counts, read_lines, run_all_reports, run_report, writ
 from cinetally.cli import main
 from cinetally.jobs import reports
 from cinetally.jobs.providers import merge_provider_reports, write_provider_reports
-from tests.helpers import data_files, listing, report_text, rows_of, table_of, text_of
+from tests.helpers import data_files, listing, report_text, rows_of, settings, table_of, text_of
 from tests.samples import HEADER, MOVIE_LINES
 
 GENRES = (
@@ -165,10 +165,48 @@ def test_a_restart_keeps_complete_reports_and_redoes_the_rest(spark, source, out
     ]
 
     finished = listing(output)
-    assert rows_of(run_all_reports(spark, "/no/longer/there", str(output))) == resumed
+    assert rows_of(run_all_reports(spark, "/no/longer/there", str(output), threshold=1)) == resumed
+    with pytest.raises(ValueError, match="begun with the threshold 1, not 2"):
+        run_all_reports(spark, str(source), str(output), threshold=2)
     assert listing(output) == finished
 
 
+def test_a_large_word_report_is_written_by_several_tasks(spark, output):
+    movies = table_of(spark, "movies", [(no, f"word{no}", "1999", []) for no in range(5000)])
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    with settings(spark, small_tasks):
+        reports.report_stored_catalog(movies, str(output), threshold=0)
+    assert len(data_files(output / "words")) > 2
+    assert len(data_files(output / "years")) == 1
+    assert text_of(output / "words") == report_text({f"word{no}": 1 for no in range(5000)})
+
+
+def test_keys_that_are_written_alike_share_a_line_in_byte_order(spark, output):
+    counts = [("a\nb", 1), ("a\\nb", 2), ("aZ", 4)]
+    write_counts(spark.createDataFrame(counts, "key string, n bigint"), "key", str(output))
+    assert text_of(output) == "aZ\t4\na\\nb\t3\n"
+
+
+@pytest.mark.parametrize("num_files", [1, 3])
+def test_a_key_keeps_its_byte_order_mark_at_the_start_of_a_file(spark, output, num_files):
+    counts = {"\ufeffa": 1, "\ufeffb": 2, "\ufeff\ufeffa": 3}
+    rows = spark.createDataFrame(list(counts.items()), "key string, n bigint")
+    write_counts(rows, "key", str(output), num_files)
+    assert dict(rows_of(read_counts(spark, str(output), "key"))) == counts
+
+
+def test_merging_keeps_keys_with_byte_order_marks_apart(spark, tmp_path, output):
+    genres = [("a", "\ufeffx"), ("b", "x|\ufeffx|\ufeff\ufeffx"), ("c", "\ufeff\ufeffx")]
+    rows = [("a.csv", no, name, f"1,It,{listed}") for no, (name, listed) in enumerate(genres)]
+    write_provider_reports(table_of(spark, "catalog_lines", rows), f"{tmp_path}/each")
+    merged = merge_provider_reports(spark, f"{tmp_path}/each", str(output))
+    counts = dict(rows_of(merged.filter("report = 'genres'").select("report_key", "n")))
+    assert counts == {"x": 1, "\ufeffx": 2, "\ufeff\ufeffx": 2}
+
+
 def test_awkward_keys_survive_report_files(spark, output):
     counts = {"": 1, "\t": 2, "a\t7": 3, ' "quoted" ': 4, "￮": 5, "🎬": 2**40, "back\\n": 6}
     rows = spark.createDataFrame(list(counts.items()), "key string, n bigint")
