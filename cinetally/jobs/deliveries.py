@@ -14,7 +14,14 @@ from cinetally.jobs.reports import write_reports
 from cinetally.operators.counts import DEFAULT_THRESHOLD, report_counts, sum_by
 from cinetally.operators.ingest import keep_malformed, keep_movies, parse_movies
 from cinetally.operators.joins import lookup_join
-from cinetally.sources.folders import complete_subfolders, is_complete, require_absent, write_once
+from cinetally.sources.folders import (
+    complete_subfolders,
+    is_complete,
+    require_absent,
+    set_aside,
+    write_once,
+)
+from cinetally.sources.reports import read_counts, write_counts
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.text import write_lines
 
@@ -40,12 +47,15 @@ def malformed_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def report_with_quarantine(
-    deliveries: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD, num_files: int = 1
+    deliveries: DataFrame,
+    output: str,
+    threshold: int = DEFAULT_THRESHOLD,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Write the three reports of the well-formed lines, and the others to ``quarantine``.
 
-    Returns the reports together with a fourth, ``lines``, that accounts for every line as
-    ``accepted``, ``header`` or ``malformed``.
+    A fourth report, ``lines``, accounts for every line as ``accepted``, ``header`` or
+    ``malformed``. Returns all four.
     """
     require_absent(deliveries.sparkSession, output)
     line = F.col("value")
@@ -58,7 +68,9 @@ def report_with_quarantine(
     # Every accepted line has exactly one year, so the year report already counts them.
     accepted = reports.filter(F.col("report") == "years").select(F.lit("accepted"), "n")
     kinds = accepted.union(set_aside.select(line_kind(line), F.lit(1))).toDF("report_key", "n")
-    return reports.unionByName(sum_by(kinds, "report_key").withColumn("report", F.lit("lines")))
+    write_counts(sum_by(kinds, "report_key"), "report_key", f"{output}/lines")
+    line_counts = read_counts(deliveries.sparkSession, f"{output}/lines", "report_key")
+    return reports.unionByName(line_counts.withColumn("report", F.lit("lines")))
 
 
 def file_verdicts(deliveries: DataFrame) -> DataFrame:
@@ -75,7 +87,8 @@ def gate_deliveries(deliveries: DataFrame, output: str) -> DataFrame:
     handles what has arrived since, and never adds a line twice.
 
     Lines that arrive after their file was judged are judged together with its earlier ones. If
-    that rejects the file, the lines already accepted stay, since the reports can read them.
+    that rejects the file, those go to the quarantine too, and the folders that held them are
+    published anew without them. The old folders are kept under names that readers skip.
     """
     spark = deliveries.sparkSession
     runs = complete_subfolders(spark, f"{output}/received")
@@ -100,10 +113,39 @@ def _route_newest(spark: SparkSession, output: str, runs: list[str]) -> None:
     verdicts = _verdicts_after(spark, output, runs).select("file_name", "line_count", "accepted")
     judged = lookup_join(lines, verdicts, ["file_name"], "line_count")
     rejected = judged.filter(~F.col("accepted")).select(*LINE_COLUMNS)
+    if earlier := runs[:-1]:
+        once_accepted = _verdicts_after(spark, output, earlier).filter("accepted")
+        spoilt = once_accepted.join(verdicts.filter("accepted"), "file_name", "left_anti")
+        spoilt = checkpoint(spoilt.select("file_name", "line_count"))
+        for old_run in _runs_with_files(spark, output, earlier, spoilt):
+            old_lines = _read_runs(spark, output, "received", [old_run])
+            kept = lookup_join(old_lines, verdicts, ["file_name"], "line_count").filter("accepted")
+            _republish(kept, f"{output}/accepted", old_run, revision=len(earlier))
+            recalled = lookup_join(old_lines, spoilt, ["file_name"], how="left_semi")
+            rejected = rejected.unionByName(recalled)
     write_once(spark, f"{output}/accepted/{run}", partial(write_lines, judged.filter("accepted")))
     write_once(spark, f"{output}/quarantine/{run}", rejected.write.parquet)
 
 
+def _runs_with_files(
+    spark: SparkSession, output: str, runs: list[str], files: DataFrame
+) -> list[str]:
+    """Those of ``runs`` that received lines of the given files, found from their verdicts alone."""
+    number = F.regexp_extract("_metadata.file_path", r"(\d+)/[^/]+$", 1).alias("number")
+    judged = _read_runs(spark, output, "verdicts", runs).select("file_name", number)
+    numbers = judged.join(files, "file_name", "left_semi").select("number").distinct().collect()
+    return sorted(f"run={row.number}" for row in numbers)
+
+
+def _republish(lines: DataFrame, folder: str, run: str, revision: int) -> None:
+    """Replace a run's accepted lines. The old ones are hidden first, so none is ever seen twice."""
+    spark, name = lines.sparkSession, f"{run}-revision{revision}"
+    for outdated in complete_subfolders(spark, folder):
+        if outdated.partition("-")[0] == run and outdated != name:
+            set_aside(spark, f"{folder}/{outdated}", "withdrawn")
+    write_once(spark, f"{folder}/{name}", partial(write_lines, lines))
+
+
 def _judge_files(distinct_lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     return (

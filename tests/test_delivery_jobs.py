@@ -44,7 +44,7 @@ def test_malformed_lines_are_quarantined_unchanged(spark, log, tmp_path):
         (row[0], row[1], row[5]) for row in set(log) if is_bad(row[5])
     )
     assert sum(n for report, _, n in counts if report == "lines") == len(set(log))
-    for name in ("genres", "years", "words"):
+    for name in ("genres", "years", "words", "lines"):
         expected = {key: n for report, key, n in counts if report == name}
         assert expected and text_of(output / name) == report_text(expected)
 
@@ -80,13 +80,26 @@ def test_the_gate_takes_late_lines_of_files_that_it_has_judged(spark, tmp_path):
         verdicts = deliveries.gate_deliveries(log, str(tmp_path))
     assert rows_of(verdicts) == rows_of(deliveries.file_verdicts(log))
     accepted = parse_catalog(read_lines(spark, f"{tmp_path}/accepted"))
-    assert rows_of(accepted.select("movie_id")) == [(1,), (2,), (4,)]
+    assert rows_of(accepted.select("movie_id")) == [(1,), (4,)]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine")
-    assert rows_of(quarantined.select("line_id")) == [(3,), (5,), (6,)]
+    assert rows_of(quarantined.select("line_id")) == [(2,), (3,), (5,), (6,)]
 
 
-@pytest.mark.parametrize("stopped_in", ["received", "verdicts", "accepted", "quarantine"])
-def test_the_gate_finishes_a_stopped_run(spark, log, tmp_path, monkeypatch, stopped_in):
+@pytest.mark.parametrize("stopped_in", [None, "accepted", "quarantine"])
+def test_late_bad_lines_recall_whole_files_exactly_once(spark, tmp_path, monkeypatch, stopped_in):
+    # Made-up lines; each null spoils a file that earlier runs had accepted.
+    lines = [(name, f"{no},Title,Drama") for no, name in enumerate("abcabc")]
+    lines += [("a", None), ("c", "7,Title,Drama"), ("b", None)]
+    log = [(no, name, None, None, START, line) for no, (name, line) in enumerate(lines)]
+    for known in (3, 6, 8, 9):
+        delivered = table_of(spark, "incoming_lines", log[:known])
+        if stopped_in and known == 8:
+            run_until(stopped_in, delivered, tmp_path, monkeypatch)
+        deliveries.gate_deliveries(delivered, str(tmp_path))
+        assert_gated(spark, tmp_path, log[:known])
+
+
+def run_until(stopped_in, lines, tmp_path, monkeypatch):
     write_once = deliveries.write_once
 
     def stop_before_the_marker(spark, path, write):
@@ -95,10 +108,15 @@ def test_the_gate_finishes_a_stopped_run(spark, log, tmp_path, monkeypatch, stop
             (tmp_path / path / "_SUCCESS").unlink()
             raise KeyboardInterrupt
 
-    lines = table_of(spark, "incoming_lines", log)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(deliveries, "write_once", stop_before_the_marker)
         deliveries.gate_deliveries(lines, str(tmp_path))
+
+
+@pytest.mark.parametrize("stopped_in", ["received", "verdicts", "accepted", "quarantine"])
+def test_the_gate_finishes_a_stopped_run(spark, log, tmp_path, monkeypatch, stopped_in):
+    lines = table_of(spark, "incoming_lines", log)
+    run_until(stopped_in, lines, tmp_path, monkeypatch)
     deliveries.gate_deliveries(lines, str(tmp_path))
     assert_gated(spark, tmp_path, log)
 
