@@ -21,10 +21,11 @@ from cinetally.operators.counts import (
     report_entries,
     sum_by,
 )
-from cinetally.operators.joins import only_movies_in
 from cinetally.sources.batches import SNAPSHOT_EVERY, BatchTable
+from cinetally.sources.buckets import ROWS_PER_BUCKET, MovieBuckets
 from cinetally.sources.scratch import checkpoint
 
+_COUNTED_COLUMNS = {"genres": "genres", "years": "year", "words": "title"}
 _EDIT_COLUMNS = ("movie_id", *RECORD, "change_id", "changed_at", "is_delete")
 _EDIT_SCHEMA = (
     "movie_id bigint, title string, year string, genres array<string>, "
@@ -70,6 +71,7 @@ class RunningCounts:
 
     The catalog is counted once, words under the threshold included. After that, a batch takes back
     what its movies had added and adds what they hold now, so only those movies are counted again.
+    To find them, it reads just their buckets of a copy that is stored with the first count.
     """
 
     def __init__(
@@ -78,9 +80,11 @@ class RunningCounts:
         path: str,
         reports: Sequence[str] = REPORTS,
         snapshot_every: int = SNAPSHOT_EVERY,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ) -> None:
         spark = movies.sparkSession
-        self._movies = movies.select("movie_id", *RECORD)
+        self._movies = movies.select("movie_id", *(_COUNTED_COLUMNS[name] for name in reports))
+        self._buckets = MovieBuckets(self._movies, f"{path}/movies", rows_per_bucket)
         self._reports = reports
         # Version 0 of the counts is the unedited catalog, and batch b gives version b + 1.
         self._counts = BatchTable(
@@ -114,7 +118,7 @@ class RunningCounts:
     def _count_batch(self, batch_id: int, incoming: DataFrame) -> None:
         earlier = self._edits.read(batch_id - 1, keys=incoming.select("movie_id"))
         earlier = checkpoint(earlier) if batch_id > 0 else earlier
-        before = overlay(only_movies_in(self._movies, incoming), earlier)
+        before = overlay(self._buckets.rows_of(incoming), earlier)
         after = latest_changes(earlier.unionByName(incoming))
         signed = live_movies(before).withColumn("n", F.lit(-1))
         signed = signed.union(live_movies(after).withColumn("n", F.lit(1)))
@@ -122,6 +126,7 @@ class RunningCounts:
         self._counts.add(batch_id + 1, moves)
 
     def _count_catalog_once(self) -> None:
+        self._buckets.store()
         if not self._counts.has(0):
             entries = report_entries(self._movies, self._reports)
             self._counts.add(0, count_by(entries, "report", "report_key"))
@@ -132,10 +137,10 @@ def upsert_catalog(
 ) -> DataFrame:
     """Merge a batch of changes into the catalog at ``output``, and return that catalog.
 
-    ``movies`` is the content before the first batch. Every batch writes a whole new version.
+    ``movies`` is the content before the first batch. Later ones mostly write only their edits.
     Without a ``batch_id``, the changes form the next batch unless all of them are merged already.
     """
-    catalog = StoredCatalog(movies, output, snapshot_every=1)
+    catalog = StoredCatalog(movies, output)
     catalog.merge(catalog.batch_for(changes) if batch_id is None else batch_id, changes)
     return catalog.read()
 
@@ -146,7 +151,7 @@ def refresh_reports(
     output: str,
     batch_id: int | None = None,
     threshold: int = DEFAULT_THRESHOLD,
-    num_files: int = 1,
+    num_files: int | None = None,
 ) -> DataFrame:
     """Update the counts at ``output`` from a batch and write ``reports/batch=<batch_id>``.
 

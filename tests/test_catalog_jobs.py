@@ -9,6 +9,7 @@ from cinetally.jobs.catalog import export_catalog
 from cinetally.jobs.upkeep import RunningCounts, StoredCatalog, refresh_reports, upsert_catalog
 from cinetally.operators.changes import apply_changes, preview_changes
 from cinetally.sources import batches
+from cinetally.sources.buckets import MovieBuckets
 from tests.helpers import (
     assert_same_rows,
     data_files,
@@ -142,6 +143,25 @@ def test_a_rerun_takes_what_the_log_has_gained_and_otherwise_writes_nothing(
     assert listing(output) == before
 
 
+def test_a_small_batch_reads_only_its_bucket_of_the_catalog(spark, tmp_path):
+    rows = [(no, f"Stored Take{no % 7}", "1999", ["Drama"]) for no in range(200)]
+    write_rows(tmp_path / "source", "movies", rows)
+    movies = spark.read.parquet(f"{tmp_path}/source")
+    counts = RunningCounts(movies, f"{tmp_path}/live", rows_per_bucket=20)
+    counts.read()
+
+    log = [change(10, 42, 5, "Edited")]
+    batch = table_of(spark, "movie_changes", log)
+    (needed,) = MovieBuckets(movies, f"{tmp_path}/live/movies").rows_of(batch).inputFiles()
+    others = [path for path in tmp_path.glob("live/movies/*/*/part-*") if str(path) not in needed]
+    assert len(others) == 9
+    for path in [tmp_path / "source", *others]:
+        path.write_text("corrupted on purpose, so that reading it fails")
+    counts.merge(0, batch)
+    recount = plain_counts(row[:4] for row in plain_upsert(rows, log))
+    assert {(report, key): n for report, key, n in rows_of(counts.read())} == recount
+
+
 def test_a_half_counted_batch_is_finished_although_the_log_has_grown(spark, tmp_path):
     movies = table_of(spark, "movies", [(no, "Stored", "0", []) for no in (1, 2, 3)])
     log = [change(10, 1, 5, "First"), change(11, 2, 5, "Second")]
