@@ -1,6 +1,7 @@
 """Finding movies by their title words.
 
-Each movie id with a title is one document. An id with several titles uses its smallest.
+For the index and for searches, each movie id with a title is one document, and an id with several
+titles uses its smallest.
 """
 
 from collections.abc import Sequence
@@ -105,6 +106,22 @@ def search_titles(movies: DataFrame, search_texts: Sequence[str], k: int = 20) -
     return top_per_group(scored, ["search_text"], best_first, k, "hit_rank")
 
 
+def word_completions(movies: DataFrame, k: int = 10) -> DataFrame:
+    """For every ``typed`` beginning of a title word, the ``k`` most used words that complete it.
+
+    A word's ``movie_count`` is the number of ids that have it in any of their titles, and
+    ``completion_count`` counts all words with that beginning. Both the ranking and the count are
+    reduced within tasks first, so a first letter with millions of words fills no task.
+    """
+    uses = word_occurrences(movies).select("movie_id", "word").distinct()
+    vocabulary = checkpoint(uses.groupBy("word").agg(F.count("*").alias("movie_count")))
+    beginnings = vocabulary.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    beginnings = beginnings.select(F.left("word", "length").alias("typed"), "word", "movie_count")
+    best = top_per_group(beginnings, ["typed"], [F.desc("movie_count"), "word"], k, "word_rank")
+    totals = beginnings.groupBy("typed").agg(F.count("*").alias("completion_count"))
+    return best.join(totals.hint("merge"), "typed").sortWithinPartitions("typed", "word_rank")
+
+
 def _search_words(spark: SparkSession, search_texts: Sequence[str]) -> DataFrame:
     texts = pa.table({"search_text": pa.array(sorted(set(search_texts)), pa.string())})
     each_word = F.explode(word_set(F.col("search_text")))

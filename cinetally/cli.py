@@ -10,7 +10,8 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from cinetally.analytics.search import search_titles
+from cinetally.analytics.search import search_titles, word_completions
+from cinetally.jobs.backfill import backfill_catalog
 from cinetally.jobs.catalog import export_catalog, ingest_catalog
 from cinetally.jobs.deliveries import gate_deliveries
 from cinetally.jobs.reports import run_all_reports, run_report
@@ -27,6 +28,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _CATALOG_FILES = "catalog text file, folder or glob"
 _CATALOG_TABLE = "Parquet table of movie_id, title, year and genres"
+_DELIVERY_LOG = "Parquet table of delivered lines"
 _CHANGE_LOG = "Parquet table of edits and deletes"
 
 
@@ -69,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     watch = job("watch", _watch, "keep the three reports current", "folder in which files land")
     job("ingest", _ingest, "turn catalog files into a typed table", _CATALOG_FILES)
     job("export", _export, "turn a typed table into catalog files", _CATALOG_TABLE)
-    job("gate", _gate, "accept or reject delivered files", "Parquet table of delivered lines")
+    job("gate", _gate, "accept or reject delivered files", _DELIVERY_LOG)
+    job("backfill", _backfill, "fill in unknown years and genres", _CATALOG_TABLE, _DELIVERY_LOG)
+    job("autocomplete", _autocomplete, "store a type-ahead table of title words", _CATALOG_TABLE)
     job("upsert", _upsert, "merge new edits into a stored catalog", _CATALOG_TABLE, _CHANGE_LOG)
     refresh = job("refresh", _refresh, "update the reports by edits", _CATALOG_TABLE, _CHANGE_LOG)
     for command in (words, reports, watch, refresh):
@@ -80,10 +84,10 @@ def _parser() -> argparse.ArgumentParser:
             default=DEFAULT_THRESHOLD,
             help="list the words that occur more often than this (default: %(default)s)",
         )
-    for command in (genres, years, words, reports, refresh):
-        command.add_argument(
-            "--files", type=_positive, default=1, help="sorted files per report (default: 1)"
-        )
+    for command in (genres, years, words):
+        command.add_argument("--files", type=_positive, default=1, help="sorted files (default: 1)")
+    for command in (reports, refresh):
+        command.add_argument("--files", type=_positive, help="per report (default: by its size)")
     watch.add_argument("--every", help='poll at this interval, e.g. "1 minute"; default: run once')
 
     search = commands.add_parser("search", help="show the movies that best match search texts")
@@ -132,6 +136,15 @@ def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     gate_deliveries(spark.read.parquet(args.source), args.output)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    backfill_catalog(spark.read.parquet(args.source), spark.read.parquet(args.changes), args.output)
+
+
+def _autocomplete(spark: SparkSession, args: argparse.Namespace) -> None:
+    require_absent(spark, args.output)
+    write_table(word_completions(spark.read.parquet(args.source)), args.output)
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     upsert_catalog(spark.read.parquet(args.source), spark.read.parquet(args.changes), args.output)
 

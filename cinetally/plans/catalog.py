@@ -1,7 +1,10 @@
 """Loading, editing and exporting the typed catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinetally.functions.genres import genre_text
+from cinetally.jobs.backfill import backfill_catalog
 from cinetally.jobs.catalog import export_catalog, ingest_catalog, write_movie_genres
 from cinetally.jobs.upkeep import refresh_reports, upsert_catalog
 from cinetally.operators.changes import daily_genre_counts, preview_changes, version_history
@@ -161,3 +164,40 @@ WHERE genre IS NOT NULL GROUP BY ALL
 
 def _movies_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "movies"), load_table(spark, data_dir, "movie_changes")
+
+
+def catalog_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the house catalog with unknown years and missing genres filled in from deliveries."""
+    movies, lines = (load_table(spark, data_dir, name) for name in ("movies", "incoming_lines"))
+    filled = backfill_catalog(movies, lines, output or scratch_path(spark, "filled-catalog"))
+    return filled.withColumn("genres", genre_text(F.col("genres")))
+
+
+_HAS_GENRES = (
+    "len(list_filter(coalesce(genres, []), lambda g: g NOT IN ('', '(no genres listed)'))) > 0"
+)
+CATALOG_BACKFILL_SQL = f"""
+WITH stored AS (
+    SELECT *, row_number() OVER () AS row_no, {sql.title_key("title")} AS key,
+           {sql.KNOWN_YEAR} AS known, {_HAS_GENRES} AS has_genres
+    FROM movies),
+lines AS (
+    SELECT {sql.title_key("title")} AS line_key, {sql.KNOWN_YEAR} AS line_year,
+           CASE WHEN {_HAS_GENRES} THEN genres END AS line_genres
+    FROM {sql.DELIVERED_MOVIES}),
+judged AS (
+    SELECT stored.*, min(line_year)::VARCHAR AS new_year, min(line_genres) AS new_genres,
+           count(DISTINCT line_year) AS years, count(DISTINCT line_genres) AS lists
+    FROM stored LEFT JOIN lines
+         ON key = line_key AND key <> '' AND line_year = coalesce(known, line_year)
+    GROUP BY ALL),
+decided AS (
+    SELECT *, years = 1 AND known IS NULL AS year_filled,
+           years = 1 AND lists = 1 AND NOT has_genres AS genres_filled,
+           if(genres_filled, new_genres, genres) AS list
+    FROM judged)
+SELECT movie_id, title, if(year_filled, new_year, year) AS year,
+       CASE WHEN list IS NOT NULL THEN coalesce(array_to_string(list, '|'), '') END AS genres,
+       year_filled, genres_filled
+FROM decided
+"""

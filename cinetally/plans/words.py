@@ -220,3 +220,19 @@ FROM (SELECT *, count(*) OVER (PARTITION BY search_text) AS needed FROM sought)
 JOIN ({TITLE_INVERTED_INDEX_SQL}) USING (word)
 GROUP BY search_text, movie_id, needed HAVING count(*) = needed
 """
+
+
+def title_autocomplete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store a type-ahead table: the ten most used title words for whatever beginning is typed."""
+    completions = search.word_completions(load_table(spark, data_dir, "movies"))
+    return write_table(completions, output or scratch_path(spark, "completions"))
+
+
+TITLE_AUTOCOMPLETE_SQL = f"""
+WITH vocabulary AS (
+    SELECT word, count(DISTINCT movie_id) AS movie_count FROM {_OCCURRENCES} GROUP BY word)
+SELECT *, row_number() OVER (PARTITION BY typed ORDER BY movie_count DESC, word) AS word_rank,
+       count(*) OVER (PARTITION BY typed) AS completion_count
+FROM (SELECT left(word, unnest(range(1, length(word) + 1))) AS typed, * FROM vocabulary)
+QUALIFY word_rank <= 10
+"""

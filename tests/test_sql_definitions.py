@@ -1,10 +1,7 @@
 """Every query whose result SQL can state returns exactly what DuckDB computes from that SQL."""
 
-from functools import partial
-
 import pytest
 
-from cinetally.operators import joins
 from cinetally.plans import (
     all_queries,
     audits,
@@ -19,7 +16,7 @@ from cinetally.plans import (
     summaries,
     words,
 )
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, join_as_at_scale, rows_of
 
 DEFINITIONS = {
     reports.genre_report: reports.GENRE_REPORT_SQL,
@@ -41,6 +38,7 @@ DEFINITIONS = {
     catalog.catalog_csv_export: catalog.CATALOG_CSV_EXPORT_SQL,
     catalog.movie_genre_table: catalog.MOVIE_GENRE_TABLE_SQL,
     catalog.catalog_upsert: catalog.CATALOG_UPSERT_SQL,
+    catalog.catalog_backfill: catalog.CATALOG_BACKFILL_SQL,
     catalog.upsert_preview: catalog.UPSERT_PREVIEW_SQL,
     catalog.movie_version_history: catalog.MOVIE_VERSION_HISTORY_SQL,
     catalog.report_incremental_refresh: catalog.REPORT_INCREMENTAL_REFRESH_SQL,
@@ -73,6 +71,7 @@ DEFINITIONS = {
     words.title_word_pairs: words.TITLE_WORD_PAIRS_SQL,
     words.title_word_centrality: words.TITLE_WORD_CENTRALITY_SQL,
     words.title_inverted_index: words.TITLE_INVERTED_INDEX_SQL,
+    words.title_autocomplete: words.TITLE_AUTOCOMPLETE_SQL,
     words.title_search: words.TITLE_SEARCH_SQL,
     words.indexed_title_lookup: words.INDEXED_TITLE_LOOKUP_SQL,
     matching.title_cleanup: matching.TITLE_CLEANUP_SQL,
@@ -136,18 +135,13 @@ def test_query_matches_its_definition(spark, request, query, tables):
     assert_matches_sql(query(spark, data_dir), DEFINITIONS[query], data_dir)
 
 
-def join_as_at_scale(monkeypatch):
-    """Treat every lookup table as too large to broadcast, and any key on over ten rows as hot."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "salted_join", partial(joins.salted_join, rows_per_task=10))
-
-
 @pytest.mark.parametrize(
     "query",
     [
         deliveries.delivery_file_gate,
         catalog.catalog_upsert,
         catalog.upsert_preview,
+        catalog.catalog_backfill,
         catalog.report_incremental_refresh,
         catalog.genre_counts_by_day,
         audits.duplicate_id_audit,
