@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import combinations, groupby
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cinetally.operators.graph import connected_components, pagerank, transitive
 from cinetally.operators.joins import lookup_join, salted_join
 from cinetally.operators.ordering import collapse_runs, number_rows
 from cinetally.operators.ranking import top_per_group
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, join_as_at_scale, rows_of, settings
 
 SHUFFLE_AS_AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -158,6 +159,16 @@ def test_components_of_long_chains_hubs_and_random_edges(spark, edges_per_task):
     assert_same_rows(rows_of(connected_components(table, edges_per_task)), expected.items())
 
 
+def test_the_label_of_a_hub_on_a_chain_is_joined_with_salt(spark, at_scale, monkeypatch):
+    join_as_at_scale(monkeypatch)
+    salted = Mock(wraps=joins.salted_join)
+    monkeypatch.setattr(joins, "salted_join", salted)
+    edges = [*((node, node + 1) for node in range(50)), *((50, leaf) for leaf in range(51, 400))]
+    labels = connected_components(spark.createDataFrame(edges, "src int, dst int"), 100)
+    assert_same_rows(rows_of(labels), [(node, 0) for node in range(400)])
+    assert salted.called
+
+
 @pytest.mark.parametrize("edges_per_task", [4, 1000])
 def test_pagerank_is_the_same_when_hubs_are_split(spark, edges_per_task):
     edges = [*((0, leaf) for leaf in range(1, 30)), (1, 2), (2, 1), (2, 3), (40, 41)]
