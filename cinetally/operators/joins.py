@@ -24,17 +24,22 @@ def lookup_join(
     frequency: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Join ``rows`` with a stored ``lookup`` table of one row per key, at any size and skew.
+    """Join ``rows`` with a stored ``lookup`` table of few rows per key, at any size and skew.
 
     The lookup is measured, since Spark's estimate for a derived table can be far off. A small one
     is broadcast, so that ``rows`` are not shuffled at all; otherwise this is a :func:`salted_join`.
     """
-    row_bytes = sum(map(_bytes_in, lookup.schema), F.lit(16).cast("bigint"))
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, frequency, how)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a pass over a stored table finds it small enough to send to every executor."""
+    row_bytes = sum(map(_bytes_in, table.schema), F.lit(16).cast("bigint"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def only_movies_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose ``movie_id`` occurs in a stored table."""
     return lookup_join(rows, stored.select("movie_id"), ["movie_id"], how="left_semi")
@@ -77,10 +82,10 @@ def salted_join(
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """An inner, left, semi or anti join of ``rows`` with a ``lookup`` table of one row per key.
+    """An inner, left, semi or anti join of ``rows`` with a ``lookup`` table of few rows per key.
 
     The rows of a frequent key are dealt out to as many tasks as they need, each with its own copy
-    of the lookup row. A stored lookup that holds all frequent keys can say in its column
+    of the lookup rows. A stored lookup that holds all frequent keys can say in its column
     ``frequency`` about how many of ``rows`` carry each; otherwise a pass over the keys of ``rows``
     estimates that. The result is that of a plain join, whatever the frequencies say.
 
