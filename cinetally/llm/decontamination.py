@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.documents import keyed_rows, row_key, text_or_empty
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.joins import fits_broadcast, lookup_join
 from cinetally.sources.scratch import checkpoint
 
 # Window sizes in word pairs. They are odd, so that no bit's vote can tie.
@@ -92,7 +92,7 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int
     """All pairs of rows of equal ``size`` whose ``fingerprint`` differs in at most ``radius`` bits.
 
     A pair appears once for every block that finds it. The index is measured, and broadcast only
-    if it is small.
+    if it is small. The probes list the variants of a block instead if only that spares a shuffle.
     """
     width = 64 // blocks
     flips = ", ".join(
@@ -106,14 +106,18 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int
         for block in range(blocks)
     )
     block_keys = F.expr(f"explode(array({keys}))")
-    index = (
-        indexed.withColumn("block_key", block_keys)
-        .withColumn("flip", F.expr(f"explode(array({flips}))"))
-        .withColumn("block_key", F.expr("block_key ^ flip"))
-        .withColumnRenamed("fingerprint", "indexed_fingerprint")
-        .drop("flip", "size")
-    )
-    met = lookup_join(probes.withColumn("block_key", block_keys), checkpoint(index), ["block_key"])
+    index = indexed.withColumn("block_key", block_keys).drop("size")
+    index = checkpoint(index.withColumnRenamed("fingerprint", "indexed_fingerprint"))
+    probes = probes.withColumn("block_key", block_keys)
+
+    def with_variants(rows: DataFrame) -> DataFrame:
+        flipped = rows.withColumn("flip", F.expr(f"explode(array({flips}))"))
+        return flipped.withColumn("block_key", F.expr("block_key ^ flip")).drop("flip")
+
+    if not fits_broadcast(with_variants(index)) and fits_broadcast(index):
+        met = lookup_join(with_variants(probes), index, ["block_key"])
+    else:
+        met = lookup_join(probes, with_variants(index), ["block_key"])
     return met.filter(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius)
 
 

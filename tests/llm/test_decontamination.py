@@ -15,6 +15,7 @@ from cinetally.llm.decontamination import (
     hamming_join,
 )
 from cinetally.llm.queries import benchmark_contamination
+from cinetally.operators import joins
 from tests.helpers import assert_same_rows, join_as_at_scale, rows_of
 from tests.llm.corpus import (
     assert_no_python,
@@ -89,8 +90,14 @@ def test_copies_of_every_length_are_all_found_and_edited_ones_mostly(spark):
     assert len(edited) > 100 and sum(edited) >= 0.9 * len(edited)
 
 
-@pytest.mark.parametrize(("radius", "blocks"), [(7, 4), (3, 2), (0, 2), (9, 8)])
-def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radius, blocks):
+@pytest.mark.parametrize(
+    ("radius", "blocks", "broadcast_bytes"),
+    [(7, 4, 10**6), (7, 4, 10**4), (7, 4, 0), (3, 2, 10**6), (0, 2, 10**6), (9, 8, 10**6)],
+)
+def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(
+    spark, monkeypatch, radius, blocks, broadcast_bytes
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(radius)
     indexed = [rng.getrandbits(64) for _ in range(20)]
     probes = {
