@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.functions.lines import is_movie, line_kind
-from cinetally.jobs.reports import write_reports
-from cinetally.operators.counts import DEFAULT_THRESHOLD, report_counts, sum_by
+from cinetally.jobs.reports import write_stored_reports
+from cinetally.operators.counts import DEFAULT_THRESHOLD, REPORTS, report_counts, sum_by
 from cinetally.operators.ingest import keep_malformed, keep_movies, parse_movies
 from cinetally.operators.joins import lookup_join
 from cinetally.sources.folders import (
@@ -21,7 +21,6 @@ from cinetally.sources.folders import (
     set_aside,
     write_once,
 )
-from cinetally.sources.reports import read_counts, write_counts
 from cinetally.sources.scratch import checkpoint
 from cinetally.sources.text import write_lines
 
@@ -59,18 +58,16 @@ def report_with_quarantine(
     """
     require_absent(deliveries.sparkSession, output)
     line = F.col("value")
-    set_aside = checkpoint(deliveries.select(*LINE_COLUMNS).filter(~is_movie(line)).distinct())
-    keep_malformed(set_aside).write.parquet(f"{output}/quarantine")
-
-    counts = report_counts(delivered_movies(deliveries), threshold=threshold)
-    reports = write_reports(counts, output, num_files=num_files)
+    others = checkpoint(deliveries.select(*LINE_COLUMNS).filter(~is_movie(line)).distinct())
+    keep_malformed(others).write.parquet(f"{output}/quarantine")
+    counts = checkpoint(report_counts(delivered_movies(deliveries), threshold=threshold))
 
     # Every accepted line has exactly one year, so the year report already counts them.
-    accepted = reports.filter(F.col("report") == "years").select(F.lit("accepted"), "n")
-    kinds = accepted.union(set_aside.select(line_kind(line), F.lit(1))).toDF("report_key", "n")
-    write_counts(sum_by(kinds, "report_key"), "report_key", f"{output}/lines")
-    line_counts = read_counts(deliveries.sparkSession, f"{output}/lines", "report_key")
-    return reports.unionByName(line_counts.withColumn("report", F.lit("lines")))
+    accepted = counts.filter(F.col("report") == "years").select(F.lit("accepted"), "n")
+    kinds = accepted.union(others.select(line_kind(line), F.lit(1))).toDF("report_key", "n")
+    reports = counts.unionByName(sum_by(kinds, "report_key").withColumn("report", F.lit("lines")))
+    write_stored_reports(reports, output, [*REPORTS, "lines"], num_files)
+    return reports
 
 
 def file_verdicts(deliveries: DataFrame) -> DataFrame:

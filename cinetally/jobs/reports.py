@@ -116,12 +116,20 @@ def report_distinct_movies(
 def write_reports(
     counts: DataFrame, output: str, reports: Sequence[str] = REPORTS, num_files: int | None = None
 ) -> DataFrame:
-    """Write each report in ``counts`` to its own subfolder, unless that is already complete.
+    """Compute ``counts`` once, write them with :func:`write_stored_reports`, and return them."""
+    stored = checkpoint(counts)
+    write_stored_reports(stored, output, reports, num_files)
+    return stored
+
 
-    The counts are computed once, and returned in stored form. Without ``num_files``, a report gets
-    as many files, each written by a task of its own, as its size calls for.
+def write_stored_reports(
+    stored: DataFrame, output: str, reports: Sequence[str], num_files: int | None = None
+) -> None:
+    """Write each report of a stored table to its own subfolder, unless that is already complete.
+
+    Without ``num_files``, a report gets as many files and tasks as its size calls for.
     """
-    spark, stored = counts.sparkSession, checkpoint(counts)
+    spark = stored.sparkSession
 
     def write_report(report: str) -> None:
         rows = stored.filter(F.col("report") == report)
@@ -133,7 +141,6 @@ def write_reports(
         jobs = [pool.submit(inheritable_thread_target(spark)(write_report), one) for one in reports]
     for job in jobs:
         job.result()
-    return stored
 
 
 def read_reports(spark: SparkSession, output: str) -> DataFrame:

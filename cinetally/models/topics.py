@@ -94,8 +94,8 @@ def _sum_per_theme(theme_count: int, factor: str = "1") -> Column:
 def _labels(weights: DataFrame, theme_count: int, length: int) -> list[str]:
     """Each theme's leading words."""
     entries = weights.select("word", F.posexplode("weights").alias("theme", "weight"))
-    heaviest_first = [F.desc("weight"), "word"]
-    leading = top_per_group(entries.filter("weight > 0"), ["theme"], heaviest_first, length, "place")
+    entries = entries.filter(F.col("weight") > 0)
+    leading = top_per_group(entries, ["theme"], [F.desc("weight"), "word"], length, "place")
     rows = sorted(leading.collect(), key=lambda row: row.place)
     return [" ".join(row.word for row in rows if row.theme == no) for no in range(theme_count)]
 

@@ -1,4 +1,4 @@
-"""A copy of a table, clustered by ``movie_id`` so that a few movies can be read without the rest."""
+"""A copy of a table, clustered by ``movie_id`` so that a few movies can be read alone."""
 
 import math
 
@@ -36,7 +36,7 @@ class MovieBuckets:
         return count
 
     def rows_of(self, movies: DataFrame) -> DataFrame:
-        """The rows whose id occurs in the stored table ``movies``, read from their buckets alone."""
+        """The rows whose id occurs in the stored table ``movies``, from their buckets alone."""
         count = self.store()
         buckets = movies.select(_bucket_of(count)).distinct().collect()
         folders = [f"{self._path}/{count}/bucket={bucket}" for (bucket,) in buckets]
