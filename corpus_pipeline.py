@@ -6,16 +6,20 @@ columns that it was given, extra ones included. An empty table stays empty, and
 or repeated id are judged by their own text.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.llm.decontamination import drop_contaminated
 from cinetally.llm.language import keep_identified, train_language_model
-from cinetally.llm.packing import pack_documents
+from cinetally.llm.packing import assemble_sequences, pack_documents
 from cinetally.llm.queries import piece_manifest
 from cinetally.llm.secret_scan import redact_secrets
 from cinetally.llm.simhash import drop_near_duplicates
 from cinetally.llm.tables import load_corpus_table
-from cinetally.sources.folders import write_once
+from cinetally.session import get_session
+from cinetally.sources.folders import require_absent, write_once
 from cinetally.sources.scratch import scratch_path
 
 
@@ -70,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(path), written
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="Parquet folder to write; it must not exist yet")
+    args = parser.parse_args(argv)
+    spark = get_session("corpus pipeline")
+    require_absent(spark, args.output)
+    assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
