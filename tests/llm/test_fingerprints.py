@@ -50,7 +50,8 @@ def test_a_shift_or_an_insertion_changes_few_chunks():
 def test_containment_weighs_shared_chunks_by_length(spark):
     texts = [None, "", "é🎬", "a" * 5000, prose(1, 300), prose(1, 200), prose(1, 60_000)]
     pairs = [(text, other) for text in texts for other in texts]
-    rows = table(spark, "no int, a string, b string", [(no, *pair) for no, pair in enumerate(pairs)])
+    numbered = [(no, *pair) for no, pair in enumerate(pairs)]
+    rows = table(spark, "no int, a string, b string", numbered)
     share = containment(chunk_fingerprint(F.col("a")), chunk_fingerprint(F.col("b")))
     expected = [(no, plain_containment(*pair)) for no, pair in enumerate(pairs)]
     assert_same_rows(rows_of(rows.select("no", share)), expected)
@@ -59,7 +60,7 @@ def test_containment_weighs_shared_chunks_by_length(spark):
 def test_exactly_the_equal_texts_have_equal_fingerprints(spark):
     rows = odd_rows("A short passage.")
     printed = fingerprint_text(chunk_fingerprint(F.col("text")))
-    found = [(text or "", mark) for text, mark in rows_of(docs_of(spark, rows).select("text", printed))]
+    found = rows_of(docs_of(spark, rows).select(F.coalesce("text", F.lit("")), printed))
     assert len(found) == len(rows)
     assert len(set(found)) == len(dict(found)) == len(set(dict(found).values()))
     assert rows_of(docs_of(spark, []).select(printed)) == []

@@ -46,12 +46,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables, tmp_p
     assert masked.pop(24).endswith("password = [REDACTED]") and masked == clean
 
 
-@pytest.mark.parametrize("keep", ["true", "false"], ids=["sample", "empty"])
-def test_a_run_leaves_only_its_result(spark, sample_tables, tmp_path, keep):
-    for name in ("documents", "benchmark"):
-        rows = spark.read.parquet(f"{sample_tables}/{name}.parquet").filter(keep)
-        rows.write.parquet(f"{tmp_path}/{name}.parquet")
-    packed = corpus_pipeline.run(spark, str(tmp_path))
-    documents = packed.select("doc_id").distinct().count()
-    assert 160 <= documents < 200 if keep == "true" else documents == 0
+def test_the_program_writes_full_sequences_and_clears_up(spark, sample_tables, tmp_path):
+    corpus_pipeline.main([sample_tables, f"{tmp_path}/sequences"])
+    lengths = [len(row.ids) // 4 for row in spark.read.parquet(f"{tmp_path}/sequences").collect()]
+    assert max(lengths) == 2048 and sum(lengths) > 0.9 * 2048 * len(lengths) > 100_000
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("*-secret_scan-*"))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main([sample_tables, f"{tmp_path}/sequences"])
+
+
+def test_empty_tables_give_no_piece(spark, tmp_path):
+    for name in ("documents", "benchmark"):
+        table(spark, SCHEMAS[name], []).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -70,10 +70,11 @@ def test_some_mask_avoids_any_three_bits(count, masks):
 
 
 @pytest.mark.parametrize("tile_size", [16, 4096])
-def test_tiles_lose_no_link_and_pairs_are_not_listed(spark, tile_size):
+def test_cutting_buckets_into_tiles_loses_no_link(spark, tile_size):
     values = wandering_fingerprints(700)
     signed = [(value,) for value in np.array(values, np.uint64).view(np.int64).tolist()]
-    links = rows_of(spanning_links(spark.createDataFrame(signed, "fingerprint bigint"), 3, tile_size))
+    fingerprints = spark.createDataFrame(signed, "fingerprint bigint")
+    links = rows_of(spanning_links(fingerprints, 3, tile_size))
     close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 3]
     unsigned = [(a % 2**64, b % 2**64) for a, b in links]
     assert plain_groups(values, unsigned) == plain_groups(values, close)
@@ -86,7 +87,8 @@ def test_sample_documents_and_their_edited_copies_are_grouped(spark, sample_tabl
     marks = {doc_id: plain_simhash(text) for doc_id, text in rows}
     close = [(a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= 3]
     assert sum(marks[a] != marks[b] for a, b in close) > 50
-    expected = [(no, f"{marks[no]:016x}", least) for no, least in plain_groups(marks, close).items()]
+    groups = plain_groups(marks, close)
+    expected = [(doc_id, f"{mark:016x}", groups[doc_id]) for doc_id, mark in marks.items()]
     assert_same_rows(rows_of(near_duplicates(spark, str(tmp_path))), expected)
 
 
