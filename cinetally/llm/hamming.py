@@ -7,7 +7,9 @@ carry-save counters, also stored as planes, and a block is abandoned as soon as
 exceed the radius.
 """
 
+import json
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -16,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm.tasks import Batches, map_partitions
+from cinetally.operators.counts import count_by
 from cinetally.operators.joins import lookup_join
 from cinetally.sources.scratch import checkpoint
 
-# A larger bucket is cut into tiles of this size, and every two tiles meet in a cell of their own.
-TILE_SIZE = 4096
+# A larger bucket is divided by longer keys, which loses no close pair.
+MAX_BUCKET = 4096
 
 _LANES = 64
 _ALL_LANES = ~np.uint64(0)
@@ -30,31 +33,17 @@ _COMPARISONS_AT_ONCE = 16_384
 _PLANES_BETWEEN_CHECKS = 8
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
     """Edges ``src, dst`` that connect the same fingerprints as all pairs within ``radius`` do.
 
-    ``fingerprints`` is a stored table of distinct values of ``fingerprint``. Each task returns a
+    ``fingerprints`` is a stored table of distinct values of ``fingerprint``. Each bucket gives a
     forest, so the edges grow with the fingerprints rather than with the close pairs.
     """
-    if not 0 <= radius < 32:
-        raise ValueError(f"The radius must be from 0 to 31, not {radius}")
-    masks = F.lit(key_masks(radius, fingerprints.count())).cast("array<bigint>")
-    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
-    keyed = fingerprints.withColumn("mask", F.explode(masks)).select("fingerprint", bucket)
-    crowded = checkpoint(keyed.groupBy("bucket").count().filter(F.col("count") > tile_size))
-
-    tiles = F.ceil(F.coalesce("count", F.lit(1)) / tile_size)
-    tile = F.pmod(F.xxhash64("fingerprint"), tiles)
-    cell = F.xxhash64("bucket", F.least(tile, "other_tile"), F.greatest(tile, "other_tile"))
-    cells = (
-        lookup_join(keyed, crowded, ["bucket"], "count", "left")
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .filter((tiles == 1) | (F.col("other_tile") != tile))
-        .select(cell.alias("cell"), "fingerprint")
-        .repartition("cell")
-        .sortWithinPartitions("cell", "fingerprint")
-    )
-    return map_partitions(cells, _forests, "src bigint, dst bigint", radius=radius).distinct()
+    if not 0 <= radius < max_bucket.bit_length():
+        raise ValueError(f"The radius must be from 0 to {max_bucket.bit_length() - 1}")
+    buckets = _bounded_buckets(fingerprints, radius, max_bucket).select("bucket", "fingerprint")
+    in_order = buckets.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
+    return map_partitions(in_order, _forests, "src bigint, dst bigint", radius=radius).distinct()
 
 
 def key_masks(radius: int, count: int) -> list[int]:
@@ -71,7 +60,13 @@ def key_masks(radius: int, count: int) -> list[int]:
         sum(1 << bit for bit in range(64) if bit % blocks not in left_out)
         for left_out in combinations(range(blocks), radius)
     ]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+    return _signed(masks)
+
+
+def longer_masks(mask: int, radius: int) -> list[int]:
+    """Masks of which one still matches two fingerprints within ``radius`` that ``mask`` matches."""
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    return _signed([mask % 2**64 | sum(free[block :: radius + 1]) for block in range(radius + 1)])
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
@@ -129,16 +124,42 @@ def close_pairs(
         yield places[found[rows]], blocks[found[rows]] * _LANES + columns
 
 
+def _bounded_buckets(fingerprints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
+    """Put every close pair into a common ``bucket``, without any holding over ``max_bucket``.
+
+    A crowded bucket is keyed again by more bits. That ends after a few passes, since a key that
+    leaves few bits free has room for only so many distinct fingerprints.
+    """
+    masks = F.lit(key_masks(radius, fingerprints.count())).cast("array<bigint>")
+    bucket = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    settled = []
+    while True:
+        keyed = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+        keyed = keyed.withColumn("bucket", bucket)
+        crowded = checkpoint(count_by(keyed, "bucket", "mask").filter(F.col("n") > max_bucket))
+        too_short = [row.mask for row in crowded.select("mask").distinct().collect()]
+        if not too_short:
+            return reduce(DataFrame.unionByName, settled, keyed)
+        settled.append(lookup_join(keyed, crowded, ["bucket", "mask"], "n", "left_anti"))
+        fingerprints = checkpoint(lookup_join(keyed, crowded, ["bucket", "mask"], "n", "left_semi"))
+        longer = json.dumps({mask: longer_masks(mask, radius) for mask in too_short})
+        masks = F.from_json(F.lit(longer), "map<string, array<bigint>>")[F.expr("string(mask)")]
+
+
+def _signed(values: list[int]) -> list[int]:
+    return np.array(values, np.uint64).view(np.int64).tolist()
+
+
 def _bits_of(words: np.ndarray) -> np.ndarray:
     as_bytes = words.astype("<u8").view(np.uint8).reshape(-1, 8)
     return np.unpackbits(as_bytes, axis=1, bitorder="little")
 
 
 def _forests(batches: Batches, radius: int) -> Batches:
-    """Link each fingerprint to the first one that it reaches within its cell."""
-    for cells, fingerprints in _whole_cells(batches):
-        root = np.arange(len(cells))
-        ends = np.searchsorted(cells, cells, "right")
+    """Link each fingerprint to the first one that it reaches within its bucket."""
+    for buckets, fingerprints in _whole_buckets(batches):
+        root = np.arange(len(buckets))
+        ends = np.searchsorted(buckets, buckets, "right")
         for left, right in close_pairs(fingerprints.view(np.uint64), ends, radius):
             while len(apart := np.flatnonzero(root[left] != root[right])):
                 left, right = root[left[apart]], root[right[apart]]
@@ -149,12 +170,12 @@ def _forests(batches: Batches, radius: int) -> Batches:
         yield pa.record_batch({"src": fingerprints[linked], "dst": fingerprints[root[linked]]})
 
 
-def _whole_cells(batches: Batches) -> Iterator[np.ndarray]:
-    """Sorted batches as arrays of cells and fingerprints, cut only between cells."""
+def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
+    """Sorted batches as arrays of buckets and fingerprints, cut only between buckets."""
     pending = np.empty((2, 0), np.int64)
     for batch in filter(len, batches):
-        pending = np.hstack([pending, np.stack([batch["cell"], batch["fingerprint"]])])
-        last_cell = np.searchsorted(pending[0], pending[0, -1])
-        yield pending[:, :last_cell]
-        pending = pending[:, last_cell:]
+        pending = np.hstack([pending, np.stack([batch["bucket"], batch["fingerprint"]])])
+        last_bucket = np.searchsorted(pending[0], pending[0, -1])
+        yield pending[:, :last_bucket]
+        pending = pending[:, last_bucket:]
     yield pending

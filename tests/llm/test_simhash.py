@@ -48,10 +48,10 @@ def test_short_and_tied_texts_have_the_defined_fingerprint(text):
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 7, 8, 31])
-def test_bit_planes_find_exactly_the_close_pairs_of_each_cell(radius):
+def test_bit_planes_find_exactly_the_close_pairs_of_each_bucket(radius):
     values = wandering_fingerprints(400)[:329] + [5, 5]
-    cell_ends = [1, 64, 128, 135, 331]
-    ends = np.repeat(cell_ends, np.diff([0, *cell_ends]))
+    bucket_ends = [1, 64, 128, 135, 331]
+    ends = np.repeat(bucket_ends, np.diff([0, *bucket_ends]))
     portions = close_pairs(np.array(values, np.uint64), ends, radius)
     assert [pair for portion in portions for pair in zip(*portion, strict=True)] == [
         (i, j)
@@ -69,12 +69,13 @@ def test_some_mask_avoids_any_three_bits(count, masks):
         assert any(key & flipped == 0 for key in keys)
 
 
-@pytest.mark.parametrize("tile_size", [16, 4096])
-def test_cutting_buckets_into_tiles_loses_no_link(spark, tile_size):
-    values = wandering_fingerprints(700)
+@pytest.mark.parametrize("max_bucket", [16, 4096])
+def test_dividing_crowded_buckets_loses_no_link(spark, max_bucket):
+    # Near copies of one text differ in the same few bits, and so crowd many keys.
+    values = list({*wandering_fingerprints(700), *(no << 7 for no in range(64))})
     signed = [(value,) for value in np.array(values, np.uint64).view(np.int64).tolist()]
     fingerprints = spark.createDataFrame(signed, "fingerprint bigint")
-    links = rows_of(spanning_links(fingerprints, 3, tile_size))
+    links = rows_of(spanning_links(fingerprints, 3, max_bucket))
     close = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 3]
     unsigned = [(a % 2**64, b % 2**64) for a, b in links]
     assert plain_groups(values, unsigned) == plain_groups(values, close)
