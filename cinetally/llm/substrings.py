@@ -58,7 +58,8 @@ def remove_duplicate_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     def partners(rows: DataFrame) -> DataFrame:
         return _partners(map_partitions(rows, _postings, _POSTINGS, window_words=window_words))
 
-    by_seed = checkpoint(partners(texts).distinct())
+    # Which holders pair up within a task depends on their order, and a retry must pair them alike.
+    by_seed = checkpoint(partners(texts.sortWithinPartitions("doc_key")).distinct())
     crowded = by_seed.filter("crowded").groupBy("doc_key").agg(F.collect_set("block"))
     by_window = partners(texts.join(crowded.hint("merge"), "doc_key"))
     # A posting is the partner of at most a few others, so these lists grow only with a document.
