@@ -23,6 +23,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.functions.evaluation import computed_once
 from cinetally.llm.documents import keyed_rows, row_key, text_or_empty
 from cinetally.operators.joins import fits_broadcast, lookup_join
 from cinetally.sources.scratch import checkpoint
@@ -30,6 +31,8 @@ from cinetally.sources.scratch import checkpoint
 # Window sizes in word pairs. They are odd, so that no bit's vote can tie.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 
+_READS_PER_STEP = 21
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -192,20 +195,25 @@ def _fingerprinted_windows(texts: DataFrame, keys: Sequence[str], max_size: int)
     """
     last_start = F.size("pairs") - F.col("size")
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
-    windows, kept = texts.withColumn("start", F.explode(starts)), [*keys, "size", "start"]
-    terms = [
-        (0, f"coalesce(if({i} < size, get(pairs, start + {i}), null), {-(i % 2)}L)")
-        for i in range((1 << max_size.bit_length()) - 1)
-    ]
-    while len(terms) > 1:
-        sums = [f"{sql} AS sum_{i}" for i, (_, sql) in enumerate(terms)]
-        windows = windows.selectExpr(*kept, *sums)
-        terms = _adder_layer([(weight, f"sum_{i}") for i, (weight, _) in enumerate(terms)])
-    return windows.selectExpr(*kept, f"{terms[0][1]} AS fingerprint")
+    kept = [*keys, "size", "start"]
+    windows = texts.withColumn("start", F.explode(starts))
+    windows = windows.selectExpr(*kept, "slice(pairs, start + 1, size) AS hashes")
+    inputs, terms = range((1 << max_size.bit_length()) - 1), []
+    for first in inputs[::_READS_PER_STEP]:
+        reads = inputs[first : first + _READS_PER_STEP]
+        layer = terms + [(0, f"coalesce(get(hashes, {i}), {-(i % 2)}L)") for i in reads]
+        while layer != terms:
+            sums = [f"{sql} AS sum_{i}" for i, (_, sql) in enumerate(layer)]
+            windows = windows.selectExpr(*kept, "hashes", *sums)
+            terms = sorted((weight, f"sum_{i}") for i, (weight, _) in enumerate(layer))
+            layer = _adder_layer(terms)
+        # This ends a generated method. One for all steps would be too long for the JVM to compile.
+        windows = windows.select(computed_once(F.struct("*")).alias("step")).select("step.*")
+    return windows.selectExpr(*kept, f"{terms[-1][1]} AS fingerprint")
 
 
 def _adder_layer(terms: Sequence[tuple[int, str]]) -> list[tuple[int, str]]:
-    """Add up threes of terms with the same weight, and leave out a finished lowest digit."""
+    """Replace every three terms of the same weight by their sum and their carry."""
     added = []
     for weight in sorted({weight for weight, _ in terms}):
         names = [name for own, name in terms if own == weight]
@@ -214,8 +222,7 @@ def _adder_layer(terms: Sequence[tuple[int, str]]) -> list[tuple[int, str]]:
             added.append((weight, f"{a} ^ {b} ^ {c}"))
             added.append((weight + 1, f"({a} & {b}) | ({c} & ({a} | {b}))"))
         added += [(weight, name) for name in names]
-    added.sort(key=lambda term: term[0])
-    return added[1:] if added[0][0] < added[1][0] else added
+    return added
 
 
 def _verified(suspects: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
