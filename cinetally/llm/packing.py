@@ -9,15 +9,16 @@ only on the rows, not on their order or partitioning, so a lost task is redone a
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.llm.tasks import map_tuples
-from cinetally.llm.tokens import BYTES_PER_ID, default_tokenizer_path, packed_ids, text_encoder
+from cinetally.llm.tasks import Batches, batching, map_partitions, map_tuples
+from cinetally.llm.tokens import BYTES_PER_ID, TextEncoder, default_tokenizer_path, packed_ids
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -82,14 +83,9 @@ def pack_documents(
     """
     if min(sequence_tokens, open_bins, docs_per_shard) < 1:
         raise ValueError("The sequence length, open bins and shard size must be positive")
-    pieces = map_tuples(
-        docs.select("doc_id", "text"),
-        _pieces,
-        _PIECE,
-        definition=Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8"),
-        capacity=sequence_tokens,
-        end_id=end_id,
-    )
+    definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    cut = partial(_pieces, definition=definition, capacity=sequence_tokens, end_id=end_id)
+    pieces = map_partitions(docs.select("doc_id", "text"), batching(cut, _PIECE), _PIECE)
     shards = max(1, math.ceil(docs.count() / docs_per_shard))
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)).alias("shard")
     dealt = pieces.select(shard, "*").repartition("shard")
@@ -118,10 +114,11 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def _pieces(rows: Iterable[tuple], definition: str, capacity: int, end_id: int) -> Iterator[tuple]:
-    encode, marker = text_encoder(definition), packed_ids([end_id])
-    for doc_id, text in rows:
-        ids = encode(text or "") + marker
+def _pieces(batches: Batches, definition: str, capacity: int, end_id: int) -> Iterator[tuple]:
+    encode, marker = TextEncoder(definition), packed_ids([end_id])
+    encoded = (zip(b["doc_id"].to_pylist(), encode(b["text"]), strict=True) for b in batches)
+    for doc_id, text_ids in chain.from_iterable(encoded):
+        ids = text_ids + marker
         total = len(ids) // BYTES_PER_ID
         for piece, end in enumerate(range(total % capacity or capacity, total + 1, capacity)):
             start = max(end - capacity, 0)

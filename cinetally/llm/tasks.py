@@ -33,14 +33,22 @@ def map_tuples(
     rows: DataFrame, routine: Callable[..., Iterable[tuple]], schema: str, **arguments: object
 ) -> DataFrame:
     """Like :func:`map_partitions`, for a routine that reads and yields a stream of tuples."""
+    run = batching(lambda batches: routine(tuples_of(batches), **arguments), schema)
+    return map_partitions(rows, run, schema)
+
+
+def batching(
+    routine: Callable[[Batches], Iterable[tuple]], schema: str
+) -> Callable[[Batches], Batches]:
+    """Turn a routine that yields tuples into one that yields Arrow batches of that schema."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        results = iter(routine(tuples_of(batches), **arguments))
+        results = iter(routine(batches))
         while chunk := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(map(list, zip(*chunk, strict=True))), schema=arrow_schema)
 
-    return map_partitions(rows, run, schema)
+    return run
 
 
 def map_text(text: Column, routine: Callable[[str], object], return_type: str) -> Column:

@@ -3,11 +3,15 @@
 import os
 import re
 import struct
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from itertools import compress, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -17,21 +21,25 @@ BYTES_PER_ID = 4
 _PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# No match of that pattern reaches across the start of such a space.
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
+# Libraries disagree on the class of code points that Unicode has only lately assigned.
+_UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+# The bytes that white space can start with in UTF-8, and the ASCII letters.
+_SPACE_STARTS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Byte-level vocabularies write the unprintable bytes as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = "".join(
-    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
-)
-_MAX_CACHED_WORDS = 400_000
-_MAX_CACHED_LENGTH = 40
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
+# These bytes never occur in UTF-8, so no merge crosses them. They end a pre-token and a word.
+_PRE_TOKEN_END, _WORD_END = b"\xfe", b"\xff"
+_WORDS_PER_CALL = 32
+_TEXTS_AT_ONCE = 256
 
 
 def default_tokenizer_path() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"Set TOKENIZER_DIR to the folder of {DEFAULT_TOKENIZER}, or name a file")
+        raise RuntimeError(f"Name a tokenizer file, or set TOKENIZER_DIR for {DEFAULT_TOKENIZER}")
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
@@ -40,70 +48,96 @@ def packed_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(definition: str) -> Callable[[str], bytes]:
-    """A function from a text to its :func:`packed_ids`, given the content of a tokenizer file.
+class TextEncoder:
+    """Gives the :func:`packed_ids` of texts, without special tokens, truncation or padding.
 
-    It adds no special tokens and neither truncates nor pads. A plain byte-level BPE encodes each
-    word on its own, so for it the ids of recent words are remembered, which gives the same ids
-    several times faster.
+    A plain byte-level BPE encodes each word on its own. For it, every distinct word of a batch is
+    merged only once, which gives the same ids several times faster.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if _encodes_words_alone(tokenizer):
-        return _WordIds(tokenizer).encode
-    return partial(_encode_whole, tokenizer)
-
-
-class _WordIds(dict):
-    """The ids of each word together with the space before it. It starts afresh when full."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer = tokenizer
-        self._model = tokenizer.model
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        first, *others = _SPACE_BEFORE_WORD.split(text)
-        if any(token in text for token in self._added):
-            rest = (_encode_whole(self._tokenizer, f" {word}") for word in others)
-        else:
-            rest = map(self.__getitem__, others)
-        return _encode_whole(self._tokenizer, first) + b"".join(rest)
-
-    def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
-            ids = self._merged(f" {word}")
-        elif word.replace("\n", "").isprintable():
-            head, *tail = _PRE_TOKEN.findall(f" {word}")
-            ids = self[head[1:]] if head[1:].isalpha() else self._merged(head)
-            ids += b"".join(map(self._merged, tail))
-        else:
-            # Libraries disagree on code points that are new to Unicode, so the tokenizer decides.
-            ids = _encode_whole(self._tokenizer, f" {word}")
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= _MAX_CACHED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def _merged(self, pre_token: str) -> bytes:
-        spelt = pre_token.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return packed_ids([token.id for token in self._model.tokenize(spelt)])
-
-
-def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
-    return packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        special = [_UNASSIGNED, *map(re.escape, added)]
+        self._needs_whole_text = "|".join(special) if _merges_words_alone(self._tokenizer) else ""
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, with null read as the empty text."""
+        texts = texts.fill_null("")
+        is_whole = pc.match_substring_regex(texts, self._needs_whole_text).to_pylist()
+        by_word = self._encode_by_word(compress(texts, (not flag for flag in is_whole)))
+        for text, flag in zip(texts, is_whole, strict=True):
+            yield self._encode_whole(text.as_py()) if flag else next(by_word)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_by_word(self, texts: Iterator[pa.StringScalar]) -> Iterator[bytes]:
+        parts = []
+        while some := [text.as_buffer() for text in islice(texts, _TEXTS_AT_ONCE)]:
+            parts.append(_split_words(some))
+        coded = pa.chunked_array([part.values for part in parts]).dictionary_encode()
+        coded = coded.combine_chunks()
+        word_ids, done = self._word_ids(coded.dictionary), 0
+        for part in parts:
+            each_word = word_ids.take(coded.indices.slice(done, len(part.values)))
+            each_text = pa.ListArray.from_arrays(part.offsets, each_word)
+            yield from pc.binary_join(each_text, b"").to_pylist()
+            done += len(part.values)
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Several words are merged in one call, between separators."""
+        chunks = [np.empty(0, "<u4")]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = map(_mark_pre_tokens, words.slice(start, _WORDS_PER_CALL).to_pylist())
+            marked = np.frombuffer(_WORD_END.join(some) + _WORD_END, np.uint8)
+            tokens = self._model.tokenize(_SPELLING[marked].tobytes().decode("utf-16-le"))
+            chunks.append(np.array([token.id for token in tokens], "<u4"))
+        ids = np.concatenate(chunks)
+        ids = ids[ids != self._model.token_to_id(_PRE_TOKEN_END.decode("latin-1"))]
+        is_end = ids == self._model.token_to_id(_WORD_END.decode("latin-1"))
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        return _cut(ids[~is_end], np.append(0, ends) * BYTES_PER_ID)
+
+
+def _mark_pre_tokens(word: bytes) -> bytes:
+    if word.removeprefix(b" ").isalpha():
+        return word
+    return _PRE_TOKEN_END.join(map(str.encode, _PRE_TOKEN.findall(word.decode())))
+
+
+def _split_words(texts: Sequence[pa.Buffer]) -> pa.ListArray:
+    """Cut texts where a pre-token always ends: after ASCII letters, and before a word's space."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    text_starts = np.cumsum([0, *map(len, texts)])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & ~_SPACE_STARTS[data[1:]]
+    is_cut[text_starts - 1] = False
+    is_letter = _LETTERS[data]
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return pa.ListArray.from_arrays(cuts.searchsorted(text_starts), _cut(data, cuts))
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between consecutive offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _merges_words_alone(tokenizer: Tokenizer) -> bool:
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    separators = set((_PRE_TOKEN_END + _WORD_END).decode("latin-1"))
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        and isinstance(model, BPE)
+        and not (model.ignore_merges or model.end_of_word_suffix or model.continuing_subword_prefix)
+        and separators == {t for t in tokenizer.get_vocab() if not separators.isdisjoint(t)}
     )

@@ -1,12 +1,12 @@
 """Tokenizing against the plain tokenizer, and packing by round trip and against a naive packer."""
 
 import math
-import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from cinetally.llm.packing import BestFit, assemble_sequences, pack_documents
 from cinetally.llm.queries import packed_pieces
-from cinetally.llm.tokens import default_tokenizer_path, packed_ids, text_encoder
+from cinetally.llm.tokens import TextEncoder, default_tokenizer_path, packed_ids
 from tests.helpers import rows_of
 from tests.llm.corpus import docs_of, odd_rows, stored
 
@@ -29,19 +29,26 @@ def plain_ids():
 
 @pytest.fixture(scope="module")
 def encode():
-    return text_encoder(Path(default_tokenizer_path()).read_text(encoding="utf-8"))
+    return TextEncoder(Path(default_tokenizer_path()).read_text(encoding="utf-8"))
 
 
-@settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")).map("".join))
-def test_remembering_words_changes_no_id(plain_ids, encode, text):
-    assert encode(text) == packed_ids(plain_ids(text))
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_merging_each_word_once_changes_no_id(plain_ids, encode, texts):
+    assert list(encode(pa.array(texts, pa.string()))) == [packed_ids(plain_ids(t)) for t in texts]
+
+
+def test_every_character_is_split_as_the_tokenizer_splits_it(plain_ids, encode):
+    characters = map(chr, [*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x33000, 7)])
+    texts = [f"a{c}'s {c} {c}{c}1  {c}\n\n{c}." for c in characters]
+    assert list(encode(pa.array(texts))) == [packed_ids(plain_ids(text)) for text in texts]
 
 
 def test_other_kinds_of_tokenizer_see_the_whole_text():
     path = Path(default_tokenizer_path()).with_name("word_bpe_49k.json")
     expected = Tokenizer.from_file(str(path)).encode("A  Harbor's", add_special_tokens=False).ids
-    assert text_encoder(path.read_text(encoding="utf-8"))("A  Harbor's") == packed_ids(expected)
+    encode = TextEncoder(path.read_text(encoding="utf-8"))
+    assert list(encode(pa.array(["A  Harbor's"]))) == [packed_ids(expected)]
 
 
 @settings(deadline=None, database=None)
