@@ -88,7 +88,9 @@ def pack_documents(
     pieces = map_partitions(docs.select("doc_id", "text"), batching(cut, _PIECE), _PIECE)
     shards = max(1, math.ceil(docs.count() / docs_per_shard))
     shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)).alias("shard")
-    dealt = pieces.select(shard, "*").repartition("shard")
+    # Dealing the shards out in turn loads the tasks more evenly than hashing them would.
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = pieces.select(shard, "*").repartitionById(tasks, F.col("shard").cast("int"))
     return map_tuples(
         dealt.sortWithinPartitions("shard", "doc_id", "piece", "start", "ids"),
         _placed,
