@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.functions.evaluation import computed_once
@@ -56,21 +56,25 @@ def find_leaks(
 ) -> DataFrame:
     """One row per leaked passage: ``row_key, item_id, start_word, end_word, similarity``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words count from 0 and the end is exclusive.
+    ``benchmark`` has ``item_id`` and ``text``. Words count from 0 and the end is exclusive. A span
+    that is shifted by a word often matches too, so of overlapping neighbours only the best counts.
     """
-    items = checkpoint(_items(benchmark, search.shingle_words))
-    hits = _near_windows(docs, items, search)
-    places = F.collect_set(F.struct("item_key", "start_word", "n_words")).alias("places")
-    candidates = checkpoint(hits.groupBy("row_key").agg(places))
-    suspects = lookup_join(docs.select(row_key(), "text"), candidates, ["row_key"])
-    return _verified(suspects, items, search)
+    in_order = Window.partitionBy("row_key", "item_key").orderBy("start_word", "end_word")
+    before, after = (shift(F.struct("*")).over(in_order) for shift in (F.lag, F.lead))
+    return (
+        _matching_spans(docs, benchmark, search)
+        .withColumns({"before": before, "after": after})
+        .filter("(before.end_word > start_word AND before.similarity >= similarity) IS NOT TRUE")
+        .filter("(after.start_word < end_word AND after.similarity > similarity) IS NOT TRUE")
+        .drop("item_key", "before", "after")
+    )
 
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """Per row: ``doc_id, contaminated``, the leaked ``item_ids`` and the best ``similarity``."""
-    leaks = find_leaks(docs, benchmark, search).groupBy("row_key")
+    leaks = _matching_spans(docs, benchmark, search).groupBy("row_key")
     found = leaks.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("similarity").alias("similarity"),
@@ -87,7 +91,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
-    leaking = checkpoint(find_leaks(docs, benchmark, search).select("row_key").distinct())
+    leaking = checkpoint(_matching_spans(docs, benchmark, search).select("row_key").distinct())
     return lookup_join(keyed_rows(docs), leaking, ["row_key"], how="left_anti").select("row.*")
 
 
@@ -124,6 +128,15 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int
     return met.filter(F.expr("bit_count(fingerprint ^ indexed_fingerprint)") <= radius)
 
 
+def _matching_spans(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    items = checkpoint(_items(benchmark, search.shingle_words))
+    hits = _near_windows(docs, items, search)
+    places = F.collect_set(F.struct("item_key", "start_word", "n_words")).alias("places")
+    candidates = checkpoint(hits.groupBy("row_key").agg(places))
+    suspects = lookup_join(docs.select(row_key(), "text"), candidates, ["row_key"])
+    return _verified(suspects, items, search)
+
+
 def _stride(size: int) -> int:
     return max(1, size // 5)
 
@@ -259,5 +272,5 @@ def _verified(suspects: DataFrame, items: DataFrame, search: LeakSearch) -> Data
         compared.groupBy(*span)
         .agg(F.max("item_id").alias("item_id"), similarity.alias("similarity"))
         .filter(F.col("similarity") >= search.min_similarity)
-        .select("row_key", "item_id", "start_word", "end_word", "similarity")
+        .select("row_key", "item_key", "item_id", "start_word", "end_word", "similarity")
     )

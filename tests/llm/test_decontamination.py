@@ -131,6 +131,12 @@ def test_odd_rows_are_judged_by_their_own_text(spark, monkeypatch, salted):
         assert_same_rows(rows_of(flag_contamination(docs, benchmark_of(spark, items))), expected)
 
 
+def test_each_copy_in_a_document_is_one_span(spark):
+    docs = docs_of(spark, [(1, f"{prose(1, 7)} {ITEM} {ITEM} {prose(2, 9)}")])
+    leaks = find_leaks(docs, benchmark_of(spark, [(None, ITEM)])).drop("row_key")
+    assert_same_rows(rows_of(leaks), [(None, 7, 27, 1.0), (None, 27, 47, 1.0)])
+
+
 def test_an_empty_table_on_either_side_gives_no_leak(spark):
     assert rows_of(find_leaks(docs_of(spark, []), benchmark_of(spark, [(1, ITEM)]))) == []
     flags = flag_contamination(docs_of(spark, [(1, ITEM)]), benchmark_of(spark, []))
