@@ -10,10 +10,11 @@
    similarity of its shingles with the item's reaches the threshold. A shingle weighs less the more
    items hold it, so the instructions that a benchmark repeats do not make a leak on their own.
 
-Words are runs of letters and digits, in lower case. A null or empty text has none, and an item
-with fewer words than one shingle matches nothing. Items with the same words count as one, under
-their smallest id. Every document row is judged by its own whole text, also if its id is null or
-repeated, and columns other than ``doc_id`` and ``text`` play no part.
+Words are runs of letters and digits in either case, or single Chinese and Japanese characters. A
+null or empty text has none, and an item with fewer words than one shingle matches nothing. Items
+with the same words count as one, under their smallest id. Every document row is judged by its own
+whole text, also if its id is null or repeated. Columns other than ``doc_id`` and ``text`` play no
+part, and if either table is empty there is no leak.
 """
 
 from collections.abc import Sequence
@@ -32,6 +33,7 @@ from cinetally.sources.scratch import checkpoint
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 
 _READS_PER_STEP = 21
+_WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿]"
 
 
 @dataclass(frozen=True)
@@ -142,8 +144,8 @@ def _stride(size: int) -> int:
 
 
 def _words() -> Column:
-    word = F.lit(r"[\p{L}\p{M}\p{N}]+")
-    return F.regexp_extract_all(F.lower(text_or_empty()), word, 0).alias("words")
+    # Upper case also matches "Straße" with "STRASSE", which lower case would keep apart.
+    return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(_WORD), 0).alias("words")
 
 
 def _word_pairs() -> Column:

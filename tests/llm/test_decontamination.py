@@ -137,6 +137,13 @@ def test_each_copy_in_a_document_is_one_span(spark):
     assert_same_rows(rows_of(leaks), [(None, 7, 27, 1.0), (None, 27, 47, 1.0)])
 
 
+def test_shouted_and_unspaced_copies_are_found(spark):
+    items = [(1, "Die Straße ist groß und weiß."), (2, "東京の夜は長いですか")]
+    docs = [(no, f"前{text.upper()}後") for no, text in items]
+    leaks = find_leaks(docs_of(spark, docs), benchmark_of(spark, items))
+    assert rows_of(leaks.select("row_key.doc_id", "item_id")) == [(1, 1), (2, 2)]
+
+
 def test_an_empty_table_on_either_side_gives_no_leak(spark):
     assert rows_of(find_leaks(docs_of(spark, []), benchmark_of(spark, [(1, ITEM)]))) == []
     flags = flag_contamination(docs_of(spark, [(1, ITEM)]), benchmark_of(spark, []))
