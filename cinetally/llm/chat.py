@@ -12,7 +12,7 @@ the events of a conversation, and ``kind`` says what one does to its turn:
 An event that finds no message to change starts one. A null text is empty, a null role keeps the
 message's role or else is empty, a null turn comes last, and null ids form one conversation. An
 event that is logged twice under its ``seq`` counts once. Events without a ``seq`` come first in
-their turn and all count. Ties are ordered by kind, role and text.
+their turn and all count. Ties are ordered by kind, role and text. An empty log gives no rows.
 """
 
 import hashlib

@@ -3,7 +3,8 @@
 A rolling gear hash decides where chunks end, so an edit changes only the chunks around it. A
 fingerprint is the set of chunk digests, each with its chunk's length. These are column
 expressions, so every row gets its own result whatever else its table holds. A null text counts as
-empty, and the empty text has the empty fingerprint.
+empty, and the empty text has the empty fingerprint. A fingerprint grows with its text, however
+long, and an empty table gives no rows.
 """
 
 from collections.abc import Iterator

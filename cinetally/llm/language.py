@@ -6,9 +6,10 @@ Expectation-maximisation then finds the proportions that explain the segments be
 the mixture one by one, for as long as each raises the likelihood by more than a penalty. A uniform
 component competes with them, and takes up gibberish and scripts that were never learned.
 
-Only the text enters a prediction, so every row gets its own result whatever else its table holds.
-A text that is null or has no letter is ``und`` with score 0, and so is any text if nothing could
-be learned. Ties go to the language that sorts first.
+Only the text enters a prediction, and all of it, so every row gets its own result whatever else its
+table holds. A text that is null or has no letter is ``und`` with score 0, and so is any text if
+nothing could be learned, as from an empty table. Repeated rows are learned from each time. Ties go
+to the language that sorts first.
 """
 
 import math

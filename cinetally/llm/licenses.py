@@ -8,7 +8,7 @@ the template.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. A null
 or empty text has none. Every row is judged by its own whole text, also if its id is null or
-repeated, and columns other than ``doc_id`` and ``text`` play no part.
+repeated, and columns other than ``doc_id`` and ``text`` play no part. An empty table gives no rows.
 """
 
 from collections.abc import Sequence

@@ -3,7 +3,8 @@
 A document is its token ids and an end marker, so a null or empty text is the marker alone. Only a
 document that no sequence could hold is cut. Every row is packed, also if its id is null or the
 row is repeated, and columns other than ``doc_id`` and ``text`` play no part. The result depends
-only on the rows, not on their order or partitioning, so a lost task is redone alike.
+only on the rows, not on their order or partitioning, so a lost task is redone alike. An empty
+table gives no sequences.
 """
 
 import math

@@ -5,7 +5,7 @@ Besides, every long token goes through a battery of randomness tests. Those that
 ordinary text of their length would are reported too, at a set false-discovery rate per document.
 
 The functions work on one whole text at a time, so every row gets its own result whatever else its
-table holds. A null or empty text has no secrets and stays as it is.
+table holds. A null or empty text has no secrets and stays as it is, and so does an empty table.
 """
 
 import re

@@ -3,7 +3,7 @@
 A text's words are split at ASCII white space, with A to Z in lower case. A text with fewer words
 than a shingle is one shingle. One without words, null included, has the fingerprint zero and is
 linked like any other. Every row is fingerprinted by its own whole text, also if its id is null or
-repeated, and columns other than ``doc_id`` and ``text`` play no part.
+repeated, and columns other than ``doc_id`` and ``text`` play no part. An empty table gives no rows.
 """
 
 from functools import partial

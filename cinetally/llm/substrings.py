@@ -11,7 +11,8 @@ for each window a document gets just the neighbouring holder as a reference.
 
 Words are split at ASCII white space and compared unchanged; a null text has none. Rows with a null
 or repeated id are documents of their own, except that rows equal in both id and text are one
-document listed twice: each gets that document's result. Other columns play no part.
+document listed twice: each gets that document's result. Texts of any length are parsed whole,
+other columns play no part, and an empty table gives no rows.
 """
 
 from collections import defaultdict

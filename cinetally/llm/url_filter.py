@@ -7,7 +7,7 @@ inherits most of its estimate, and one with many is judged by its own.
 
 A url that is null or lacks ``://`` has the empty host and path, fits no rule, and shares one
 reputation with all such urls. Every row gets a verdict, also if its id is null or the row is
-repeated, and columns other than those named play no part.
+repeated, and columns other than those named play no part. An empty table gives no rows.
 """
 
 from collections.abc import Sequence
