@@ -1,6 +1,7 @@
 """Running this subpackage's Python routines inside Spark tasks, on Arrow batches.
 
 Their code travels with the tasks, so executors need its dependencies but not the package itself.
+A session that sets no limit on the bytes of an Arrow batch is given one; no result depends on it.
 """
 
 import sys
@@ -10,7 +11,7 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,13 +20,15 @@ Batches = Iterator[pa.RecordBatch]
 
 # Python objects take several times the memory of Arrow's, so only this many rows exist at once.
 _ROWS_AT_ONCE = 512
+# A batch is copied several times outside the JVM's heap, and long texts fill Spark's usual 64 MB.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def map_partitions(
     rows: DataFrame, routine: Callable[..., Batches], schema: str, **arguments: object
 ) -> DataFrame:
     """Call ``routine(batches, **arguments)`` on the Arrow batches of each partition."""
-    _ship_with_tasks()
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(partial(routine, **arguments), schema)
 
 
@@ -60,7 +63,7 @@ def map_text(text: Column, routine: Callable[[str], object], return_type: str) -
         arrays = [pa.array(values, arrow_type) for values in results]
         return pa.chunked_array(arrays, arrow_type).combine_chunks()
 
-    _ship_with_tasks()
+    _prepare(SparkSession.active())
     return F.arrow_udf(run, return_type)(text)
 
 
@@ -75,5 +78,7 @@ def _slices(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBat
     return (rows.slice(start, _ROWS_AT_ONCE) for start in range(0, len(rows), _ROWS_AT_ONCE))
 
 
-def _ship_with_tasks() -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

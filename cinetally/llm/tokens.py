@@ -4,7 +4,6 @@ import os
 import re
 import struct
 from collections.abc import Iterator, Sequence
-from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ _SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
 # These bytes never occur in UTF-8, so no merge crosses them. They end a pre-token and a word.
 _PRE_TOKEN_END, _WORD_END = b"\xfe", b"\xff"
 _WORDS_PER_CALL = 32
-_TEXTS_AT_ONCE = 256
+_MAX_KNOWN_WORDS = 500_000
 
 
 def default_tokenizer_path() -> str:
@@ -51,8 +50,8 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 class TextEncoder:
     """Gives the :func:`packed_ids` of texts, without special tokens, truncation or padding.
 
-    A plain byte-level BPE encodes each word on its own. For it, every distinct word of a batch is
-    merged only once, which gives the same ids several times faster.
+    A plain byte-level BPE encodes each word on its own. For it, the ids of recent words are
+    remembered, which gives the same ids several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -60,6 +59,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         special = [_UNASSIGNED, *map(re.escape, added)]
         self._needs_whole_text = "|".join(special) if _merges_words_alone(self._tokenizer) else ""
@@ -67,26 +67,25 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, with null read as the empty text."""
         texts = texts.fill_null("")
-        is_whole = pc.match_substring_regex(texts, self._needs_whole_text).to_pylist()
-        by_word = self._encode_by_word(compress(texts, (not flag for flag in is_whole)))
-        for text, flag in zip(texts, is_whole, strict=True):
-            yield self._encode_whole(text.as_py()) if flag else next(by_word)
+        is_whole = pc.match_substring_regex(texts, self._needs_whole_text)
+        by_word = iter(self._encode_by_word(texts.filter(pc.invert(is_whole))))
+        for text, flag in zip(texts, is_whole.to_pylist(), strict=True):
+            yield self._encode_whole(text.as_py()) if flag else next(by_word).as_py()
 
     def _encode_whole(self, text: str) -> bytes:
         return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_by_word(self, texts: Iterator[pa.StringScalar]) -> Iterator[bytes]:
-        parts = []
-        while some := [text.as_buffer() for text in islice(texts, _TEXTS_AT_ONCE)]:
-            parts.append(_split_words(some))
-        coded = pa.chunked_array([part.values for part in parts]).dictionary_encode()
-        coded = coded.combine_chunks()
-        word_ids, done = self._word_ids(coded.dictionary), 0
-        for part in parts:
-            each_word = word_ids.take(coded.indices.slice(done, len(part.values)))
-            each_text = pa.ListArray.from_arrays(part.offsets, each_word)
-            yield from pc.binary_join(each_text, b"").to_pylist()
-            done += len(part.values)
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        if len(self._known_words) > _MAX_KNOWN_WORDS:
+            self._known_words = self._known_ids = pa.array([], pa.binary())
+        words = _split_words([text.as_buffer() for text in texts])
+        coded = pa.concat_arrays([self._known_words, words.values]).dictionary_encode()
+        known = len(self._known_words)
+        new_ids = self._word_ids(coded.dictionary.slice(known))
+        self._known_words = coded.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        each_word = self._known_ids.take(coded.indices.slice(known))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, each_word), b"")
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         """The packed ids of each word. Several words are merged in one call, between separators."""
