@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.evaluation import computed_once
 from cinetally.llm.documents import keyed_rows, row_key, text_or_empty
-from cinetally.operators.joins import fits_broadcast, lookup_join
+from cinetally.operators.joins import fits_broadcast, lookup_join, sparse_join
 from cinetally.sources.scratch import checkpoint
 
 # Window sizes in word pairs. They are odd, so that no bit's vote can tie.
@@ -94,7 +94,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no benchmark item."""
     leaking = checkpoint(_matching_spans(docs, benchmark, search).select("row_key").distinct())
-    return lookup_join(keyed_rows(docs), leaking, ["row_key"], how="left_anti").select("row.*")
+    return sparse_join(keyed_rows(docs), leaking, ["row_key"], how="left_anti").select("row.*")
 
 
 def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int) -> DataFrame:
@@ -135,7 +135,7 @@ def _matching_spans(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -
     hits = _near_windows(docs, items, search)
     places = F.collect_set(F.struct("item_key", "start_word", "n_words")).alias("places")
     candidates = checkpoint(hits.groupBy("row_key").agg(places))
-    suspects = lookup_join(docs.select(row_key(), "text"), candidates, ["row_key"])
+    suspects = sparse_join(docs.select(row_key(), "text"), candidates, ["row_key"])
     return _verified(suspects, items, search)
 
 

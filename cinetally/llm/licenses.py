@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cinetally.functions.evaluation import computed_once
 from cinetally.llm.documents import ascii_lower, row_key, text_or_empty
 from cinetally.llm.license_templates import TEMPLATES
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.joins import lookup_join, sparse_join
 from cinetally.sources.scratch import checkpoint
 
 GRAM_WORDS = 3
@@ -65,7 +65,7 @@ def find_license_spans(
     )
     spans = F.collect_set(F.struct("template", "start_word", "end_word")).alias("spans")
     candidates = checkpoint(_merged_diagonals(votes).groupBy("row_key").agg(spans))
-    return _verified(lookup_join(docs.select(row_key(), "text"), candidates, ["row_key"]), known)
+    return _verified(sparse_join(docs.select(row_key(), "text"), candidates, ["row_key"]), known)
 
 
 def _words() -> Column:

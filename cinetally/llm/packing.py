@@ -2,9 +2,9 @@
 
 A document is its token ids and an end marker, so a null or empty text is the marker alone. Only a
 document that no sequence could hold is cut. Every row is packed, also if its id is null or the
-row is repeated, and columns other than ``doc_id`` and ``text`` play no part. The result depends
-only on the rows, not on their order or partitioning, so a lost task is redone alike. An empty
-table gives no sequences.
+row is repeated, and columns other than ``doc_id`` and ``text`` play no part. The result does not
+depend on the order of the rows, so a lost task is redone alike. Their partitioning matters only
+where one id has more rows than a shard. An empty table gives no sequences.
 """
 
 import math
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm.tasks import Batches, batching, map_partitions, map_tuples
 from cinetally.llm.tokens import BYTES_PER_ID, TextEncoder, default_tokenizer_path, packed_ids
+from cinetally.operators.joins import hot_keys, with_task_count
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -88,10 +89,11 @@ def pack_documents(
     cut = partial(_pieces, definition=definition, capacity=sequence_tokens, end_id=end_id)
     pieces = map_partitions(docs.select("doc_id", "text"), batching(cut, _PIECE), _PIECE)
     shards = max(1, math.ceil(docs.count() / docs_per_shard))
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)).alias("shard")
+    crowded_ids = hot_keys(docs.groupBy("doc_id").count(), ["doc_id"], "count", docs_per_shard)
+    sharded = _with_shard(pieces, crowded_ids, shards)
     # Dealing the shards out in turn loads the tasks more evenly than hashing them would.
     tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = pieces.select(shard, "*").repartitionById(tasks, F.col("shard").cast("int"))
+    dealt = sharded.repartitionById(tasks, F.col("shard").cast("int"))
     return map_tuples(
         dealt.sortWithinPartitions("shard", "doc_id", "piece", "start", "ids"),
         _placed,
@@ -128,6 +130,13 @@ def _pieces(batches: Batches, definition: str, capacity: int, end_id: int) -> It
             yield doc_id, piece, start, end - start, ids[start * BYTES_PER_ID : end * BYTES_PER_ID]
 
 
+def _with_shard(pieces: DataFrame, crowded_ids: DataFrame, shards: int) -> DataFrame:
+    """Choose each piece's ``shard`` by its content; masses of repeats are parted by partition."""
+    origin = F.when(F.col("tasks") > 1, F.spark_partition_id())
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids", origin), F.lit(shards)).alias("shard")
+    return with_task_count(pieces, crowded_ids, ["doc_id"]).select(shard, *pieces.columns)
+
+
 def _placed(rows: Iterable[tuple], capacity: int, open_bins: int, shards: int) -> Iterator[tuple]:
     for shard, pieces in groupby(rows, itemgetter(0)):
         bins = BestFit(capacity, open_bins)

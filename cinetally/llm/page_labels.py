@@ -18,9 +18,9 @@ def label_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFra
     its outcome is null if it has no text or none of them has a label.
     """
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
+    judged = checkpoint(labels.groupBy("doc_id").agg(F.max(is_bad).alias("bad")))
     outcomes = checkpoint(
-        docs.select("doc_id", _content_key(F.col("text")))
-        .join(labels.select("doc_id", is_bad.alias("bad")), "doc_id")
+        lookup_join(docs.select("doc_id", _content_key(F.col("text"))), judged, ["doc_id"])
         .groupBy("content")
         .agg(F.max("bad").alias("bad"))
     )

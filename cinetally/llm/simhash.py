@@ -18,7 +18,7 @@ from cinetally.llm.documents import keyed_rows, row_key
 from cinetally.llm.hamming import spanning_links
 from cinetally.llm.tasks import map_text
 from cinetally.operators.graph import connected_components
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.joins import lookup_join, sparse_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.sources.scratch import checkpoint
 
@@ -62,10 +62,10 @@ def drop_near_duplicates(
         .filter(~F.col("stays") | (F.col("count") > 1))
     )
     rows = keyed_rows(docs)
-    kept = lookup_join(rows, decisions, ["row_key"], "count", "left_anti")
+    kept = sparse_join(rows, decisions, ["row_key"], "count", "left_anti")
     repeated = decisions.filter("stays")
     if not repeated.isEmpty():
-        repeats = lookup_join(rows, repeated, ["row_key"], how="left_semi")
+        repeats = sparse_join(rows, repeated, ["row_key"], "count", "left_semi")
         kept = kept.unionByName(first_per_group(repeats, ["row_key"], [F.to_json("row")]))
     return kept.select("row.*")
 

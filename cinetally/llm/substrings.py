@@ -17,6 +17,8 @@ other columns play no part, and an empty table gives no rows.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -161,8 +163,12 @@ def _combined(keys: np.ndarray, doc_keys: np.ndarray, blocks: np.ndarray) -> pa.
 
 
 def _reference_blocks(rows: Iterable[tuple], window_words: int) -> Iterator[tuple]:
-    """Cut out the blocks that each document asks for, with all windows whose seed is in them."""
-    for _, _, text, requests in rows:
+    """Cut out the blocks that each document asks for, with all windows whose seed is in them.
+
+    Repeats of a row arrive together and answer once, so they do not pile up at those who ask.
+    """
+    for _, repeats in groupby(rows, itemgetter(0)):
+        _, _, text, requests = next(repeats)
         words = (text or "").encode().split()
         wanted = defaultdict(list)
         for doc_key, block in requests:

@@ -1,6 +1,8 @@
 """Joins that hold up when one key has a large share of all rows, or a small side is not small."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A key that fills a task is drawn about this often when frequencies are estimated.
 _DRAWS_PER_TASK = 100
+# A Bloom filter has at most this many rows of four words, which is within the broadcast bound.
+_FILTER_BLOCKS = 1 << 19
+_FILTER_WORDS = ("_word_0", "_word_1", "_word_2", "_word_3")
 
 
 def lookup_join(
@@ -34,6 +39,30 @@ def lookup_join(
     return salted_join(rows, lookup, keys, frequency, how)
 
 
+def sparse_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    frequency: str | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """An inner, semi or anti :func:`lookup_join` for wide rows of which most have no match.
+
+    A lookup that is too large to broadcast sends a Bloom filter of its keys instead, and only the
+    rows that pass it are shuffled. With 20 million keys, 4% of the rows without a match pass. A
+    fuller filter saves less, but the result is always that of a plain join.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"A sparse join is inner, left_semi or left_anti, not {how!r}")
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise ValueError("The keys are hashed, so both sides need the same types")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    possible, unmatched = _split_by_bloom_filter(rows, lookup, keys)
+    joined = salted_join(possible, lookup, keys, frequency, how)
+    return joined.unionByName(unmatched) if how == "left_anti" else joined
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a pass over a stored table finds it small enough to send to every executor."""
     row_bytes = sum(map(_bytes_in, table.schema), F.lit(16).cast("bigint"))
@@ -104,6 +133,27 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _split_by_bloom_filter(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``lookup``, and those whose key certainly is not.
+
+    The low bits of a key's hash choose a block, and the high ones a bit in each of its words.
+    """
+    key_hash = F.xxhash64(*keys)
+    block = F.pmod(key_hash, F.lit(_FILTER_BLOCKS)).alias("_block")
+    one = F.lit(1).cast("bigint")
+    bits = {
+        word: F.call_function("shiftleft", one, F.shiftright(key_hash, 32 + 6 * i).bitwiseAND(63))
+        for i, word in enumerate(_FILTER_WORDS)
+    }
+    blocks = lookup.groupBy(block).agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    probed = rows.select("*", block).join(F.broadcast(blocks), "_block", "left")
+    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    passes, added = F.coalesce(all_set, F.lit(False)), ("_block", *_FILTER_WORDS)
+    return probed.filter(passes).drop(*added), probed.filter(~passes).drop(*added)
+
+
 def _estimated_counts(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """Roughly how many rows, ``n``, the frequent keys have. This only steers the salting."""
     fraction = min(1.0, _DRAWS_PER_TASK / rows_per_task)

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinetally.llm.packing import BestFit, assemble_sequences, pack_documents
@@ -107,5 +108,12 @@ def test_odd_rows_come_back_from_the_sequences_however_they_are_partitioned(spar
     assert max(map(len, sequences.values())) == 4 * 64
 
 
+def test_a_row_that_is_repeated_in_masses_is_packed_by_several_tasks(spark):
+    docs = spark.range(4000, numPartitions=16).selectExpr("bigint(null) AS doc_id", "'Hi' AS text")
+    packed = pack_documents(docs, docs_per_shard=100)
+    loads = [n for _, n in rows_of(packed.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 4000 and max(loads) <= 2000
+
+
 def test_an_empty_table_gives_no_sequence(spark):
     assert rows_of(assemble_sequences(pack_documents(docs_of(spark, [])))) == []

@@ -13,7 +13,7 @@ from cinetally.operators import joins
 from cinetally.operators.baskets import frequent_itemsets, pair_counts
 from cinetally.operators.counts import count_by
 from cinetally.operators.graph import connected_components, pagerank, transitive_closure
-from cinetally.operators.joins import lookup_join, salted_join
+from cinetally.operators.joins import lookup_join, salted_join, sparse_join
 from cinetally.operators.ordering import collapse_runs, number_rows
 from cinetally.operators.ranking import top_per_group
 from tests.helpers import assert_same_rows, join_as_at_scale, rows_of, settings
@@ -65,6 +65,30 @@ def test_a_lookup_beyond_the_broadcast_bound_is_joined_alike(copies_and_ids, mon
     assert broadcast == rows_of(rows.join(ids, "movie_id", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("blocks", "most_shuffled"), [(1, 20_000), (16, 1200), (1 << 19, 410)])
+def test_a_sparse_join_is_exact_and_shuffles_few_other_rows(
+    spark, monkeypatch, how, blocks, most_shuffled
+):
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(50)).alias("key"), "id")
+    lookup = rows.filter("id % 50 = 0").withColumnRenamed("id", "found")
+    shuffle = Mock(wraps=salted_join)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "_FILTER_BLOCKS", blocks)
+    monkeypatch.setattr(joins, "salted_join", shuffle)
+    joined = sparse_join(rows, lookup, ["key"], how=how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert shuffle.call_args.args[0].count() <= most_shuffled
+
+
+def test_a_sparse_join_refuses_what_its_filter_would_get_wrong(spark):
+    rows = spark.range(3)
+    with pytest.raises(ValueError, match="same types"):
+        sparse_join(rows, rows.select(F.col("id").cast("int")), ["id"])
+    with pytest.raises(ValueError, match="left_anti"):
+        sparse_join(rows, rows, ["id"], how="left")
+
+
 @pytest.mark.parametrize("k", [3, 1200])
 def test_the_leading_rows_are_found_for_a_small_and_a_large_limit(spark, k):
     rows = spark.range(20_000, numPartitions=4).withColumn("key", F.least("id", F.lit(1)))
