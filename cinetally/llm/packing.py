@@ -11,7 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -28,6 +28,8 @@ OPEN_BINS = 256
 # Shards are packed independently. Each ends with some unfilled bins, so they should not be small.
 DOCS_PER_SHARD = 4096
 
+# With more pieces waiting, the long ones would close bins before the short ones could fill them.
+_WAITING_PER_BIN = 2
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -140,6 +142,9 @@ def _with_shard(pieces: DataFrame, crowded_ids: DataFrame, shards: int) -> DataF
 def _placed(rows: Iterable[tuple], capacity: int, open_bins: int, shards: int) -> Iterator[tuple]:
     for shard, pieces in groupby(rows, itemgetter(0)):
         bins = BestFit(capacity, open_bins)
-        for _, doc_id, piece, start, length, ids in pieces:
-            number, offset = bins.place(length)
-            yield doc_id, piece, start, length, ids, number * shards + shard, offset
+        # Each portion of the stream arrives longest first, so that its short pieces fill the gaps.
+        while waiting := list(islice(pieces, _WAITING_PER_BIN * open_bins)):
+            waiting.sort(key=lambda row: len(row[-1]), reverse=True)
+            for _, doc_id, piece, start, length, ids in waiting:
+                number, offset = bins.place(length)
+                yield doc_id, piece, start, length, ids, number * shards + shard, offset

@@ -83,7 +83,7 @@ def test_the_sample_is_packed_tightly_and_without_gaps(spark, larger_tables, pla
     for placed in sequences.values():
         offsets, lengths = zip(*sorted(placed), strict=True)
         assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= 2048
-    assert len(sequences) <= 1.02 * math.ceil(sum(map(len, ids.values())) / 2048)
+    assert len(sequences) <= 1.005 * math.ceil(sum(map(len, ids.values())) / 2048)
 
 
 def test_odd_rows_come_back_from_the_sequences_however_they_are_partitioned(spark, plain_ids):
