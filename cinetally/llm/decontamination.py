@@ -1,8 +1,9 @@
 """Finding benchmark items inside training documents, with Spark's own functions only.
 
-1. Windows of about an item's size slide over every document, and each gets a 64-bit SimHash of
-   its word pairs. Items of similar length share a window size. All windows of an item are indexed,
-   so documents can be read in strides and a verbatim copy still lines up with one of them.
+1. Windows of about an item's size slide over the documents word by word, and each gets a 64-bit
+   SimHash of its word pairs. Items of similar length share a window size. All windows of an item
+   are indexed, and so are short ones that fit between the edits of a copy. A document that shares
+   no shingle with the benchmark cannot pass step 3, so it needs no windows.
 2. A fingerprint is cut into blocks. Two fingerprints within ``radius`` bits differ by at most
    ``radius // blocks`` bits in some block, and the index lists every such variant of each block.
    An equi-join therefore finds all fingerprints within the radius.
@@ -32,6 +33,9 @@ from cinetally.sources.scratch import checkpoint
 # Window sizes in word pairs. They are odd, so that no bit's vote can tie.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31, 47, 63)
 
+# An edit can push all long windows out of the radius. With shingles of five words and equal weight,
+# a copy that reaches a similarity of 0.8 still has a window of this size unchanged.
+_SHORT_WINDOW = 15
 _READS_PER_STEP = 21
 _WORD = r"[\p{L}\p{M}\p{N}&&[^぀-鿿]]+|[぀-鿿]"
 
@@ -132,15 +136,23 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int, blocks: int
 
 def _matching_spans(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = checkpoint(_items(benchmark, search.shingle_words))
-    hits = _near_windows(docs, items, search)
+    texts = docs.select(row_key(), "text")
+    hits = _near_windows(_sharing_a_shingle(texts, items, search.shingle_words), items, search)
     places = F.collect_set(F.struct("item_key", "start_word", "n_words")).alias("places")
     candidates = checkpoint(hits.groupBy("row_key").agg(places))
-    suspects = sparse_join(docs.select(row_key(), "text"), candidates, ["row_key"])
+    suspects = sparse_join(texts, candidates, ["row_key"])
     return _verified(suspects, items, search)
 
 
-def _stride(size: int) -> int:
-    return max(1, size // 5)
+def _sharing_a_shingle(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
+    """The texts that hold a shingle of some item. No span of another has any similarity."""
+    last_words = F.slice("words", length, F.size("words"))
+    hashes = F.transform(last_words, lambda _, i: F.xxhash64(F.slice("words", i + 1, length)))
+    shingle = F.explode(hashes).alias("shingle")
+    known = checkpoint(items.select(shingle).distinct())
+    held = texts.select("row_key", _words()).select("row_key", shingle)
+    sharing = sparse_join(held, known, ["shingle"], how="left_semi").select("row_key").distinct()
+    return sparse_join(texts, checkpoint(sharing), ["row_key"], how="left_semi")
 
 
 def _words() -> Column:
@@ -162,9 +174,9 @@ def _shingles(length: int) -> Column:
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item with the largest window ``size`` that leaves room for a whole stride."""
+    """Each distinct item with the largest window ``size`` that has a fifth of it to spare."""
     n_words = F.size("words")
-    fitting = [F.when(n_words > size + _stride(size), size) for size in WINDOW_SIZES]
+    fitting = [F.when(n_words > size + max(1, size // 5), size) for size in WINDOW_SIZES]
     return (
         benchmark.groupBy(_words())
         .agg(F.min("item_id").alias("item_id"))
@@ -179,19 +191,20 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _near_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+def _near_windows(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """Where each item would start in a document, for every pair of windows within the radius."""
+    own_sizes = F.array_distinct(F.array("size", F.least("size", F.lit(_SHORT_WINDOW))))
+    items = items.withColumn("size", F.explode(own_sizes))
     sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [1]
     item_windows = _fingerprinted_windows(
-        items.select("item_key", "n_words", "size", _word_pairs(), F.lit(1).alias("stride")),
+        items.select("item_key", "n_words", "size", _word_pairs()),
         ["item_key", "n_words"],
         max(sizes),
     ).withColumnRenamed("start", "offset")
-    scales = [F.struct(F.lit(n).alias("size"), F.lit(_stride(n)).alias("stride")) for n in sizes]
     doc_windows = _fingerprinted_windows(
-        docs.select(row_key(), _words())
+        texts.select("row_key", _words())
         .select("row_key", _word_pairs())
-        .select("row_key", "pairs", F.inline(F.array(*scales))),
+        .select("row_key", "pairs", F.explode(F.lit(sizes)).alias("size")),
         ["row_key"],
         max(sizes),
     )
@@ -201,7 +214,7 @@ def _near_windows(docs: DataFrame, items: DataFrame, search: LeakSearch) -> Data
 
 
 def _fingerprinted_windows(texts: DataFrame, keys: Sequence[str], max_size: int) -> DataFrame:
-    """The SimHash ``fingerprint`` of ``size`` of the ``pairs``, at each ``start`` on the stride.
+    """The SimHash ``fingerprint`` of ``size`` of the ``pairs``, at every ``start``.
 
     All 64 bits are counted at once, by a tree of full adders over whole hashes. With one input
     fewer than a power of two, the last carry is the majority. Smaller windows are filled up with
@@ -209,7 +222,7 @@ def _fingerprinted_windows(texts: DataFrame, keys: Sequence[str], max_size: int)
     that Spark computes every partial sum once.
     """
     last_start = F.size("pairs") - F.col("size")
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
     kept = [*keys, "size", "start"]
     windows = texts.withColumn("start", F.explode(starts))
     windows = windows.selectExpr(*kept, "slice(pairs, start + 1, size) AS hashes")

@@ -90,6 +90,31 @@ def test_copies_of_every_length_are_all_found_and_edited_ones_mostly(spark):
     assert len(edited) > 100 and sum(edited) >= 0.9 * len(edited)
 
 
+def test_an_edited_copy_is_found_wherever_it_stands_and_wherever_the_edit_is(spark):
+    # The items and their corrupted copies are made up for this test.
+    items = [prose(f"edited {length}", length).split() for length in [*range(44, 64), 80, 120]]
+    docs, expected = [], set()
+    for item_id, item in enumerate(items):
+        own = shingles(item)
+        for place in range(len(item)):
+            for edit in ([], ["other"], ["other", item[place]]):
+                before = prose(len(docs), len(docs) % 13).split()
+                words = before + item[:place] + edit + item[place + 1 :] + ["the", "end"]
+                spans = (words[i : i + len(item)] for i in range(len(words) - len(item) + 1))
+                if any(len(own & s) / len(own | s) >= 0.8 for s in map(shingles, spans)):
+                    expected.add((len(docs), item_id))
+                docs.append((len(docs), " ".join(words)))
+
+    benchmark = benchmark_of(spark, [(no, " ".join(item)) for no, item in enumerate(items)])
+    found = set()
+    for key, item_id, start, end, reported in rows_of(find_leaks(docs_of(spark, docs), benchmark)):
+        own, seen = shingles(items[item_id]), shingles(docs[key["doc_id"]][1].split()[start:end])
+        assert 0.8 <= reported == pytest.approx(len(own & seen) / len(own | seen))
+        found.add((key["doc_id"], item_id))
+    assert len(expected) > 3000
+    assert not expected - found, f"{len(expected - found)} of {len(expected)} copies were missed"
+
+
 @pytest.mark.parametrize(
     ("radius", "blocks", "broadcast_bytes"),
     [(7, 4, 10**6), (7, 4, 10**4), (7, 4, 0), (3, 2, 10**6), (0, 2, 10**6), (9, 8, 10**6)],
