@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from cinetally.matching.similar import most_similar
@@ -136,3 +137,29 @@ def test_partners_are_chosen_by_all_features_of_all_rows(spark, words_per_row):
     assert all((other, similarity) in ranking[own] for own, other, similarity, _ in found)
     best_sum = sum(similarity for partners in ranking.values() for _, similarity in partners[:3])
     assert sum(row[2] for row in found) >= 0.95 * best_sum
+
+
+def test_like_titles_meet_across_genres_when_every_word_fills_many_blocks(spark):
+    # Made-up titles with 1,200 movies to a word. Each is listed four times, every other one with
+    # its last word changed in each listing.
+    rng, movies = random.Random(5), []
+    for title in range(4000):
+        words = [f"word{no}" for no in rng.sample(range(80), 9)]
+        for copy, genre in enumerate(rng.sample(range(20), 4)):
+            listed = [*words[:5], words[5 + copy * (title % 2)]]
+            movies.append((len(movies), " ".join(listed), None, [f"genre{genre}"]))
+    features = plain_features(movies)
+    found = np.zeros(len(movies))
+    for own, other, similarity, _ in rows_of(most_similar(table_of(spark, "movies", movies))):
+        a, b = features[own], features[other]
+        assert own != other and similarity == len(a & b) / len(a | b)
+        found[own] += similarity
+
+    names = sorted(set().union(*features.values()))
+    holds = np.array([[name in own for name in names] for own in features.values()], np.float32)
+    reached = []
+    for first in (0, 4):
+        sample = np.arange(first, len(movies), 40)
+        shared = np.sort(holds[sample] @ holds.T)[:, -4:-1]
+        reached.append(float(found[sample].sum() / (shared / (14 - shared)).sum()))
+    assert min(reached) >= 0.95, reached
