@@ -291,6 +291,29 @@ def test_related_words_have_true_cosines_and_are_nearly_the_best(spark, larger_t
     assert len(best) > 500 and fmean(pair in found for pair in best) >= 0.9
 
 
+def test_the_nearest_words_are_found_when_every_tie_fills_many_blocks(spark):
+    # Each made-up word meets six of 25 others, so 720 words share each of those.
+    rng = random.Random(6)
+    titles = [f"word{no} with{other}" for no in range(3000) for other in rng.sample(range(25), 6)]
+    movies = table_of(spark, "movies", [(no, t, None, None) for no, t in enumerate(titles * 4)])
+    ties = word_ties(distinct_titles(movies)).filter("word LIKE 'word%'")
+    profiles = np.zeros((3000, 25))
+    for word, other, strength in rows_of(ties):
+        profiles[int(word[4:]), int(other[4:])] = strength
+    profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
+    cosines = profiles[::5] @ profiles.T
+    fifth_best = np.sort(cosines)[:, -6]
+
+    hits = 0
+    for word, other, similarity, _ in rows_of(nearest_words(movies, threshold=15)):
+        row, skipped = divmod(int(word[4:]), 5)
+        if word.startswith("word") and not skipped:
+            assert similarity == pytest.approx(cosines[row, int(other[4:])], abs=1e-6)
+            hits += similarity >= fifth_best[row] - 1e-6
+    recall = hits / (5 * len(cosines))
+    assert recall >= 0.9, recall
+
+
 def test_themes_are_found_among_thousands_of_equally_common_words(spark):
     rng = random.Random(1)
     titles = [[f"t{no % 3}w{word}" for word in rng.sample(range(2000), 4)] for no in range(24_000)]
