@@ -146,15 +146,23 @@ def _matching_spans(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -
 
 def _sharing_a_shingle(texts: DataFrame, items: DataFrame, length: int) -> DataFrame:
     """The texts that hold a shingle of some item. No span of another has any similarity."""
-    last_words = F.slice("words", length, F.size("words"))
-    hashes = F.transform(last_words, lambda _, i: F.xxhash64(F.slice("words", i + 1, length)))
-    shingle = F.explode(hashes).alias("shingle")
-    known = checkpoint(items.select(shingle).distinct())
-    held = texts.select("row_key", _words()).select("row_key", shingle)
+    known = checkpoint(_shingle_hashes(items, [], length).distinct())
+    held = _shingle_hashes(texts.select("row_key", _words()), ["row_key"], length)
     sharing = sparse_join(held, known, ["shingle"], how="left_semi").select("row_key").distinct()
     return sparse_join(texts, checkpoint(sharing), ["row_key"], how="left_semi")
 
 
+def _shingle_hashes(texts: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """The hash, ``shingle``, of every run of ``length`` of the ``words``.
+
+    Every word of the corpus passes through here. A lambda would take it out of generated code.
+    """
+    last_start = F.size("words") - length
+    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
+    shingle = F.xxhash64(*(F.get("words", F.col("start") + i) for i in range(length)))
+    return texts.withColumn("start", F.explode(starts)).select(*keys, shingle.alias("shingle"))
+
+
 def _words() -> Column:
     # Upper case also matches "Straße" with "STRASSE", which lower case would keep apart.
     return F.regexp_extract_all(F.upper(text_or_empty()), F.lit(_WORD), 0).alias("words")

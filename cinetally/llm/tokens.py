@@ -13,6 +13,8 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from cinetally.llm.merges import SPELLING, PairMerger, cut_bytes
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BYTES_PER_ID = 4
 
@@ -20,19 +22,14 @@ BYTES_PER_ID = 4
 _PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+_ONLY_LETTERS = r"^ ?\pL+$"
 # Libraries disagree on the class of code points that Unicode has only lately assigned.
 _UNASSIGNED = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
 # The bytes that white space can start with in UTF-8, and the ASCII letters.
 _SPACE_STARTS = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# Byte-level vocabularies write the unprintable bytes as the characters from U+0100 on.
-_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = np.arange(256, dtype="<u2")
-_SPELLING[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
-# These bytes never occur in UTF-8, so no merge crosses them. They end a pre-token and a word.
-_PRE_TOKEN_END, _WORD_END = b"\xfe", b"\xff"
-_WORDS_PER_CALL = 32
-_MAX_KNOWN_WORDS = 500_000
+# Every batch is hashed together with the known words, so more would cost more than they save.
+_MAX_KNOWN_WORDS = 100_000
 
 
 def default_tokenizer_path() -> str:
@@ -50,19 +47,20 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 class TextEncoder:
     """Gives the :func:`packed_ids` of texts, without special tokens, truncation or padding.
 
-    A plain byte-level BPE encodes each word on its own. For it, the ids of recent words are
-    remembered, which gives the same ids several times faster.
+    A plain byte-level BPE encodes each word on its own. For it, the ids of the commonest words are
+    remembered and a batch's other words merged together, which gives the same ids much faster.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
         self._known_words = self._known_ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, int)
+        self._merge = PairMerger(self._tokenizer) if _merges_words_alone(self._tokenizer) else None
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         special = [_UNASSIGNED, *map(re.escape, added)]
-        self._needs_whole_text = "|".join(special) if _merges_words_alone(self._tokenizer) else ""
+        self._needs_whole_text = "|".join(special) if self._merge else ""
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, with null read as the empty text."""
@@ -76,36 +74,33 @@ class TextEncoder:
         return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self._known_words) > _MAX_KNOWN_WORDS:
-            self._known_words = self._known_ids = pa.array([], pa.binary())
+        if not len(texts):
+            return pa.array([], pa.binary())
         words = _split_words([text.as_buffer() for text in texts])
         coded = pa.concat_arrays([self._known_words, words.values]).dictionary_encode()
         known = len(self._known_words)
-        new_ids = self._word_ids(coded.dictionary.slice(known))
-        self._known_words = coded.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        each_word = self._known_ids.take(coded.indices.slice(known))
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, each_word), b"")
+        ids = pa.concat_arrays([self._known_ids, self._word_ids(coded.dictionary.slice(known))])
+        codes = coded.indices.slice(known)
+        self._remember(coded.dictionary, ids, np.bincount(codes, minlength=len(ids)))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(codes)), b"")
+
+    def _remember(self, words: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
+        """Keep the most used of ``words``, which begin with those known so far."""
+        uses[: len(self._uses)] += self._uses
+        kept = np.sort(np.argsort(-uses)[:_MAX_KNOWN_WORDS])
+        self._known_words, self._known_ids = words.take(kept), ids.take(kept)
+        self._uses = uses[kept]
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        """The packed ids of each word. Several words are merged in one call, between separators."""
-        chunks = [np.empty(0, "<u4")]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = map(_mark_pre_tokens, words.slice(start, _WORDS_PER_CALL).to_pylist())
-            marked = np.frombuffer(_WORD_END.join(some) + _WORD_END, np.uint8)
-            tokens = self._model.tokenize(_SPELLING[marked].tobytes().decode("utf-16-le"))
-            chunks.append(np.array([token.id for token in tokens], "<u4"))
-        ids = np.concatenate(chunks)
-        ids = ids[ids != self._model.token_to_id(_PRE_TOKEN_END.decode("latin-1"))]
-        is_end = ids == self._model.token_to_id(_WORD_END.decode("latin-1"))
-        ends = np.flatnonzero(is_end) - np.arange(len(words))
-        return _cut(ids[~is_end], np.append(0, ends) * BYTES_PER_ID)
-
-
-def _mark_pre_tokens(word: bytes) -> bytes:
-    if word.removeprefix(b" ").isalpha():
-        return word
-    return _PRE_TOKEN_END.join(map(str.encode, _PRE_TOKEN.findall(word.decode())))
+        """The packed ids of each word. Most are a single pre-token, and the rest are split up."""
+        is_single = np.asarray(pc.match_substring_regex(words.cast(pa.string()), _ONLY_LETTERS))
+        singles, others = np.flatnonzero(is_single), np.flatnonzero(~is_single)
+        split = [_PRE_TOKEN.findall(word.decode()) for word in words.take(others).to_pylist()]
+        parts = pa.array(split, pa.list_(pa.binary()))
+        ids = self._merge(pa.concat_arrays([parts.values, words.take(singles)]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids), b"")
+        in_place = np.append(others, singles).argsort()
+        return pa.concat_arrays([joined, ids.slice(len(parts.values))]).take(in_place)
 
 
 def _split_words(texts: Sequence[pa.Buffer]) -> pa.ListArray:
@@ -119,18 +114,11 @@ def _split_words(texts: Sequence[pa.Buffer]) -> pa.ListArray:
     is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[text_starts] = True
     cuts = np.flatnonzero(is_cut)
-    return pa.ListArray.from_arrays(cuts.searchsorted(text_starts), _cut(data, cuts))
-
-
-def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes of ``data`` between consecutive offsets, without a copy."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return pa.ListArray.from_arrays(cuts.searchsorted(text_starts), cut_bytes(data, cuts))
 
 
 def _merges_words_alone(tokenizer: Tokenizer) -> bool:
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
-    separators = set((_PRE_TOKEN_END + _WORD_END).decode("latin-1"))
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
@@ -138,5 +126,6 @@ def _merges_words_alone(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and isinstance(model, BPE)
         and not (model.ignore_merges or model.end_of_word_suffix or model.continuing_subword_prefix)
-        and separators == {t for t in tokenizer.get_vocab() if not separators.isdisjoint(t)}
+        and not model.dropout
+        and None not in map(model.token_to_id, SPELLING)
     )

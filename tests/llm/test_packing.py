@@ -1,6 +1,7 @@
 """Tokenizing against the plain tokenizer, and packing by round trip and against a naive packer."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cinetally.llm import tokens
 from cinetally.llm.packing import BestFit, assemble_sequences, pack_documents
 from cinetally.llm.queries import packed_pieces
 from cinetally.llm.tokens import TextEncoder, default_tokenizer_path, packed_ids
@@ -45,6 +47,24 @@ def test_every_character_is_split_as_the_tokenizer_splits_it(plain_ids, encode):
     assert list(encode(pa.array(texts))) == [packed_ids(plain_ids(text)) for text in texts]
 
 
+def test_unseen_words_of_every_length_are_merged_as_the_tokenizer_merges_them(plain_ids, encode):
+    rng = random.Random(3)
+    alphabets = ["a", "ab", "=-", "01", "etaoinshr", "éèßen", "東京の"]
+    texts = [" ".join("".join(rng.choices(a, k=n)) for a in alphabets * 3) for n in range(1, 130)]
+    assert list(encode(pa.array(texts))) == [packed_ids(plain_ids(text)) for text in texts]
+
+
+def test_a_common_word_is_merged_once_however_many_rare_ones_pass(plain_ids, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_KNOWN_WORDS", 20)
+    encode = TextEncoder(Path(default_tokenizer_path()).read_text(encoding="utf-8"))
+    merged, word_ids = Counter(), encode._word_ids
+    monkeypatch.setattr(encode, "_word_ids", lambda w: merged.update(w.to_pylist()) or word_ids(w))
+    for batch in range(5):
+        text = "".join(f" harbor {50 * batch + no}" for no in range(50))
+        assert list(encode(pa.array([text]))) == [packed_ids(plain_ids(text))]
+    assert merged[b" harbor"] == 1
+
+
 def test_other_kinds_of_tokenizer_see_the_whole_text():
     path = Path(default_tokenizer_path()).with_name("word_bpe_49k.json")
     expected = Tokenizer.from_file(str(path)).encode("A  Harbor's", add_special_tokens=False).ids
