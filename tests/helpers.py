@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from pathlib import Path
 
@@ -91,6 +91,23 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark, work):
+    """The size of the shuffle files that calling ``work`` leaves in a single-machine session."""
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def sizes():
+        found = {}
+        for path in (path for folder in folders for path in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    work()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def join_as_at_scale(monkeypatch):
     """Treat every lookup table as too large to broadcast, and any key on over ten rows as hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,15 @@ import pytest
 from cinetally.matching.similar import most_similar
 from cinetally.matching.typos import match_to_catalog, misspelt_words, unlisted_films
 from cinetally.plans.matching import similar_movies
-from tests.helpers import assert_same_rows, plain_features, rows_of, settings, stored_rows, table_of
+from tests.helpers import (
+    assert_same_rows,
+    plain_features,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    stored_rows,
+    table_of,
+)
 
 
 def edits_of(key, alphabet):
@@ -115,6 +124,22 @@ def test_similarities_are_true_and_close_to_the_best(spark, request, tables):
     assert found_sum >= 0.95 * best_sum
 
 
+def test_similar_movies_shuffle_a_few_hundred_bytes_a_movie(spark, larger_tables):
+    moved = shuffled_bytes(spark, lambda: rows_of(similar_movies(spark, larger_tables)))
+    assert 0 < moved < 700 * len(stored_rows(larger_tables, "movies"))
+
+
+def test_like_titles_meet_when_some_or_all_of_their_words_are_divided_among_tasks(spark):
+    # Made-up titles, each under four genres. A word stands in about 1,000 or in 200 movies.
+    titles = [" ".join(f"word{no}" for no in words) for words in combinations(range(12), 5)][:600]
+    titles = [f"{title} take{no % 12}" if no % 2 else title for no, title in enumerate(titles)]
+    movies = [(no, titles[no // 4], None, [f"genre{no}"]) for no in range(2400)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "101"}):
+        found = rows_of(most_similar(table_of(spark, "movies", movies), rows_per_task=700))
+    expected = [(a, b) for a in range(2400) for b in range(a - a % 4, a - a % 4 + 4) if a != b]
+    assert sorted(row[:2] for row in found) == expected
+
+
 def test_a_word_in_most_titles_is_divided_among_tasks_without_losing_a_movie(spark):
     movies = [(no, f"Untitled Project Take{no % 50}", None, ["Drama"]) for no in range(3000)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
