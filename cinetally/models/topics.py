@@ -5,6 +5,9 @@ factorization of the ties among all words (Kuang, Ding and Park, 2012), with alt
 squares. The words' weights are a table, and each pass joins it to the ties and sums. Only a matrix
 of themes by themes is ever gathered. Unlike LDA on the titles themselves, this copes with titles of
 two words and needs no repeated passes over the catalog.
+
+The ties far outnumber the words, so they are partitioned once and stay in place. The weights of the
+words with the most ties are broadcast to them, and only sums over the rarer words are shuffled.
 """
 
 import numpy as np
@@ -14,12 +17,14 @@ from pyspark.sql import functions as F
 
 from cinetally.models.word_network import distinct_titles, word_ties
 from cinetally.operators.arrow import Batches, map_batches
-from cinetally.operators.joins import lookup_join
+from cinetally.operators.counts import count_by
+from cinetally.operators.joins import ROWS_PER_TASK, broadcast_cutoff, lookup_join
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.terms import word_occurrences
-from cinetally.sources.scratch import checkpoint
+from cinetally.sources.scratch import checkpoint, checkpoint_by
 
 _COORDINATE_SWEEPS = 5
+_MIN_TIES_PER_TASK = 50_000
 _RIDGE = 1e-3
 _TINY = 1e-300
 
@@ -41,14 +46,12 @@ def movie_topics(
     overall = weights.agg(_sum_per_theme(topic_count)).first()[0]
     overall = [max(weight or 0.0, _TINY) for weight in overall]
 
-    uses = word_occurrences(movies).select("movie_id", "word")
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(F.lit(overall))
     in_all = F.aggregate("mix", F.lit(0.0), lambda so_far, weight: so_far + weight)
     is_main = F.col("topic_no") == F.array_position("mix", F.array_max("mix")) - 1
     shares = (
-        lookup_join(uses, weights.drop("degree"), ["word"], how="left")
-        .groupBy("movie_id")
-        .agg(_sum_per_theme(topic_count).alias("mix"))
+        _title_weights(movies, weights, topic_count)
+        .select("movie_id", F.col("weights").alias("mix"))
         .withColumn("mix", mix)
         .withColumn("in_all", in_all)
         .select("*", F.posexplode("mix").alias("topic_no", "weight"))
@@ -68,24 +71,90 @@ def word_weights(ties: DataFrame, theme_count: int, passes: int) -> DataFrame:
     words, so the result is repeatable.
     """
     ties = checkpoint(ties)
+    count, cores = ties.count(), ties.sparkSession.sparkContext.defaultParallelism
+    tasks = max(count // ROWS_PER_TASK, min(count // _MIN_TIES_PER_TASK + 1, cores))
     # A word is tied to itself as strongly as to its closest other.
-    loops = ties.groupBy("word", F.col("word").alias("other")).agg(F.max("strength"))
-    ties = checkpoint(ties.union(loops).hint("rebalance", "word"))
-    start = [f"pow(xxhash64({theme}, word) / pow(2, 63), 8)" for theme in range(theme_count)]
-    degrees = ties.groupBy("word").agg(F.count("*").alias("degree"))
-    weights = checkpoint(degrees.withColumn("weights", F.expr(f"array({', '.join(start)})")))
+    degree, own_tie = (F.count("*") + 1).alias("degree"), F.max("strength").alias("own_tie")
+    words = checkpoint_by(ties.groupBy("word").agg(degree, own_tie), "word", tasks)
+    weights = words.withColumn("weights", _start(theme_count))
+    cutoff = broadcast_cutoff(weights, "degree")
+    if not cutoff:
+        return _weights_of_few_words(ties, theme_count, passes)
+
+    to_common, to_rare = _split_links(ties, _common_and_rare(weights, cutoff)[0])
+    to_common = checkpoint_by(to_common, "word", tasks)
+    to_rare = checkpoint_by(to_rare, "other", tasks)
+    summed = _sum_per_theme(theme_count, "strength")
     for _ in range(passes):
+        common, rare = _common_and_rare(weights, cutoff)
+        from_common = to_common.join(F.broadcast(common), "other").drop("other")
+        from_rare = to_rare.join(rare.hint("merge"), "other").groupBy("word").agg(summed)
+        # All three parts are partitioned by word alike, so adding them up takes no shuffle.
         pulls = (
-            lookup_join(ties, weights.withColumnRenamed("word", "other"), ["other"], "degree")
+            weights.withColumn("strength", F.col("own_tie"))
+            .unionByName(from_common, allowMissingColumns=True)
+            .unionByName(from_rare.withColumn("strength", F.lit(1.0)), allowMissingColumns=True)
             .groupBy("word")
-            .agg(F.count("*").alias("degree"), _sum_per_theme(theme_count, "strength"))
+            .agg(F.max("degree").alias("degree"), F.max("own_tie").alias("own_tie"), summed)
         )
-        gram = _gram_matrix(weights, theme_count)
-        schema = "word string, degree bigint, weights array<double>"
-        weights = checkpoint(map_batches(pulls, _least_squares, schema, gram=gram))
+        weights = checkpoint_by(_fitted(pulls, weights, theme_count), "word", tasks)
+    return weights.drop("own_tie")
+
+
+def _weights_of_few_words(ties: DataFrame, theme_count: int, passes: int) -> DataFrame:
+    """The same passes for a vocabulary whose weights can all be broadcast."""
+    loops = ties.groupBy("word", F.col("word").alias("other")).agg(F.max("strength"))
+    ties = checkpoint(ties.union(loops).hint("rebalance", "word"))
+    degree, summed = F.count("*").alias("degree"), _sum_per_theme(theme_count, "strength")
+    words = ties.groupBy("word").agg(degree)
+    weights = checkpoint(words.withColumn("weights", _start(theme_count)))
+    for _ in range(passes):
+        others = F.broadcast(weights.withColumnRenamed("word", "other"))
+        pulls = ties.join(others, "other").groupBy("word").agg(degree, summed)
+        weights = checkpoint(_fitted(pulls, weights, theme_count))
     return weights
 
 
+def _start(theme_count: int) -> Column:
+    drawn = [f"pow(xxhash64({theme}, word) / pow(2, 63), 8)" for theme in range(theme_count)]
+    return F.expr(f"array({', '.join(drawn)})")
+
+
+def _fitted(pulls: DataFrame, weights: DataFrame, theme_count: int) -> DataFrame:
+    """The rows of ``pulls`` with each word's next weights in place of its sums."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in pulls.dtypes)
+    return map_batches(pulls, _least_squares, schema, gram=_gram_matrix(weights, theme_count))
+
+
+def _common_and_rare(weights: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
+    """The ``weights`` of each ``other`` with a degree above the cutoff, and those of the rest."""
+    is_common, columns = F.col("degree") > cutoff, [F.col("word").alias("other"), "weights"]
+    return weights.filter(is_common).select(columns), weights.filter(~is_common).select(columns)
+
+
+def _split_links(links: DataFrame, common: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links whose ``other`` is a common word, and the rest."""
+    names = F.broadcast(common.select("other"))
+    return links.join(names, "other", "left_semi"), links.join(names, "other", "left_anti")
+
+
+def _title_weights(movies: DataFrame, weights: DataFrame, theme_count: int) -> DataFrame:
+    """Each ``movie_id`` that has title words, with the sum of their ``weights``."""
+    uses = count_by(word_occurrences(movies), "movie_id", "word")
+    common, rare = _common_and_rare(weights, broadcast_cutoff(weights, "degree"))
+    of_common, of_rare = _split_links(uses.withColumnRenamed("word", "other"), common)
+    # Words are much narrower than their weights, so they are brought together before the lookup.
+    # An explicit count keeps Spark from merging the partitions by their size at that point.
+    tasks = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of_common = of_common.repartition(tasks, "movie_id").join(F.broadcast(common), "other")
+    of_rare = lookup_join(of_rare, rare, ["other"], how="left")
+    summed = _sum_per_theme(theme_count, "n")
+    most, more = (part.groupBy("movie_id").agg(summed) for part in (of_common, of_rare))
+    both = most.hint("merge").join(more.toDF("movie_id", "more"), "movie_id", "full")
+    sums = (f"coalesce(weights[{no}], 0) + coalesce(more[{no}], 0)" for no in range(theme_count))
+    return both.selectExpr("movie_id", f"array({', '.join(sums)}) AS weights")
+
+
 def _sum_per_theme(theme_count: int, factor: str = "1") -> Column:
     sums = ", ".join(f"sum(weights[{theme}] * {factor})" for theme in range(theme_count))
     return F.expr(f"array({sums})").alias("weights")
@@ -131,4 +200,5 @@ def _least_squares(batches: Batches, gram: np.ndarray) -> Batches:
             step = pulls[:, theme] - fitted @ cosines[:, theme]
             fitted[:, theme] = np.maximum(fitted[:, theme] + step, 0)
         weights = pa.FixedSizeListArray.from_arrays(fitted.ravel(), len(gram))
-        yield batch.set_column(2, "weights", weights.cast(pa.list_(pa.float64())))
+        place = batch.schema.get_field_index("weights")
+        yield batch.set_column(place, "weights", weights.cast(pa.list_(pa.float64())))

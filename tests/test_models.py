@@ -13,8 +13,9 @@ import pytest
 from cinetally.models import genre_classifier, year_estimator
 from cinetally.models.clusters import cluster_movies
 from cinetally.models.related_words import nearest_words
-from cinetally.models.topics import movie_topics
+from cinetally.models.topics import movie_topics, word_weights
 from cinetally.models.word_network import distinct_titles, word_ties
+from cinetally.operators import joins
 from cinetally.operators.counts import word_counts
 from cinetally.plans import models
 from cinetally.sources.tables import load_table
@@ -23,6 +24,7 @@ from tests.helpers import (
     plain_features,
     plain_words,
     rows_of,
+    shuffled_bytes,
     stored_rows,
     table_of,
 )
@@ -324,6 +326,24 @@ def test_themes_are_found_among_thousands_of_equally_common_words(spark):
     assert set(found.values()) == {8000}
 
 
+def test_further_passes_do_not_shuffle_the_ties_again(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    ties = spark.range(400 * 400).selectExpr(
+        "string(id % 400) AS word", "string(id DIV 400) AS other", "abs(hash(id) / 1e9) AS strength"
+    )
+    ties = ties.filter("word != other")
+    assert 0 < shuffled_bytes(spark, lambda: word_weights(ties, 2, passes=4)) < 40 * ties.count()
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_themes_are_the_same_when_only_some_words_are_broadcast(spark, sample_tables, monkeypatch):
+    movies = load_table(spark, sample_tables, "movies")
+    expected = rows_of(movie_topics(movies, topic_count=3, passes=2))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    assert_same_rows(rows_of(movie_topics(movies, topic_count=3, passes=2)), expected)
+
+
 def test_every_movie_with_a_title_word_has_a_mix_of_themes(spark, sample_tables):
     movies = stored_rows(sample_tables, "movies")
     themed = models.title_topics(spark, sample_tables).filter("share > 0")
