incoming_catalog_match: find typos by a title's head and tail

Symptom: Matching 41 MB of deliveries and movies wrote and read 610 MB of shuffle data.
Evidence: The typo join took 449 MB of that in 15.6 million rows, because every title travelled once per three characters, and a delivered one three times as often.
Fix: Titles are joined on their head or tail, one of which survives any single edit. Only ends that more than 64 stored titles share still get the fine signatures, so comparisons stay bounded. The list of those ends is measured, and shuffled instead of broadcast beyond 32 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 734 s, shuffle 7.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 3764 -> 2690 s, shuffle 43.86 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 897 -> 764 s, shuffle 7.57 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -1,17 +1,25 @@
 """Joining ASCII texts that are one inserted, deleted or replaced character apart.
 
-Two such texts are equal outside a short stretch around the edit. Every stored text is therefore
-cut into short stretches, and each is blanked out in turn to give a signature; a sought text gives
-the signatures that a stored text one character shorter, as long, or one longer would. An equi-join
-on signatures finds every match. The texts that share a signature differ in a few characters only,
-so there are few of them even among millions of look-alikes.
+One edit cannot touch both the head and the tail of a text. Every stored text is therefore filed
+under these two ends, each up to half its length; a sought text looks under the ends that a stored
+text one character shorter, as long, or one longer would have. An equi-join finds every match.
+
+An end that many stored texts share would pair each of them with every text that looks there. For
+such a crowded end, the rest of the text is cut into short stretches, and each is blanked out in
+turn to give a signature. The texts that share one of those differ in a few characters only, so
+there are few of them even among millions of look-alikes.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.operators.joins import lookup_join
+from cinetally.sources.scratch import checkpoint
+
+# An end on more stored texts is crowded. This bounds the comparisons under any other end.
+_MAX_SHARERS = 64
 _STRETCH_LENGTH = 3
 # Very long texts get longer stretches instead of more, which keeps their cost linear.
 _MAX_STRETCHES = 64
@@ -22,27 +30,69 @@ def one_edit_join(
 ) -> DataFrame:
     """The rows that agree in the columns ``on`` and whose two texts are exactly one edit apart.
 
-    Each side should hold a text once per value of ``on``. A pair can be returned more than once.
+    Each side should hold a text once per value of ``on``, and ``stored`` is read twice. A pair can
+    be returned more than once.
     """
+    crowded = checkpoint(
+        _with_ends(stored, stored_text, [0], on)
+        .groupBy("_end")
+        .agg(F.count("*").alias("_sharers"))
+        .filter(F.col("_sharers") > _MAX_SHARERS)
+    )
+
+    def filed(rows: DataFrame, column: str, length_changes: list[int]) -> DataFrame:
+        ends = _with_ends(rows, column, length_changes, on)
+        marked = lookup_join(ends, crowded, ["_end"], "_sharers", "left")
+        return _with_signatures(marked, column, length_changes).select(*rows.columns, "_signature")
+
     return (
-        _with_signatures(sought, text, [-1, 0, 1])
-        .join(_with_signatures(stored, stored_text, [0]), ["_signature", *on])
+        filed(sought, text, [-1, 0, 1])
+        .join(filed(stored, stored_text, [0]), ["_signature", *on])
         .filter(F.levenshtein(text, stored_text, threshold=1) == 1)
         .drop("_signature")
     )
 
 
-def _with_signatures(rows: DataFrame, text: str, length_changes: list[int]) -> DataFrame:
-    """One row per signature that a stored text longer by one of ``length_changes`` has."""
+def _with_ends(
+    rows: DataFrame, text: str, length_changes: list[int], on: Sequence[str]
+) -> DataFrame:
+    """One row per head and per tail that a stored text longer by one of ``length_changes`` has."""
     # Cutting bytes is much faster than counting characters.
+    key, width, is_head = F.col(text).cast("binary"), F.col("_width"), F.col("_is_head")
+    widths = F.array(*[_end_width(F.octet_length(text) + change) for change in length_changes])
+    end = F.substring(key, F.when(is_head, 1).otherwise(-width), width)
+    return (
+        rows.withColumn("_width", F.explode(F.array_distinct(widths)))
+        .filter(width.isNotNull())
+        .withColumn("_is_head", F.explode(F.lit([True, False])))
+        .withColumn("_end", F.hash(*on, is_head, end))
+    )
+
+
+def _with_signatures(ends: DataFrame, text: str, length_changes: list[int]) -> DataFrame:
+    """One row per signature: the end itself or, for a crowded end, one for each of its stretches.
+
+    A tail takes the stretches that reach into the head, and a head those that reach beyond it.
+    """
     key, length, before = F.col(text).cast("binary"), F.col("_length"), F.col("_start")
+    width, is_crowded = F.col("_width"), F.col("_sharers").isNotNull()
     stretch = F.greatest(F.lit(_STRETCH_LENGTH), F.ceil(length / _MAX_STRETCHES).cast("int"))
     lengths = F.array(*[F.octet_length(text) + change for change in length_changes])
     after = F.greatest(length - before - stretch, F.lit(0))
-    signature = F.xxhash64(length, F.substring(key, 1, before), F.substring(key, -after, after))
+    is_own_stretch = F.when(F.col("_is_head"), before + stretch > width).otherwise(before < width)
+    blanked = F.hash(length, F.substring(key, 1, before), F.substring(key, -after, after))
     return (
-        rows.withColumn("_length", F.explode(lengths))
-        .filter(length > 0)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), length - 1, stretch)))
-        .select(*rows.columns, signature.alias("_signature"))
+        ends.withColumn("_length", F.explode_outer(F.when(is_crowded, lengths)))
+        .filter(~is_crowded | (_end_width(length) == width))
+        .withColumn("_start", F.explode_outer(F.sequence(F.lit(0), length - 1, stretch)))
+        .filter(~is_crowded | is_own_stretch)
+        .withColumn("_signature", F.when(is_crowded, blanked).otherwise(F.col("_end")))
     )
+
+
+def _end_width(length: Column) -> Column:
+    """The length of a stored text's ends; null for an empty text.
+
+    Half the length is rounded down to an even number, so that neighbouring lengths mostly agree.
+    """
+    return F.when(length > 0, F.floor(length / 4).cast("int") * 2)

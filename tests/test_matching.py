@@ -9,9 +9,11 @@ import pytest
 
 from cinetally.matching.similar import most_similar
 from cinetally.matching.typos import match_to_catalog, misspelt_words, unlisted_films
+from cinetally.operators import spelling
 from cinetally.plans.matching import similar_movies
 from tests.helpers import (
     assert_same_rows,
+    join_as_at_scale,
     plain_features,
     rows_of,
     settings,
@@ -51,6 +53,53 @@ def test_an_edit_is_found_at_every_place_of_keys_of_every_length(spark):
     assert_same_rows(rows_of(matched), expected)
 
 
+@pytest.mark.parametrize(("max_sharers", "at_scale"), [(0, False), (2, True), (1000, False)])
+def test_the_same_pairs_are_found_whichever_ends_are_crowded(
+    spark, monkeypatch, max_sharers, at_scale
+):
+    monkeypatch.setattr(spelling, "_MAX_SHARERS", max_sharers)
+    if at_scale:
+        join_as_at_scale(monkeypatch)
+    rng = random.Random(3)
+    keys = ["".join(rng.choices("xy", k=length)) for length in [*range(1, 21)] * 4 + [193, 400]]
+    in_reach = {key: edits_of(key, "xy") for key in keys}
+    texts = {text for edits in in_reach.values() for text in edits}
+    sought = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
+    stored = spark.createDataFrame([(key,) for key in [*in_reach, "", None]], "key string")
+    pairs = set(rows_of(spelling.one_edit_join(sought, "text", stored, "key")))
+    assert pairs == {(text, key) for key, edits in in_reach.items() for text in edits - {key}}
+
+
+def test_texts_with_rare_ends_are_shuffled_only_a_few_times(spark):
+    stored = spark.range(20_000).selectExpr("md5(string(id)) AS key")
+    sought = stored.selectExpr("overlay(key, 'x', 5) AS text")
+
+    def join():
+        assert spelling.one_edit_join(sought, "text", stored, "key").count() == 20_000
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        once = shuffled_bytes(spark, sought.union(stored).repartition("text").toArrow)
+        assert shuffled_bytes(spark, join) < 5 * once
+
+
+def test_nulls_and_empty_keys_never_match_and_repeated_rows_stay(spark):
+    odd = [(None, "1999"), ("The", "1999"), ("Harbor", None), ("Harbor", "0")]
+    stored = [(7, "Harbor", "1999"), (7, "Harbor", "1999"), (7, "X", "1999"), (3, "Harbr", "1999")]
+    stored += [(1, *name) for name in odd]
+    sought = [(1, "Harbor", "1999"), (1, "Harbor", "1999"), (1, "Harber", "1999"), (2, "Y", "1999")]
+    sought += [(3, *name) for name in [*odd, ("Harbor", "2000")]]
+    lines, movies = (table_of(spark, "movies", [(*r, None) for r in t]) for t in (sought, stored))
+    expected = [
+        *[(1, "harbor", "1999", 7, 0)] * 2,
+        (1, "harber", "1999", 3, 1),
+        (2, "y", "1999", 7, 1),
+        *[(3, key, "1999", None, None) for key in (None, "")],
+        *[(3, "harbor", year, None, None) for year in (None, "0", "2000")],
+    ]
+    matched = match_to_catalog(lines.withColumnRenamed("movie_id", "no"), movies, "no")
+    assert_same_rows(rows_of(matched), expected)
+
+
 def test_a_film_is_new_if_several_providers_agree_and_no_listing_is_near(spark):
     lines = [
         *((provider, "Silent Harbour", "1999") for provider in ("acme", "zenith")),
