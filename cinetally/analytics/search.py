title_autocomplete: shuffle each word once instead of per beginning

Symptom: Building the type-ahead table from 19 MB of movies wrote and read 102 MB of shuffle data.
Evidence: 58 MB of that were 3.0 million rows of word beginnings, shuffled once to be ranked and once to be counted. Most beginnings have one word, so reducing them within tasks saved little.
Fix: Words are shuffled by their first four letters, and longer beginnings are ranked and counted where they land. Shorter beginnings, and stems with over 20,000 words, are still reduced within tasks first; the broadcast list of such stems has at most 10,000 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 460 -> 415 s, shuffle 0.81 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.44 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 285 -> 138 MB; at 6 GB of input CPU 1113 -> 1017 s, shuffle 3.77 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.40 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 638 -> 538 MB; with hot keys, at 1 GB of input CPU 396 -> 426 s, shuffle 0.81 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.44 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 285 -> 138 MB.

@@ -7,11 +7,12 @@ titles uses its smallest.
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinetally.functions.words import word_set, words
-from cinetally.operators.joins import lookup_join
+from cinetally.functions.words import MIN_WORD_LENGTH, word_set, words
+from cinetally.operators.counts import count_by
+from cinetally.operators.joins import hot_keys, lookup_join, with_task_count
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
@@ -20,6 +21,11 @@ from cinetally.sources.scratch import checkpoint
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+# The longest beginning that every word has.
+_STEM_LENGTH = MIN_WORD_LENGTH
+# A stem with more words than this is not left to one task.
+_MAX_STEM_WORDS = 20_000
+
 
 def title_documents(movies: DataFrame) -> DataFrame:
     """One ``title`` for each ``movie_id`` that has any."""
@@ -110,16 +116,51 @@ def word_completions(movies: DataFrame, k: int = 10) -> DataFrame:
     """For every ``typed`` beginning of a title word, the ``k`` most used words that complete it.
 
     A word's ``movie_count`` is the number of ids that have it in any of their titles, and
-    ``completion_count`` counts all words with that beginning. Both the ranking and the count are
-    reduced within tasks first, so a first letter with millions of words fills no task.
+    ``completion_count`` counts all words with that beginning.
+
+    Each word is shuffled once, by its first few letters, the stem. All words that complete a stem
+    or a longer beginning then lie in one task and are ranked there. Shorter beginnings, and those
+    of a very common stem, are reduced within tasks first, so millions of words fill no task.
     """
     uses = word_occurrences(movies).select("movie_id", "word").distinct()
     vocabulary = checkpoint(uses.groupBy("word").agg(F.count("*").alias("movie_count")))
-    beginnings = vocabulary.withColumn("length", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    beginnings = beginnings.select(F.left("word", "length").alias("typed"), "word", "movie_count")
+    stemmed = vocabulary.withColumn("stem", F.substring("word", 1, _STEM_LENGTH))
+    common = hot_keys(count_by(stemmed, "stem"), ["stem"], "n", _MAX_STEM_WORDS)
+    stemmed = with_task_count(stemmed, common, ["stem"])
+    fits_a_task, whole = F.col("tasks") == 1, F.length("word")
+
+    # The rows multiply after this shuffle, so Spark must not merge its partitions by their size.
+    partitions = int(movies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_stem = stemmed.filter(fits_a_task).repartition(partitions, "stem")
+    narrow = _rank_in_place(_beginnings(by_stem, _STEM_LENGTH, whole), k)
+    longest_other = F.when(fits_a_task, _STEM_LENGTH - 1).otherwise(whole)
+    broad = _rank_across_tasks(_beginnings(stemmed, 1, longest_other), k)
+    return broad.unionByName(narrow).sortWithinPartitions("typed", "word_rank")
+
+
+def _beginnings(stemmed: DataFrame, shortest: int, longest: Column) -> DataFrame:
+    """One row for each ``typed`` beginning of a word within those lengths."""
+    lengths = stemmed.withColumn("length", F.explode(F.sequence(F.lit(shortest), longest)))
+    return lengths.select(F.left("word", "length").alias("typed"), "stem", "word", "movie_count")
+
+
+def _rank_in_place(beginnings: DataFrame, k: int) -> DataFrame:
+    """Rank and count in one sort, without a shuffle if the rows are partitioned by stem."""
+    keys, order = ["typed", "stem"], [F.desc("movie_count"), "word"]
+    group = Window.partitionBy(*keys).orderBy(*order)
+    total = F.count("*").over(
+        group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    counted = beginnings.withColumn("completion_count", total)
+    return top_per_group(counted, keys, order, k, "word_rank").drop("stem")
+
+
+def _rank_across_tasks(beginnings: DataFrame, k: int) -> DataFrame:
+    """Rank and count from each task's best ``k`` words and partial count per beginning."""
+    beginnings = beginnings.drop("stem")
     best = top_per_group(beginnings, ["typed"], [F.desc("movie_count"), "word"], k, "word_rank")
     totals = beginnings.groupBy("typed").agg(F.count("*").alias("completion_count"))
-    return best.join(totals.hint("merge"), "typed").sortWithinPartitions("typed", "word_rank")
+    return best.join(totals.hint("merge"), "typed")
 
 
 def _search_words(spark: SparkSession, search_texts: Sequence[str]) -> DataFrame:
