@@ -93,9 +93,9 @@ class TrendingWords(StreamJob):
         offset = day - F.col("stretch")
         counters = [F.count_if(offset.between(first, first + days - 1)) for first in range(days)]
         sent = self._deliveries.filter(F.col("sent_at").isNotNull())
+        dated = sent.withColumn("day", F.unix_date(utc_date(F.col("sent_at"))))
         totals = (
-            word_occurrences(_new_movies(sent, "sent_at"))
-            .withColumn("day", F.unix_date(utc_date(F.col("sent_at"))))
+            word_occurrences(_new_movies(dated, "day", only="title"))
             .withColumn("stretch", F.explode(F.array(stretch - days, stretch)))
             .groupBy("stretch", "word")
             .agg(F.array(*counters).alias("counts"))
@@ -190,7 +190,12 @@ class ThresholdCrossings(StreamJob):
         )
 
 
-def _new_movies(deliveries: DataFrame, *keep: str) -> DataFrame:
-    """Each well-formed line the first time it is seen, parsed."""
+def _new_movies(deliveries: DataFrame, *keep: str, only: str | None = None) -> DataFrame:
+    """Each well-formed line the first time it is seen, parsed.
+
+    If ``only`` one parsed column is needed, that is shuffled instead of the whole line.
+    """
     lines = keep_movies(deliveries).select("line_id", *keep, "value")
+    if only is not None:
+        return first_sightings(parse_movies(lines).select("line_id", *keep, only), "line_id")
     return parse_movies(first_sightings(lines, "line_id"))

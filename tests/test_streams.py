@@ -1,6 +1,8 @@
 """The streaming jobs reach the same result whatever the batches, stops and replays."""
 
+import random
 import time
+from datetime import timedelta
 
 import pytest
 
@@ -18,7 +20,7 @@ from cinetally.streaming.deliveries import (
 )
 from cinetally.streaming.edits import CatalogUpsert, LiveCounts
 from cinetally.streaming.reports import CatalogReports
-from tests.helpers import assert_matches_sql, rows_of, stored_rows
+from tests.helpers import assert_matches_sql, rows_of, shuffled_bytes, stored_rows
 from tests.samples import MALFORMED_LINES, START, write_rows
 
 
@@ -138,6 +140,30 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert rows_of(job.read()) == [(START.date(), "drama", 1, 0)]
 
 
+def trending_over(spark, tmp_path, lines):
+    write_rows(tmp_path / "incoming_lines.parquet", "incoming_lines", lines)
+    return TrendingWords(stream_table(spark, str(tmp_path), "incoming_lines"), f"{tmp_path}/output")
+
+
+def test_trending_words_shuffle_no_field_but_the_title(spark, tmp_path):
+    # The genres are made up: random text that does not compress.
+    genres = [random.Random(no).randbytes(500).hex() for no in range(1000)]
+    lines = [(no, "a.csv", None, START, START, f"1,Echo,{text}") for no, text in enumerate(genres)]
+    job = trending_over(spark, tmp_path, lines)
+    assert shuffled_bytes(spark, job.run) < sum(map(len, genres)) / 10
+    assert rows_of(job.read().select("word", "n")) == [("echo", 1000)] * 7
+
+
+def test_trending_words_skip_copies_and_lines_without_a_time_or_a_word(spark, tmp_path):
+    # The damaged lines are made up.
+    values = ['1,"Echo, Echo (1999)",Drama', "2,,Drama", "3,Up,Drama", None, *MALFORMED_LINES]
+    lines = [(no, "a.csv", None, START, START, value) for no, value in enumerate(values)]
+    undated = (-1, "a.csv", None, None, START, "4,Echo,Drama")
+    rankings = trending_over(spark, tmp_path, [*lines, *lines, undated]).run()
+    weeks = [START - timedelta(days=days) for days in reversed(range(7))]
+    assert sorted(rows_of(rankings)) == [(week, "echo", 2, 1) for week in weeks]
+
+
 def test_a_running_job_publishes_files_as_they_land(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
