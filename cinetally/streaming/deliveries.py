@@ -97,6 +97,8 @@ class TrendingWords(StreamJob):
         totals = (
             word_occurrences(_new_movies(dated, "day", only="title"))
             .withColumn("stretch", F.explode(F.array(stretch - days, stretch)))
+            # No window of the previous stretch reaches the last day of this one.
+            .filter(offset < 2 * days - 1)
             .groupBy("stretch", "word")
             .agg(F.array(*counters).alias("counts"))
         )

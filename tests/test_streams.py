@@ -164,6 +164,21 @@ def test_trending_words_skip_copies_and_lines_without_a_time_or_a_word(spark, tm
     assert sorted(rows_of(rankings)) == [(week, "echo", 2, 1) for week in weeks]
 
 
+def test_trending_words_keep_no_state_row_that_counts_nothing(spark, tmp_path):
+    times = [START + timedelta(days=no) for no in range(7)]
+    lines = [(no, "a.csv", None, sent, sent, f"1,Word{no},Drama") for no, sent in enumerate(times)]
+    job = trending_over(spark, tmp_path, lines)
+    (query,) = job.start()
+    query.awaitTermination()
+    (totals,) = [op for op in query.recentProgress[0].stateOperators if op.operatorName != "dedupe"]
+    assert totals.numRowsUpdated == 13
+    assert set(rows_of(job.read().drop("word_rank"))) == {
+        (sent - timedelta(days=days), f"word{no}", 1)
+        for no, sent in enumerate(times)
+        for days in range(7)
+    }
+
+
 def test_a_running_job_publishes_files_as_they_land(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     landing.mkdir()
