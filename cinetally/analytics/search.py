title_autocomplete: shuffle word uses only for ids that repeat

Symptom: Counting the movies of each word took 44 of the job's 52 MB of shuffle data.
Evidence: All 2.6 million pairs of movie and word were shuffled to drop repeats (38 MB), which only ids on more than one row need.
Fix: The repeated ids are found from the id column and sent out as a Bloom filter of bounded size. Rows that pass it are deduplicated as before; all others are counted where they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 460 -> 415 s, shuffle 0.81 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.44 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 285 -> 138 MB; at 6 GB of input CPU 1113 -> 1017 s, shuffle 3.77 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 2.40 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 638 -> 538 MB; with hot keys, at 1 GB of input CPU 396 -> 426 s, shuffle 0.81 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.44 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 285 -> 138 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinetally.functions.words import MIN_WORD_LENGTH, word_set, words
 from cinetally.operators.counts import count_by
-from cinetally.operators.joins import hot_keys, lookup_join, with_task_count
+from cinetally.operators.joins import hot_keys, lookup_join, split_off_repeats, with_task_count
 from cinetally.operators.ranking import top_per_group
 from cinetally.operators.terms import word_occurrences
 from cinetally.sources.scratch import checkpoint
@@ -122,8 +122,7 @@ def word_completions(movies: DataFrame, k: int = 10) -> DataFrame:
     or a longer beginning then lie in one task and are ranked there. Shorter beginnings, and those
     of a very common stem, are reduced within tasks first, so millions of words fill no task.
     """
-    uses = word_occurrences(movies).select("movie_id", "word").distinct()
-    vocabulary = checkpoint(uses.groupBy("word").agg(F.count("*").alias("movie_count")))
+    vocabulary = checkpoint(_movies_per_word(movies))
     stemmed = vocabulary.withColumn("stem", F.substring("word", 1, _STEM_LENGTH))
     common = hot_keys(count_by(stemmed, "stem"), ["stem"], "n", _MAX_STEM_WORDS)
     stemmed = with_task_count(stemmed, common, ["stem"])
@@ -138,6 +137,15 @@ def word_completions(movies: DataFrame, k: int = 10) -> DataFrame:
     return broad.unionByName(narrow).sortWithinPartitions("typed", "word_rank")
 
 
+def _movies_per_word(movies: DataFrame) -> DataFrame:
+    """Each word's ``movie_count``. Only ids on several rows need a shuffle to count a word once."""
+    repeated, single = split_off_repeats(movies.select("movie_id", "title"), "movie_id")
+    across_rows = word_occurrences(repeated).select("movie_id", "word").distinct()
+    within_row = single.select("movie_id", F.explode(word_set(F.col("title"))).alias("word"))
+    uses = across_rows.unionByName(within_row)
+    return uses.groupBy("word").agg(F.count("*").alias("movie_count"))
+
+
 def _beginnings(stemmed: DataFrame, shortest: int, longest: Column) -> DataFrame:
     """One row for each ``typed`` beginning of a word within those lengths."""
     lengths = stemmed.withColumn("length", F.explode(F.sequence(F.lit(shortest), longest)))

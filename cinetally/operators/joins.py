@@ -81,6 +81,16 @@ def sparse_join(
     return joined.unionByName(unmatched) if how == "left_anti" else joined
 
 
+def split_off_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a stored table that may share their ``key``, and those that certainly do not.
+
+    Only the keys are shuffled, and null is a key like any other. The repeated ones are broadcast as
+    a Bloom filter of bounded size; a fuller filter puts more lone rows into the first part.
+    """
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > 1)
+    return _split_by_bloom_filter(rows, repeated, [key])
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a pass over a stored table finds it small enough to send to every executor."""
     return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= MAX_BROADCAST_BYTES

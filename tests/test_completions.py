@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from cinetally.analytics import search
+from cinetally.operators import joins
+from cinetally.sources.tables import write_table
 from tests.helpers import assert_same_rows, plain_words, rows_of, shuffled_bytes
 
 SCHEMA = "movie_id bigint, title string"
@@ -47,3 +49,17 @@ def test_a_word_is_not_shuffled_once_for_each_of_its_beginnings(spark):
     movies = spark.range(20_000).selectExpr("id AS movie_id", "md5(string(id)) AS title")
     once = shuffled_bytes(spark, movies.repartition("title").toArrow)
     assert shuffled_bytes(spark, lambda: search.word_completions(movies).toArrow()) < 8 * once
+
+
+def test_the_words_of_a_movie_on_one_row_are_counted_before_the_shuffle(spark, tmp_path):
+    title = " ".join(f"word{no}" for no in range(30))
+    rows = spark.range(20_000).selectExpr("id AS movie_id", f"'{title}' AS title")
+    movies = write_table(rows, f"{tmp_path}/movies")
+    ids = shuffled_bytes(spark, movies.select("movie_id").repartition("movie_id").toArrow)
+    assert shuffled_bytes(spark, lambda: search.word_completions(movies).toArrow()) < 3 * ids
+
+
+def test_a_full_filter_of_repeated_ids_changes_no_count(spark, monkeypatch, untidy_movies):
+    monkeypatch.setattr(joins, "_FILTER_BLOCKS", 1)
+    completions = search.word_completions(spark.createDataFrame(untidy_movies, SCHEMA))
+    assert_same_rows(rows_of(completions), plain_completions(untidy_movies, 10))
