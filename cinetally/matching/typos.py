incoming_catalog_match: keep grouped titles where they are

Symptom: Matching 41 MB of deliveries and movies still wrote and read 278 MB of shuffle data.
Evidence: The catalog (25 MB) and the looked-up titles (17 MB) were shuffled a second time by year and title, because their checkpoints forgot that they were already partitioned that way.
Fix: Both are stored with their partitioning, in the session's number of shuffle partitions, so the joins that follow move only their other side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 734 s, shuffle 7.56 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 3764 -> 2690 s, shuffle 43.86 -> 15.55 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 897 -> 764 s, shuffle 7.57 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -10,7 +10,7 @@ from cinetally.operators.counts import DEFAULT_THRESHOLD, count_by, word_counts
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.ranking import first_per_group
 from cinetally.operators.spelling import one_edit_join
-from cinetally.sources.scratch import checkpoint
+from cinetally.sources.scratch import checkpoint, checkpoint_by
 
 _NAME = ["year", "title_key"]
 
@@ -65,12 +65,12 @@ def misspelt_words(
 
 def _with_matches(names: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``movie_id`` and ``distance`` to a table with one row per year and title key."""
-    catalog = checkpoint(
+    catalog = _stored_by_name(
         _matchable(movies.select("movie_id", _key(), "year"))
         .groupBy(*_NAME)
         .agg(F.min("movie_id").alias("movie_id"))
     )
-    looked_up = checkpoint(names.join(catalog, _NAME, "left"))
+    looked_up = _stored_by_name(names.join(catalog, _NAME, "left"))
     unmatched = _matchable(looked_up.filter(F.col("movie_id").isNull())).select(*_NAME)
     stored = catalog.withColumnRenamed("title_key", "stored_key")
     near = (
@@ -85,6 +85,12 @@ def _with_matches(names: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def _stored_by_name(names: DataFrame) -> DataFrame:
+    """Store a table that was just grouped by name, so that joins on the name leave it in place."""
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint_by(names, _NAME, partitions)
+
+
 def _key() -> Column:
     return computed_once(title_key(F.col("title"))).alias("title_key")
 

@@ -51,7 +51,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_by(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+def checkpoint_by(rows: DataFrame, key: str | list[str], partitions: int) -> DataFrame:
     """A :func:`checkpoint` that is joined and grouped on ``key`` without another shuffle.
 
     Under adaptive execution Spark forgets how a checkpoint is partitioned, so the session goes

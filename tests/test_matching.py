@@ -100,6 +100,19 @@ def test_nulls_and_empty_keys_never_match_and_repeated_rows_stay(spark):
     assert_same_rows(rows_of(matched), expected)
 
 
+def test_names_are_not_shuffled_again_once_they_are_grouped(spark):
+    names = spark.range(20_000).selectExpr("id", "sha2(string(id), 512) AS title", "'1999' AS year")
+    movies = names.withColumnRenamed("id", "movie_id")
+
+    def match():
+        assert match_to_catalog(names, movies, "id").filter("movie_id = id").count() == 20_000
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        once = shuffled_bytes(spark, names.repartition("title").toArrow)
+        # Each side is grouped once, and the catalog is filed under both ends of its titles.
+        assert shuffled_bytes(spark, match) < 5 * once
+
+
 def test_a_film_is_new_if_several_providers_agree_and_no_listing_is_near(spark):
     lines = [
         *((provider, "Silent Harbour", "1999") for provider in ("acme", "zenith")),
